@@ -1,0 +1,63 @@
+"""Building blocks for SQL expressions."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Scalar = str | int | float | None
+
+
+def literal(value: Scalar) -> str:
+    """A Python value as a SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def named(**expressions: str) -> list[Column]:
+    """One named column per expression, for `select`, `groupBy` and `agg`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def changed(**expressions: str) -> dict[str, Column]:
+    """New values for columns, for `withColumns`. Every expression sees the old values."""
+    return {name: F.expr(expression) for name, expression in expressions.items()}
+
+
+def is_one_of(value: str, choices: Iterable[Scalar]) -> str:
+    """Whether `value` equals one of the choices."""
+    return f"({value} IN ({', '.join(map(literal, choices))}))"
+
+
+def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The label of the first condition that holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def decode(code: str, meanings: Mapping[Scalar, Scalar], otherwise: str = "NULL") -> str:
+    """What `code` stands for, or the expression `otherwise` if it is not listed."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {literal(meaning)}" for key, meaning in meanings.items())
+    return f"CASE {code} {branches} ELSE {otherwise} END"
+
+
+def first_match(array: str, test: str) -> str:
+    """The first element that passes the lambda `test`, else null."""
+    return f"try_element_at(filter({array}, {test}), 1)"
+
+
+def last_match(array: str, test: str) -> str:
+    """The last element that passes the lambda `test`, else null."""
+    return f"try_element_at(filter({array}, {test}), -1)"
+
+
+def evaluated_once(expression: str) -> str:
+    """Fence off a costly expression; at most one per `select`.
+
+    The optimizer copies a column's definition into every filter that it pushes down, which would parse a
+    document again for each condition on it. It does not look through a generator.
+    """
+    return f"explode(array({expression}))"

@@ -1,0 +1,120 @@
+"""Connected components and hop counts in graphs of any size."""
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentspark.functions.sql import changed, named
+from rentspark.session import checkpoint
+
+# The code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most links that one task is ever given to follow by itself.
+TASK_LINKS = 200_000
+
+
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`. A node without links is a component of its own."""
+    labelled = nodes.join(connected_components(links), "node", "left")
+    return labelled.withColumns(changed(component="coalesce(component, node)"))
+
+
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Label the nodes of undirected `links` (node, other), both bigint, as (node, component).
+
+    The label is some node of the component. The graph is contracted by joins: every node merges into its neighbour
+    with the smallest hash, which shrinks long chains by a constant factor per pass (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Once at most `task_links` are left, one task ends the work.
+    """
+    links = checkpoint(links)
+    merges = []
+    while links.count() > task_links:
+        merges.append(checkpoint(_merge_targets(links, seed=len(merges))))
+        links = checkpoint(_contracted(links, merges[-1]))
+    labels = checkpoint(links.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint"))
+    for merge in reversed(merges):
+        inherited = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        labels = inherited.selectExpr("node", "coalesce(component, target) AS component")
+    return checkpoint(labels) if merges else labels
+
+
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    smaller_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
+    offered = links.selectExpr("explode(array(node, other)) AS end", f"{smaller_end} AS target")
+    return offered.groupBy(*named(node="end")).agg(*named(target=f"min_by(target, xxhash64({seed}, target))"))
+
+
+def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
+    return (
+        links.join(merge, "node")
+        .join(merge.toDF("other", "other_target"), "other")
+        .where("target <> other_target")
+        .selectExpr("least(target, other_target) AS node", "greatest(target, other_target) AS other")
+        .distinct()
+    )
+
+
+def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
+    if not ends:
+        return
+    nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    left, right = numbered.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def fewest_hops(links: DataFrame, key: str, task_links: int = TASK_LINKS) -> DataFrame:
+    """Walk one directed graph per `key`, giving (`key`, node, hops) for every node that can be reached.
+
+    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start. A graph of at
+    most `task_links` is walked inside one task, whatever its depth. Larger ones advance by one join per hop.
+    """
+    large_keys = checkpoint(links.groupBy(key).count().where(f"count > {task_links}").select(key))
+    if large_keys.isEmpty():
+        return _hops_within_tasks(links, key)
+    small, large = links.join(large_keys, key, "left_anti"), links.join(large_keys, key, "left_semi")
+    return _hops_within_tasks(small, key).unionByName(_hops_by_joins(checkpoint(large), key))
+
+
+def _hops_within_tasks(links: DataFrame, key: str) -> DataFrame:
+    @F.arrow_udf("map<string, int>")
+    def walk(graphs: pa.Array) -> pa.Array:
+        return pa.array([_breadth_first(graph.as_py()) for graph in graphs], pa.map_(pa.string(), pa.int32()))
+
+    graphs = links.groupBy(key).agg(*named(links="collect_list(struct(source, target))"))
+    return graphs.select(key, F.explode(walk("links")).alias("node", "hops"))
+
+
+def _breadth_first(links: list[dict]) -> list[tuple[str, int]]:
+    targets = defaultdict(list)
+    for link in links:
+        targets[link["source"]].append(link["target"])
+    queue, seen = [(None, -1)], set()
+    for node, hops in queue:
+        unseen = set(targets[node]) - seen
+        seen |= unseen
+        queue.extend((target, hops + 1) for target in unseen)
+    return queue[1:]
+
+
+def _hops_by_joins(links: DataFrame, key: str) -> DataFrame:
+    starts = links.where("source IS NULL").selectExpr(key, "target AS node", "0 AS hops")
+    frontier = reached = checkpoint(starts.distinct())
+    while not frontier.isEmpty():
+        onward = frontier.withColumnRenamed("node", "source").join(links, [key, "source"])
+        met = onward.selectExpr(key, "target AS node", "hops + 1 AS hops").distinct()
+        frontier = checkpoint(met.join(reached, [key, "node"], "left_anti"))
+        reached = checkpoint(reached.unionByName(frontier).repartition(key, "node"))
+    return reached

@@ -1,0 +1,122 @@
+"""Reading one page of loose HTML into elements. This runs inside the tasks of `operators.html`."""
+
+import html
+import re
+from collections.abc import Container
+from typing import NamedTuple
+
+from rentspark.functions.text import WHITE_SPACE
+
+_TAG_REST = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*>?"""
+# Splits a page at its markup. Only tags are captured; comments, scripts, styles and declarations leave None.
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|script(?=[\s/>]).*?(?:</script\s*>|\Z)"
+    r"|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
+    rf"|(/?[a-z]{_TAG_REST})"
+    r"|[!?][^>]*>?)",
+    re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
+# Within an attribute a name needs its semicolon, so that '?a=1&copy=2' stays a query.
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CELLS = frozenset({"td", "th"})
+# For a start tag: the unclosed elements that it ends, and the containers that hide outer ones from it.
+_ENDS_UNCLOSED = {
+    "p": ({"p"}, {"div", "section", "article", "blockquote", "li", "table", *_CELLS}),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": (_CELLS, {"tr", "table"}),
+    "th": (_CELLS, {"tr", "table"}),
+}
+
+
+class Tag(NamedTuple):
+    """A start or end tag. `traits` holds what a selector can ask for: 'div', '.price', '#main', '[lang=de]'."""
+
+    name: str
+    is_end: bool
+    is_empty: bool
+    attributes: dict[str, str]
+    traits: frozenset[str]
+
+
+class Element:
+    """An element whose descendants and texts are ranges of the lists of its `Page`."""
+
+    __slots__ = ("tag", "parent", "own_text", "first_below", "end_below", "first_text", "end_text")
+
+    def __init__(self, tag: Tag, parent: "Element | None", first_below: int, first_text: int):
+        self.tag, self.parent, self.first_below, self.first_text = tag, parent, first_below, first_text
+        self.own_text = self.end_below = self.end_text = None
+
+    def closest(self, name: str) -> "Element | None":
+        """The innermost element of that name around this one."""
+        outer = self.parent
+        while outer and outer.tag.name != name:
+            outer = outer.parent
+        return outer
+
+
+class KnownTags(dict):
+    """Tags by their source text. The pages of a portal repeat the same few, so each is read only once."""
+
+    def __missing__(self, source: str) -> Tag:
+        head = _TAG_NAME.match(source)
+        name, attributes, closes_itself = head[1].lower(), {}, False
+        for key, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(source, head.end()):
+            closes_itself = bool(slash)
+            value = _ATTRIBUTE_ENTITY.sub(lambda entity: html.unescape(entity[0]), double_quoted or single_quoted or bare)
+            attributes.setdefault(key.lower(), value)
+        traits = {name, f"#{attributes.get('id', '')}", *(f".{word}" for word in attributes.get("class", "").split())}
+        traits.update(trait for key, value in attributes.items() for trait in (f"[{key}]", f"[{key}={value}]"))
+        tag = self[source] = Tag(name, source[0] == "/", closes_itself or name in _VOID, attributes, frozenset(traits))
+        return tag
+
+
+class Page:
+    """The elements and text nodes of a page, both in page order. An unclosed element ends with its parent."""
+
+    def __init__(self, source: str, known_tags: KnownTags):
+        self.root = current = Element(known_tags["#root>"], None, 0, 0)
+        self.elements: list[Element] = []
+        self.texts: list[str] = []
+        pieces = [None, *_MARKUP.split(source)]
+        for markup, text in zip(pieces[::2], pieces[1::2]):
+            if markup and markup[-1] == ">":
+                tag = known_tags[markup]
+                if tag.is_end:
+                    current = self._close(current, (tag.name,), ())
+                else:
+                    if tag.name in _ENDS_UNCLOSED:
+                        current = self._close(current, *_ENDS_UNCLOSED[tag.name])
+                    self.elements.append(Element(tag, current, len(self.elements) + 1, len(self.texts)))
+                    current = current if tag.is_empty else self.elements[-1]
+            if text:
+                self.texts.append(html.unescape(text))
+                if current.own_text is None:
+                    current.own_text = self.texts[-1]
+
+    def below(self, element: Element) -> list[Element]:
+        """All descendants of an element."""
+        return self.elements[element.first_below : element.end_below]
+
+    def joined_text(self, element: Element) -> str:
+        """All text below an element: each node trimmed, blank ones dropped, joined by line feeds."""
+        trimmed = [text.strip(WHITE_SPACE) for text in self.texts[element.first_text : element.end_text]]
+        return "\n".join(filter(None, trimmed))
+
+    def _close(self, current: Element, names: Container[str], barriers: Container[str]) -> Element:
+        """End the innermost open element among `names`, if there is one, and return what is open afterwards."""
+        target = current
+        while target.tag.name not in names:
+            if target.parent is None or target.tag.name in barriers:
+                return current
+            target = target.parent
+        while current is not target.parent:
+            current.end_below, current.end_text = len(self.elements), len(self.texts)
+            current = current.parent
+        return current

@@ -1,0 +1,80 @@
+"""Window functions over sequences of rows that may be too long for one task.
+
+`OVER (PARTITION BY key ORDER BY ...)` sorts a hot key in a single task. Here each key's sequence is cut into
+chunks that are handled apart. Only the first and last row of each chunk, its edges, meet in one task to pass values
+from chunk to chunk. The input is read once and never joined.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+
+from rentspark.functions.sql import changed, named
+
+# How the result of all earlier chunks is merged with the running result within a chunk.
+_MERGE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """The rows of each of `keys` in `order`, which must have no ties.
+
+    `chunk` is an expression that is never null and never falls along `order`, such as the hour of a timestamp.
+    """
+
+    keys: Sequence[str]
+    order: str
+    chunk: str
+
+    def with_neighbours(
+        self, rows: DataFrame, previous: Mapping[str, str] | None = None, following: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Add `lag` and `lead` columns, each given as new name and expression."""
+        shifts = {name: (f"lag({value})", "_opens") for name, value in (previous or {}).items()}
+        shifts |= {name: (f"lead({value})", "_closes") for name, value in (following or {}).items()}
+        inside = {name: f"{shift} OVER ({self._in_chunk})" for name, (shift, _) in shifts.items()}
+        across = {name: f"IF({edge}, {shift} OVER ({self._at_edges}), {name})" for name, (shift, edge) in shifts.items()}
+        return self._chunked(rows, inside).withColumns(changed(**across)).drop("_chunk", "_opens", "_closes")
+
+    def with_running(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
+        """Add the 'sum', 'min' or 'max' of `value` from the sequence's first row up to each row."""
+        so_far = f"{aggregate}({value}) OVER ({self._in_chunk} ROWS UNBOUNDED PRECEDING)"
+        earlier_chunks = (
+            f"{aggregate}(IF(_closes, _so_far, NULL)) "
+            f"OVER ({self._at_edges} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        )
+        carried = f"first(_earlier) OVER ({self._in_chunk} ROWS UNBOUNDED PRECEDING)"
+        return (
+            self._chunked(rows, {"_so_far": so_far})
+            .selectExpr("*", f"{earlier_chunks} AS _earlier")
+            .selectExpr("*", f"{_MERGE[aggregate].format(carried, '_so_far')} AS {name}")
+            .drop("_chunk", "_opens", "_closes", "_so_far", "_earlier")
+        )
+
+    def _chunked(self, rows: DataFrame, inside: Mapping[str, str]) -> DataFrame:
+        edges = {
+            "_opens": f"lag(false, 1, true) OVER ({self._in_chunk})",
+            "_closes": f"lead(false, 1, true) OVER ({self._in_chunk})",
+        }
+        return rows.selectExpr("*", f"{self.chunk} AS _chunk").select("*", *named(**edges, **inside))
+
+    @property
+    def _in_chunk(self) -> str:
+        return f"PARTITION BY {', '.join(self.keys)}, _chunk ORDER BY {self.order}"
+
+    @property
+    def _at_edges(self) -> str:
+        return f"PARTITION BY {', '.join(self.keys)}, IF(_opens OR _closes, NULL, _chunk) ORDER BY {self.order}"
+
+
+def with_even_chunks(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a chunk number for a numeric column whose spread is unknown, by cutting it at its quantiles.
+
+    This reads the column once. The cuts are then fixed, so recomputed partitions get the same numbers.
+    """
+    chunks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.approxQuantile(column, [step / chunks for step in range(1, chunks)], 0.25 / chunks)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
