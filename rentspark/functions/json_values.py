@@ -1,92 +1,74 @@
 """Reading loosely typed JSON, where any type may stand under any key.
 
-Documents are parsed to VARIANT, which tells the number 5.9 from the string "5.9" and a null from an absent key.
+A document is parsed to VARIANT and cast once to a struct of strings, its tokens. That is several times faster than
+asking the VARIANT for each value and its type, but the cast would confuse 5.9 with "5.9", true with "true" and []
+with "[]", and respell 12.50 as 12.5. So before parsing, these few values become strings that start with a mark.
 """
 
 from rentspark.functions.numbers import integer, number
 from rentspark.functions.sql import literal
 
-# VARIANT respells some numbers (12.50 as 12.5, 1e3 as 1000.0). To keep them readable as written they are parsed
-# as strings that start with this Unicode noncharacter, which the readers below take off again.
-_NUMBER_MARK = chr(0xFDD0)
-_VALUE_END = r"(?=\s*+[,}\]])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STABLE_NUMBER = r"(?!-0[^.])-?\d{1,19}+(?:\.\d{1,19}+(?<!0))?" + _VALUE_END
-_ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?" + _VALUE_END
-_UP_TO_RESPELLED_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_STABLE_NUMBER})*+)({_ANY_NUMBER})'
-
+# A Unicode noncharacter.
+_MARK = chr(0xFDD0)
 
-def parse_values(body: str) -> str:
-    """All comma-separated JSON values of a text as an array of VARIANT; null if any of it is not JSON.
-
-    Spark stops reading after the first complete value. Nesting the text makes it read on to the end, so that
-    trailing rubbish is noticed.
-    """
-    replacement = f'$1"{_NUMBER_MARK}$2"'
-    marked = f"regexp_replace({body}, {literal(_UP_TO_RESPELLED_NUMBER)}, {literal(replacement)})"
-    return json_array(f"""try_parse_json(concat('{{"values":[', {marked}, ']}}'))""", "$.values")
+_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_VALUE_END = r"(?=\s*+[,}\]])"
+_UNMISTAKABLE = "|".join(
+    [
+        rf'"(?![\[{{{_MARK}]|\\u(?i:005b|007b|fdd0)){_CONTENT}"',
+        r'(?>[^"\dtf-]+)',
+        rf"(?:0|-?[1-9]\d{{0,17}}+){_VALUE_END}",
+        rf'"{_CONTENT}"(?=\s*+:)',
+    ]
+)
+_MISTAKABLE = rf'(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_VALUE_END}|"({_CONTENT})"'
+_UP_TO_NEXT_MISTAKABLE = rf"\G((?:{_UNMISTAKABLE})*+)(?:{_MISTAKABLE})"
 
 
-def json_value(document: str, path: str, sql_type: str = "variant") -> str:
-    """The value at `path` as Spark casts it to the type, null if it is absent or does not fit."""
-    return f"try_variant_get({document}, {literal(path)}, '{sql_type}')"
+def with_marks(body: str) -> str:
+    """JSON text made ready for being read as tokens. Invalid JSON stays invalid."""
+    replacement = f'$1"{_MARK}$2$3"'
+    return f"regexp_replace({body}, {literal(_UP_TO_NEXT_MISTAKABLE)}, {literal(replacement)})"
 
 
-def json_array(document: str, path: str) -> str:
-    """The elements of the array at `path`; null for any other value."""
-    return json_value(document, path, "array<variant>")
+def object_of(*keys: str, **nested: str) -> str:
+    """The layout of a JSON object: the keys to be read as tokens, and the layouts of nested values."""
+    fields = {**dict.fromkeys(keys, "string"), **nested}
+    return f"struct<{', '.join(f'`{key}`: {layout}' for key, layout in fields.items())}>"
 
 
-def json_object(document: str, path: str) -> str:
-    """The object at `path` as a map; null for any other value."""
-    return json_value(document, path, "map<string,variant>")
+def objects_of(*keys: str, **nested: str) -> str:
+    """The layout of a JSON array of objects."""
+    return f"array<{object_of(*keys, **nested)}>"
 
 
 def lacks(document: str, path: str) -> str:
-    """Whether `path` is absent. A key that holds JSON null is present."""
-    return f"({json_value(document, path)} IS NULL)"
+    """Whether a VARIANT has nothing at `path`. A key that holds JSON null is present."""
+    return f"(try_variant_get({document}, {literal(path)}) IS NULL)"
 
 
-def json_text(document: str, path: str) -> str:
+def json_text(token: str) -> str:
     """A string as it is, a number or boolean as written; null for anything else."""
-    spelled = json_value(document, path, "string")
-    is_container = f"substr({spelled}, 1, 1) IN ('[', '{{') AND NOT {_is_string(document, path)}"
-    return f"IF({is_container}, NULL, {_unmarked(spelled)})"
+    return f"IF(startswith({token}, '[') OR startswith({token}, '{{'), NULL, {_unmarked(token)})"
 
 
-def json_number(document: str, path: str) -> str:
+def json_number(token: str) -> str:
     """A number, a boolean as 1 or 0, or a string that reads as a number."""
-    spelled = json_value(document, path, "string")
-    return f"IF({spelled} IN ('true', 'false'), {json_value(document, path, 'double')}, {number(_unmarked(spelled))})"
+    return f"CASE {token} WHEN '{_MARK}true' THEN 1D WHEN '{_MARK}false' THEN 0D ELSE {number(_unmarked(token))} END"
 
 
-def json_integer(document: str, path: str, sql_type: str = "bigint") -> str:
+def json_integer(token: str, sql_type: str = "bigint") -> str:
     """A number cut toward zero, a boolean as 1 or 0, or a string that reads as an integer."""
-    spelled = json_value(document, path, "string")
-    return f"""CASE
-        WHEN NOT {_is_string(document, path)} THEN {json_value(document, path, sql_type)}
-        WHEN startswith({spelled}, '{_NUMBER_MARK}') THEN try_cast(try_parse_json({_unmarked(spelled)}) AS {sql_type})
-        ELSE {integer(spelled, sql_type)} END"""
+    as_written = f"try_cast(try_parse_json(substr({token}, 2)) AS {sql_type})"
+    return f"IF(startswith({token}, '{_MARK}'), {as_written}, {integer(token, sql_type)})"
 
 
-def json_typed(document: str, path: str, sql_type: str) -> str:
-    """The value at `path`, read the way a column of that type reads it."""
+def json_typed(token: str, sql_type: str) -> str:
+    """The token read the way a column of that type reads it."""
     if sql_type == "string":
-        return json_text(document, path)
-    return json_number(document, path) if sql_type == "double" else json_integer(document, path, sql_type)
-
-
-def json_type(value: str) -> str:
-    """What a value is as written: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
-        WHEN 'STRING' THEN IF(startswith(CAST({value} AS string), '{_NUMBER_MARK}'), 'number', 'string')
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        ELSE 'number' END"""
-
-
-def _is_string(document: str, path: str) -> str:
-    return f"(schema_of_variant({json_value(document, path)}) = 'STRING')"
+        return json_text(token)
+    return json_number(token) if sql_type == "double" else json_integer(token, sql_type)
 
 
-def _unmarked(spelled: str) -> str:
-    return f"trim(LEADING '{_NUMBER_MARK}' FROM {spelled})"
+def _unmarked(token: str) -> str:
+    return f"IF(startswith({token}, '{_MARK}'), substr({token}, 2), {token})"

@@ -29,7 +29,7 @@ def market_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     assigned = _assign(offers, units, segments) if overall.offers else offers.selectExpr("*", "0 AS segment")
     centres = assigned.groupBy("segment").agg(*named(offers="count(*)", **{f"mean_{name}": f"avg({name})" for name in RANGES}))
-    centres = write_report(centres, output_folder(spark, output_dir), "market_segments")
+    centres = write_report(centres, output_folder(spark, output_dir), "market_segments").read()
     squares = " + ".join(f"pow(({name} - mean_{name}) / {unit}, 2)" for name, unit in units.items())
     return assigned.join(centres, "segment").select("rental_id", "segment", *named(distance=f"sqrt({squares})"))
 

@@ -10,26 +10,24 @@ from rentspark.functions.json_values import json_integer, json_text
 from rentspark.functions.sql import literal, named
 from rentspark.functions.text import mentions_swap
 from rentspark.models.training import IS_HELD_OUT, fit, new_model_folder
-from rentspark.operators.json_documents import with_document
 from rentspark.operators.ranking import first_per_key
-from rentspark.schemas import PORTAL_A
 from rentspark.session import checkpoint, output_folder
 from rentspark.sinks.feeds import write_report
 from rentspark.sources import portal_a
-from rentspark.sources.tables import EARLIEST_RESPONSE, ok_responses, read_table
+from rentspark.sources.tables import EARLIEST_RESPONSE, read_table
 
 _WORDS = r"regexp_extract_all(lower(concat_ws(' ', title, description)), r'\p{L}+', 0) AS words"
 
 
 def labelled_offers(detail_docs: DataFrame) -> DataFrame:
     """Title and description of each offer's earliest document, with the advertiser's own mark as `label`, if any."""
-    mark = json_integer("doc", "$.offer_in_exchange", "int")
+    mark = json_integer("tokens.offer_in_exchange", "int")
     fields = named(
-        title=json_text("doc", portal_a.PATHS["title"]),
-        description=json_text("doc", portal_a.PATHS["freetext_property_description"]),
+        title=json_text("tokens.offer_title"),
+        description=json_text("tokens.freetext_property_description"),
         label=f"IF({mark} IN (0, 1), {mark}, NULL)",
     )
-    documents = with_document(ok_responses(detail_docs, PORTAL_A).where("offer_id IS NOT NULL")).where("doc IS NOT NULL")
+    documents = portal_a.requested_documents(detail_docs, "offer_title", "freetext_property_description", "offer_in_exchange")
     return first_per_key(documents.select("offer_id", "fetch_id", "fetched_at", *fields), ["offer_id"], EARLIEST_RESPONSE)
 
 

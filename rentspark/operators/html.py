@@ -8,6 +8,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,7 +30,7 @@ JOINED_TEXT = "joined text"
 _TRAIT = r"[.#]?[\w-]++|\[[\w-]+(?:=[^\]]*)?\]"
 _STEP = re.compile(rf"\s*([>~]?)\s*((?:{_TRAIT}|\|)++)(:own)?(?::contains\(([^)]*)\))?(:first)?")
 
-Selection = Callable[[Page, list[Element]], list[Element]]
+Selection = Callable[[Page, Element], list[Element]]
 Reader = Callable[[Page, Element], object]
 
 
@@ -84,7 +85,7 @@ def _reader(take: str | Mapping[str, Rule]) -> Reader:
         fields = [_rule_reader(rule) for rule in take.values()]
         return lambda page, element: tuple([read(page, element) for read in fields])
     if take == OWN_TEXT:
-        return lambda page, element: element.own_text
+        return Page.own_text
     if take == JOINED_TEXT:
         return Page.joined_text
     if take.startswith("@"):
@@ -94,41 +95,59 @@ def _reader(take: str | Mapping[str, Rule]) -> Reader:
 
 
 def _rule_reader(rule: Rule) -> Reader:
-    steps = [_selection(*step) for step in _STEP.findall(rule.selector)]
-    if not steps or _STEP.sub("", rule.selector).strip():
-        raise ValueError(f"unreadable selector {rule.selector!r}")
-    read, many = _reader(rule.take), rule.many
-
-    def apply(page: Page, element: Element) -> object:
-        found = [element]
-        for step in steps:
-            found = step(page, found)
-        if many:
-            return [read(page, match) for match in found]
-        return read(page, found[0]) if found else None
-
-    return apply
-
-
-def _selection(axis: str, choices: str, own_only: str, word: str, first_only: str) -> Selection:
-    wanted = [frozenset(re.findall(_TRAIT, choice)) for choice in choices.split("|")]
-
-    def select(page: Page, scopes: list[Element]) -> list[Element]:
-        if axis == "~":
-            scopes = [scope.parent for scope in scopes if scope.parent]
-        found = [
-            element
-            for scope in scopes
-            for traits in wanted
-            for element in page.below(scope)
-            if traits <= element.tag.traits and (not axis or element.parent is scope)
-        ]
-        if len(scopes) > 1 or len(wanted) > 1:
-            found = sorted(set(found), key=lambda element: element.first_below)
+    select, read = _selection(rule.selector), _reader(rule.take)
+    if rule.many:
+        return lambda page, scope: [read(page, element) for element in select(page, scope)]
+    return lambda page, scope: read(page, found[0]) if (found := select(page, scope)) else None
+
+
+def _selection(selector: str) -> Selection:
+    steps = _STEP.findall(selector)
+    if not steps or _STEP.sub("", selector).strip():
+        raise ValueError(f"unreadable selector {selector!r}")
+    select = None
+    for axis, choices, own_only, word, first_only in steps:
+        step = _either([_search(axis, frozenset(re.findall(_TRAIT, choice))) for choice in choices.split("|")])
         if own_only:
-            found = [element for element in found if any(element.closest(scope.tag.name) is scope for scope in scopes)]
+            step = _where(step, lambda page, scope, element: element.parent.closest((scope.tag.name,)) is scope)
         if word:
-            found = [element for element in found if word in page.joined_text(element)]
-        return found[:1] if first_only else found
-
+            step = _where(step, lambda page, scope, element, word=word: word in page.joined_text(element))
+        select = _followed_by(select, step) if select else step
+        if first_only:
+            select = _first(select)
     return select
+
+
+def _search(axis: str, traits: frozenset[str]) -> Selection:
+    def descendants(page: Page, scope: Element) -> list[Element]:
+        return [each for each in page.elements[scope.first_below : scope.end_below] if traits <= each.tag.traits]
+
+    def children(page: Page, scope: Element) -> list[Element]:
+        return [each for each in descendants(page, scope) if each.parent is scope]
+
+    def siblings(page: Page, scope: Element) -> list[Element]:
+        return children(page, scope.parent) if scope.parent else []
+
+    return {"": descendants, ">": children, "~": siblings}[axis]
+
+
+def _either(choices: list[Selection]) -> Selection:
+    if len(choices) == 1:
+        return choices[0]
+    return lambda page, scope: _in_page_order([choice(page, scope) for choice in choices])
+
+
+def _followed_by(before: Selection, after: Selection) -> Selection:
+    return lambda page, scope: _in_page_order([after(page, element) for element in before(page, scope)])
+
+
+def _where(select: Selection, holds: Callable[[Page, Element, Element], bool]) -> Selection:
+    return lambda page, scope: [element for element in select(page, scope) if holds(page, scope, element)]
+
+
+def _first(select: Selection) -> Selection:
+    return lambda page, scope: select(page, scope)[:1]
+
+
+def _in_page_order(parts: list[list[Element]]) -> list[Element]:
+    return parts[0] if len(parts) == 1 else sorted(set().union(*parts), key=attrgetter("first_below"))

@@ -3,7 +3,7 @@
 import html
 import re
 from collections.abc import Container
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from rentspark.functions.text import WHITE_SPACE
 
@@ -34,7 +34,8 @@ _ENDS_UNCLOSED = {
 }
 
 
-class Tag(NamedTuple):
+@dataclass(frozen=True, slots=True)
+class Tag:
     """A start or end tag. `traits` holds what a selector can ask for: 'div', '.price', '#main', '[lang=de]'."""
 
     name: str
@@ -44,21 +45,24 @@ class Tag(NamedTuple):
     traits: frozenset[str]
 
 
+@dataclass(eq=False, slots=True)
 class Element:
-    """An element whose descendants and texts are ranges of the lists of its `Page`."""
+    """An element whose descendants and texts are ranges of the lists of its `Page`, open-ended until it closes."""
 
-    __slots__ = ("tag", "parent", "own_text", "first_below", "end_below", "first_text", "end_text")
+    tag: Tag
+    parent: "Element | None"
+    first_below: int
+    first_text: int
+    end_below: int | None = None
+    end_text: int | None = None
+    own_text: int | None = None
 
-    def __init__(self, tag: Tag, parent: "Element | None", first_below: int, first_text: int):
-        self.tag, self.parent, self.first_below, self.first_text = tag, parent, first_below, first_text
-        self.own_text = self.end_below = self.end_text = None
-
-    def closest(self, name: str) -> "Element | None":
-        """The innermost element of that name around this one."""
-        outer = self.parent
-        while outer and outer.tag.name != name:
-            outer = outer.parent
-        return outer
+    def closest(self, names: Container[str], barriers: Container[str] = ()) -> "Element | None":
+        """The innermost element among `names` from this one outward, unless one of `barriers` comes first."""
+        element = self
+        while element and element.tag.name not in names:
+            element = None if element.tag.name in barriers else element.parent
+        return element
 
 
 class KnownTags(dict):
@@ -69,8 +73,8 @@ class KnownTags(dict):
         name, attributes, closes_itself = head[1].lower(), {}, False
         for key, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(source, head.end()):
             closes_itself = bool(slash)
-            value = _ATTRIBUTE_ENTITY.sub(lambda entity: html.unescape(entity[0]), double_quoted or single_quoted or bare)
-            attributes.setdefault(key.lower(), value)
+            value = double_quoted or single_quoted or bare
+            attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: html.unescape(entity[0]), value))
         traits = {name, f"#{attributes.get('id', '')}", *(f".{word}" for word in attributes.get("class", "").split())}
         traits.update(trait for key, value in attributes.items() for trait in (f"[{key}]", f"[{key}={value}]"))
         tag = self[source] = Tag(name, source[0] == "/", closes_itself or name in _VOID, attributes, frozenset(traits))
@@ -78,45 +82,48 @@ class KnownTags(dict):
 
 
 class Page:
-    """The elements and text nodes of a page, both in page order. An unclosed element ends with its parent."""
+    """The elements and text nodes of a page, both in page order.
+
+    An unclosed element ends with its parent, and an end tag that closes nothing is ignored.
+    """
 
     def __init__(self, source: str, known_tags: KnownTags):
         self.root = current = Element(known_tags["#root>"], None, 0, 0)
         self.elements: list[Element] = []
         self.texts: list[str] = []
+        elements, texts, within_text = self.elements, self.texts, False
         pieces = [None, *_MARKUP.split(source)]
         for markup, text in zip(pieces[::2], pieces[1::2]):
-            if markup and markup[-1] == ">":
-                tag = known_tags[markup]
-                if tag.is_end:
-                    current = self._close(current, (tag.name,), ())
-                else:
-                    if tag.name in _ENDS_UNCLOSED:
-                        current = self._close(current, *_ENDS_UNCLOSED[tag.name])
-                    self.elements.append(Element(tag, current, len(self.elements) + 1, len(self.texts)))
-                    current = current if tag.is_empty else self.elements[-1]
-            if text:
-                self.texts.append(html.unescape(text))
+            if not markup:
+                within_text = False
+            elif (tag := known_tags[markup]).is_end:
+                if ended := current if current.tag.name == tag.name else current.closest((tag.name,)):
+                    current, within_text = self._close(current, ended), False
+            elif markup[-1] == ">":
+                if tag.name in _ENDS_UNCLOSED and (ended := current.closest(*_ENDS_UNCLOSED[tag.name])):
+                    current = self._close(current, ended)
+                elements.append(Element(tag, current, len(elements) + 1, len(texts)))
+                current, within_text = current if tag.is_empty else elements[-1], False
+            if text and within_text:
+                texts[-1] += html.unescape(text)
+            elif text:
                 if current.own_text is None:
-                    current.own_text = self.texts[-1]
+                    current.own_text = len(texts)
+                texts.append(html.unescape(text) if "&" in text else text)
+                within_text = True
 
-    def below(self, element: Element) -> list[Element]:
-        """All descendants of an element."""
-        return self.elements[element.first_below : element.end_below]
+    def own_text(self, element: Element) -> str | None:
+        """The first text node directly inside an element, untrimmed."""
+        return None if element.own_text is None else self.texts[element.own_text]
 
     def joined_text(self, element: Element) -> str:
         """All text below an element: each node trimmed, blank ones dropped, joined by line feeds."""
-        trimmed = [text.strip(WHITE_SPACE) for text in self.texts[element.first_text : element.end_text]]
-        return "\n".join(filter(None, trimmed))
-
-    def _close(self, current: Element, names: Container[str], barriers: Container[str]) -> Element:
-        """End the innermost open element among `names`, if there is one, and return what is open afterwards."""
-        target = current
-        while target.tag.name not in names:
-            if target.parent is None or target.tag.name in barriers:
-                return current
-            target = target.parent
-        while current is not target.parent:
+        below = self.texts[element.first_text : element.end_text]
+        return "\n".join([trimmed for text in below if (trimmed := text.strip(WHITE_SPACE))])
+
+    def _close(self, current: Element, ended: Element) -> Element:
+        """End an element and all that are still open within it. Returns the one that is open afterwards."""
+        while current is not ended.parent:
             current.end_below, current.end_text = len(self.elements), len(self.texts)
             current = current.parent
         return current

@@ -1,46 +1,78 @@
-"""Parsing a column of JSON documents, and listing what is in them."""
+"""Parsing the JSON documents in a column `body`, and listing what is in them."""
 
+import json
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.json_values import json_array, json_object, json_type, parse_values
+from rentspark.functions.json_values import with_marks
 from rentspark.functions.sql import evaluated_once
 from rentspark.session import set_defaults
 
+# The code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+
 
-def with_document(rows: DataFrame, column: str = "body") -> DataFrame:
-    """Add `doc`, the column parsed to VARIANT if it is exactly one JSON object, otherwise null.
+def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
+    """Add `doc`, the text parsed to VARIANT if it is exactly one JSON object, otherwise null.
 
-    Of two equal keys in an object the later one counts.
+    Spark stops reading after the first complete value; nesting the text makes it notice trailing rubbish. Of two
+    equal keys in an object the later one counts.
     """
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    is_object = rf"size(_values) = 1 AND startswith(trim(LEADING ' \t\r\n' FROM {column}), '{{')"
+    values = f"""try_variant_get(try_parse_json(concat('{{"values":[', {text}, ']}}')), '$.values', 'array<variant>')"""
+    is_object = r"size(_values) = 1 AND startswith(trim(LEADING ' \t\r\n' FROM body), '{')"
     return (
-        rows.selectExpr("*", f"{parse_values(column)} AS _values")
+        rows.selectExpr("*", f"{values} AS _values")
         .selectExpr("*", f"{evaluated_once(f'IF({is_object}, get(_values, 0), NULL)')} AS doc")
         .drop("_values")
     )
 
 
-def with_shape(documents: DataFrame, column: str = "body") -> DataFrame:
-    """Add `shape`, the distinct (path, type) of all values below the root of `doc`, at any depth.
+def with_tokens(rows: DataFrame, layout: str) -> DataFrame:
+    """Add `doc`, and `tokens` in the given layout for the readers of `functions.json_values`.
+
+    Where the layout expects an object or an array and the document has something else, only that part is null.
+    """
+    tokens = evaluated_once(f"try_cast(doc AS {layout})")
+    return with_document(rows, with_marks("body")).selectExpr("*", f"{tokens} AS tokens")
+
+
+def with_shape(rows: DataFrame) -> DataFrame:
+    """Add `shape`, a text that is equal for JSON objects with the same paths and types; null for other bodies.
 
-    A path is '$' followed by '.key' per object step and '[]' per array step. A fold opens one level of the document
-    per step; the number of opening brackets in the source text bounds the depth.
+    SQL has no recursion within a row, and a fold over the levels of a VARIANT takes several times as long as this walk.
     """
 
-    def node(path: str, value: str) -> str:
-        return f"named_struct('path', {path}, 'type', {json_type(value)}, 'value', {value})"
-
-    members = node("concat(parent.path, '.', member.key)", "member.value")
-    elements = node("concat(parent.path, '[]')", "element")
-    children = f"""parent -> IF(parent.type = 'object',
-        transform(map_entries({json_object("parent.value", "$")}), member -> {members}),
-        transform({json_array("parent.value", "$")}, element -> {elements}))"""
-    start = """named_struct('level', array(named_struct('path', '$', 'type', 'object', 'value', doc)),
-                            'seen', CAST(array() AS array<struct<path: string, type: string>>))"""
-    step = f"""(walk, depth) -> IF(size(walk.level) = 0, walk, named_struct(
-        'level', flatten(transform(filter(walk.level, found -> found.type IN ('object', 'array')), {children})),
-        'seen', concat(walk.seen, transform(walk.level, found -> struct(found.path, found.type)))))"""
-    brackets = f"octet_length({column}) - octet_length(replace(replace({column}, '{{'), '['))"
-    finish = "walk -> array_distinct(slice(walk.seen, 2, size(walk.seen)))"
-    return documents.selectExpr("*", f"aggregate(sequence(0, {brackets}), {start}, {step}, {finish}) AS shape")
+    @F.arrow_udf("string")
+    def shapes(bodies: pa.Array) -> pa.Array:
+        return pa.array([_shape(body.as_py()) for body in bodies], pa.string())
+
+    return rows.withColumn("shape", shapes("body"))
+
+
+def shape_entries(shape: str) -> str:
+    """The [path, type] pairs of a shape. A path is '$' followed by '.key' per object step and '[]' per array step."""
+    return f"from_json({shape}, 'array<array<string>>')"
+
+
+def _shape(body: str | None) -> str | None:
+    try:
+        # Reading NaN and Infinity with int() refuses them, as JSON does.
+        root = json.loads(body or "", parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(root, dict):
+        return None
+    values = [("$", root)]
+    for path, value in values:
+        if isinstance(value, dict):
+            values += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            values += [(f"{path}[]", element) for element in value]
+    return json.dumps(sorted({(path, _TYPE_NAMES[type(value)]) for path, value in values[1:]}))

@@ -32,7 +32,7 @@ def crawl_log_stats(spark: SparkSession, data_dir: str, output_dir: str | None =
         finish_reason=last_logged("finish_reason"),
     )
     per_run = parse_lines(read_table(spark, data_dir, "crawl_logs")).groupBy("run_id").agg(*statistics)
-    return write_report(per_run, output_folder(spark, output_dir), "run_statistics")
+    return write_report(per_run, output_folder(spark, output_dir), "run_statistics").read()
 
 
 def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:

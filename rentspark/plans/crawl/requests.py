@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentspark.functions.json_values import json_integer, json_text, lacks
 from rentspark.functions.sql import decode, is_one_of, named
-from rentspark.operators.json_documents import with_document
 from rentspark.operators.ranking import first_per_key
 from rentspark.operators.sequences import Sequences, with_even_chunks
 from rentspark.schemas import OFFER_KEY, PORTAL_A, PORTAL_B, PORTAL_C
 from rentspark.sources import portal_a, portal_b
 from rentspark.sources.result_pages import sightings_to_follow
 from rentspark.sources.stored_offers import without_known
-from rentspark.sources.tables import EARLIEST_RESPONSE, LATEST_RESPONSE, discover_table, ok_responses, read_table
+from rentspark.sources.tables import EARLIEST_RESPONSE, LATEST_RESPONSE, discover_table, read_table
 
 # The flat JSON portal's codes for the crawled city, for whole flats and houses, and for open-ended contracts.
 CITY_ID = 8
@@ -67,13 +66,14 @@ def search_predicate_filter(
     rent_type: int = OPEN_ENDED,
 ) -> DataFrame:
     """The flat JSON portal's offers whose latest document meets the search conditions and has a picture."""
+    codes = ("city_id", "category", "rent_type")
     fields = named(
-        **{key: json_integer("doc", f"$.{key}", "int") for key in ("city_id", "category", "rent_type")},
-        title=json_text("doc", portal_a.PATHS["title"]),
+        **{code: json_integer(f"tokens.{code}", "int") for code in codes},
+        title=json_text("tokens.offer_title"),
         has_picture=f"NOT {lacks('doc', '$.images[0]')}",
     )
-    details = ok_responses(read_table(spark, data_dir, "detail_docs"), PORTAL_A).where("offer_id IS NOT NULL")
-    documents = with_document(details).where("doc IS NOT NULL").select("offer_id", "fetch_id", "fetched_at", *fields)
+    documents = portal_a.requested_documents(read_table(spark, data_dir, "detail_docs"), "offer_title", *codes)
+    documents = documents.select("offer_id", "fetch_id", "fetched_at", *fields)
     return (
         first_per_key(documents, ["offer_id"], LATEST_RESPONSE)
         .where(f"city_id = {city_id} AND {is_one_of('category', categories)} AND rent_type = {rent_type} AND has_picture")

@@ -5,10 +5,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentspark.functions.json_values import json_array, json_text
-from rentspark.functions.sql import is_one_of, literal, named
+from rentspark.functions.json_values import json_text
+from rentspark.functions.sql import literal, named
 from rentspark.operators.html import JOINED_TEXT, OWN_TEXT, Rule, extract_html
-from rentspark.operators.json_documents import with_document
 from rentspark.schemas import PORTAL_B
 from rentspark.sources import portal_b, portal_c
 from rentspark.sources.html_tables import table_cells
@@ -26,17 +25,20 @@ GENERAL_RULES = {
 
 def section_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attribute in the sectioned portal's attribute lists, with the `kind` its label stands for."""
-    responses = each_response_once(ok_responses(read_table(spark, data_dir, "detail_docs"), PORTAL_B))
-    texts = named(label=json_text("attribute", "$.label"), attribute_text=json_text("attribute", "$.text"))
+    label = json_text("attribute.label")
+    values = named(
+        section_title=json_text("section.content.title"),
+        label=label,
+        attribute_text=json_text("attribute.text"),
+        kind=portal_b.attribute_kind("section.kind", label),
+    )
     return (
-        portal_b.with_sections(with_document(responses))
+        portal_b.with_sections(ok_responses(read_table(spark, data_dir, "detail_docs"), PORTAL_B))
         .selectExpr("fetch_id", "posexplode(sections) AS (section_no, section)")
-        .where(is_one_of("section.kind", [*portal_b.LIST_TITLES, "other_list"]))
-        .select("*", *named(section_title=json_text("section.content", "$.title")))
-        .selectExpr("*", f"posexplode({json_array('section.content', '$.attributes')}) AS (attribute_no, attribute)")
-        .select("fetch_id", "section_no", "attribute_no", "section_title", *texts, "section")
-        .select("*", *named(kind=portal_b.attribute_kind("section.kind", "label")))
-        .drop("section")
+        .where("section.content.type = 'ATTRIBUTE_LIST'")
+        .selectExpr("*", "posexplode(section.content.attributes) AS (attribute_no, attribute)")
+        .select("fetch_id", "section_no", "attribute_no", *values)
+        .distinct()
     )
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentspark.functions.json_values import json_text
+from rentspark.functions.json_values import json_text, object_of
 from rentspark.functions.sql import named
-from rentspark.operators.json_documents import with_document
+from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import CRAWLED, PORTAL_A, PORTAL_B
 from rentspark.session import cached, output_folder
 from rentspark.sinks.feeds import export_folders, with_run_stamp
@@ -39,9 +39,9 @@ def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
             Table(spark, f"{root}/{file_format.name}", dict(items.dtypes), file_format=file_format)
             for file_format in (JSON_LINES, CSV)
         )
-        read_back = csv_feed.replace(items).selectExpr("'csv' AS feed_format", "*")
+        read_back = csv_feed.replace(items).read().selectExpr("'csv' AS feed_format", "*")
         if not items.isEmpty():
-            read_back = json_feed.replace(items).selectExpr("'json' AS feed_format", "*").union(read_back)
+            read_back = json_feed.replace(items).read().selectExpr("'json' AS feed_format", "*").union(read_back)
     return read_back.select(
         "feed_format", "item_id", "scraped_at", "title", "address", "postcode", "kaltmiete", "kaution",
         "freetext_property_description",
@@ -51,20 +51,28 @@ def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def all_sources_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the raw text fields of all portals' details into one staging table, null where a portal lacks one."""
     details = read_table(spark, data_dir, "detail_docs")
-    flat_fields = {name: json_text("doc", portal_a.PATHS[name]) for name in (*_SHARED_FIELDS, "postcode")}
-    sectioned_fields = {name: json_text("doc", portal_b.PATHS[name]) for name in (*flat_fields, "heizungskosten")}
-    html_fields = {name: portal_c.RAW[name] for name in (*_SHARED_FIELDS, "image", "facts")}
-
-    response = ["fetch_id", "site", "url"]
-    flat = with_document(ok_responses(details, PORTAL_A)).select(*response, *named(**flat_fields))
-    sectioned = with_document(ok_responses(details, PORTAL_B)).select(*response, *named(**sectioned_fields))
-    html = portal_c.offer_pages(details, ["image", "quick", "hard", "costs"]).select(*response, *named(**html_fields))
+    flat_keys = {name: portal_a.KEYS[name] for name in (*_SHARED_FIELDS, "postcode")}
+    flat = with_tokens(ok_responses(details, PORTAL_A), object_of(*flat_keys.values()))
+    flat = _staged(flat, {name: json_text(f"tokens.{key}") for name, key in flat_keys.items()})
+
+    holder = portal_b.PARAMETERS_KEY
+    parameters = {name: portal_b.PARAMETERS[name] for name in (*flat_keys, "heizungskosten")}
+    sectioned = with_tokens(ok_responses(details, PORTAL_B), object_of(**{holder: object_of(*parameters.values())}))
+    sectioned = _staged(sectioned, {name: json_text(f"tokens.{holder}.{key}") for name, key in parameters.items()})
+
+    html = portal_c.offer_pages(details, ["image", "quick", "hard", "costs"])
+    html = _staged(html, {name: portal_c.RAW[name] for name in (*_SHARED_FIELDS, "image", "facts")})
+
     stacked = flat.unionByName(sectioned, allowMissingColumns=True).unionByName(html, allowMissingColumns=True)
     staging = Table(spark, f"{output_folder(spark, output_dir)}/staging", partition_by=["site"])
-    return staging.replace(each_response_once(stacked))
+    return staging.replace(each_response_once(stacked)).read()
 
 
 def compact_landed_files(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a folder with one file per document into a table of few large files that keeps each one's path."""
     documents = read_landed_files(spark, landing_dir)
-    return Table(spark, f"{output_folder(spark, output_dir)}/landed_documents").replace(documents.hint("rebalance"))
+    return Table(spark, f"{output_folder(spark, output_dir)}/landed_documents").replace(documents.hint("rebalance")).read()
+
+
+def _staged(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
+    return responses.select("fetch_id", "site", "url", *named(**fields))

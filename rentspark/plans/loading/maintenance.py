@@ -37,7 +37,7 @@ def rental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     target = open_rental(spark, data_dir, output_folder(spark, output_dir))
     highest_id = highest_rental_id(target.read())
-    merged = target.replace(merge_offers(target.read(), offers, highest_id))
+    merged = target.replace(merge_offers(target.read(), offers, highest_id)).read()
 
     outcome = named(
         old_rental_id=f"IF(rental_id > {highest_id}, NULL, rental_id)",
@@ -60,7 +60,7 @@ def rental_dedupe_compact(spark: SparkSession, data_dir: str, output_dir: str |
         .agg(*named(copies="count(*)", kept_id="min(struct(loaded_at, rental_id)).rental_id"))
         .where("copies > 1")
     )
-    repeated = Table(spark, f"{output_dir}/repeated_offers").replace(repeated)
+    repeated = Table(spark, f"{output_dir}/repeated_offers").replace(repeated).read()
 
     removed = rental.join(repeated, OFFER_KEY).where("rental_id <> kept_id")
     Table(spark, f"{output_dir}/rental_removed").replace(removed.selectExpr(*rental.columns, "kept_id"))
@@ -72,7 +72,7 @@ def rental_dedupe_compact(spark: SparkSession, data_dir: str, output_dir: str |
             *rental.columns, "coalesce(copies, 1) AS copies", f"date_format({utc_day('loaded_at')}, 'yyyy-MM') AS load_month"
         )
     )
-    compact = Table(spark, f"{output_dir}/rental_by_month", partition_by=["site", "load_month"]).replace(kept)
+    compact = Table(spark, f"{output_dir}/rental_by_month", partition_by=["site", "load_month"]).replace(kept).read()
     return compact.select(*OFFER_KEY, "rental_id", "kaltmiete", "loaded_at", "load_month", "copies")
 
 

@@ -46,7 +46,7 @@ def offer_rent_history(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     numbered = crawls.with_running(items, "changes", "sum", "IF(rent_before <=> kaltmiete, 0, 1)")
     history = numbered.groupBy(*OFFER_KEY, *named(version_no="int(changes)")).agg(*version)
-    return Table(spark, f"{output_folder(spark, output_dir)}/rent_history").replace(history)
+    return Table(spark, f"{output_folder(spark, output_dir)}/rent_history").replace(history).read()
 
 
 def search_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,7 @@ def approx_distinct_offers(spark: SparkSession, data_dir: str, output_dir: str |
     return (
         Table(spark, f"{output_folder(spark, output_dir)}/weekly_offer_sketches")
         .replace(weekly)
+        .read()
         .selectExpr("*", "explode(array(string(week), 'all')) AS period")
         .groupBy("site", "period")
         .agg(*named(sightings="sum(sightings)", offers="hll_sketch_estimate(hll_union_agg(sketch))"))

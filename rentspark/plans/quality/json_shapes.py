@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentspark.functions.json_values import json_array, json_integer, json_number, json_object, lacks
+from rentspark.functions.json_values import json_integer, json_number, lacks, with_marks
 from rentspark.functions.numbers import is_finite
 from rentspark.functions.sql import literal, named
-from rentspark.operators.json_documents import with_document, with_shape
+from rentspark.operators.json_documents import shape_entries, with_document, with_shape
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
 from rentspark.sources import portal_a, portal_b
 from rentspark.sources.tables import each_response_once, ok_responses, read_table
@@ -14,15 +14,15 @@ from rentspark.sources.tables import each_response_once, ok_responses, read_tabl
 def required_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict validation: one row per required key that a JSON detail lacks. A key that holds null is present."""
 
-    def absent(paths: list[str]) -> str:
-        names = (f"IF({lacks('doc', path)}, {literal(path.removeprefix('$.'))}, NULL)" for path in paths)
+    def absent(*keys: str) -> str:
+        names = (f"IF({lacks('doc', f'$.{key}')}, {literal(key)}, NULL)" for key in keys)
         return f"array({', '.join(names)})"
 
     untyped_sections = f"""transform(
-        coalesce({json_array("doc", portal_b.SECTIONS_PATH)}, array()),
+        coalesce(try_variant_get(doc, '$.sections', 'array<variant>'), array()),
         (section, no) -> IF({lacks("section", "$.type")}, concat('sections[', no, '].type'), NULL))"""
-    sectioned = f"concat({absent([portal_b.SECTIONS_PATH, portal_b.PARAMETERS_PATH])}, {untyped_sections})"
-    missing = f"IF(site = '{PORTAL_A}', {absent(list(portal_a.PATHS.values()))}, {sectioned})"
+    sectioned = f"concat({absent('sections', portal_b.PARAMETERS_KEY)}, {untyped_sections})"
+    missing = f"IF(site = '{PORTAL_A}', {absent(*portal_a.KEYS.values())}, {sectioned})"
     return (
         with_document(_json_responses(spark, data_dir))
         .where("doc IS NOT NULL")
@@ -34,10 +34,11 @@ def required_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalar_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and JSON key: how many raw values survive the conversions to number and to integer, and their range."""
-    members = f"IF(site = '{PORTAL_A}', {json_object('doc', '$')}, {json_object('doc', portal_b.PARAMETERS_PATH)})"
+    holder = f"IF(site = '{PORTAL_A}', doc, try_variant_get(doc, '$.{portal_b.PARAMETERS_KEY}'))"
+    members = f"try_cast({holder} AS map<string, string>)"
     audit = named(
         present="count(*)",
-        json_nulls="count_if(is_variant_null(value))",
+        json_nulls="count_if(token IS NULL)",
         as_number="count(number)",
         as_integer="count(whole)",
         min_integer="min(whole)",
@@ -45,9 +46,9 @@ def scalar_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         mean_number=f"avg(IF({is_finite('number')}, number, NULL))",
     )
     return (
-        with_document(each_response_once(_json_responses(spark, data_dir)))
-        .selectExpr("site", f"explode({members}) AS (json_key, value)")
-        .select("*", *named(number=json_number("value", "$"), whole=json_integer("value", "$")))
+        with_document(each_response_once(_json_responses(spark, data_dir)), with_marks("body"))
+        .selectExpr("site", f"explode({members}) AS (json_key, token)")
+        .select("*", *named(number=json_number("token"), whole=json_integer("token")))
         .groupBy("site", "json_key")
         .agg(*audit)
     )
@@ -58,12 +59,16 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key that appears, vanishes or changes its type shows as a row that does not span the whole crawl.
     """
-    documents = with_document(each_response_once(_json_responses(spark, data_dir))).where("doc IS NOT NULL")
+    seen = named(responses="sum(responses)", first_at="min(first_at)", last_at="max(last_at)")
     return (
-        with_shape(documents)
-        .selectExpr("site", "fetched_at", "inline(shape) AS (json_path, json_type)")
-        .groupBy("site", "json_path", "json_type")
-        .agg(*named(responses="count(*)", first_at="min(fetched_at)", last_at="max(fetched_at)"))
+        with_shape(_json_responses(spark, data_dir))
+        .selectExpr("fetch_id", "site", "shape", "1 AS responses", "fetched_at AS first_at", "fetched_at AS last_at")
+        .distinct()
+        .groupBy("site", "shape")
+        .agg(*seen)
+        .selectExpr("*", f"explode({shape_entries('shape')}) AS entry")
+        .groupBy("site", *named(json_path="entry[0]", json_type="entry[1]"))
+        .agg(*seen)
     )
 
 

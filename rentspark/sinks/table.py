@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,28 +68,36 @@ class Table:
             return reduce(DataFrame.union, map(self._read, self.folders))
         return self._read(*self.folders)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        write = self._write(rows)
-        self._commit([*self._writes, write], self._origin)
-        return self._read(self._folder(write))
+    def read_last_write(self) -> DataFrame:
+        """The rows of the most recent write."""
+        return self._read(self.folders[-1])
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append(self, rows: DataFrame) -> Self:
+        """Add rows."""
+        self._commit([*self._writes, self._write(rows)], self._origin)
+        return self
+
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Self:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
         rows = rows.dropDuplicates(list(key))
-        self.append(rows.join(self.read(), list(key), "left_anti") if self.folders else rows)
+        return self.append(rows.join(self.read(), list(key), "left_anti") if self.folders else rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back. They may be derived from the table itself."""
+    def replace(self, rows: DataFrame) -> Self:
+        """Make `rows` the whole table. They may be derived from the table itself."""
         self._commit([self._write(rows)])
-        return self.read()
+        return self
 
     def _folder(self, write: str) -> str:
         return f"{self.root}/data/{write}"
 
     def _read(self, *folders: str) -> DataFrame:
-        rows = self._format.reader(self.spark, ddl(self.schema)).load(list(folders))
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema)) if self._partition_by else rows
+        reader = self._format.reader(self.spark, ddl(self.schema))
+        if not self._partition_by:
+            return reader.load(list(folders))
+        # By default Spark lists every subfolder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return reader.load(list(folders)).selectExpr(*(f"`{name}`" for name in self.schema))
 
     def _write(self, rows: DataFrame) -> str:
         self.schema = self.schema or dict(rows.dtypes)
@@ -125,8 +134,8 @@ class KeyedTable(Table):
         super().__init__(spark, root, **options)
         self._key, self._compact_after = list(key), compact_after
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace the keys that occur in `rows`, and return the rows as read back."""
+    def upsert(self, rows: DataFrame) -> Self:
+        """Replace the keys that occur in `rows`."""
         if len(self.folders) >= self._compact_after:
             self.replace(self.read())
         return self.append(rows)

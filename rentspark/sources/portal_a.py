@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from rentspark.functions.json_values import json_typed, lacks
+from rentspark.functions.json_values import json_typed, lacks, object_of
 from rentspark.functions.sql import changed, decode, first_that_applies, is_one_of, named
-from rentspark.operators.json_documents import with_document
+from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import OFFER, PORTAL_A
 from rentspark.sources.tables import ok_responses
 from rentspark.sources.validity import RESPONSE_COLUMNS, VALUE_FAILURES
@@ -42,7 +42,6 @@ KEYS = {
     "heating": "heating",
     "available_from_date": "available_from_date",
 }
-PATHS = {column: f"$.{key}" for column, key in KEYS.items()}
 
 # What the portal's codes mean in each coded column; 0 is always unknown.
 CODES = {
@@ -62,23 +61,29 @@ _ESSENTIAL = ("offer_id", "property_type", "kaltmiete", "area", "postcode")
 _NEVER_GIVEN = ("image", "heizungskosten", "pets_allowed")
 
 
+def requested_documents(detail_docs: DataFrame, *keys: str) -> DataFrame:
+    """The portal's ok responses that name an offer and hold a JSON object, with the given keys as `tokens`."""
+    responses = ok_responses(detail_docs, PORTAL_A).where("offer_id IS NOT NULL")
+    return with_tokens(responses, object_of(*keys)).where("tokens IS NOT NULL")
+
+
 def parse_offers(detail_docs: DataFrame) -> DataFrame:
     """One row per delivered ok response, with converted offer columns and the `reason` if it cannot be loaded."""
     values = {
-        column: json_typed("doc", path, "int" if column in CODES else OFFER[column]) for column, path in PATHS.items()
+        column: json_typed(f"tokens.{key}", "int" if column in CODES else OFFER[column]) for column, key in KEYS.items()
     }
     known_codes = " AND ".join(is_one_of(column, meanings) for column, meanings in CODES.items())
     failures = {
         "bad_json": "doc IS NULL",
-        "missing_key": " OR ".join(lacks("doc", PATHS[column]) for column in _ESSENTIAL),
+        "missing_key": " OR ".join(lacks("doc", f"$.{KEYS[column]}") for column in _ESSENTIAL),
         "bad_code": f"({known_codes}) IS NOT TRUE",
         **VALUE_FAILURES,
     }
     decoded = {column: decode(column, meanings) for column, meanings in CODES.items()}
     absent = {column: f"CAST(NULL AS {OFFER[column]})" for column in _NEVER_GIVEN}
     return (
-        with_document(ok_responses(detail_docs, PORTAL_A).selectExpr(*RESPONSE_COLUMNS))
+        with_tokens(ok_responses(detail_docs, PORTAL_A).selectExpr(*RESPONSE_COLUMNS), object_of(*KEYS.values()))
         .select("*", *named(**values, **absent))
         .withColumns(changed(**decoded, reason=first_that_applies(failures)))
-        .drop("doc")
+        .drop("doc", "tokens")
     )

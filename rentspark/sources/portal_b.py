@@ -1,19 +1,20 @@
 """Offer details of the portal that answers with a list of typed sections and an object of parameters."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from rentspark.functions.json_values import json_array, json_number, json_object, json_text, json_typed, json_value
-from rentspark.functions.sql import decode, first_match, first_that_applies, last_match, literal, named
+from rentspark.functions.json_values import json_number, json_text, json_typed, object_of, objects_of
+from rentspark.functions.sql import changed, decode, first_that_applies, last_match, literal, named
 from rentspark.functions.text import contains_any
-from rentspark.operators.json_documents import with_document
+from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import FLAGS, OFFER, PORTAL_B
 from rentspark.sources.tables import ok_responses
 from rentspark.sources.validity import RESPONSE_COLUMNS, VALUE_FAILURES
 
 DETAIL_URL = "https://api.portal-b.example/expose/"
 
-SECTIONS_PATH = "$.sections"
-PARAMETERS_PATH = "$.adTargetingParameters"
+PARAMETERS_KEY = "adTargetingParameters"
 
 # The parameter that holds each offer column.
 PARAMETERS = {
@@ -39,7 +40,6 @@ PARAMETERS = {
     "handicap_accessible": "obj_barrierFree",
     "heating": "obj_heatingType",
 }
-PATHS = {column: f"{PARAMETERS_PATH}.{parameter}" for column, parameter in PARAMETERS.items()}
 
 # What the values of the flag parameters and of the property type mean.
 FLAG_VALUES = {"y": 1, "n": 0}
@@ -61,21 +61,38 @@ ATTRIBUTE_LABELS = {
 # What the portal prints in place of a street.
 WITHHELD_ADDRESS = "The full address is available from the agent."
 
+_SECTIONS_LAYOUT = objects_of(
+    "type",
+    "title",
+    "text",
+    "addressLine1",
+    "addressLine2",
+    location=object_of("lat", "lng"),
+    attributes=objects_of("label", "text"),
+)
+
+
+def with_sections(responses: DataFrame, parameters: Iterable[str] = ()) -> DataFrame:
+    """Add the tokens of the document: `sections` as an array of (kind, content), and the named `parameters`.
 
-def with_sections(documents: DataFrame) -> DataFrame:
-    """Add `sections`, an array of (kind, content) in document order; null if the document has no such array."""
-    title = json_text("content", "$.title")
+    Each is null if the document has no such array or object.
+    """
+    title = json_text("content.title")
 
-    def by_title(kinds: dict[str, tuple[str, ...]], otherwise: str) -> str:
-        return first_that_applies({kind: contains_any(title, words) for kind, words in kinds.items()}, otherwise)
+    def by_title(kinds: dict[str, tuple[str, ...]]) -> str:
+        return first_that_applies({kind: contains_any(title, words) for kind, words in kinds.items()})
 
-    kind = f"""CASE {json_value("content", "$.type", "string")}
+    kind = f"""CASE content.type
         WHEN 'TITLE' THEN 'title'
         WHEN 'MAP' THEN 'map'
-        WHEN 'ATTRIBUTE_LIST' THEN {by_title(LIST_TITLES, "other_list")}
-        WHEN 'TEXT_AREA' THEN {by_title(TEXT_TITLES, "other_text")} END"""
-    sections = f"transform({json_array('doc', SECTIONS_PATH)}, content -> named_struct('kind', {kind}, 'content', content))"
-    return documents.select("*", *named(sections=sections))
+        WHEN 'ATTRIBUTE_LIST' THEN {by_title(LIST_TITLES)}
+        WHEN 'TEXT_AREA' THEN {by_title(TEXT_TITLES)} END"""
+    parts = named(
+        sections=f"transform(tokens.sections, content -> named_struct('kind', {kind}, 'content', content))",
+        parameters=f"tokens.{PARAMETERS_KEY}",
+    )
+    layout = object_of(sections=_SECTIONS_LAYOUT, **{PARAMETERS_KEY: object_of(*parameters)})
+    return with_tokens(responses, layout).select("*", *parts).drop("tokens")
 
 
 def attribute_kind(section_kind: str, label: str) -> str:
@@ -93,59 +110,57 @@ def last_section(kind: str, condition: str = "true") -> str:
     return last_match("sections", f"section -> section.kind = '{kind}' AND {condition}") + ".content"
 
 
+def last_attributes(section_kind: str, kind: str) -> str:
+    """The attributes of a kind in the last section that has any."""
+    is_wanted = f"{attribute_kind(literal(section_kind), json_text('attribute.label'))} = '{kind}'"
+    per_section = f"""transform(
+        filter(sections, section -> section.kind = '{section_kind}'),
+        section -> filter(section.content.attributes, attribute -> {is_wanted}))"""
+    return last_match(per_section, "found -> size(found) > 0")
+
+
 def parse_offers(detail_docs: DataFrame) -> DataFrame:
     """One row per delivered ok response, with converted offer columns and the `reason` if it cannot be loaded."""
-    holders = {
-        "_title": last_section("title"),
-        "_map": last_section("map"),
-        "_pin": last_section("map", f"{json_object('section.content', '$.location')} IS NOT NULL"),
-        "_description": last_section("description"),
-        "_location": last_section("location"),
-        "_notes": last_section("notes"),
-        "_deposit": f"try_element_at({_last_attributes('costs', 'deposit')}, -1)",
-        "_vacancy": f"try_element_at({_last_attributes('criteria', 'vacancy')}, 1)",
-    }
-    from_sections = {
-        "title": json_text("_title", "$.title"),
-        "address": f"replace({_address('_map')}, {literal(WITHHELD_ADDRESS)})",
-        "geo_latitude": json_number("_pin", "$.location.lat"),
-        "geo_longitude": json_number("_pin", "$.location.lng"),
-        "freetext_property_description": json_text("_description", "$.text"),
-        "freetext_area_description": json_text("_location", "$.text"),
-        "freetext_other": json_text("_notes", "$.text"),
-        "kaution": json_text("_deposit", "$.text"),
-        "available_from_date": json_text("_vacancy", "$.text"),
+    texts = {
+        "title": f"{last_section('title')}.title",
+        "freetext_property_description": f"{last_section('description')}.text",
+        "freetext_area_description": f"{last_section('location')}.text",
+        "freetext_other": f"{last_section('notes')}.text",
+        "kaution": f"try_element_at({last_attributes('costs', 'deposit')}, -1).text",
+        "available_from_date": f"try_element_at({last_attributes('criteria', 'vacancy')}, 1).text",
     }
+    places = {"_map": last_section("map"), "_pin": last_section("map", "section.content.location IS NOT NULL")}
+    values = changed(
+        **{column: json_text(column) for column in texts},
+        **{column: _parameter(column) for column in PARAMETERS},
+        address=f"replace({_address('_map')}, {literal(WITHHELD_ADDRESS)})",
+        geo_latitude=json_number("_pin.location.lat"),
+        geo_longitude=json_number("_pin.location.lng"),
+        image="string(NULL)",
+    )
     failures = {
         "bad_json": "doc IS NULL",
-        "missing_key": f"sections IS NULL OR {json_object('doc', PARAMETERS_PATH)} IS NULL",
+        "missing_key": "sections IS NULL OR parameters IS NULL",
         "no_address_line": f"exists(sections, section -> section.kind = 'map' AND {_address('section.content')} IS NULL)",
         **VALUE_FAILURES,
     }
     return (
-        with_sections(with_document(ok_responses(detail_docs, PORTAL_B).selectExpr(*RESPONSE_COLUMNS)))
-        .select("*", *named(**holders))
-        .select("*", *named(**from_sections, **{column: _parameter(column) for column in PATHS}, image="string(NULL)"))
+        with_sections(ok_responses(detail_docs, PORTAL_B).selectExpr(*RESPONSE_COLUMNS), PARAMETERS.values())
+        .select("*", *named(**texts, **places))
+        .withColumns(values)
         .select("*", *named(reason=first_that_applies(failures)))
-        .drop("doc", "sections", *holders)
+        .drop("doc", "sections", "parameters", *places)
     )
 
 
 def _parameter(column: str) -> str:
+    token = f"parameters.{PARAMETERS[column]}"
     if column in FLAGS:
-        return decode(json_value("doc", PATHS[column], "string"), FLAG_VALUES)
-    value = json_typed("doc", PATHS[column], OFFER[column])
-    return decode(value, PROPERTY_TYPES, otherwise=value) if column == "property_type" else value
+        return decode(token, FLAG_VALUES)
+    if column == "property_type":
+        return decode(token, PROPERTY_TYPES, otherwise=json_text(token))
+    return json_typed(token, OFFER[column])
 
 
 def _address(content: str) -> str:
-    return f"concat({json_text(content, '$.addressLine1')}, ' ', {json_text(content, '$.addressLine2')})"
-
-
-def _last_attributes(section_kind: str, kind: str) -> str:
-    """The attributes of a kind in the last section that has any."""
-    is_wanted = contains_any(json_text("attribute", "$.label"), ATTRIBUTE_LABELS[section_kind][kind])
-    per_section = f"""transform(
-        filter(sections, section -> section.kind = '{section_kind}'),
-        section -> filter({json_array("section.content", "$.attributes")}, attribute -> {is_wanted}))"""
-    return last_match(per_section, "found -> size(found) > 0")
+    return f"concat({json_text(f'{content}.addressLine1')}, ' ', {json_text(f'{content}.addressLine2')})"

@@ -9,12 +9,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from rentspark.functions.json_values import json_array, json_integer, json_text, json_value
+from rentspark.functions.json_values import json_integer, json_text, object_of, objects_of
 from rentspark.functions.numbers import integer
 from rentspark.functions.sql import first_that_applies, named
 from rentspark.functions.text import mentions_swap
 from rentspark.operators.html import Rule, extract_html
-from rentspark.operators.json_documents import with_document
+from rentspark.operators.json_documents import with_tokens
 from rentspark.operators.links import is_within_domain, resolve_links
 from rentspark.schemas import JSON_PORTALS, PORTAL_A, PORTAL_C, PORTALS
 from rentspark.sources import portal_c
@@ -23,6 +23,9 @@ from rentspark.sources.tables import ok_responses
 _PAGE_COLUMNS = ["fetch_id", "run_id", "site", "fetched_at"]
 _CARD = "div.listitem_wrap"
 
+_JSON_ENTRIES = objects_of("offer_id", "offer_title", "id")
+_JSON_PAGE = object_of(_embedded=object_of(offers=_JSON_ENTRIES), markers=objects_of(objects=_JSON_ENTRIES))
+
 
 def entries(list_pages: DataFrame, sites: Sequence[str] = PORTALS, keep_empty_pages: bool = False) -> DataFrame:
     """One row per entry: its page's fetch_id, run_id, site and fetched_at, and pos, raw_id, offer_id, title, is_swap.
@@ -86,17 +89,18 @@ def pager_links(list_pages: DataFrame) -> DataFrame:
 
 def _json_entries(pages: DataFrame, generator: str) -> DataFrame:
     is_flat = f"site = '{PORTAL_A}'"
-    objects = f"coalesce({json_array('marker', '$.objects')}, array())"
-    on_map = f"flatten(transform({json_array('doc', '$.markers')}, marker -> {objects}))"
-    listed = f"IF({is_flat}, {json_array('doc', '$._embedded.offers')}, {on_map})"
-    entry_id = f"IF({is_flat}, {json_value('entry', '$.offer_id')}, {json_value('entry', '$.id')})"
-    title = f"IF({is_flat}, {json_text('entry', '$.offer_title')}, NULL)"
+    listed = f"IF({is_flat}, tokens._embedded.offers, flatten(array_compact(tokens.markers.objects)))"
+    entry_id = f"IF({is_flat}, entry.offer_id, entry.id)"
+    values = named(
+        raw_id=json_text(entry_id),
+        offer_id=json_integer(entry_id),
+        title=f"IF({is_flat}, {json_text('entry.offer_title')}, NULL)",
+    )
     return (
-        with_document(pages)
+        with_tokens(pages, _JSON_PAGE)
         .selectExpr(*_PAGE_COLUMNS, f"{generator}({listed}) AS (pos, entry)")
-        .select("*", *named(id=entry_id, title=title))
-        .select("*", *named(raw_id=json_text("id", "$"), offer_id=json_integer("id", "$")))
-        .drop("entry", "id")
+        .select("*", *values)
+        .drop("entry")
     )
 
 

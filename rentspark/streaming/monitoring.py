@@ -64,7 +64,7 @@ def start_crawl_sessions(
     sessions = KeyedTable(spark, f"{output_dir}/crawl_sessions", ["run_id"], schema=_SESSION)
 
     def update(batch: DataFrame) -> None:
-        runs = slots.upsert(batch).select("run_id").distinct()
+        runs = slots.upsert(batch).read_last_write().select("run_id").distinct()
         sessions.upsert(_join_slots(slots.read().join(runs, "run_id", "left_semi")))
 
     return RunningJob(for_each_batch(activity, sessions.root, trigger, update), sessions.read)

@@ -59,7 +59,7 @@ def start_list_detail_match(
     matches = KeyedTable(spark, f"{output_dir}/list_detail_matches", ["list_fetch_id", "offer_id"], schema=_MATCH)
 
     def match_again(batch: DataFrame) -> None:
-        fresh = history.append(batch)
+        fresh = history.append(batch).read_last_write()
         first, last = fresh.selectExpr("min(micros)", "max(micros)").first()
         if first is not None:
             nearby = history.read().where(f"micros BETWEEN {first - _LONGEST_WAIT} AND {last + _LONGEST_WAIT}")
