@@ -24,10 +24,9 @@ def market_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
     believable = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in RANGES.items())
     offers = read_table(spark, data_dir, "rental").where(believable).select("rental_id", *RANGES)
     spreads = {name: f"IF(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in RANGES}
-    overall = offers.agg(*named(offers="count(*)", **spreads)).first()
-    units = {name: literal(overall[name]) for name in RANGES}
+    units = {name: literal(spread) for name, spread in offers.agg(*named(**spreads)).first().asDict().items()}
 
-    assigned = _assign(offers, units, segments) if overall.offers else offers.selectExpr("*", "0 AS segment")
+    assigned = _assign(offers, units, segments)
     centres = assigned.groupBy("segment").agg(*named(offers="count(*)", **{f"mean_{name}": f"avg({name})" for name in RANGES}))
     centres = write_report(centres, output_folder(spark, output_dir), "market_segments").read()
     squares = " + ".join(f"pow(({name} - mean_{name}) / {unit}, 2)" for name, unit in units.items())
@@ -39,6 +38,8 @@ def _assign(offers: DataFrame, units: dict[str, str], segments: int) -> DataFram
     features = array_to_vector(F.expr(f"array({', '.join(f'{name} / {unit}' for name, unit in units.items())})"))
     grid = {f"{name}_cell": f"floor({name} / {literal((high - low) / _GRID_STEPS)})" for name, (low, high) in RANGES.items()}
     cells = offers.groupBy(*named(**grid)).agg(*named(weight="count(*)", **{name: f"avg({name})" for name in RANGES}))
+    cells = checkpoint(cells)
+    if cells.count() < 2:
+        return offers.selectExpr("*", "0 AS segment")
     kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=40, tol=5e-3, seed=1)
-    model = kmeans.fit(checkpoint(cells).withColumn("features", features))
-    return model.transform(offers.withColumn("features", features))
+    return kmeans.fit(cells.withColumn("features", features)).transform(offers.withColumn("features", features))

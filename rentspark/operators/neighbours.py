@@ -32,7 +32,7 @@ def nearest_others(points: DataFrame, keys: Sequence[str], k: int, within_km: fl
     position searches no farther than it must, so the work per point stays the same as the map fills up.
     """
     spot = [*keys, *_POSITION]
-    candidates = checkpoint(_with_reach(top_per_key(points, spot, "id", k + 1), keys, k, within_km))
+    candidates = checkpoint(_with_reach(top_per_key(points, spot, "id", k + 1, rank="place"), keys, k, within_km))
     searches = candidates.where("place = 1").select(*spot, "reach_km")
     pairs = _pairs_within_reach(searches, candidates.select(*spot, "id", carry), keys)
     nearest = (

@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
-    """The first `k` rows of each key by `order`, with their `place` counted from 1."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {k}")
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str | None = None) -> DataFrame:
+    """The first `k` rows of each key by `order`. `rank` names a column for their place, counted from 1.
+
+    Only copies may tie in `order`, so that a retried task picks the same rows.
+    """
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rank")
+    top = ranked.where(f"_rank <= {k}")
+    return top.withColumnRenamed("_rank", rank) if rank else top.drop("_rank")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key. Only copies may tie in `order`, so that a retried task picks the same row."""
-    return top_per_key(rows, keys, order, 1).drop("place")
+    """The first row of each key by `order`."""
+    return top_per_key(rows, keys, order, 1)

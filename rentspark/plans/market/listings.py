@@ -21,9 +21,10 @@ def newest_offers_paged(spark: SparkSession, data_dir: str, pages: int = 2, page
     """The newest offers of each site, city and property type, laid out on pages."""
     cities = read_table(spark, data_dir, "postcode_geo").select("postcode", "city")
     offers = read_table(spark, data_dir, "rental").join(cities, "postcode", "left")
-    newest = top_per_key(offers, ["site", "city", "property_type"], "loaded_at DESC, rental_id DESC", pages * page_size)
+    group = ["site", "city", "property_type"]
+    newest = top_per_key(offers, group, "loaded_at DESC, rental_id DESC", pages * page_size, rank="place")
     paging = named(page_no=f"int((place - 1) DIV {page_size} + 1)", pos=f"(place - 1) % {page_size}")
-    return newest.select("rental_id", "site", "city", "property_type", "offer_id", "loaded_at", *paging)
+    return newest.select("rental_id", *group, "offer_id", "loaded_at", *paging)
 
 
 def offer_rent_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ _RFC_4180 = {
     **_TEXTUAL,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,7 +1,9 @@
 """Input tables as plain rows, and comparing results with them."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rentspark.schemas import TABLES
+from rentspark.sinks.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -29,7 +32,8 @@ def land(data_dir, **tables):
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_landing")
+        (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 
@@ -63,9 +67,35 @@ class Tables:
             return connection.sql(statement).to_arrow_table().to_pylist()
 
 
-def rows_of(frame):
+def frame(spark, columns, rows):
+    """A DataFrame from columns given as 'name type, name type' and rows given as tuples."""
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def rows_of(rows):
     """A DataFrame as dicts, with timestamps in UTC whatever the machine's zone."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def stored(spark, root):
+    """The rows of a Parquet table that a job wrote."""
+    return rows_of(Table(spark, str(root)).read())
+
+
+def files_of(spark, root):
+    """The data files that currently make up a table."""
+    return sorted(path for folder in Table(spark, str(root)).folders for path in Path(folder).rglob("part-*"))
+
+
+def lines_of(spark, root):
+    return [line for path in files_of(spark, root) for line in path.read_text(encoding="utf-8").splitlines()]
 
 
 def pick(row, names):
