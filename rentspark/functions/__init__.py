@@ -1,5 +1 @@
-"""Scalar functions. Each takes and returns SQL expression text made of Spark built-ins.
-
-Text fits `selectExpr`, `where`, lambdas and `spark.sql` alike, and a projection of a thousand nodes reaches
-the JVM in one call per column. No function raises on bad data, whether or not ANSI mode is on.
-"""
+"""Column functions made of Spark built-ins. None of them raises on bad data, whether or not ANSI mode is on."""

@@ -1,40 +1,45 @@
 """The UTC calendar, whatever the session's time zone is."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rentspark.functions.columns import ColumnOrName
+
 MINUTE, HOUR, DAY = 60, 3600, 86400
+MICROS_PER_SECOND = 1_000_000
 
 
-def time_slot(instant: str, seconds: int) -> str:
+def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     """The number of the slot of that many seconds in which an instant lies, counted from 1970."""
-    micros, width = f"unix_micros({instant})", seconds * 1_000_000
-    return f"(({micros} - pmod({micros}, {width})) DIV {width})"
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: ColumnOrName) -> Column:
     """The beginning of the instant's clock hour."""
-    return f"timestamp_seconds({time_slot(instant, HOUR)} * {HOUR})"
+    return F.timestamp_seconds(time_slot(instant, HOUR) * HOUR)
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: ColumnOrName) -> Column:
     """The instant's date."""
-    return f"date_from_unix_date(int({time_slot(instant, DAY)}))"
+    return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
-def utc_week(instant: str) -> str:
+def utc_week(instant: ColumnOrName) -> Column:
     """The Monday of the instant's week."""
-    return f"trunc({utc_day(instant)}, 'week')"
+    return F.trunc(utc_day(instant), "week")
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: ColumnOrName) -> Column:
     """The first day of the instant's month."""
-    return f"trunc({utc_day(instant)}, 'month')"
+    return F.trunc(utc_day(instant), "month")
 
 
-def run_stamp(instant: str) -> str:
+def run_stamp(instant: ColumnOrName) -> Column:
     """The instant as yyMMdd_HHmm, which names a run's export folder."""
-    hour, minute = f"pmod({time_slot(instant, HOUR)}, 24)", f"pmod({time_slot(instant, MINUTE)}, 60)"
-    return f"concat(date_format({utc_day(instant)}, 'yyMMdd'), '_', lpad(string({hour} * 100 + {minute}), 4, '0'))"
+    clock = F.pmod(time_slot(instant, HOUR), 24) * 100 + F.pmod(time_slot(instant, MINUTE), 60)
+    return F.concat(F.date_format(utc_day(instant), "yyMMdd_"), F.lpad(clock.cast("string"), 4, "0"))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from `start` to `end` in seconds, with microseconds as fraction."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND

@@ -1,42 +1,48 @@
 """Positions on a spherical earth, given in degrees."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rentspark.functions.columns import ColumnOrName, as_column
+
 EARTH_RADIUS_KM = 6371
 
+_CURVE_STEPS_PER_DEGREE = 5_000_000
+
 
-def is_located(latitude: str = "geo_latitude", longitude: str = "geo_longitude") -> str:
+def is_located(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     """Whether a pair of coordinates is a place on earth. Null, NaN and infinities are not."""
-    return f"({latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180)"
+    return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
 
 
-def grid_cell(degrees: str, cells_per_degree: int | str) -> str:
+def grid_cell(degrees: ColumnOrName, cells_per_degree: Column | int) -> Column:
     """The row or column of the map cell that holds a coordinate."""
-    return f"int(floor({degrees} * {cells_per_degree}))"
+    return F.floor(as_column(degrees) * cells_per_degree).cast("int")
 
 
-def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
+def distance_km(
+    latitude: ColumnOrName, longitude: ColumnOrName, other_latitude: ColumnOrName, other_longitude: ColumnOrName
+) -> Column:
     """The great-circle distance by the haversine formula, exactly 0 for equal coordinates."""
-    north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
-    east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
-    haversine = f"{north} + cos(radians({latitude})) * cos(radians({other_latitude})) * {east}"
-    return f"({2 * EARTH_RADIUS_KM} * asin(least(1D, sqrt({haversine}))))"
-
-
-def cartesian_km(latitude: str, longitude: str) -> tuple[str, str, str]:
-    """The position in space from the earth's centre, where poles and the date line are nothing special."""
-    ring = f"{EARTH_RADIUS_KM} * cos(radians({latitude}))"
-    return (
-        f"{ring} * cos(radians({longitude}))",
-        f"{ring} * sin(radians({longitude}))",
-        f"{EARTH_RADIUS_KM} * sin(radians({latitude}))",
-    )
-
-
-def z_order(latitude: str, longitude: str) -> str:
-    """The position along a space-filling curve, at a resolution of about two centimetres.
-
-    Reading binary digits in base four spreads them out, so that the bits of both coordinates interleave.
-    """
-    north, east = (
-        f"bigint(conv(bin(bigint(({degrees} + 180) * 5e6)), 4, 10))" for degrees in (latitude, longitude)
-    )
-    return f"({north} * 2 + {east})"
+    north = F.pow(F.sin(F.radians(as_column(other_latitude) - as_column(latitude)) / 2), 2)
+    east = F.pow(F.sin(F.radians(as_column(other_longitude) - as_column(longitude)) / 2), 2)
+    haversine = north + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east
+    return F.asin(F.least(F.sqrt(haversine), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+
+
+def cartesian_km(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:
+    """The position as x, y and z from the earth's centre, where poles and the date line are nothing special."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    ring = F.cos(north) * EARTH_RADIUS_KM
+    return {"x": ring * F.cos(east), "y": ring * F.sin(east), "z": F.sin(north) * EARTH_RADIUS_KM}
+
+
+def z_order(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """The position along a space-filling curve, at a resolution of about two centimetres."""
+    return _spread_bits(latitude) * 2 + _spread_bits(longitude)
+
+
+def _spread_bits(degrees: ColumnOrName) -> Column:
+    """Reading binary digits in base four leaves a free bit between any two, so that two coordinates interleave."""
+    steps = F.floor((as_column(degrees) + 180) * _CURVE_STEPS_PER_DEGREE)
+    return F.conv(F.bin(steps), 4, 10).cast("bigint")

@@ -1,74 +1,94 @@
 """Reading loosely typed JSON, where any type may stand under any key.
 
-A document is parsed to VARIANT and cast once to a struct of strings, its tokens. That is several times faster than
-asking the VARIANT for each value and its type, but the cast would confuse 5.9 with "5.9", true with "true" and []
-with "[]", and respell 12.50 as 12.5. So before parsing, these few values become strings that start with a mark.
+A document is parsed once into a struct of strings, its tokens. By itself that would confuse 5.9 with "5.9", true
+with "true" and [] with "[]", and respell 12.50 as 12.5. So before parsing, these few values become strings that start
+with a mark, and the readers below take the mark into account.
 """
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from rentspark.functions.columns import ColumnOrName, as_column, decode
 from rentspark.functions.numbers import integer, number
-from rentspark.functions.sql import literal
+
+# The layouts of an object and of an array whose members are all read as tokens.
+ANY_OBJECT = MapType(StringType(), StringType())
+ANY_ARRAY = ArrayType(StringType())
 
 # A Unicode noncharacter.
 _MARK = chr(0xFDD0)
 
-_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_STRING_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _VALUE_END = r"(?=\s*+[,}\]])"
-_UNMISTAKABLE = "|".join(
-    [
-        rf'"(?![\[{{{_MARK}]|\\u(?i:005b|007b|fdd0)){_CONTENT}"',
-        r'(?>[^"\dtf-]+)',
-        rf"(?:0|-?[1-9]\d{{0,17}}+){_VALUE_END}",
-        rf'"{_CONTENT}"(?=\s*+:)',
-    ]
+
+_PLAIN_STRING = rf'"(?![\[{{{_MARK}]|\\u(?i:005b|007b|fdd0)){_STRING_CONTENT}"'
+_PUNCTUATION_OR_NULL = r'(?>[^"\dtf-]+)'
+_PLAIN_INTEGER = rf"(?:0|-?[1-9]\d{{0,17}}+){_VALUE_END}"
+_KEY = rf'"{_STRING_CONTENT}"(?=\s*+:)'
+_NUMBER_OR_BOOLEAN = r"true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Group 1 is all that can stay as it is. Group 2 or 3 is the next value that needs a mark.
+_UP_TO_NEXT_MARK = (
+    rf"\G((?:{_PLAIN_STRING}|{_PUNCTUATION_OR_NULL}|{_PLAIN_INTEGER}|{_KEY})*+)"
+    rf'(?:({_NUMBER_OR_BOOLEAN}){_VALUE_END}|"({_STRING_CONTENT})")'
 )
-_MISTAKABLE = rf'(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_VALUE_END}|"({_CONTENT})"'
-_UP_TO_NEXT_MISTAKABLE = rf"\G((?:{_UNMISTAKABLE})*+)(?:{_MISTAKABLE})"
 
 
-def with_marks(body: str) -> str:
+def with_marks(body: ColumnOrName) -> Column:
     """JSON text made ready for being read as tokens. Invalid JSON stays invalid."""
-    replacement = f'$1"{_MARK}$2$3"'
-    return f"regexp_replace({body}, {literal(_UP_TO_NEXT_MISTAKABLE)}, {literal(replacement)})"
+    return F.regexp_replace(body, _UP_TO_NEXT_MARK, f'$1"{_MARK}$2$3"')
 
 
-def object_of(*keys: str, **nested: str) -> str:
+def object_of(*keys: str, **nested: DataType) -> StructType:
     """The layout of a JSON object: the keys to be read as tokens, and the layouts of nested values."""
-    fields = {**dict.fromkeys(keys, "string"), **nested}
-    return f"struct<{', '.join(f'`{key}`: {layout}' for key, layout in fields.items())}>"
+    layouts = dict.fromkeys(keys, StringType()) | nested
+    return StructType([StructField(key, layout) for key, layout in layouts.items()])
 
 
-def objects_of(*keys: str, **nested: str) -> str:
+def objects_of(*keys: str, **nested: DataType) -> ArrayType:
     """The layout of a JSON array of objects."""
-    return f"array<{object_of(*keys, **nested)}>"
+    return ArrayType(object_of(*keys, **nested))
+
+
+def absent_keys(body: ColumnOrName, keys: Iterable[str]) -> Column:
+    """Those of the keys that the text of a JSON object lacks. A key that holds null is present."""
+    return F.array_except(F.lit(list(keys)), F.json_object_keys(body))
 
 
-def lacks(document: str, path: str) -> str:
-    """Whether a VARIANT has nothing at `path`. A key that holds JSON null is present."""
-    return f"(try_variant_get({document}, {literal(path)}) IS NULL)"
+def is_scalar(token: ColumnOrName) -> Column:
+    """Whether the token is a string, number or boolean rather than an array or object; null for null."""
+    return ~F.substring(token, 1, 1).isin("[", "{")
 
 
-def json_text(token: str) -> str:
+def json_text(token: ColumnOrName) -> Column:
     """A string as it is, a number or boolean as written; null for anything else."""
-    return f"IF(startswith({token}, '[') OR startswith({token}, '{{'), NULL, {_unmarked(token)})"
+    token = as_column(token)
+    return F.when(token.startswith(_MARK), _after_mark(token)).when(is_scalar(token), token)
 
 
-def json_number(token: str) -> str:
+def json_number(token: ColumnOrName) -> Column:
     """A number, a boolean as 1 or 0, or a string that reads as a number."""
-    return f"CASE {token} WHEN '{_MARK}true' THEN 1D WHEN '{_MARK}false' THEN 0D ELSE {number(_unmarked(token))} END"
+    token = as_column(token)
+    written = F.when(token.startswith(_MARK), _after_mark(token)).otherwise(token)
+    return F.coalesce(number(written), decode(token, {f"{_MARK}true": 1.0, f"{_MARK}false": 0.0}))
 
 
-def json_integer(token: str, sql_type: str = "bigint") -> str:
+def json_integer(token: ColumnOrName, sql_type: str = "bigint") -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or a string that reads as an integer."""
-    as_written = f"try_cast(try_parse_json(substr({token}, 2)) AS {sql_type})"
-    return f"IF(startswith({token}, '{_MARK}'), {as_written}, {integer(token, sql_type)})"
+    token = as_column(token)
+    marked = F.when(token.startswith(_MARK), F.try_variant_get(F.try_parse_json(_after_mark(token)), "$", sql_type))
+    return F.coalesce(integer(token, sql_type), marked)
 
 
-def json_typed(token: str, sql_type: str) -> str:
+def json_typed(token: ColumnOrName, sql_type: str) -> Column:
     """The token read the way a column of that type reads it."""
     if sql_type == "string":
         return json_text(token)
     return json_number(token) if sql_type == "double" else json_integer(token, sql_type)
 
 
-def _unmarked(token: str) -> str:
-    return f"IF(startswith({token}, '{_MARK}'), substr({token}, 2), {token})"
+def _after_mark(token: Column) -> Column:
+    return F.substr(token, F.lit(2))

@@ -4,6 +4,12 @@ Spark's own casts are both too lenient ('1d', '0x1p3') and too strict (no-break
 decides what is a number and the cast only converts it.
 """
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rentspark.functions.columns import ColumnOrName, as_column
 from rentspark.functions.text import extract, trim
 
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -12,29 +18,34 @@ _NUMBER = rf"(?i)^{_PADDING}(?:[+-](?=nan))?([+-]?(?:{_DECIMAL}|infinity|inf)|na
 _INTEGER = rf"^{_PADDING}([+-]?\d++){_PADDING}\z"
 
 
-def number(text: str) -> str:
+def number(text: ColumnOrName) -> Column:
     """An ASCII decimal with optional sign, point and exponent, or inf, infinity or nan, as a double."""
-    return f"try_cast({extract(text, _NUMBER)} AS double)"
+    return extract(text, _NUMBER).try_cast("double")
 
 
-def integer(text: str, sql_type: str = "bigint") -> str:
+def integer(text: ColumnOrName, sql_type: str = "bigint") -> Column:
     """ASCII digits with optional sign; null also if the value does not fit the type."""
-    return f"try_cast({extract(text, _INTEGER)} AS {sql_type})"
+    return extract(text, _INTEGER).try_cast(sql_type)
 
 
-def typed(text: str, sql_type: str) -> str:
+def typed(text: ColumnOrName, sql_type: str) -> Column:
     """The text read the way a column of that type reads it."""
     if sql_type == "string":
-        return text
+        return as_column(text)
     return number(text) if sql_type == "double" else integer(text, sql_type)
 
 
-def german_amount(text: str) -> str:
+def german_amount(text: ColumnOrName) -> Column:
     """The amount that a text starts with, dots grouping and the comma as point: '1.234,50 €' is 1234.5."""
     figure = extract(trim(text), r"^([\d.,]+)")
-    return f"try_cast(translate({figure}, ',.', '.') AS double)"
+    return F.translate(figure, ",.", ".").try_cast("double")
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """Whether a double is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
+    return F.abs(value) < math.inf
 
 
-def is_finite(value: str) -> str:
-    """Whether a double is neither null, NaN nor infinite. Spark orders NaN above infinity."""
-    return f"({value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf'))"
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

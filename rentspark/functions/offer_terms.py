@@ -1,14 +1,20 @@
-"""Reading the terms of an offer that advertisers type as free text: deposit and move-in date."""
+"""Reading the terms of an offer that advertisers type as free text: deposit and move-in date.
 
+All functions expect the text to be trimmed.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rentspark.functions.columns import decode, first_that_applies
 from rentspark.functions.numbers import is_finite
-from rentspark.functions.sql import first_that_applies
-from rentspark.functions.text import extract, matches
+from rentspark.functions.text import extract
 
 _PLAIN_FIGURE = r"\d+(?:\.\d{1,2})?"
 _GERMAN_FIGURE = r"\d++(?:\.\d{3})*+(?:,(?:\d{1,2}|-))?"
-_FIGURE = rf"(?i)^(?:({_PLAIN_FIGURE})|({_GERMAN_FIGURE}))"
-_EUROS = "€|eur"
-_MONTHLY_RENTS = "kaltmieten|monatsmieten|nkm"
+_FIGURE = rf"(?i)^(?:({_PLAIN_FIGURE})|({_GERMAN_FIGURE}))(?![\d.,])"
+_IN_EUROS = _FIGURE + r"(?: *(?:€|eur))?\z"
+_IN_MONTHLY_RENTS = _FIGURE + r" *(?:kaltmieten|monatsmieten|nkm)\z"
 
 _FROM = "(?i)^(?:ab )?"
 _GERMAN_DATE = _FROM + r"(\d{1,2})\.(\d{1,2})\.((?:19|[2-9]\d)\d\d)\z"
@@ -16,32 +22,32 @@ _ISO_DATE = _FROM + r"((?:19|[2-9]\d)\d\d-\d\d-\d\d)\z"
 _AT_ONCE = _FROM + r"(?:sofort|immediately)\z"
 
 
-def deposit_kind(text: str) -> str:
-    """How a trimmed text states the deposit: 'amount', 'months', 'missing' or 'other'."""
-    kinds = {
-        "missing": f"coalesce({text}, '') = ''",
-        "amount": matches(text, rf"{_FIGURE}(?: *(?:{_EUROS}))?\z"),
-        "months": matches(text, rf"{_FIGURE} *(?:{_MONTHLY_RENTS})\z"),
-    }
+def deposit_kind(text: Column) -> Column:
+    """How the text states the deposit: 'amount', 'months', 'missing' or 'other'."""
+    kinds = {"missing": _is_missing(text), "amount": text.rlike(_IN_EUROS), "months": text.rlike(_IN_MONTHLY_RENTS)}
     return first_that_applies(kinds, otherwise="other")
 
 
-def deposit_amount(text: str, kind: str, base_rent: str) -> str:
-    """The deposit in euros that a trimmed text of that kind states: '1.200 €' is 1200 and '850.5' is 850.5."""
-    pattern = rf"{_FIGURE}(?![\d.,])"
-    german = f"translate({extract(text, pattern, 2)}, ',.-', '.')"
-    figure = f"try_cast(coalesce({extract(text, pattern, 1)}, {german}) AS double)"
-    rents = f"({figure} * {base_rent})"
-    return f"CASE WHEN {kind} = 'amount' THEN {figure} WHEN {kind} = 'months' AND {is_finite(rents)} THEN {rents} END"
+def deposit_amount(text: Column, kind: Column, base_rent: Column) -> Column:
+    """The deposit in euros that a text of that kind states: '1.200 €' is 1200 and '850.5' is 850.5."""
+    plain = extract(text, _FIGURE, 1)
+    german = F.translate(extract(text, _FIGURE, 2), ",.-", ".")
+    figure = F.coalesce(plain, german).try_cast("double")
+    rents = figure * base_rent
+    return decode(kind, {"amount": figure, "months": F.when(is_finite(rents), rents)})
 
 
-def stated_day(text: str) -> str:
-    """The existing day that a trimmed text names as day.month.year or yyyy-mm-dd, with or without 'ab '."""
-    day, month, year = (extract(text, _GERMAN_DATE, group) for group in (1, 2, 3))
-    return f"try_cast(coalesce(concat({year}, '-', {month}, '-', {day}), {extract(text, _ISO_DATE)}) AS date)"
+def stated_day(text: Column) -> Column:
+    """The existing day that the text names as day.month.year or yyyy-mm-dd, with or without 'ab '."""
+    german = F.when(text.rlike(_GERMAN_DATE), F.regexp_replace(text, _GERMAN_DATE, "$3-$2-$1"))
+    return F.coalesce(german, extract(text, _ISO_DATE)).try_cast("date")
 
 
-def move_in_kind(text: str, day: str) -> str:
-    """How a trimmed text, with its `stated_day`, gives the move-in date: 'date', 'immediate', 'missing' or 'other'."""
-    kinds = {"missing": f"coalesce({text}, '') = ''", "date": f"{day} IS NOT NULL", "immediate": matches(text, _AT_ONCE)}
+def move_in_kind(text: Column, day: Column) -> Column:
+    """How the text, with its `stated_day`, gives the move-in date: 'date', 'immediate', 'missing' or 'other'."""
+    kinds = {"missing": _is_missing(text), "date": day.isNotNull(), "immediate": text.rlike(_AT_ONCE)}
     return first_that_applies(kinds, otherwise="other")
+
+
+def _is_missing(text: Column) -> Column:
+    return text.isNull() | (text == "")

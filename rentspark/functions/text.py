@@ -2,57 +2,58 @@
 
 from collections.abc import Iterable
 
-from rentspark.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rentspark.functions.columns import ColumnOrName, any_of, as_column
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = "\t\n\v\f\r " + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # Words by which a title gives away that the flat is only offered in exchange for another.
 SWAP_WORDS = ("tausch", "swap")
 
+# Single plain spaces are left alone, which saves nearly all replacements.
+_UNUSUAL_SPACING = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))"
+
 
-def trim(text: str) -> str:
+def trim(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether the text holds nothing but white space; null for null."""
-    return rf"({text} NOT RLIKE r'\P{{IsWhite_Space}}')"
+    return ~as_column(text).rlike(r"\P{IsWhite_Space}")
 
 
-def first_token(text: str) -> str:
+def first_token(text: ColumnOrName) -> Column:
     """What precedes the first plain space."""
-    return f"substring_index({text}, ' ', 1)"
+    return F.substring_index(text, " ", 1)
 
 
-def normalised(text: str) -> str:
+def normalised(text: ColumnOrName) -> Column:
     """The text in lower case and trimmed, with each run of white space as one space."""
-    return rf"trim(regexp_replace(lower({text}), r'\p{{IsWhite_Space}}{{2,}}|[\p{{IsWhite_Space}}&&[^ ]]', ' '))"
-
-
-def matches(text: str, pattern: str) -> str:
-    """Whether the regular expression is found in the text."""
-    return f"({text} RLIKE {literal(pattern)})"
+    return F.trim(F.regexp_replace(F.lower(text), _UNUSUAL_SPACING, " "))
 
 
-def extract(text: str, pattern: str, group: int = 1) -> str:
+def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match; null if there is no match or the group is empty."""
-    return f"nullif(regexp_extract({text}, {literal(pattern)}, {group}), '')"
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def contains_any(text: str, words: Iterable[str]) -> str:
+def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether one of the words occurs in the text, also inside a longer word. Case matters."""
-    return "(" + " OR ".join(f"contains({text}, {literal(word)})" for word in words) + ")"
+    return any_of(text.contains(word) for word in words)
 
 
-def mentions_swap(title: str) -> str:
+def mentions_swap(title: ColumnOrName) -> Column:
     """Whether a title marks an exchange offer, in any case; null for null."""
-    return matches(title, "(?iu)" + "|".join(SWAP_WORDS))
+    return as_column(title).rlike("(?iu)" + "|".join(SWAP_WORDS))
 
 
-def digest(text: str) -> str:
+def digest(text: ColumnOrName) -> Column:
     """A 32-byte stand-in for comparing whole texts without shuffling them."""
-    return f"unhex(sha2({text}, 256))"
+    return F.unhex(F.sha2(text, 256))

@@ -10,12 +10,13 @@ from itertools import pairwise
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.functions.dates import utc_day
-from rentspark.functions.sql import literal, named
-from rentspark.models.training import IS_HELD_OUT, fit, new_model_folder
+from rentspark.functions.numbers import clamp
+from rentspark.models.training import fit, new_model_folder, with_held_out
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.quantiles import exact_quantiles
 from rentspark.schemas import FLAGS
 from rentspark.session import cached, output_folder
@@ -23,23 +24,18 @@ from rentspark.sinks.feeds import write_report
 from rentspark.sinks.table import Table
 from rentspark.sources.tables import read_table
 
-IS_PLAUSIBLE = "kaltmiete BETWEEN 100 AND 10000 AND area BETWEEN 10 AND 400"
+# The base rents and areas that the model is meant for.
+RENT_RANGE = (100.0, 10_000.0)
+AREA_RANGE = (10.0, 400.0)
 
 # The first years of the building periods that rent indices tell apart. Any other year is unknown.
 _PERIODS = (1800, 1919, 1946, 1965, 1978, 1991, 2002, 2010, 2100)
+_TYPICAL_FLOOR = 2
 
-_FEATURES = [
-    "ln(area)",
-    "least(greatest(nanvl(num_rooms, 1), 1), 12)",
-    "least(greatest(coalesce(floor_level, 2), -1), 20)",
-    f"unix_date({utc_day('loaded_at')}) / 365.25D",
-    "int(property_type <=> 'Haus')",
-    *(f"int({flag} <=> 1)" for flag in FLAGS),
-    *(f"IF(energy_building_year BETWEEN {start} AND {end - 1}, 1, 0)" for start, end in pairwise(_PERIODS)),
-]
-
-# A place's effect is pulled toward that of its surroundings as if by this many average offers.
+# A postcode's effect is pulled toward its city's as if by this many average offers, and a city's toward none as if
+# by this many postcodes.
 _PRIOR_OFFERS = 1.5
+_PRIOR_POSTCODES = 0.25
 # No single offer counts as more than three times dearer or cheaper than expected.
 _LARGEST_RESIDUAL = math.log(3)
 # Euros per square metre, for want of any training row.
@@ -49,18 +45,21 @@ _UNTRAINED_PRICE = 10
 def train_rent_model(training: DataFrame, postcode_geo: DataFrame, model_dir: str) -> None:
     """Learn from rental rows and save the model into a new folder."""
     pipeline = Pipeline(stages=[LinearRegression(solver="normal", regParam=1e-3)])
-    with cached(_with_features(training).selectExpr("postcode", "features", "ln(kaltmiete / area) AS label")) as examples:
-        linear = fit(pipeline, examples, untrained=f"ln({_UNTRAINED_PRICE}) AS prediction")
+    with cached(training.select("postcode", _features(), F.log(_price()).alias("label"))) as examples:
+        linear = fit(pipeline, examples, untrained=math.log(_UNTRAINED_PRICE))
         linear.save(f"{model_dir}/linear")
-        Table(training.sparkSession, f"{model_dir}/places").replace(_place_effects(linear.transform(examples), postcode_geo))
+        places = _place_effects(linear.transform(examples), postcode_geo)
+        Table(training.sparkSession, f"{model_dir}/places").replace(places)
 
 
 def predict_rents(offers: DataFrame, model_dir: str) -> DataFrame:
     """Add predicted_rent, to the cent, by a saved model. An unseen postcode is priced like its city."""
     places = Table(offers.sparkSession, f"{model_dir}/places").read()
-    estimates = PipelineModel.load(f"{model_dir}/linear").transform(_with_features(offers)).join(places, "postcode", "left")
-    rent = "round(least(greatest(area * exp(prediction + coalesce(place_effect, 0)), 100), 10000), 2)"
-    return estimates.selectExpr(*offers.columns, f"{rent} AS predicted_rent")
+    estimates = PipelineModel.load(f"{model_dir}/linear").transform(offers.select("*", _features()))
+    rent = F.col("area") * F.exp(F.col("prediction") + F.zeroifnull("place_effect"))
+    return lookup_join(estimates, places, ["postcode"], "left").select(
+        *offers.columns, F.round(clamp(rent, *RENT_RANGE), 2).alias("predicted_rent")
+    )
 
 
 def rent_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,37 +69,56 @@ def rent_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     output_dir = output_folder(spark, output_dir)
     model_dir = new_model_folder(output_dir, "rent")
-    offers = read_table(spark, data_dir, "rental").where(IS_PLAUSIBLE).select("*", *named(held_out=IS_HELD_OUT))
-    training = offers.where("NOT held_out")
+    rent, area = F.col("kaltmiete"), F.col("area")
+    plausible = read_table(spark, data_dir, "rental").where(rent.between(*RENT_RANGE) & area.between(*AREA_RANGE))
+    offers = with_held_out(plausible)
+    training = offers.where(~F.col("held_out"))
     train_rent_model(training, read_table(spark, data_dir, "postcode_geo"), model_dir)
     estimates = predict_rents(offers, model_dir)
 
-    median = exact_quantiles(training, ["held_out"], "kaltmiete / area", {"price": 0.5}).first()
-    errors = named(
-        model=literal(model_dir),
-        held_out_rows="count(*)",
-        mean_absolute_error="avg(abs(predicted_rent - kaltmiete))",
-        baseline_error=f"avg(abs(area * {literal(median and median.price)} - kaltmiete))",
+    median_price = exact_quantiles(training, ["held_out"], _price(), {"median": 0.5}).select("median").scalar()
+    errors = estimates.where("held_out").agg(
+        F.lit(model_dir).alias("model"),
+        F.count("*").alias("held_out_rows"),
+        F.avg(F.abs(F.col("predicted_rent") - rent)).alias("mean_absolute_error"),
+        F.avg(F.abs(area * median_price - rent)).alias("baseline_error"),
     )
-    write_report(estimates.where("held_out").agg(*errors), output_dir, "rent_model")
+    write_report(errors, output_dir, "rent_model")
     return estimates.select("rental_id", "held_out", "kaltmiete", "predicted_rent")
 
 
-def _with_features(offers: DataFrame) -> DataFrame:
-    return offers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+def _price() -> Column:
+    return F.col("kaltmiete") / F.col("area")
+
+
+def _features() -> Column:
+    measures = [
+        F.log("area"),
+        clamp(F.nanvl("num_rooms", F.lit(1.0)), 1, 12),
+        clamp(F.coalesce("floor_level", F.lit(_TYPICAL_FLOOR)), -1, 20),
+        F.unix_date(utc_day("loaded_at")) / 365.25,
+    ]
+    traits = [
+        F.col("property_type") == "Haus",
+        *(F.col(flag) == 1 for flag in FLAGS),
+        *(F.col("energy_building_year").between(start, end - 1) for start, end in pairwise(_PERIODS)),
+    ]
+    return array_to_vector(F.array(*measures, *(F.when(trait, 1).otherwise(0) for trait in traits))).alias("features")
 
 
 def _place_effects(fitted: DataFrame, postcode_geo: DataFrame) -> DataFrame:
     """What the linear part leaves over, as a shrunken mean per city and then per postcode."""
-    residual = f"least(greatest(label - prediction, {literal(-_LARGEST_RESIDUAL)}), {literal(_LARGEST_RESIDUAL)})"
-    seen = fitted.groupBy("postcode").agg(*named(offers="count(*)", excess=f"sum({residual})"))
-    places = seen.join(postcode_geo.select("postcode", "city"), "postcode", "full").fillna(0, ["offers", "excess"])
-    prior = literal(_PRIOR_OFFERS)
-    # Every postcode has at most one vote in its city, or a single crowded one would set the level of all others.
-    city_effect = (
-        f"sum(excess / (offers + {prior})) OVER (PARTITION BY city) "
-        f"/ (sum(offers / (offers + {prior})) OVER (PARTITION BY city) + 0.25D)"
-    )
-    return places.select("*", *named(city_effect=city_effect)).select(
-        "postcode", *named(place_effect=f"(excess + {prior} * city_effect) / (offers + {prior})")
+    residual = clamp(F.col("label") - F.col("prediction"), -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+    postcodes = (
+        fitted.groupBy("postcode")
+        .agg(F.count("*").alias("offers"), F.sum(residual).alias("excess"))
+        .join(postcode_geo.select("postcode", "city"), "postcode", "full")
+        .fillna({"offers": 0, "excess": 0.0, "city": "unknown"})
     )
+    offers, excess = F.col("offers"), F.col("excess")
+    evidence = offers + _PRIOR_OFFERS
+    # Every postcode has at most one vote in its city, or a single crowded one would set the level of all others.
+    city_effect = F.sum(excess / evidence) / (F.sum(offers / evidence) + _PRIOR_POSTCODES)
+    cities = postcodes.groupBy("city").agg(city_effect.alias("city_effect"))
+    place_effect = (excess + F.col("city_effect") * _PRIOR_OFFERS) / evidence
+    return lookup_join(postcodes, cities, ["city"]).select("postcode", place_effect.alias("place_effect"))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.functions.sql import literal, named
+from rentspark.functions.columns import all_of
 from rentspark.session import checkpoint, output_folder
 from rentspark.sinks.feeds import write_report
 from rentspark.sources.tables import read_table
@@ -21,25 +21,32 @@ def market_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A report gives each segment's size and centre in the original units.
     """
-    believable = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in RANGES.items())
+    believable = all_of(F.col(name).between(*bounds) for name, bounds in RANGES.items())
     offers = read_table(spark, data_dir, "rental").where(believable).select("rental_id", *RANGES)
-    spreads = {name: f"IF(min({name}) < max({name}), stddev_pop({name}), 1D)" for name in RANGES}
-    units = {name: literal(spread) for name, spread in offers.agg(*named(**spreads)).first().asDict().items()}
-
+    units = _standard_deviations(offers)
     assigned = _assign(offers, units, segments)
-    centres = assigned.groupBy("segment").agg(*named(offers="count(*)", **{f"mean_{name}": f"avg({name})" for name in RANGES}))
+
+    means = [F.avg(name).alias(f"mean_{name}") for name in RANGES]
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("offers"), *means)
     centres = write_report(centres, output_folder(spark, output_dir), "market_segments").read()
-    squares = " + ".join(f"pow(({name} - mean_{name}) / {unit}, 2)" for name, unit in units.items())
-    return assigned.join(centres, "segment").select("rental_id", "segment", *named(distance=f"sqrt({squares})"))
+    distance = F.sqrt(sum(((F.col(name) - F.col(f"mean_{name}")) / unit) ** 2 for name, unit in units.items()))
+    # There is one centre per segment.
+    return assigned.join(F.broadcast(centres), "segment").select("rental_id", "segment", distance.alias("distance"))
+
+
+def _standard_deviations(offers: DataFrame) -> dict[str, float]:
+    """The unit of each feature; 1 for a constant one."""
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0).alias(name) for name in RANGES]
+    return offers.agg(*spreads).first().asDict()
 
 
-def _assign(offers: DataFrame, units: dict[str, str], segments: int) -> DataFrame:
+def _assign(offers: DataFrame, units: dict[str, float], segments: int) -> DataFrame:
     """Iterate over the weighted cells of a fine grid instead of the offers, which are read only once for that."""
-    features = array_to_vector(F.expr(f"array({', '.join(f'{name} / {unit}' for name, unit in units.items())})"))
-    grid = {f"{name}_cell": f"floor({name} / {literal((high - low) / _GRID_STEPS)})" for name, (low, high) in RANGES.items()}
-    cells = offers.groupBy(*named(**grid)).agg(*named(weight="count(*)", **{name: f"avg({name})" for name in RANGES}))
-    cells = checkpoint(cells)
+    grid = [F.floor(F.col(name) / ((high - low) / _GRID_STEPS)) for name, (low, high) in RANGES.items()]
+    means = [F.avg(name).alias(name) for name in RANGES]
+    cells = checkpoint(offers.groupBy(*grid).agg(F.count("*").alias("weight"), *means).select("weight", *RANGES))
     if cells.count() < 2:
-        return offers.selectExpr("*", "0 AS segment")
+        return offers.withColumn("segment", F.lit(0))
+    features = array_to_vector(F.array(*(F.col(name) / unit for name, unit in units.items())))
     kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=40, tol=5e-3, seed=1)
     return kmeans.fit(cells.withColumn("features", features)).transform(offers.withColumn("features", features))

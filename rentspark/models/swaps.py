@@ -4,31 +4,31 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from rentspark.functions.json_values import json_integer, json_text
-from rentspark.functions.sql import literal, named
+from rentspark.functions.json_values import json_integer, json_text, object_of
 from rentspark.functions.text import mentions_swap
-from rentspark.models.training import IS_HELD_OUT, fit, new_model_folder
+from rentspark.models.training import fit, new_model_folder, with_held_out
 from rentspark.operators.ranking import first_per_key
 from rentspark.session import checkpoint, output_folder
 from rentspark.sinks.feeds import write_report
 from rentspark.sources import portal_a
-from rentspark.sources.tables import EARLIEST_RESPONSE, read_table
-
-_WORDS = r"regexp_extract_all(lower(concat_ws(' ', title, description)), r'\p{L}+', 0) AS words"
+from rentspark.sources.tables import RESPONSE_ORDER, read_table
 
 
 def labelled_offers(detail_docs: DataFrame) -> DataFrame:
     """Title and description of each offer's earliest document, with the advertiser's own mark as `label`, if any."""
+    layout = object_of("offer_title", "freetext_property_description", "offer_in_exchange")
     mark = json_integer("tokens.offer_in_exchange", "int")
-    fields = named(
-        title=json_text("tokens.offer_title"),
-        description=json_text("tokens.freetext_property_description"),
-        label=f"IF({mark} IN (0, 1), {mark}, NULL)",
+    documents = portal_a.requested_documents(detail_docs, layout).select(
+        "offer_id",
+        *RESPONSE_ORDER,
+        json_text("tokens.offer_title").alias("title"),
+        json_text("tokens.freetext_property_description").alias("description"),
+        F.when(mark.isin(0, 1), mark).alias("label"),
     )
-    documents = portal_a.requested_documents(detail_docs, "offer_title", "freetext_property_description", "offer_in_exchange")
-    return first_per_key(documents.select("offer_id", "fetch_id", "fetched_at", *fields), ["offer_id"], EARLIEST_RESPONSE)
+    return first_per_key(documents, ["offer_id"], RESPONSE_ORDER)
 
 
 def train_swap_model(training: DataFrame, model_dir: str) -> None:
@@ -39,15 +39,14 @@ def train_swap_model(training: DataFrame, model_dir: str) -> None:
             LogisticRegression(family="binomial", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4),
         ]
     )
-    fit(pipeline, training.selectExpr("label", _WORDS), untrained="0.5D AS score").save(model_dir)
+    fit(pipeline, _with_words(training), untrained=0.5).save(model_dir)
 
 
 def score_swaps(offers: DataFrame, model_dir: str) -> DataFrame:
     """Add `score`, a saved model's chance that the offer is for exchange only."""
-    scored = PipelineModel.load(model_dir).transform(offers.selectExpr("*", _WORDS))
-    if "probability" in scored.columns:
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(*offers.columns, "score")
+    scored = PipelineModel.load(model_dir).transform(_with_words(offers))
+    score = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*offers.columns, score.alias("score"))
 
 
 def swap_offer_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,27 +56,37 @@ def swap_offer_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_folder(spark, output_dir)
     model_dir = new_model_folder(output_dir, "swaps")
-    marks = named(held_out=IS_HELD_OUT, keyword_hit=f"coalesce({mentions_swap('title')}, false)")
-    offers = checkpoint(labelled_offers(read_table(spark, data_dir, "detail_docs")).select("*", *marks))
-    train_swap_model(offers.where("label IS NOT NULL AND NOT held_out"), model_dir)
-    scored = score_swaps(offers, model_dir)
-    quality = _quality(scored.where("label IS NOT NULL AND held_out")).select("*", *named(model=literal(model_dir)))
-    write_report(quality, output_dir, "swap_classifier")
+    offers = checkpoint(with_held_out(labelled_offers(read_table(spark, data_dir, "detail_docs"))))
+    is_labelled, held_out = F.col("label").isNotNull(), F.col("held_out")
+    train_swap_model(offers.where(is_labelled & ~held_out), model_dir)
+    scored = score_swaps(offers, model_dir).withColumn("keyword_hit", F.coalesce(mentions_swap("title"), F.lit(False)))
+    quality = _quality(scored.where(is_labelled & held_out))
+    write_report(quality.withColumn("model", F.lit(model_dir)), output_dir, "swap_classifier")
     return scored.select("offer_id", "label", "held_out", "keyword_hit", "score")
 
 
+def _with_words(offers: DataFrame) -> DataFrame:
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    return offers.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+
+
 def _quality(scored: DataFrame) -> DataFrame:
     """Compare model and keywords over a histogram of their scores, which has at most 10,001 steps."""
-    measures = named(
-        area_under_roc="try_divide(sum(swaps * (others_up_to - others / 2)), double(sum(swaps)) * sum(others))",
-        precision="try_divide(sum(IF(step >= 0.5, swaps, 0)), sum(IF(step >= 0.5, swaps + others, 0)))",
-        recall="try_divide(sum(IF(step >= 0.5, swaps, 0)), sum(swaps))",
+    histogram = (
+        scored.withColumns({"model": F.round("score", 4), "keywords": F.col("keyword_hit").cast("double")})
+        .unpivot("label", ["model", "keywords"], "method", "step")
+        .groupBy("method", "step")
+        .agg(F.count_if(F.col("label") == 1).alias("swaps"), F.count_if(F.col("label") == 0).alias("others"))
     )
+    swaps, others = F.col("swaps").cast("double"), F.col("others")
+    others_below = F.sum(others).over(Window.partitionBy("method").orderBy("step")) - others / 2
+    flagged = (F.col("step") >= 0.5).cast("int")
     return (
-        scored.selectExpr("label", "stack(2, 'model', round(score, 4), 'keywords', double(keyword_hit)) AS (method, step)")
-        .groupBy("method", "step")
-        .agg(*named(swaps="count_if(label = 1)", others="count_if(label = 0)"))
-        .select("*", *named(others_up_to="sum(others) OVER (PARTITION BY method ORDER BY step)"))
+        histogram.withColumn("pairs_in_order", swaps * others_below)
         .groupBy("method")
-        .agg(*measures)
+        .agg(
+            F.try_divide(F.sum("pairs_in_order"), F.sum(swaps) * F.sum(others)).alias("area_under_roc"),
+            F.try_divide(F.sum(flagged * swaps), F.sum(flagged * (swaps + others))).alias("precision"),
+            F.try_divide(F.sum(flagged * swaps), F.sum(swaps)).alias("recall"),
+        )
     )

@@ -5,9 +5,12 @@ import uuid
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A fifth of the offers is kept from training. Going by id keeps all rows of an offer on one side.
-IS_HELD_OUT = "offer_id % 5 = 0"
+
+def with_held_out(offers: DataFrame) -> DataFrame:
+    """Mark a fifth of the offers as `held_out` from training. Going by id keeps all rows of an offer on one side."""
+    return offers.withColumn("held_out", F.col("offer_id") % 5 == 0)
 
 
 def new_model_folder(output_dir: str, name: str) -> str:
@@ -15,8 +18,9 @@ def new_model_folder(output_dir: str, name: str) -> str:
     return f"{output_dir}/models/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def fit(pipeline: Pipeline, training: DataFrame, untrained: str) -> PipelineModel:
-    """Fit the pipeline. Without training rows the model just adds the aliased SQL expression `untrained`."""
+def fit(pipeline: Pipeline, training: DataFrame, untrained: float) -> PipelineModel:
+    """Fit the pipeline. Without training rows, the model's `prediction` is always the value `untrained`."""
     if training.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {untrained} FROM __THIS__")])
+        statement = f"SELECT *, double({untrained}) AS prediction FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
     return pipeline.fit(training)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentspark.functions.sql import changed, named
+from rentspark.operators.joins import lookup_join
 from rentspark.session import checkpoint
 
 # The code travels with the tasks, so executors need no copy of this package.
@@ -23,7 +23,7 @@ TASK_LINKS = 200_000
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`. A node without links is a component of its own."""
     labelled = nodes.join(connected_components(links), "node", "left")
-    return labelled.withColumns(changed(component="coalesce(component, node)"))
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -40,28 +40,46 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         links = checkpoint(_contracted(links, merges[-1]))
     labels = checkpoint(links.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint"))
     for merge in reversed(merges):
-        inherited = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = inherited.selectExpr("node", "coalesce(component, target) AS component")
+        inherited = lookup_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
+        labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
     return checkpoint(labels) if merges else labels
 
 
+def fewest_hops(links: DataFrame, key: str, task_links: int = TASK_LINKS) -> DataFrame:
+    """Walk one directed graph per `key`, giving (`key`, node, hops) for every node that can be reached.
+
+    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start. A graph of at
+    most `task_links` is walked inside one task, whatever its depth. Larger ones advance by one join per hop.
+    """
+    large_keys = checkpoint(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
+    if large_keys.isEmpty():
+        return _hops_within_tasks(links, key)
+    small = lookup_join(links, large_keys, [key], "left_anti")
+    large = lookup_join(links, large_keys, [key], "left_semi")
+    return _hops_within_tasks(small, key).unionByName(_hops_by_joins(checkpoint(large), key))
+
+
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    smaller_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-    offered = links.selectExpr("explode(array(node, other)) AS end", f"{smaller_end} AS target")
-    return offered.groupBy(*named(node="end")).agg(*named(target=f"min_by(target, xxhash64({seed}, target))"))
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    winner = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
+    offered = links.select(winner.alias("target"), F.explode(F.array("node", "other")).alias("end"))
+    return offered.groupBy(F.col("end").alias("node")).agg(F.min_by("target", lot("target")).alias("target"))
 
 
 def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = lookup_join(links, merge, ["node"])
+    moved = lookup_join(moved, merge.toDF("other", "other_target"), ["other"])
     return (
-        links.join(merge, "node")
-        .join(merge.toDF("other", "other_target"), "other")
-        .where("target <> other_target")
-        .selectExpr("least(target, other_target) AS node", "greatest(target, other_target) AS other")
+        moved.where(F.col("target") != F.col("other_target"))
+        .select(F.least("target", "other_target").alias("node"), F.greatest("target", "other_target").alias("other"))
         .distinct()
     )
 
 
 def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook every root onto the smallest root that it is linked to, and flatten the trees, until no link is left."""
     ends = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
     if not ends:
         return
@@ -75,25 +93,12 @@ def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
-def fewest_hops(links: DataFrame, key: str, task_links: int = TASK_LINKS) -> DataFrame:
-    """Walk one directed graph per `key`, giving (`key`, node, hops) for every node that can be reached.
-
-    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start. A graph of at
-    most `task_links` is walked inside one task, whatever its depth. Larger ones advance by one join per hop.
-    """
-    large_keys = checkpoint(links.groupBy(key).count().where(f"count > {task_links}").select(key))
-    if large_keys.isEmpty():
-        return _hops_within_tasks(links, key)
-    small, large = links.join(large_keys, key, "left_anti"), links.join(large_keys, key, "left_semi")
-    return _hops_within_tasks(small, key).unionByName(_hops_by_joins(checkpoint(large), key))
-
-
 def _hops_within_tasks(links: DataFrame, key: str) -> DataFrame:
     @F.arrow_udf("map<string, int>")
     def walk(graphs: pa.Array) -> pa.Array:
         return pa.array([_breadth_first(graph.as_py()) for graph in graphs], pa.map_(pa.string(), pa.int32()))
 
-    graphs = links.groupBy(key).agg(*named(links="collect_list(struct(source, target))"))
+    graphs = links.groupBy(key).agg(F.collect_list(F.struct("source", "target")).alias("links"))
     return graphs.select(key, F.explode(walk("links")).alias("node", "hops"))
 
 
@@ -110,11 +115,12 @@ def _breadth_first(links: list[dict]) -> list[tuple[str, int]]:
 
 
 def _hops_by_joins(links: DataFrame, key: str) -> DataFrame:
-    starts = links.where("source IS NULL").selectExpr(key, "target AS node", "0 AS hops")
+    node = F.col("target").alias("node")
+    starts = links.where(F.col("source").isNull()).select(key, node, F.lit(0).alias("hops"))
     frontier = reached = checkpoint(starts.distinct())
     while not frontier.isEmpty():
-        onward = frontier.withColumnRenamed("node", "source").join(links, [key, "source"])
-        met = onward.selectExpr(key, "target AS node", "hops + 1 AS hops").distinct()
+        onward = lookup_join(links, frontier.withColumnRenamed("node", "source"), [key, "source"])
+        met = onward.select(key, node, (F.col("hops") + 1).alias("hops")).distinct()
         frontier = checkpoint(met.join(reached, [key, "node"], "left_anti"))
         reached = checkpoint(reached.unionByName(frontier).repartition(key, "node"))
     return reached

@@ -1,14 +1,13 @@
 """Extracting values from a column of HTML by declarative rules.
 
 Spark's XPath functions need well-formed XML, so pages are read in Python, one Arrow batch at a time. Python only
-cuts out the raw pieces that the rules name. Choosing, cleaning and checking them is left to SQL.
+cuts out the raw pieces that the rules name. Choosing, cleaning and checking them is left to Spark.
 """
 
 import re
 import sys
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from operator import attrgetter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,21 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from rentspark.operators import html_tree
-from rentspark.operators.html_tree import Element, KnownTags, Page
+from rentspark.functions.columns import evaluated_once
+from rentspark.operators import html_page
+from rentspark.operators.html_page import ROOT, TRAIT, KnownTags, Page
 
 # The code travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(html_tree)
+cloudpickle.register_pickle_by_value(html_page)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OWN_TEXT = "own text"
 JOINED_TEXT = "joined text"
 
-_TRAIT = r"[.#]?[\w-]++|\[[\w-]+(?:=[^\]]*)?\]"
-_STEP = re.compile(rf"\s*([>~]?)\s*((?:{_TRAIT}|\|)++)(:own)?(?::contains\(([^)]*)\))?(:first)?")
-
-Selection = Callable[[Page, Element], list[Element]]
-Reader = Callable[[Page, Element], object]
+_STEP = re.compile(rf"\s*([>~]?)\s*((?:{TRAIT}|\|)++)(:own)?(?::contains\(([^)]*)\))?(:first)?")
 
 
 @dataclass(frozen=True)
@@ -50,104 +46,79 @@ class Rule:
     """
 
     selector: str
-    take: "str | Mapping[str, Rule]" = OWN_TEXT
+    take: "str | dict[str, Rule]" = OWN_TEXT
     many: bool = False
+    steps: list[tuple[str, ...]] = field(default_factory=list, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self.steps.extend(_STEP.findall(self.selector))
+        if not self.steps or _STEP.sub("", self.selector).strip():
+            raise ValueError(f"unreadable selector {self.selector!r}")
+        if isinstance(self.take, str) and self.take not in (OWN_TEXT, JOINED_TEXT) and not self.take.startswith("@"):
+            raise ValueError(f"a rule cannot take {self.take!r}")
 
 
-def extract_html(pages: DataFrame, column: str, rules: Mapping[str, Rule], name: str = "page") -> DataFrame:
-    """Add a struct with one field per rule. Each page is parsed once; a null page reads like an empty one."""
-    read, schema = _reader(rules), _result_type(rules)
+def extract_html(pages: DataFrame, column: str, rules: Mapping[str, Rule]) -> DataFrame:
+    """Add the struct `page` with one field per rule. Each page is parsed once; a null page reads like an empty one."""
+    rules = dict(rules)
+    schema, patterns = _result_type(rules), _patterns(rules)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def apply_rules(sources: pa.Array) -> pa.Array:
-        known_tags = KnownTags()
-        parsed = (Page(source.as_py() or "", known_tags) for source in sources)
-        return pa.array([read(page, page.root) for page in parsed], arrow_type)
+        known_tags = KnownTags(patterns)
+        return pa.array([_take(Page(source.as_py() or "", known_tags), ROOT, rules) for source in sources], arrow_type)
 
-    # The generator keeps filters on the result from being pushed down with a second call of their own.
-    return pages.withColumn(name, F.explode(F.array(apply_rules(column))))
+    return pages.withColumn("page", evaluated_once(apply_rules(column)))
 
 
-def _result_type(take: str | Mapping[str, Rule]) -> DataType:
+def _result_type(take: str | dict[str, Rule]) -> DataType:
     if isinstance(take, str):
         return StringType()
-    return StructType(
-        [
-            StructField(name, ArrayType(_result_type(rule.take)) if rule.many else _result_type(rule.take))
-            for name, rule in take.items()
-        ]
-    )
-
-
-def _reader(take: str | Mapping[str, Rule]) -> Reader:
-    if isinstance(take, Mapping):
-        fields = [_rule_reader(rule) for rule in take.values()]
-        return lambda page, element: tuple([read(page, element) for read in fields])
-    if take == OWN_TEXT:
-        return Page.own_text
-    if take == JOINED_TEXT:
-        return Page.joined_text
-    if take.startswith("@"):
-        attribute = take[1:].lower()
-        return lambda page, element: element.tag.attributes.get(attribute)
-    raise ValueError(f"a rule cannot take {take!r}")
-
-
-def _rule_reader(rule: Rule) -> Reader:
-    select, read = _selection(rule.selector), _reader(rule.take)
-    if rule.many:
-        return lambda page, scope: [read(page, element) for element in select(page, scope)]
-    return lambda page, scope: read(page, found[0]) if (found := select(page, scope)) else None
-
-
-def _selection(selector: str) -> Selection:
-    steps = _STEP.findall(selector)
-    if not steps or _STEP.sub("", selector).strip():
-        raise ValueError(f"unreadable selector {selector!r}")
-    select = None
-    for axis, choices, own_only, word, first_only in steps:
-        step = _either([_search(axis, frozenset(re.findall(_TRAIT, choice))) for choice in choices.split("|")])
-        if own_only:
-            step = _where(step, lambda page, scope, element: element.parent.closest((scope.tag.name,)) is scope)
-        if word:
-            step = _where(step, lambda page, scope, element, word=word: word in page.joined_text(element))
-        select = _followed_by(select, step) if select else step
-        if first_only:
-            select = _first(select)
-    return select
-
-
-def _search(axis: str, traits: frozenset[str]) -> Selection:
-    def descendants(page: Page, scope: Element) -> list[Element]:
-        return [each for each in page.elements[scope.first_below : scope.end_below] if traits <= each.tag.traits]
-
-    def children(page: Page, scope: Element) -> list[Element]:
-        return [each for each in descendants(page, scope) if each.parent is scope]
-
-    def siblings(page: Page, scope: Element) -> list[Element]:
-        return children(page, scope.parent) if scope.parent else []
-
-    return {"": descendants, ">": children, "~": siblings}[axis]
-
+    types = {name: _result_type(rule.take) for name, rule in take.items()}
+    return StructType([StructField(name, ArrayType(kind) if take[name].many else kind) for name, kind in types.items()])
 
-def _either(choices: list[Selection]) -> Selection:
-    if len(choices) == 1:
-        return choices[0]
-    return lambda page, scope: _in_page_order([choice(page, scope) for choice in choices])
 
-
-def _followed_by(before: Selection, after: Selection) -> Selection:
-    return lambda page, scope: _in_page_order([after(page, element) for element in before(page, scope)])
-
-
-def _where(select: Selection, holds: Callable[[Page, Element, Element], bool]) -> Selection:
-    return lambda page, scope: [element for element in select(page, scope) if holds(page, scope, element)]
-
-
-def _first(select: Selection) -> Selection:
-    return lambda page, scope: select(page, scope)[:1]
+def _patterns(take: str | dict[str, Rule]) -> set[str]:
+    if isinstance(take, str):
+        return set()
+    own = {pattern for rule in take.values() for _, pattern, *_ in rule.steps}
+    return own.union(*(_patterns(rule.take) for rule in take.values()))
 
 
-def _in_page_order(parts: list[list[Element]]) -> list[Element]:
-    return parts[0] if len(parts) == 1 else sorted(set().union(*parts), key=attrgetter("first_below"))
+def _take(page: Page, element: int, take: str | dict[str, Rule]) -> str | dict | None:
+    if take == OWN_TEXT:
+        return page.own_text(element)
+    if take == JOINED_TEXT:
+        return page.joined_text(element)
+    if isinstance(take, str):
+        return page.tags[element].attributes.get(take[1:].lower())
+    values = {}
+    for name, rule in take.items():
+        found = _select(page, element, rule.steps)
+        if rule.many:
+            values[name] = [_take(page, each, rule.take) for each in found]
+        elif found:
+            values[name] = _take(page, found[0], rule.take)
+    return values
+
+
+def _select(page: Page, element: int, steps: list[tuple[str, ...]]) -> list[int]:
+    scopes = [element]
+    for axis, pattern, own_only, word, first_only in steps:
+        found = []
+        for scope in scopes:
+            holder = page.parents[scope] if axis == "~" else scope
+            below = page.below(holder, pattern)
+            if axis:
+                below = [each for each in below if page.parents[each] == holder]
+            if own_only:
+                kind = (page.tags[scope].name,)
+                below = [each for each in below if page.closest(page.parents[each], kind) == scope]
+            found += below
+        if len(scopes) > 1:
+            found = sorted(set(found))
+        if word:
+            found = [each for each in found if word in page.joined_text(each)]
+        scopes = found[:1] if first_only else found
+    return scopes

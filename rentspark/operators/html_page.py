@@ -1,0 +1,144 @@
+"""Reading one page of loose HTML. This runs inside the tasks of `operators.html`."""
+
+import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Container, Iterable
+from dataclasses import dataclass, field
+from html import unescape
+
+from rentspark.functions.text import WHITE_SPACE
+
+# What a pattern can ask of a tag: 'div', '.price', '#main', '[href]' or '[lang=de]'.
+TRAIT = r"[.#]?[\w-]++|\[[\w-]+(?:=[^\]]*)?\]"
+
+# Splits a page at its markup. Only tags are captured; comments, scripts, styles and declarations leave None.
+_MARKUP = re.compile(
+    r"<(?:[sS](?i:cript[\s/>].*?(?:</script\s*>|\Z)|tyle[\s/>].*?(?:</style\s*>|\Z))"
+    r"""|(/?[A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?)"""
+    r"|!--.*?(?:-->|\Z)"
+    r"|[!?][^>]*+>?)",
+    re.DOTALL | re.ASCII,
+)
+_TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
+# Within an attribute a name needs its semicolon, so that '?a=1&copy=2' stays a query.
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# For a start tag: the unclosed elements that it ends, and the containers that hide outer ones from it.
+_ENDS_UNCLOSED = {
+    "p": ({"p"}, {"div", "section", "article", "blockquote", "li", "table", "td", "th"}),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
+
+ROOT = 0
+
+
+@dataclass(slots=True)
+class Tag:
+    """A start or end tag, with the patterns that it fits."""
+
+    name: str
+    is_end: bool = False
+    is_empty: bool = True
+    attributes: dict[str, str] = field(default_factory=dict)
+    patterns: list[str] = field(default_factory=list)
+
+
+class KnownTags(dict):
+    """Tags by their source text. The pages of a site repeat the same few, so each is read and matched only once."""
+
+    def __init__(self, patterns: Iterable[str]):
+        super().__init__({None: Tag("")})
+        self._choices = [
+            (pattern, set(re.findall(TRAIT, choice)))
+            for pattern in patterns
+            for choice in re.findall(f"(?:{TRAIT})+", pattern)
+        ]
+
+    def __missing__(self, source: str) -> Tag:
+        if not source.endswith(">"):
+            return self[None]
+        head = _TAG_NAME.match(source)
+        name, attributes, closes_itself = head[1].lower(), {}, False
+        for key, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(source, head.end()):
+            closes_itself = bool(slash)
+            value = double_quoted or single_quoted or bare
+            attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value))
+        traits = {name, f"#{attributes.get('id', '')}", *[f".{word}" for word in attributes.get("class", "").split()]}
+        for key, value in attributes.items():
+            traits.update((f"[{key}]", f"[{key}={value}]"))
+        patterns = list({pattern for pattern, wanted in self._choices if wanted <= traits})
+        tag = self[source] = Tag(name, source[0] == "/", closes_itself or name in _VOID, attributes, patterns)
+        return tag
+
+
+class Page:
+    """The tags of a page in order, each with the text that follows it. An element is the number of its start tag.
+
+    An unclosed element ends with its parent, and an end tag that closes nothing is ignored.
+    """
+
+    def __init__(self, source: str, known_tags: KnownTags):
+        pieces = [None, *_MARKUP.split(source)]
+        self.tags = tags = [known_tags[markup] for markup in pieces[::2]]
+        self.parents = parents = [ROOT] * len(tags)
+        self._texts = pieces[1::2]
+        self._text_owners = owners = [ROOT] * len(tags)
+        self._ends = ends = [len(tags)] * len(tags)
+        self._by_pattern = by_pattern = defaultdict(list)
+
+        current, ignored = ROOT, []
+        for at, tag in enumerate(tags[1:], 1):
+            if not tag.is_end:
+                if tag.name in _ENDS_UNCLOSED and (unclosed := self.closest(current, *_ENDS_UNCLOSED[tag.name])):
+                    current = self._close(current, unclosed, at)
+                for pattern in tag.patterns:
+                    by_pattern[pattern].append(at)
+                parents[at] = current
+                if tag.is_empty:
+                    ends[at] = at
+                else:
+                    current = at
+            elif tag.name == tags[current].name:
+                ends[current], current = at, parents[current]
+            elif outer := self.closest(current, (tag.name,)):
+                current = self._close(current, outer, at)
+            else:
+                ignored.append(at)
+            owners[at] = current
+        for at in reversed(ignored):
+            self._texts[at - 1 : at + 1] = self._texts[at - 1] + self._texts[at], ""
+
+    def below(self, element: int, pattern: str) -> list[int]:
+        """The element's descendants that fit one of the known patterns, in page order."""
+        fitting = self._by_pattern[pattern]
+        return fitting[bisect_right(fitting, element) : bisect_left(fitting, self._ends[element])]
+
+    def closest(self, element: int, names: Container[str], barriers: Container[str] = ()) -> int:
+        """The innermost element among `names` from this one outward; ROOT if there is none before a barrier."""
+        while element != ROOT and (name := self.tags[element].name) not in names:
+            element = ROOT if name in barriers else self.parents[element]
+        return element
+
+    def own_text(self, element: int) -> str | None:
+        """The first text node directly inside an element, untrimmed."""
+        for at in range(element, self._ends[element]):
+            if self._texts[at] and self._text_owners[at] == element:
+                return unescape(self._texts[at])
+        return None
+
+    def joined_text(self, element: int) -> str:
+        """All text below an element: each node trimmed, blank ones dropped, joined by line feeds."""
+        nodes = self._texts[element : self._ends[element]]
+        return "\n".join([trimmed for text in nodes if text and (trimmed := unescape(text).strip(WHITE_SPACE))])
+
+    def _close(self, current: int, outer: int, at: int) -> int:
+        """End `outer` and all that are still open within it. Returns the element that is open afterwards."""
+        while current >= outer:
+            self._ends[current], current = at, self.parents[current]
+        return current

@@ -1,11 +1,13 @@
 """Finding the intervals of a key that overlap, without trying all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import named
+from rentspark.functions.columns import first_match
+from rentspark.functions.dates import seconds_between
 
-# Time is cut into slots of 2^bits microseconds at several scales, from a second to longer than any timestamp range.
-_SCALES = "sequence(20, 62, 3)"
+# The lengths of time slots in seconds, from one second to longer than any two timestamps can be apart.
+_SLOT_LENGTHS = [8.0**power for power in range(16)]
 
 
 def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
@@ -15,22 +17,28 @@ def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
     inside the earlier. So each interval looks for starts in the one or two slots it covers, at the finest scale
     whose slots are as long as itself: short intervals meet only their close neighbours.
     """
-    spans = intervals.selectExpr(key, "id", "unix_micros(start) AS start", "unix_micros(end) AS end").where("end > start")
-    covered_slots = spans.selectExpr(
-        "*", f"array_min(filter({_SCALES}, bits -> shiftleft(1L, bits) >= end - start)) AS bits"
-    ).selectExpr("*", "explode(sequence(shiftright(start, bits), shiftright(end, bits))) AS slot")
-    starts = spans.selectExpr(
-        key, "id AS later_id", "start AS later_start", "end AS later_end", f"explode({_SCALES}) AS bits"
-    ).selectExpr("*", "shiftright(later_start, bits) AS slot")
+    spans = intervals.select(key, "id", "start", "end").where(F.col("end") > F.col("start"))
+    lengths = F.lit(_SLOT_LENGTHS)
+    covered_slots = spans.withColumn(
+        "slot_length", first_match(lengths, lambda length: length >= seconds_between("start", "end"))
+    ).withColumn("slot", F.explode(F.sequence(_slot_of("start"), _slot_of("end"))))
+    starts = (
+        spans.toDF(key, "later_id", "later_start", "later_end")
+        .withColumn("slot_length", F.explode(lengths))
+        .withColumn("slot", _slot_of("later_start"))
+    )
+    starts_later = F.struct("later_start", "later_id") > F.struct("start", "id")
     return (
-        covered_slots.join(starts, [key, "bits", "slot"])
-        .where("later_start < end AND (later_start > start OR later_start = start AND later_id > id)")
+        covered_slots.join(starts, [key, "slot_length", "slot"])
+        .where(starts_later & (F.col("later_start") < F.col("end")))
         .select(
             key,
-            *named(
-                id="least(id, later_id)",
-                other_id="greatest(id, later_id)",
-                overlap_s="(least(end, later_end) - later_start) / 1e6",
-            ),
+            F.least("id", "later_id").alias("id"),
+            F.greatest("id", "later_id").alias("other_id"),
+            seconds_between("later_start", F.least("end", "later_end")).alias("overlap_s"),
         )
     )
+
+
+def _slot_of(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / F.col("slot_length"))

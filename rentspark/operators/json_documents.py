@@ -5,48 +5,58 @@ import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from rentspark.functions.json_values import with_marks
-from rentspark.functions.sql import evaluated_once
+from rentspark.functions.columns import ColumnOrName, evaluated_once
+from rentspark.functions.json_values import object_of, with_marks
 from rentspark.session import set_defaults
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LATER_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 _TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
 
-def with_document(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Add `doc`, the text parsed to VARIANT if it is exactly one JSON object, otherwise null.
+def with_tokens(rows: DataFrame, layout: StructType) -> DataFrame:
+    """Add the body's `tokens` in the given layout, for the readers of `functions.json_values`."""
+    return with_json(rows, "tokens", with_marks("body"), layout)
 
-    Spark stops reading after the first complete value; nesting the text makes it notice trailing rubbish. Of two
-    equal keys in an object the later one counts.
+
+def with_json(rows: DataFrame, name: str, text: ColumnOrName, layout: StructType) -> DataFrame:
+    """Add a column with the text parsed into a layout of strings.
+
+    It is null unless the text is exactly one JSON object. Where the layout expects an object or an array and the
+    document has something else, only that part is null. Of two equal keys in an object the later one counts.
     """
-    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    values = f"""try_variant_get(try_parse_json(concat('{{"values":[', {text}, ']}}')), '$.values', 'array<variant>')"""
-    is_object = r"size(_values) = 1 AND startswith(trim(LEADING ' \t\r\n' FROM body), '{')"
+    set_defaults(rows.sparkSession, _LATER_KEY_WINS)
+    parsed = F.from_json(_nested(text), object_of("misfit", values=ArrayType(layout)), _STRICT_JSON)
+    # `from_json` is fast, but loses its place in a document that does not fit. Those few are read again as VARIANT.
+    misfit = F.col("_parsed.misfit")
+    reread = F.try_parse_json(misfit).try_cast(object_of(values=ArrayType(layout)))
     return (
-        rows.selectExpr("*", f"{values} AS _values")
-        .selectExpr("*", f"{evaluated_once(f'IF({is_object}, get(_values, 0), NULL)')} AS doc")
-        .drop("_values")
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_values", F.when(misfit.isNull(), F.col("_parsed.values")).otherwise(reread["values"]))
+        .withColumn(name, evaluated_once(_only_value("_values")))
+        .drop("_parsed", "_values")
     )
 
 
-def with_tokens(rows: DataFrame, layout: str) -> DataFrame:
-    """Add `doc`, and `tokens` in the given layout for the readers of `functions.json_values`.
-
-    Where the layout expects an object or an array and the document has something else, only that part is null.
-    """
-    tokens = evaluated_once(f"try_cast(doc AS {layout})")
-    return with_document(rows, with_marks("body")).selectExpr("*", f"{tokens} AS tokens")
+def with_members(rows: DataFrame, path: Column) -> DataFrame:
+    """Add `members`: the tokens of all keys of the body's object at a JSON path, as a map; null if there is none."""
+    set_defaults(rows.sparkSession, _LATER_KEY_WINS)
+    values = F.try_variant_get(F.try_parse_json(_nested(with_marks("body"))), "$.values", "array<variant>")
+    members = F.try_variant_get(_only_value("_values"), path, "map<string, string>")
+    return rows.withColumn("_values", values).withColumn("members", evaluated_once(members)).drop("_values")
 
 
 def with_shape(rows: DataFrame) -> DataFrame:
     """Add `shape`, a text that is equal for JSON objects with the same paths and types; null for other bodies.
 
-    SQL has no recursion within a row, and a fold over the levels of a VARIANT takes several times as long as this walk.
+    SQL has no recursion within a row, and a fold over the levels of a VARIANT is several times slower than this walk.
     """
 
     @F.arrow_udf("string")
@@ -56,9 +66,18 @@ def with_shape(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shape", shapes("body"))
 
 
-def shape_entries(shape: str) -> str:
+def shape_entries(shape: ColumnOrName) -> Column:
     """The [path, type] pairs of a shape. A path is '$' followed by '.key' per object step and '[]' per array step."""
-    return f"from_json({shape}, 'array<array<string>>')"
+    return F.from_json(shape, "array<array<string>>")
+
+
+def _nested(text: ColumnOrName) -> Column:
+    """Spark stops reading after the first complete value. Inside an array it has to notice trailing rubbish."""
+    return F.concat(F.lit('{"values":['), text, F.lit("]}"))
+
+
+def _only_value(values: str) -> Column:
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def _shape(body: str | None) -> str | None:

@@ -1,26 +1,32 @@
 """Exact nearest neighbours on the globe. Points have the columns id, latitude and longitude."""
 
 import math
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentspark.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, z_order
-from rentspark.functions.sql import literal, named
-from rentspark.operators.ranking import top_per_key
+from rentspark.operators.joins import lookup_join
+from rentspark.operators.ranking import first_per_key, top_per_key
 from rentspark.session import checkpoint
 
-# The most landmarks that are sent to every executor, about one megabyte.
+# The code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most landmarks that are sent to every executor, about half a megabyte.
 BROADCAST_LANDMARKS = 20_000
 
 _POSITION = ["latitude", "longitude"]
-_AXES = ("x", "y", "z")
 # One millimetre, which covers the floating-point error between straight-line and great-circle distances.
 _MARGIN_KM = 1e-6
+# The factor from one size of search cubes to the next.
+_CUBE_GROWTH = 4.0
 _BLOCK_POINTS = 256
 
 
@@ -32,16 +38,29 @@ def nearest_others(points: DataFrame, keys: Sequence[str], k: int, within_km: fl
     position searches no farther than it must, so the work per point stays the same as the map fills up.
     """
     spot = [*keys, *_POSITION]
-    candidates = checkpoint(_with_reach(top_per_key(points, spot, "id", k + 1, rank="place"), keys, k, within_km))
-    searches = candidates.where("place = 1").select(*spot, "reach_km")
+    candidates = checkpoint(_with_reach(top_per_key(points, spot, ["id"], k + 1, rank="place"), keys, k, within_km))
+    searches = candidates.where(F.col("place") == 1).select(*spot, "reach_km")
     pairs = _pairs_within_reach(searches, candidates.select(*spot, "id", carry), keys)
     nearest = (
-        top_per_key(pairs.where(f"distance_km <= {literal(within_km)}"), spot, "distance_km, id", k + 1)
+        top_per_key(pairs.where(F.col("distance_km") <= within_km), spot, ["distance_km", "id"], k + 1, rank="place")
         .groupBy(*spot)
-        .agg(*named(nearest=f"sort_array(collect_list(struct(distance_km, id, {carry})))"))
+        .agg(F.sort_array(F.collect_list(F.struct("distance_km", "id", carry))).alias("nearest"))
     )
-    others = f"slice(filter(nearest, other -> other.id <> id), 1, {k})"
-    return points.join(nearest, spot).select(*points.columns, *named(neighbours=others))
+    others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("id")), 1, k)
+    return lookup_join(points, nearest, spot).select(*points.columns, others.alias("neighbours"))
+
+
+def nearest_landmark(points: DataFrame, landmarks: DataFrame, broadcast_limit: int = BROADCAST_LANDMARKS) -> DataFrame:
+    """Add landmark_id and distance_km of each point's nearest landmark, however far; ties go to the smaller id.
+
+    Up to `broadcast_limit` landmarks are searched where the points lie, without a shuffle. More are found by joins
+    of growing reach. Without any landmark there are no rows.
+    """
+    landmarks = landmarks.groupBy(*_POSITION).agg(F.min("id").alias("landmark_id"))
+    few = landmarks.limit(broadcast_limit + 1).toArrow()
+    if few.num_rows > broadcast_limit:
+        return _nearest_by_joins(points, checkpoint(landmarks))
+    return _nearest_by_broadcast(points if few.num_rows else points.limit(0), few.sort_by("landmark_id"))
 
 
 def _with_reach(points: DataFrame, keys: Sequence[str], k: int, within_km: float) -> DataFrame:
@@ -50,101 +69,96 @@ def _with_reach(points: DataFrame, keys: Sequence[str], k: int, within_km: float
     Any `k` other points prove such a bound, and those next to it on a space-filling curve prove a tight one. So it
     does not matter where the curve is cut into partitions.
     """
-    along_curve = (
-        points.select("*", *named(_curve=z_order(*_POSITION)))
+    along_curve = Window.partitionBy("_stretch", *keys).orderBy("_curve").rowsBetween(-k, k)
+    distances = F.transform("_around", lambda other: distance_km(*_POSITION, other["latitude"], other["longitude"]))
+    return (
+        points.withColumn("_curve", z_order(*_POSITION))
         .repartitionByRange(*keys, "_curve")
-        .selectExpr("*", "spark_partition_id() AS _stretch")
+        .withColumn("_stretch", F.spark_partition_id())
+        .withColumn("_around", F.collect_list(F.struct(*_POSITION)).over(along_curve))
+        .select(*points.columns, F.least(F.get(F.sort_array(distances), k), F.lit(within_km)).alias("reach_km"))
     )
-    window = f"PARTITION BY {', '.join(['_stretch', *keys])} ORDER BY _curve ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
-    distance = distance_km(*_POSITION, "other.latitude", "other.longitude")
-    reach = f"least(get(sort_array(transform(_around, other -> {distance})), {k}), {literal(float(within_km))})"
-    around = along_curve.select("*", *named(_around=f"collect_list(struct(latitude, longitude)) OVER ({window})"))
-    return around.select(*points.columns, *named(reach_km=reach))
 
 
 def _pairs_within_reach(searches: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each search to the targets within its own reach_km, adding distance_km.
 
-    Space is cut into cubes whose sides are powers of four. A search probes the at most eight cubes that its reach
-    touches, at the finest size that allows it. Fewer than twenty sizes lie between the margin and the whole earth.
+    Space is cut into cubes of several sizes, or levels. A search probes the at most eight cubes that its reach
+    touches, at the finest level that allows it. Fewer than twenty levels lie between the margin and the whole earth.
     """
-    position = dict(zip(_AXES, cartesian_km(*_POSITION)))
-    reach = f"(reach_km + {literal(_MARGIN_KM)})"
-    probes = searches.select("*", *named(**position, level=f"ceil(log(4, 2 * {reach}))"))
-    finest, coarsest = probes.selectExpr("coalesce(min(level), 0)", "coalesce(max(level), 0)").first()
-    for axis in _AXES:
-        low, high = (f"floor(({axis} {sign} {reach}) / pow(4, level))" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
+    own, theirs = cartesian_km(*_POSITION), cartesian_km("target_latitude", "target_longitude")
+    reach, side = F.col("reach_km") + _MARGIN_KM, F.pow(_CUBE_GROWTH, "level")
+
+    probes = searches.withColumns({**own, "level": F.ceil(F.log(_CUBE_GROWTH, reach * 2)).cast("int")})
+    finest, coarsest = probes.agg(F.min("level"), F.max("level")).first()
+    for axis in own:
+        touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
+        probes = probes.withColumn(f"cube_{axis}", F.explode(touched))
     filed = (
-        targets.select("*", *named(**{f"target_{axis}": value for axis, value in position.items()}))
-        .withColumnsRenamed({name: f"target_{name}" for name in _POSITION})
-        .selectExpr("*", f"explode(sequence({finest}L, {coarsest}L)) AS level")
-        .selectExpr("*", *(f"floor(target_{axis} / pow(4, level)) AS cube_{axis}" for axis in _AXES))
+        targets.withColumnsRenamed({name: f"target_{name}" for name in _POSITION})
+        .withColumns({f"target_{axis}": value for axis, value in theirs.items()})
+        .withColumn("level", F.explode(F.sequence(F.lit(finest or 0), F.lit(coarsest or 0))))
+        .withColumns({f"cube_{axis}": F.floor(F.col(f"target_{axis}") / side) for axis in own})
     )
-    chord_squared = " + ".join(f"({axis} - target_{axis}) * ({axis} - target_{axis})" for axis in _AXES)
+    chord_squared = sum(F.pow(F.col(axis) - F.col(f"target_{axis}"), 2) for axis in own)
+    # Spark's size estimates ignore that `explode` multiplies rows, so it must not choose to broadcast here.
     return (
-        probes.join(filed.hint("merge"), [*keys, "level", *(f"cube_{axis}" for axis in _AXES)])
-        .where(f"{chord_squared} <= {reach} * {reach}")
+        probes.join(filed.hint("merge"), [*keys, "level", *(f"cube_{axis}" for axis in own)])
+        .where(chord_squared <= reach * reach)
         .select(
             *dict.fromkeys([*searches.columns, *targets.columns]),
-            *named(distance_km=distance_km(*_POSITION, "target_latitude", "target_longitude")),
+            distance_km(*_POSITION, "target_latitude", "target_longitude").alias("distance_km"),
         )
     )
 
 
-def nearest_landmark(points: DataFrame, landmarks: DataFrame, broadcast_limit: int = BROADCAST_LANDMARKS) -> DataFrame:
-    """Add landmark_id and distance_km of each point's nearest landmark, however far; ties go to the smaller id.
-
-    Up to `broadcast_limit` landmarks are searched where the points lie, without a shuffle. More are found by joins
-    of growing reach. Without any landmark there are no rows.
-    """
-    landmarks = landmarks.groupBy(*_POSITION).agg(*named(landmark_id="min(id)"))
-    few = landmarks.limit(broadcast_limit + 1).toArrow()
-    if few.num_rows > broadcast_limit:
-        return _nearest_by_joins(points, checkpoint(landmarks))
-    if few.num_rows == 0:
-        return points.selectExpr("*", "bigint(NULL) AS landmark_id", "double(NULL) AS distance_km").where("false")
-    return _nearest_by_broadcast(points, few.sort_by("landmark_id"))
-
-
 def _nearest_by_joins(points: DataFrame, landmarks: DataFrame) -> DataFrame:
     open_spots = checkpoint(points.select(*_POSITION).distinct())
     found = []
-    for step in range(math.ceil(math.log(2 * EARTH_RADIUS_KM, 4)) + 1):
-        pairs = _pairs_within_reach(open_spots.selectExpr("*", f"{4**step}D AS reach_km"), landmarks, keys=[])
-        found.append(checkpoint(top_per_key(pairs, _POSITION, "distance_km, landmark_id", 1)))
+    for step in range(math.ceil(math.log(2 * EARTH_RADIUS_KM, _CUBE_GROWTH)) + 1):
+        pairs = _pairs_within_reach(open_spots.withColumn("reach_km", F.lit(_CUBE_GROWTH**step)), landmarks, keys=[])
+        found.append(checkpoint(first_per_key(pairs, _POSITION, ["distance_km", "landmark_id"])))
         open_spots = checkpoint(open_spots.join(found[-1], _POSITION, "left_anti"))
         if open_spots.isEmpty():
             break
-    return points.join(reduce(DataFrame.union, found), _POSITION).select(*points.columns, "landmark_id", "distance_km")
+    nearest = reduce(DataFrame.unionByName, found)
+    return lookup_join(points, nearest, _POSITION).select(*points.columns, "landmark_id", "distance_km")
 
 
 def _nearest_by_broadcast(points: DataFrame, landmarks: pa.Table) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast([landmarks[name].to_numpy() for name in landmarks.column_names])
-
-    def arcs(north: np.ndarray, east: np.ndarray, other_north: np.ndarray, other_east: np.ndarray) -> np.ndarray:
-        widths = np.cos(np.radians(north)) * np.cos(np.radians(other_north))
-        haversine = np.sin(np.radians(other_north - north) / 2) ** 2 + widths * np.sin(np.radians(other_east - east) / 2) ** 2
-        return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, np.sqrt(haversine)))
-
-    def directions(north: np.ndarray, east: np.ndarray) -> np.ndarray:
-        north, east = np.radians(north), np.radians(east)
-        return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    places = np.column_stack([landmarks[name].to_numpy() for name in _POSITION])
+    shared = points.sparkSession.sparkContext.broadcast((places, landmarks["landmark_id"].to_numpy()))
 
     @F.arrow_udf("struct<landmark_id: bigint, distance_km: double>")
     def search(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
-        mark_north, mark_east, mark_ids = shared.value
-        north, east = latitudes.to_numpy(), longitudes.to_numpy()
-        own, marks = directions(north, east), directions(mark_north, mark_east)
-        best = np.empty(len(own), np.int64)
-        for start in range(0, len(own), _BLOCK_POINTS):
-            closeness = own[start : start + _BLOCK_POINTS] @ marks.T
-            point, mark = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - 1e-14)
-            point += start
-            order = np.lexsort((mark, arcs(north[point], east[point], mark_north[mark], mark_east[mark]), point))
-            _, firsts = np.unique(point[order], return_index=True)
-            best[start : start + _BLOCK_POINTS] = mark[order][firsts]
-        distances = arcs(north, east, mark_north[best], mark_east[best])
-        return pa.StructArray.from_arrays([mark_ids[best], distances], ["landmark_id", "distance_km"])
-
-    return points.select("*", search(*_POSITION).alias("nearest")).select(*points.columns, "nearest.*")
+        marks, ids = shared.value
+        own = np.column_stack([latitudes.to_numpy(), longitudes.to_numpy()])
+        best = _nearest_marks(own, marks)
+        return pa.StructArray.from_arrays([ids[best], _arcs_km(own, marks[best])], ["landmark_id", "distance_km"])
+
+    return points.withColumn("nearest", search(*_POSITION)).select(*points.columns, "nearest.*")
+
+
+def _nearest_marks(points: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest mark. Dot products narrow the choice, and distances settle the close calls."""
+    directions, mark_directions = _unit_vectors(points), _unit_vectors(marks)
+    best = np.empty(len(points), np.int64)
+    for start in range(0, len(points), _BLOCK_POINTS):
+        block = slice(start, start + _BLOCK_POINTS)
+        closeness = directions[block] @ mark_directions.T
+        point, mark = np.nonzero(closeness >= closeness.max(axis=1, keepdims=True) - 1e-14)
+        order = np.lexsort((mark, _arcs_km(points[block][point], marks[mark]), point))
+        _, firsts = np.unique(point[order], return_index=True)
+        best[block] = mark[order][firsts]
+    return best
+
+
+def _unit_vectors(places: np.ndarray) -> np.ndarray:
+    north, east = np.radians(places).T
+    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+
+def _arcs_km(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    north, east = (np.sin(np.radians(others - places) / 2) ** 2).T
+    haversine = north + np.cos(np.radians(places[:, 0])) * np.cos(np.radians(others[:, 0])) * east
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, np.sqrt(haversine)))

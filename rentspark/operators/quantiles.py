@@ -6,57 +6,73 @@ bands of values that hold the wanted ranks, and only those bands are sorted.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import literal, named
+from rentspark.functions.columns import ColumnOrName, any_of, as_column
+from rentspark.operators.joins import lookup_join
 
-# A band spans about 0.1% of its values, so a group has a few thousand bands however many rows it has.
-_BAND = "floor(signum(value) * log1p(abs(value)) * 1000)"
+# The values of a band differ by about 0.1%, so a group has a few thousand bands however many rows it has.
+_BAND_WIDTH = 0.001
+_BAND_OF_NULLS = 2**31
 
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
+    value: ColumnOrName,
     quantiles: Mapping[str, float],
-    totals: Mapping[str, str] | None = None,
+    sums: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """One row per key with `row_count` and the named quantiles of a column of finite numbers.
+    """One row per key with `row_count` and the named quantiles of a finite number.
 
     Quantile q of n sorted values lies at position q(n-1), interpolated linearly. Null values count in `row_count`
-    only. `totals` names expressions over `value` to be summed on the way. Keys must not be null.
+    only. `sums` names further columns to be added up on the way. Keys must not be null.
     """
-    totals = totals or {}
-    group = f"PARTITION BY {', '.join(keys)}"
-    positions = {name: f"({literal(float(q))} * (_values - 1))" for name, q in quantiles.items()}
-
+    sums = sums or {}
+    positions = {name: (F.col("_values") - 1) * float(share) for name, share in quantiles.items()}
     values = (
-        rows.groupBy(*keys, *named(value=column))
-        .agg(*named(_copies="count(*)"))
-        .selectExpr("*", f"coalesce({_BAND}, {2**31}) AS _band")
+        rows.groupBy(*keys, as_column(value).alias("_value"))
+        .agg(F.count("*").alias("_copies"), *(F.sum(term).alias(name) for name, term in sums.items()))
+        .withColumn("_band", _band_of("_value"))
     )
-    band_totals = {name: f"sum(({term}) * _copies)" for name, term in totals.items()}
-    wanted_bands = (
-        values.groupBy(*keys, "_band")
-        .agg(*named(_rows="sum(_copies)", _filled="sum(IF(value IS NULL, 0, _copies))", **band_totals))
-        .selectExpr(
-            *keys,
-            "_band",
-            "_rows",
-            f"sum(_rows) OVER ({group} ORDER BY _band) - _rows AS _below",
-            f"sum(_filled) OVER ({group}) AS _values",
-            f"sum(_rows) OVER ({group}) AS row_count",
-            *(f"sum({name}) OVER ({group}) AS {name}" for name in totals),
+    below, up_to = F.col("_below"), F.col("_below") + F.col("_rows")
+    holds_a_quantile = any_of((at > below - 1) & (at < up_to) for at in positions.values())
+    wanted_bands = _histogram(values, keys, list(sums)).where(holds_a_quantile | (F.col("_values") == 0))
+
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    return (
+        lookup_join(values.drop(*sums), wanted_bands, [*keys, "_band"])
+        .withColumn("_rank", below + F.sum("_copies").over(in_band))
+        .groupBy(*keys)
+        .agg(
+            *(F.max(name).alias(name) for name in ("row_count", *sums)),
+            *(_value_at(at).alias(name) for name, at in positions.items()),
         )
-        .where(" OR ".join(["_values = 0", *(f"{at} > _below - 1 AND {at} < _below + _rows" for at in positions.values())]))
     )
-    ranked = values.join(wanted_bands, [*keys, "_band"]).selectExpr(
-        "*", f"_below + sum(_copies) OVER ({group}, _band ORDER BY value) AS _up_to"
+
+
+def _band_of(value: str) -> Column:
+    return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) / _BAND_WIDTH), F.lit(_BAND_OF_NULLS))
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Per key and band: its rows, the rows below it, and the totals of the whole key."""
+    group = Window.partitionBy(*keys)
+    bands = values.groupBy(*keys, "_band").agg(
+        F.sum("_copies").alias("_rows"), *(F.sum(name).alias(name) for name in sums)
+    )
+    return bands.withColumns(
+        {
+            "_below": F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows"),
+            "_values": F.sum(F.when(F.col("_band") == _BAND_OF_NULLS, 0).otherwise(F.col("_rows"))).over(group),
+            "row_count": F.sum("_rows").over(group),
+            **{name: F.sum(name).over(group) for name in sums},
+        }
     )
-    carried = {name: f"max({name})" for name in ["row_count", *totals]}
-    return ranked.groupBy(*keys).agg(*named(**carried, **{name: _value_at(at) for name, at in positions.items()}))
 
 
-def _value_at(position: str) -> str:
-    lower, upper = (f"min(IF(_up_to > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
-    return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+def _value_at(position: Column) -> Column:
+    lower = F.min(F.when(F.col("_rank") > F.floor(position), F.col("_value")))
+    upper = F.min(F.when(F.col("_rank") > F.ceil(position), F.col("_value")))
+    return lower + (upper - lower) * F.max(position - F.floor(position))

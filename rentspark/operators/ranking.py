@@ -6,19 +6,26 @@ into the shuffle. It does so for `k` up to `spark.sql.optimizer.windowGroupLimit
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import ColumnOrName
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str | None = None) -> DataFrame:
-    """The first `k` rows of each key by `order`. `rank` names a column for their place, counted from 1.
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
+    """The first `k` rows of each key by `order`, numbered from 1 in the column `rank`.
 
     Only copies may tie in `order`, so that a retried task picks the same rows.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rank")
-    top = ranked.where(f"_rank <= {k}")
-    return top.withColumnRenamed("_rank", rank) if rank else top.drop("_rank")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key by `order`."""
-    return top_per_key(rows, keys, order, 1)
+    return top_per_key(rows, keys, order, 1, rank="_rank").drop("_rank")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The last row of each key by `order`."""
+    return first_per_key(rows, keys, [F.desc(column) for column in order])

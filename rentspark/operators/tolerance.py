@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import literal, named
+from rentspark.functions.columns import all_of
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.ranking import first_per_key
 from rentspark.session import checkpoint
 
@@ -14,6 +16,10 @@ CROWDED_CELL = 64
 
 # In crowded data: the shares of the tolerance in the leading number that are searched one after another.
 _WIDENING = (1 / 256, 1 / 16, 1)
+# Cells are this many tolerances wide, so a search spills into a second one only half the time.
+_CELL_WIDTH = 4
+# A search probes a hair more than the tolerance, so that rounding cannot hide a candidate in the next cell.
+_PROBE_WIDTH = 1.001
 
 
 def best_within_tolerance(
@@ -24,7 +30,7 @@ def best_within_tolerance(
     closest_in: Sequence[str],
     crowded_cell: int = CROWDED_CELL,
 ) -> DataFrame:
-    """Add `match`, the id and `closest_in` values of each row's best candidate, and drop rows that have none.
+    """Add `match`, the id and numbers of each row's best candidate, and drop rows that have none.
 
     Both sides have an id, the `keys`, which must be equal, and finite numbers that may differ by their `tolerances`.
     The best has the smallest differences in the order of `closest_in`, then the smallest id.
@@ -35,17 +41,16 @@ def best_within_tolerance(
     """
     values = [*keys, *tolerances]
     searches = rows.select(*values).distinct()
-    candidates = checkpoint(candidates.groupBy(*values).agg(*named(id="min(id)")))
+    candidates = checkpoint(candidates.groupBy(*values).agg(F.min("id").alias("id")))
 
-    steps = [tolerances]
-    if not candidates.groupBy(*keys, *_cells(tolerances)).count().where(f"count > {crowded_cell}").isEmpty():
-        steps = _widening_steps(tolerances, closest_in)
+    crowded = candidates.groupBy(*keys, *_cells(tolerances)).count().where(F.col("count") > crowded_cell)
+    steps = [tolerances] if crowded.isEmpty() else _widening_steps(tolerances, closest_in)
     found = []
     for step in steps[:-1]:
         found.append(checkpoint(_best(searches, candidates, keys, step, closest_in)))
         searches = checkpoint(searches.join(found[-1], values, "left_anti"))
     found.append(_best(searches, candidates, keys, steps[-1], closest_in))
-    return rows.join(reduce(DataFrame.unionByName, found), values)
+    return lookup_join(rows, reduce(DataFrame.unionByName, found), values)
 
 
 def _widening_steps(tolerances: Mapping[str, float], closest_in: Sequence[str]) -> list[Mapping[str, float]]:
@@ -62,23 +67,27 @@ def _best(
     closest_in: Sequence[str],
 ) -> DataFrame:
     values = [*keys, *tolerances]
-    for name, tolerance in tolerances.items():
-        # A hair more than the tolerance, so that rounding cannot hide a candidate in a cell that is not probed.
-        low, high = (_cell(f"{name} {sign} {literal(tolerance * 1.001)}", tolerance) for sign in "-+")
-        probed = f"explode(sequence({low}, {high}))" if tolerance else name
-        searches = searches.selectExpr("*", f"{probed} AS {name}_cell")
-    filed = candidates.select(*keys, *_cells(tolerances), *named(match=f"struct(id, {', '.join(tolerances)})"))
-    gaps = {name: f"abs({name} - match.{name})" for name in tolerances}
-    pairs = searches.join(filed, [*keys, *(f"{name}_cell" for name in tolerances)]).where(
-        " AND ".join(f"{gaps[name]} <= {literal(tolerance)}" for name, tolerance in tolerances.items())
+    filed = candidates.select(*keys, *_cells(tolerances), F.struct("id", *tolerances).alias("match"))
+    gaps = {name: F.abs(F.col(name) - F.col(f"match.{name}")) for name in tolerances}
+    pairs = (
+        _with_probed_cells(searches, tolerances)
+        .join(filed, [*keys, *(f"{name}_cell" for name in tolerances)])
+        .where(all_of(gaps[name] <= tolerance for name, tolerance in tolerances.items()))
     )
-    return first_per_key(pairs.select(*values, "match"), values, ", ".join([*map(gaps.get, closest_in), "match.id"]))
+    return first_per_key(pairs.select(*values, "match"), values, [*(gaps[name] for name in closest_in), "match.id"])
+
+
+def _with_probed_cells(searches: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
+    for name, tolerance in tolerances.items():
+        value, reach = F.col(name), tolerance * _PROBE_WIDTH
+        touched = F.sequence(_cell(value - reach, tolerance), _cell(value + reach, tolerance))
+        searches = searches.withColumn(f"{name}_cell", F.explode(touched) if tolerance else value)
+    return searches
 
 
 def _cells(tolerances: Mapping[str, float]) -> list[Column]:
-    return named(**{f"{name}_cell": _cell(name, tolerance) for name, tolerance in tolerances.items()})
+    return [_cell(F.col(name), tolerance).alias(f"{name}_cell") for name, tolerance in tolerances.items()]
 
 
-def _cell(value: str, tolerance: float) -> str:
-    """Cells are four tolerances wide, so a search spills into a second one only half the time."""
-    return f"floor(({value}) / {literal(4 * tolerance)})" if tolerance else value
+def _cell(value: Column, tolerance: float) -> Column:
+    return F.floor(value / (_CELL_WIDTH * tolerance)) if tolerance else value

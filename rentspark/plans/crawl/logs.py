@@ -1,17 +1,19 @@
 """Summaries of the crawlers' log files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import named
+from rentspark.functions.dates import seconds_between
 from rentspark.functions.text import is_blank, trim
-from rentspark.operators.sequences import Sequences
+from rentspark.operators.joins import lookup_join
+from rentspark.operators.windows import ChunkedWindow
 from rentspark.session import output_folder
 from rentspark.sinks.feeds import write_report
-from rentspark.sources.logs import IS_ERROR, last_logged, parse_lines
+from rentspark.sources.logs import is_error, last_logged, parse_lines
 from rentspark.sources.tables import read_table
 
-# A run's lines in blocks of 4,096, so that one long log is not read by one task.
-_LOG_FILES = Sequences(["run_id"], "line_no", "shiftright(line_no, 12)")
+# A log is read in blocks of this many lines, so that a long one is not left to one task.
+_BLOCK_LINES = 4096
 
 
 def crawl_log_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,47 +21,57 @@ def crawl_log_stats(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     They are also written as a JSON report, one object per run.
     """
-    statistics = named(
-        line_count="count(*)",
-        records="count(logged_at)",
-        first_at="min(logged_at)",
-        last_at="max(logged_at)",
-        runtime_s="unix_seconds(max(logged_at)) - unix_seconds(min(logged_at))",
-        warnings="count_if(level = 'WARNING')",
-        errors=f"count_if({IS_ERROR})",
-        pages=f"{last_logged('progress')}.pages",
-        items=f"{last_logged('progress')}.items",
-        finish_reason=last_logged("finish_reason"),
+    first_at, last_at = F.min("logged_at"), F.max("logged_at")
+    lines = parse_lines(read_table(spark, data_dir, "crawl_logs"))
+    statistics = lines.groupBy("run_id").agg(
+        F.count("*").alias("line_count"),
+        F.count("logged_at").alias("records"),
+        first_at.alias("first_at"),
+        last_at.alias("last_at"),
+        seconds_between(first_at, last_at).cast("bigint").alias("runtime_s"),
+        F.count_if(F.col("level") == "WARNING").alias("warnings"),
+        F.count_if(is_error()).alias("errors"),
+        last_logged("progress")["pages"].alias("pages"),
+        last_logged("progress")["items"].alias("items"),
+        last_logged("finish_reason").alias("finish_reason"),
     )
-    per_run = parse_lines(read_table(spark, data_dir, "crawl_logs")).groupBy("run_id").agg(*statistics)
-    return write_report(per_run, output_folder(spark, output_dir), "run_statistics").read()
+    return write_report(statistics, output_folder(spark, output_dir), "run_statistics").read()
 
 
-def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error records grouped by site, message and the type of error that the last line of their trace names."""
-    lines = (
-        parse_lines(read_table(spark, data_dir, "crawl_logs").where(f"NOT {is_blank('line')}"))
-        .select("*", *named(is_record="logged_at IS NOT NULL"))
-        .selectExpr(
-            "run_id",
-            "line_no",
-            "is_record",
-            f"IF({IS_ERROR}, struct(message, logged_at), NULL) AS error",
-            "IF(is_record, NULL, substring_index(line, ':', 1)) AS trace",
-        )
+def error_records(crawl_logs: DataFrame) -> DataFrame:
+    """Each error record with run_id, logged_at, message, and the error_type that the last line of its trace names."""
+    is_record = F.col("logged_at").isNotNull()
+    lines = parse_lines(crawl_logs.where(~is_blank("line"))).select(
+        "run_id",
+        "line_no",
+        F.when(is_record, F.col("line_no")).alias("starts_record"),
+        F.when(is_error(), F.struct("message", "logged_at")).alias("error"),
+        F.when(~is_record, F.substring_index("line", ":", 1)).alias("trace"),
     )
-    errors = (
-        _LOG_FILES.with_running(lines, "record_no", "max", "IF(is_record, line_no, NULL)")
-        .where("error IS NOT NULL OR NOT is_record")
+    log_file = ChunkedWindow(["run_id"], ["line_no"], F.floor(F.col("line_no") / _BLOCK_LINES))
+    return (
+        log_file.with_running(lines, "record_no", F.max, "starts_record")
+        .where(F.isnotnull("error") | F.isnotnull("trace"))
         .groupBy("run_id", "record_no")
-        .agg(*named(error="max(error)", error_type=f"coalesce({trim(last_logged('trace'))}, 'none')"))
-        .where("error IS NOT NULL")
+        .agg(F.max("error").alias("error"), trim(last_logged("trace")).alias("error_type"))
+        .where(F.isnotnull("error"))
         .select("run_id", "error.*", "error_type")
+        .fillna({"error_type": "none"})
     )
-    summary = named(records="count(*)", runs="count(DISTINCT run_id)", first_at="min(logged_at)", last_at="max(logged_at)")
+
+
+def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error records grouped by site, message and the type of error that the last line of their trace names."""
+    errors = error_records(read_table(spark, data_dir, "crawl_logs"))
+    sites = read_table(spark, data_dir, "crawl_runs").select("run_id", "site")
     return (
-        errors.join(read_table(spark, data_dir, "crawl_runs").select("run_id", "site"), "run_id", "left")
+        lookup_join(errors, sites, ["run_id"], "left")
         .fillna({"site": "unknown"})
         .groupBy("site", "message", "error_type")
-        .agg(*summary)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("run_id").alias("runs"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+        )
     )

@@ -1,16 +1,17 @@
 """What a crawl has to ask for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from rentspark.functions.json_values import json_integer, json_text, lacks
-from rentspark.functions.sql import decode, is_one_of, named
-from rentspark.operators.ranking import first_per_key
-from rentspark.operators.sequences import Sequences, with_even_chunks
+from rentspark.functions.columns import ColumnOrName, decode
+from rentspark.functions.json_values import ANY_ARRAY, json_integer, json_text, object_of
+from rentspark.operators.ranking import first_per_key, last_per_key
+from rentspark.operators.windows import with_even_chunks
 from rentspark.schemas import OFFER_KEY, PORTAL_A, PORTAL_B, PORTAL_C
 from rentspark.sources import portal_a, portal_b
 from rentspark.sources.result_pages import sightings_to_follow
 from rentspark.sources.stored_offers import without_known
-from rentspark.sources.tables import EARLIEST_RESPONSE, LATEST_RESPONSE, discover_table, read_table
+from rentspark.sources.tables import RESPONSE_ORDER, discover_table, read_table
 
 # The flat JSON portal's codes for the crawled city, for whole flats and houses, and for open-ended contracts.
 CITY_ID = 8
@@ -20,30 +21,39 @@ OPEN_ENDED = 2
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the saved searches into one result-page url per category and page."""
-    parameters = f"""CASE site
-        WHEN '{PORTAL_A}' THEN concat('&category=', category, '&rent_type={OPEN_ENDED}&limit=', page_size, '&page=', page_no)
-        WHEN '{PORTAL_B}' THEN concat('&realestatetype=', category, '&pagesize=', page_size, '&pagenumber=', page_no)
-        WHEN '{PORTAL_C}' THEN concat('&cp=', page_no) END"""
+    queries = {
+        PORTAL_A: _query(category="category", rent_type=F.lit(OPEN_ENDED), limit="page_size", page="page_no"),
+        PORTAL_B: _query(realestatetype="category", pagesize="page_size", pagenumber="page_no"),
+        PORTAL_C: _query(cp="page_no"),
+    }
+    url = F.concat("base_url", decode(F.col("site"), queries))
+    categories = F.when(F.col("site") == PORTAL_C, F.lit([""])).otherwise(F.array_distinct("categories"))
     return (
         read_table(spark, data_dir, "search_specs")
-        .where("page_count >= 1")
-        .select("*", *named(category=f"explode(IF(site = '{PORTAL_C}', array(''), array_distinct(categories)))"))
-        .select("*", *named(page_no="explode(sequence(1, page_count))"))
-        .select("search_id", "category", "page_no", "site", *named(url=f"concat(base_url, {parameters})"))
-        .where("url IS NOT NULL")
+        .where(F.col("page_count") >= 1)
+        .withColumn("category", F.explode(categories))
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), "page_count")))
+        .select("search_id", "category", "page_no", "site", url.alias("url"))
+        .where(F.col("url").isNotNull())
     )
 
 
 def known_ids_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ids that a run starts with, ranked in ascending order within each site, and the site's row count.
 
-    There are only a few sites, so a site's ids are ranked in chunks rather than by one task.
+    There are only a few sites. So a site's ids are ranked in chunks, and each chunk adds the sizes of those before.
     """
-    rental = discover_table(spark, data_dir, "rental").select(*OFFER_KEY)
-    ids = with_even_chunks(rental, "offer_id", "id_chunk").distinct()
-    ranked = Sequences(["site"], "offer_id", "id_chunk").with_running(ids, "id_rank", "sum", "1")
-    site_rows = rental.groupBy("site").agg(*named(site_rows="count(*)"))
-    return ranked.join(site_rows, "site").select(*OFFER_KEY, "id_rank", "site_rows")
+    rental = with_even_chunks(discover_table(spark, data_dir, "rental").select(*OFFER_KEY), "offer_id", "chunk")
+    chunk, site = ["site", "chunk"], Window.partitionBy("site")
+    offsets = (
+        rental.groupBy(*chunk)
+        .agg(F.count("*").alias("rows"), F.count_distinct("offer_id").alias("ids"))
+        .withColumn("ids_before", F.sum("ids").over(site.orderBy("chunk")) - F.col("ids"))
+        .withColumn("site_rows", F.sum("rows").over(site))
+    )
+    place = F.row_number().over(Window.partitionBy(*chunk).orderBy("offer_id"))
+    ids = rental.distinct().join(offsets, chunk)
+    return ids.select(*OFFER_KEY, (F.col("ids_before") + place).alias("id_rank"), "site_rows")
 
 
 def detail_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +62,10 @@ def detail_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     Exchange offers and stored offers are left out, and a run asks for no offer twice.
     """
     sightings = sightings_to_follow(read_table(spark, data_dir, "list_pages"))
-    firsts = first_per_key(sightings, ["run_id", *OFFER_KEY], f"{EARLIEST_RESPONSE}, pos")
-    url = f"concat({decode('site', {PORTAL_A: portal_a.DETAIL_URL, PORTAL_B: portal_b.DETAIL_URL})}, offer_id)"
+    firsts = first_per_key(sightings, ["run_id", *OFFER_KEY], [*RESPONSE_ORDER, "pos"])
     requests = without_known(firsts, read_table(spark, data_dir, "rental"))
-    return requests.select("run_id", *OFFER_KEY, "fetch_id", "pos", *named(url=url))
+    address = decode(F.col("site"), {PORTAL_A: portal_a.DETAIL_URL, PORTAL_B: portal_b.DETAIL_URL})
+    return requests.select("run_id", *OFFER_KEY, "fetch_id", "pos", F.concat(address, "offer_id").alias("url"))
 
 
 def search_predicate_filter(
@@ -66,16 +76,25 @@ def search_predicate_filter(
     rent_type: int = OPEN_ENDED,
 ) -> DataFrame:
     """The flat JSON portal's offers whose latest document meets the search conditions and has a picture."""
-    codes = ("city_id", "category", "rent_type")
-    fields = named(
-        **{code: json_integer(f"tokens.{code}", "int") for code in codes},
-        title=json_text("tokens.offer_title"),
-        has_picture=f"NOT {lacks('doc', '$.images[0]')}",
+    layout = object_of("offer_title", "city_id", "category", "rent_type", images=ANY_ARRAY)
+    category = json_integer("tokens.category", "int")
+    meets_conditions = (
+        (json_integer("tokens.city_id") == city_id)
+        & category.isin(*categories)
+        & (json_integer("tokens.rent_type") == rent_type)
+        & (F.size("tokens.images") > 0)
     )
-    documents = portal_a.requested_documents(read_table(spark, data_dir, "detail_docs"), "offer_title", *codes)
-    documents = documents.select("offer_id", "fetch_id", "fetched_at", *fields)
-    return (
-        first_per_key(documents, ["offer_id"], LATEST_RESPONSE)
-        .where(f"city_id = {city_id} AND {is_one_of('category', categories)} AND rent_type = {rent_type} AND has_picture")
-        .select("offer_id", "fetch_id", "category", "title")
+    documents = portal_a.requested_documents(read_table(spark, data_dir, "detail_docs"), layout).select(
+        "offer_id",
+        *RESPONSE_ORDER,
+        category.alias("category"),
+        json_text("tokens.offer_title").alias("title"),
+        meets_conditions.alias("meets_conditions"),
     )
+    latest = last_per_key(documents, ["offer_id"], RESPONSE_ORDER)
+    return latest.where("meets_conditions").select("offer_id", "fetch_id", "category", "title")
+
+
+def _query(**parameters: ColumnOrName) -> Column:
+    """The text '&name=value' for each parameter, unescaped; null if a value is."""
+    return F.concat(*(F.concat(F.lit(f"&{name}="), value) for name, value in parameters.items()))

@@ -1,8 +1,9 @@
 """What the landed result pages hold, and where they lead."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import first_that_applies, literal, named
+from rentspark.functions.columns import first_that_applies
 from rentspark.operators.graphs import fewest_hops
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
 from rentspark.session import checkpoint
@@ -15,25 +16,25 @@ _FIRST_PAGE = "&cp=1"
 
 def list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry on the result pages of all portals, with exchange offers marked."""
-    listed = entries(read_table(spark, data_dir, "list_pages"))
-    return listed.select("fetch_id", "pos", "run_id", "site", "raw_id", "offer_id", "title", "is_swap").distinct()
+    listed = entries(read_table(spark, data_dir, "list_pages"), once=True)
+    return listed.select("fetch_id", "pos", "run_id", "site", "raw_id", "offer_id", "title", "is_swap")
 
 
 def new_offers_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the entries of each JSON result page into unusable, swaps, known and new; pages with none stay."""
-    listed = entries(read_table(spark, data_dir, "list_pages"), JSON_PORTALS, keep_empty_pages=True)
-    listed = listed.select("fetch_id", "site", "pos", "offer_id", "is_swap").distinct()
+    listed = entries(read_table(spark, data_dir, "list_pages"), JSON_PORTALS, once=True, keep_empty_pages=True)
+    lacks_title = (F.col("site") == PORTAL_A) & F.isnull("title")
     fates = {
-        "unusable": f"offer_id IS NULL OR site = '{PORTAL_A}' AND is_swap IS NULL",
-        "swaps": "is_swap",
-        "known": "is_known",
-        "new_offers": "true",
+        "unusable": F.isnotnull("pos") & (F.isnull("offer_id") | lacks_title),
+        "swaps": F.col("is_swap"),
+        "known": F.col("is_known"),
+        "new_offers": F.isnotnull("pos"),
     }
     return (
         with_known(listed, read_table(spark, data_dir, "rental"))
-        .select("*", *named(fate=f"IF(pos IS NULL, NULL, {first_that_applies(fates)})"))
+        .withColumn("fate", first_that_applies(fates))
         .groupBy("fetch_id", "site")
-        .agg(*named(entries="count(pos)", **{fate: f"count_if(fate = '{fate}')" for fate in fates}))
+        .agg(F.count("pos").alias("entries"), *(F.count_if(F.col("fate") == fate).alias(fate) for fate in fates))
     )
 
 
@@ -45,15 +46,20 @@ def list_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offsite_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute link of every offer card, and whether it stays within the portal's domain."""
-    pages = each_response_once(card_pages(read_table(spark, data_dir, "list_pages")).select("fetch_id", "url", "hrefs"))
-    return card_links(pages).selectExpr("fetch_id", "pos", "href", "link AS url", "host", "allowed")
+    pages = card_pages(read_table(spark, data_dir, "list_pages")).select("fetch_id", "url", "hrefs")
+    links = card_links(each_response_once(pages))
+    return links.select("fetch_id", "pos", "href", F.col("link").alias("url"), "host", "allowed")
 
 
 def pagination_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pager links away from a run's first result page each page lies, and whether the run fetched it."""
     links = checkpoint(pager_links(read_table(spark, data_dir, "list_pages")).distinct())
-    pages = links.selectExpr("run_id", "url", "true AS fetched").distinct()
-    starts = pages.where(f"endswith(url, {literal(_FIRST_PAGE)})").selectExpr("run_id", "NULL AS source", "url AS target")
-    onward = links.where("link IS NOT NULL").selectExpr("run_id", "url AS source", "link AS target")
-    reached = fewest_hops(onward.union(starts), "run_id").withColumnRenamed("node", "url")
-    return reached.join(pages, ["run_id", "url"], "left").fillna({"fetched": False})
+    pages = links.select("run_id", "url").distinct()
+    starts = pages.where(F.col("url").endswith(_FIRST_PAGE)).toDF("run_id", "target")
+    onward = links.where(F.col("link").isNotNull()).toDF("run_id", "source", "target")
+    return (
+        fewest_hops(onward.unionByName(starts, allowMissingColumns=True), "run_id")
+        .withColumnRenamed("node", "url")
+        .join(pages.withColumn("fetched", F.lit(True)), ["run_id", "url"], "left")
+        .fillna({"fetched": False})
+    )

@@ -1,47 +1,50 @@
-"""How the runs of the crawl went."""
+"""What the runs of the crawl achieved, and where they did the same work twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.dates import HOUR, MINUTE, seconds_between, time_slot, utc_week
-from rentspark.functions.sql import is_one_of, named
+from rentspark.functions.dates import HOUR, time_slot
 from rentspark.functions.text import digest
 from rentspark.operators.intervals import overlapping_pairs
-from rentspark.operators.quantiles import exact_quantiles
-from rentspark.operators.sequences import Sequences
+from rentspark.operators.joins import lookup_join
+from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import JSON_PORTALS, OFFER_KEY
 from rentspark.session import checkpoint
 from rentspark.sources.result_pages import sightings
 from rentspark.sources.stored_offers import with_known
-from rentspark.sources.tables import ok_responses, read_table
-
-# The pause in seconds that the crawlers are meant to keep between requests.
-REQUEST_DELAY_S = 3
+from rentspark.sources.tables import RESPONSE_ORDER, ok_responses, read_table
 
 
 def run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run of a JSON portal: the offers it listed, split into known, fetched and missed, and unlisted fetches."""
-    listed = sightings(read_table(spark, data_dir, "list_pages"), JSON_PORTALS)
-    fetched = ok_responses(read_table(spark, data_dir, "detail_docs"), *JSON_PORTALS).where("offer_id IS NOT NULL")
+    request = ["run_id", *OFFER_KEY]
+    sighted = sightings(read_table(spark, data_dir, "list_pages"), JSON_PORTALS)
+    details = ok_responses(read_table(spark, data_dir, "detail_docs"), *JSON_PORTALS).dropna(subset="offer_id")
     offers = (
-        listed.selectExpr("run_id", *OFFER_KEY, "true AS on_list")
-        .union(fetched.selectExpr("run_id", *OFFER_KEY, "false AS on_list"))
-        .groupBy("run_id", *OFFER_KEY)
-        .agg(*named(is_listed="bool_or(on_list)", is_fetched="bool_or(NOT on_list)"))
+        sighted.select(*request, F.lit(True).alias("on_list"))
+        .unionByName(details.select(*request, F.lit(False).alias("on_list")))
+        .groupBy(*request)
+        .agg(F.bool_or("on_list").alias("is_listed"), F.bool_or(~F.col("on_list")).alias("is_fetched"))
     )
-    counts = {
-        "listed": "count_if(is_listed)",
-        "known": "count_if(is_listed AND is_known)",
-        "fetched": "count_if(is_listed AND NOT is_known AND is_fetched)",
-        "missed": "count_if(is_listed AND NOT is_known AND NOT is_fetched)",
-        "unlisted": "count_if(NOT is_listed)",
+    listed, known, fetched = F.col("is_listed"), F.col("is_known"), F.col("is_fetched")
+    steps = {
+        "listed": listed,
+        "known": listed & known,
+        "fetched": listed & ~known & fetched,
+        "missed": listed & ~known & ~fetched,
+        "unlisted": ~listed,
     }
-    funnel = with_known(offers, read_table(spark, data_dir, "rental")).groupBy("run_id", "site").agg(*named(**counts))
+    funnel = (
+        with_known(offers, read_table(spark, data_dir, "rental"))
+        .groupBy("run_id", "site")
+        .agg(*(F.count_if(condition).alias(step) for step, condition in steps.items()))
+    )
     return (
         read_table(spark, data_dir, "crawl_runs")
-        .where(is_one_of("site", JSON_PORTALS))
+        .where(F.col("site").isin(*JSON_PORTALS))
         .join(funnel, ["run_id", "site"], "left")
-        .fillna(0, list(counts))
-        .selectExpr("run_id", "site", *counts, "finished_at IS NULL AS stopped")
+        .fillna(0, list(steps))
+        .select("run_id", "site", *steps, F.col("finished_at").isNull().alias("stopped"))
     )
 
 
@@ -52,20 +55,24 @@ def refetched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = (
         ok_responses(read_table(spark, data_dir, "detail_docs"))
-        .select("fetch_id", "site", "url", "run_id", "fetched_at", *named(content=digest("coalesce(body, '')")))
+        .select("site", "url", "run_id", *RESPONSE_ORDER, digest(F.coalesce("body", F.lit(""))).alias("content"))
         .distinct()
     )
-    history = Sequences(["site", "url"], "fetched_at, fetch_id", time_slot("fetched_at", HOUR))
-    summary = named(
-        responses="count(*)",
-        runs="count(DISTINCT run_id)",
-        bodies="count(DISTINCT content)",
-        changes="count_if(content <> content_before)",
-        first_at="min(fetched_at)",
-        last_at="max(fetched_at)",
+    history = ChunkedWindow(["site", "url"], RESPONSE_ORDER, time_slot("fetched_at", HOUR))
+    return (
+        history.with_neighbours(responses, previous={"content_before": "content"})
+        .withColumn("is_change", F.col("content") != F.col("content_before"))
+        .groupBy("site", "url")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count_distinct("content").alias("bodies"),
+            F.count_if("is_change").alias("changes"),
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+        )
+        .where(F.col("responses") >= 2)
     )
-    compared = history.with_neighbours(responses, previous={"content_before": "content"})
-    return compared.groupBy("site", "url").agg(*summary).where("responses >= 2")
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,61 +82,36 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     taken to last until its last detail response.
     """
     details = read_table(spark, data_dir, "detail_docs")
-    activity = details.groupBy("run_id").agg(*named(last_fetch="max(fetched_at)", size="count(*)"))
-    runs = read_table(spark, data_dir, "crawl_runs").where("search_id IS NOT NULL").join(activity, "run_id", "left")
-    runs = checkpoint(
-        runs.selectExpr("search_id", "run_id AS id", "started_at AS start", "coalesce(finished_at, last_fetch) AS end", "size")
-    )
-    pairs = (
-        overlapping_pairs(runs, "search_id")
-        .join(runs.select("id", "size"), "id")
-        .join(runs.selectExpr("id AS other_id", "size AS other_size"), "other_id")
-    )
+    runs = checkpoint(_run_intervals(read_table(spark, data_dir, "crawl_runs"), details))
+    sizes = runs.select("id", "size")
+    pairs = lookup_join(overlapping_pairs(runs, "search_id"), sizes, ["id"])
+    pairs = lookup_join(pairs, sizes.toDF("other_id", "other_size"), ["other_id"])
+
     # The urls of the smaller run are looked up in the larger one. Joining on the url alone would pair up all the
     # runs that fetched a promoted offer.
-    sides = named(smaller="IF(size <= other_size, id, other_id)", larger="IF(size <= other_size, other_id, id)")
+    is_smaller, one, other = F.col("size") <= F.col("other_size"), F.col("id"), F.col("other_id")
+    sides = {"smaller": F.when(is_smaller, one).otherwise(other), "larger": F.when(is_smaller, other).otherwise(one)}
     urls = ok_responses(details).select("run_id", "url").distinct()
     return (
-        pairs.fillna(0, ["size", "other_size"])
-        .select("*", *sides)
-        .join(urls.selectExpr("run_id AS smaller", "url"), "smaller", "left")
-        .join(urls.selectExpr("run_id AS larger", "url", "true AS shared"), ["larger", "url"], "left")
-        .groupBy(*named(run_id="id", other_run_id="other_id"), "search_id", "overlap_s")
-        .agg(*named(shared_urls="count(shared)"))
+        pairs.withColumns(sides)
+        .join(urls.toDF("smaller", "url"), "smaller", "left")
+        .join(urls.toDF("larger", "url").withColumn("is_shared", F.lit(True)), ["larger", "url"], "left")
+        .groupBy(one.alias("run_id"), other.alias("other_run_id"), "search_id", "overlap_s")
+        .agg(F.count("is_shared").alias("shared_urls"))
     )
 
 
-def request_delay_audit(spark: SparkSession, data_dir: str, delay_s: float = REQUEST_DELAY_S) -> DataFrame:
-    """Per run: how many gaps between its responses were shorter than the delay, and their minimum, median and maximum."""
-    list_pages, detail_docs = (
-        read_table(spark, data_dir, name).selectExpr("run_id", "fetched_at", "fetch_id", f"{origin} AS origin")
-        for origin, name in enumerate(("list_pages", "detail_docs"))
-    )
-    timeline = Sequences(["run_id"], "fetched_at, origin, fetch_id", time_slot("fetched_at", MINUTE))
-    responses = timeline.with_neighbours(list_pages.union(detail_docs).distinct(), previous={"before": "fetched_at"})
-    gaps = exact_quantiles(
-        responses,
-        ["run_id"],
-        seconds_between("before", "fetched_at"),
-        {"min_gap_s": 0, "median_gap_s": 0.5, "max_gap_s": 1},
-        totals={"too_fast": f"IF(value < {delay_s}, 1, 0)"},
-    )
-    return gaps.withColumnRenamed("row_count", "responses")
-
-
-def approx_frequent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The urls that take more than 1% of a site's detail requests in a week, from a frequent-items sketch.
-
-    The sketch tracks 4,000 urls and errs by less than 0.1% of the week's responses. Reporting from 0.75% on therefore
-    misses no url above 1% and names none below 0.5%.
-    """
+def _run_intervals(crawl_runs: DataFrame, detail_docs: DataFrame) -> DataFrame:
+    """The runs of saved searches as (search_id, id, start, end), with their number of detail responses as `size`."""
+    activity = detail_docs.groupBy("run_id").agg(F.max("fetched_at").alias("last_fetch"), F.count("*").alias("size"))
     return (
-        read_table(spark, data_dir, "detail_docs")
-        .select("fetch_id", "site", "url", *named(week_start=utc_week("fetched_at")))
-        .distinct()
-        .groupBy("site", "week_start")
-        .agg(*named(week_responses="count(*)", frequent="approx_top_k(url, 200, 4000)"))
-        .selectExpr("site", "week_start", "inline(frequent) AS (url, responses)", "week_responses")
-        .where("responses > 0.0075 * week_responses")
-        .select("site", "week_start", "url", "week_responses", "responses")
+        crawl_runs.dropna(subset="search_id")
+        .join(activity, "run_id", "left")
+        .select(
+            "search_id",
+            F.col("run_id").alias("id"),
+            F.col("started_at").alias("start"),
+            F.coalesce("finished_at", "last_fetch").alias("end"),
+            F.zeroifnull("size").alias("size"),
+        )
     )

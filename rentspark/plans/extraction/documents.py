@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentspark.functions.json_values import json_text
-from rentspark.functions.sql import literal, named
 from rentspark.operators.html import JOINED_TEXT, OWN_TEXT, Rule, extract_html
 from rentspark.schemas import PORTAL_B
 from rentspark.sources import portal_b, portal_c
@@ -25,30 +25,38 @@ GENERAL_RULES = {
 
 def section_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attribute in the sectioned portal's attribute lists, with the `kind` its label stands for."""
-    label = json_text("attribute.label")
-    values = named(
-        section_title=json_text("section.content.title"),
-        label=label,
-        attribute_text=json_text("attribute.text"),
-        kind=portal_b.attribute_kind("section.kind", label),
-    )
     return (
         portal_b.with_sections(ok_responses(read_table(spark, data_dir, "detail_docs"), PORTAL_B))
-        .selectExpr("fetch_id", "posexplode(sections) AS (section_no, section)")
-        .where("section.content.type = 'ATTRIBUTE_LIST'")
-        .selectExpr("*", "posexplode(section.content.attributes) AS (attribute_no, attribute)")
-        .select("fetch_id", "section_no", "attribute_no", *values)
+        .select("fetch_id", F.posexplode_outer("sections").alias("section_no", "section"))
+        .where(F.col("section.content.type") == "ATTRIBUTE_LIST")
+        .select("*", F.posexplode("section.content.attributes").alias("attribute_no", "attribute"))
+        .select(
+            "fetch_id",
+            "section_no",
+            "attribute_no",
+            json_text("section.content.title").alias("section_title"),
+            json_text("attribute.label").alias("label"),
+            json_text("attribute.text").alias("attribute_text"),
+            portal_b.attribute_kind(F.col("section.kind"), F.col("attribute.label")).alias("kind"),
+        )
         .distinct()
     )
 
 
 def html_labelled_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per labelled block of the HTML offer pages, including those that no feed column takes."""
-    block = f"""named_struct(
-        'block_no', no, 'label', block.label, 'paragraphs', size(block.paragraphs), 'block_text', {portal_c.prose("block")})"""
+
+    def described(block: Column, index: Column) -> Column:
+        return F.struct(
+            index.alias("block_no"),
+            block["label"].alias("label"),
+            F.size(block["paragraphs"]).alias("paragraphs"),
+            portal_c.prose(block).alias("block_text"),
+        )
+
     pages = portal_c.offer_pages(read_table(spark, data_dir, "detail_docs"), ["blocks"])
-    per_page = pages.select("fetch_id", *named(blocks=f"transform(page.blocks, (block, no) -> {block})"))
-    return each_response_once(per_page).selectExpr("fetch_id", "inline(blocks)")
+    per_page = pages.select("fetch_id", F.transform("page.blocks", described).alias("blocks"))
+    return each_response_once(per_page).select("fetch_id", F.inline("blocks"))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +67,10 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_rule_extraction(spark: SparkSession, data_dir: str, rules: Mapping[str, Rule] = GENERAL_RULES) -> DataFrame:
     """Apply rules that take a text or an attribute to raw web pages: one row per match with a non-empty value."""
     numbered = {f"rule_{no}": replace(rule, many=True) for no, rule in enumerate(rules.values())}
-    by_name = ", ".join(f"{literal(name)}, page.{field}" for name, field in zip(rules, numbered))
+    by_name = F.map_from_arrays(F.lit(list(rules)), F.array(*(f"page.{field}" for field in numbered)))
+    non_empty = F.filter("found", lambda value: value != "")
     return (
         extract_html(read_table(spark, data_dir, "pages"), "html", numbered)
-        .selectExpr("page_id", f"explode(map({by_name})) AS (rule_name, found)")
-        .selectExpr("page_id", "rule_name", "posexplode(filter(found, value -> value <> '')) AS (match_no, extracted)")
+        .select("page_id", F.explode(by_name).alias("rule_name", "found"))
+        .select("page_id", "rule_name", F.posexplode(non_empty).alias("match_no", "extracted"))
     )

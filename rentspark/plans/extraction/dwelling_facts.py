@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import Scalar, decode, first_that_applies
 from rentspark.functions.dates import utc_day
 from rentspark.functions.offer_terms import move_in_kind, stated_day
-from rentspark.functions.sql import decode, first_that_applies, literal, named
-from rentspark.functions.text import extract, matches, trim
+from rentspark.functions.text import extract, trim
 from rentspark.operators.html import JOINED_TEXT, Rule, extract_html
-from rentspark.operators.ranking import first_per_key
+from rentspark.operators.ranking import last_per_key
 from rentspark.schemas import PORTAL_C
 from rentspark.sources import portal_c
-from rentspark.sources.tables import LATEST_RESPONSE, ok_responses, read_table
+from rentspark.sources.tables import RESPONSE_ORDER, ok_responses, read_table
 
 _RULES = {
     "title": portal_c.RULES["title"],
@@ -77,23 +78,27 @@ def recognise_facts(texts: DataFrame) -> DataFrame:
     `texts` has the page's `title`, the `dwelling` description, further `features` and the day `seen_on`. A month
     without a year, as in 'Mitte Mai', is the one from two months before that day to nine months after.
     """
-    named_floor = " ".join(f"WHEN {_mentions('dwelling', words)} THEN {level}" for level, words in NAMED_FLOORS.items())
-    listed = r"concat_ws('\n', dwelling, features)"
-    fittings = (f"IF({_mentions(listed, words)}, {literal(name)}, NULL)" for name, words in FITTINGS.items())
-    kinds = {"approximate": "_roughly IS NOT NULL", "by_arrangement": matches("_move_in", _BY_ARRANGEMENT)}
-    facts = named(
-        dwelling_type=f"coalesce({_kind_in('dwelling', DWELLING_TYPES)}, {_kind_in('title', DWELLING_TYPES)})",
-        floor_level=f"coalesce(try_cast({extract('dwelling', _NUMBERED_FLOOR)} AS int), CASE {named_floor} END)",
-        move_in_kind=f"IF(_kind = 'other', {first_that_applies(kinds, otherwise='other')}, _kind)",
-        move_in_on="IF(_kind = 'immediate', seen_on, coalesce(_stated, _roughly))",
-        fittings=f"concat_ws(',', {', '.join(fittings)})",
-        view=extract("dwelling", _VIEW),
-    )
+    title, dwelling, seen_on = F.col("title"), F.col("dwelling"), F.col("seen_on")
+    dwelling_type = F.coalesce(_kind_in(dwelling, DWELLING_TYPES), _kind_in(title, DWELLING_TYPES))
+    floor_level = F.coalesce(extract(dwelling, _NUMBERED_FLOOR).try_cast("int"), _kind_in(dwelling, NAMED_FLOORS))
+    equipment = F.concat_ws("\n", dwelling, "features")
+    fittings = [F.when(_mentions(equipment, words), name) for name, words in FITTINGS.items()]
+
+    move_in, kind = F.col("_move_in"), F.col("_kind")
+    vague_kinds = {"approximate": F.isnotnull("_roughly"), "by_arrangement": move_in.rlike(_BY_ARRANGEMENT)}
     return (
-        texts.select("*", *named(_move_in=trim(extract("dwelling", _MOVE_IN))))
-        .select("*", *named(_stated=stated_day("_move_in"), _roughly=_part_of_month("_move_in", "seen_on")))
-        .select("*", *named(_kind=move_in_kind("_move_in", "_stated")))
-        .select(*texts.columns, *facts)
+        texts.withColumn("_move_in", trim(extract(dwelling, _MOVE_IN)))
+        .withColumns({"_stated": stated_day(move_in), "_roughly": _part_of_month(move_in, seen_on)})
+        .withColumn("_kind", first_that_applies(vague_kinds, otherwise=move_in_kind(move_in, F.col("_stated"))))
+        .select(
+            *texts.columns,
+            dwelling_type.alias("dwelling_type"),
+            floor_level.alias("floor_level"),
+            kind.alias("move_in_kind"),
+            F.when(kind == "immediate", seen_on).otherwise(F.coalesce("_stated", "_roughly")).alias("move_in_on"),
+            F.concat_ws(",", *fittings).alias("fittings"),
+            extract(dwelling, _VIEW).alias("view"),
+        )
     )
 
 
@@ -103,27 +108,28 @@ def dwelling_facts_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     Fittings are listed with commas. What a page does not say is null, or 'missing' for the kind of move-in date.
     """
     pages = extract_html(ok_responses(read_table(spark, data_dir, "detail_docs"), PORTAL_C), "body", _RULES)
-    sources = named(
-        title="coalesce(page.title, page.quick.summary)",
-        dwelling="page.dwelling",
-        features=r"concat_ws('\n', page.quick.facts, page.equipment)",
-        seen_on=utc_day("fetched_at"),
+    texts = pages.select(
+        "url",
+        *RESPONSE_ORDER,
+        F.coalesce("page.title", "page.quick.summary").alias("title"),
+        "page.dwelling",
+        F.concat_ws("\n", "page.quick.facts", "page.equipment").alias("features"),
+        utc_day("fetched_at").alias("seen_on"),
     )
-    texts = pages.select("url", "fetch_id", "fetched_at", *sources).where("coalesce(title, dwelling) IS NOT NULL")
-    facts = recognise_facts(first_per_key(texts, ["url"], LATEST_RESPONSE))
-    return facts.drop("fetched_at", "title", "dwelling", "features", "seen_on")
+    latest = last_per_key(texts.dropna("all", subset=["title", "dwelling"]), ["url"], RESPONSE_ORDER)
+    return recognise_facts(latest).drop("fetched_at", "title", "dwelling", "features", "seen_on")
 
 
-def _mentions(text: str, words: str) -> str:
-    return matches(text, rf"(?iU)\b(?=(?:{words})\b){_NOT_DENIED}")
+def _mentions(text: Column, words: str) -> Column:
+    return text.rlike(rf"(?iU)\b(?=(?:{words})\b){_NOT_DENIED}")
 
 
-def _kind_in(text: str, kinds: Mapping[str, str]) -> str:
+def _kind_in(text: Column, kinds: Mapping[Scalar, str]) -> Column:
     return first_that_applies({kind: _mentions(text, words) for kind, words in kinds.items()})
 
 
-def _part_of_month(text: str, seen_on: str) -> str:
-    part, name, year = (f"lower({extract(text, _PART_OF_MONTH, group)})" for group in (1, 2, 3))
+def _part_of_month(text: Column, seen_on: Column) -> Column:
+    part, name, year = (F.lower(extract(text, _PART_OF_MONTH, group)) for group in (1, 2, 3))
     month = decode(name, {month_name: no for no, month_name in enumerate(MONTHS, 1)})
-    likely_year = f"year(add_months({seen_on}, pmod({month} - month({seen_on}) + 2, 12) - 2))"
-    return f"make_date(coalesce(int({year}), {likely_year}), {month}, {decode(part, MONTH_PARTS, otherwise='1')})"
+    likely_year = F.year(F.add_months(seen_on, F.pmod(month - F.month(seen_on) + 2, 12) - 2))
+    return F.make_date(F.coalesce(year.cast("int"), likely_year), month, decode(part, MONTH_PARTS, otherwise=1))

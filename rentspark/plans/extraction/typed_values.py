@@ -1,53 +1,56 @@
 """Reading amounts and dates out of texts that were written for people."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import aliased
 from rentspark.functions.dates import utc_day
 from rentspark.functions.numbers import german_amount
 from rentspark.functions.offer_terms import deposit_amount, deposit_kind, move_in_kind, stated_day
-from rentspark.functions.sql import changed, named
 from rentspark.functions.text import extract, trim
-from rentspark.operators.ranking import first_per_key
-from rentspark.plans.loading.cleaning import AT_LEAST_ONE_ROOM, PRICE_PER_SQM
+from rentspark.operators.ranking import last_per_key
+from rentspark.plans.loading.cleaning import derived_values
 from rentspark.sources import portal_c
-from rentspark.sources.tables import LATEST_RESPONSE, read_table
-
-_AMOUNTS = ("kaltmiete", "nebenkosten", "area", "num_rooms")
+from rentspark.sources.tables import RESPONSE_ORDER, read_table
 
 
 def portal_c_typed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each HTML offer page as numbers that compare with the rental table."""
-    values = named(
-        online_id=portal_c.FIELDS["online_id"],
-        **{name: german_amount(portal_c.RAW[name]) for name in _AMOUNTS},
-        postcode=f"bigint({extract(trim(portal_c.RAW['address']), '^([0-9]{5})')})",
-    )
+    amounts = {name: german_amount(text) for name, text in portal_c.raw_amounts().items()}
     pages = portal_c.offer_pages(read_table(spark, data_dir, "detail_docs"), ["quick", "hard", "costs", "blocks"])
-    offers = pages.select("url", "fetch_id", "fetched_at", *values).where("online_id IS NOT NULL")
+    offers = pages.select(
+        "url",
+        *RESPONSE_ORDER,
+        portal_c.online_id().alias("online_id"),
+        *aliased(amounts),
+        extract(trim("page.quick.address"), r"^(\d{5})").cast("bigint").alias("postcode"),
+    )
     return (
-        first_per_key(offers, ["url"], LATEST_RESPONSE)
-        .withColumns(changed(num_rooms=AT_LEAST_ONE_ROOM, preis_qm_kalt=PRICE_PER_SQM))
-        .select("url", "fetch_id", "online_id", *_AMOUNTS, "preis_qm_kalt", "postcode")
+        last_per_key(offers.dropna(subset="online_id"), ["url"], RESPONSE_ORDER)
+        .withColumns(derived_values())
+        .select("url", "fetch_id", "online_id", *amounts, "preis_qm_kalt", "postcode")
     )
 
 
 def deposit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored offer's deposit in euros, whether it was typed as an amount or as a number of monthly rents."""
+    text = F.col("text")
     return (
         read_table(spark, data_dir, "rental")
-        .select("rental_id", "kaltmiete", *named(text=trim("kaution")))
-        .select("*", *named(kind=deposit_kind("text")))
-        .select("rental_id", "kind", *named(deposit=deposit_amount("text", "kind", "kaltmiete")))
+        .withColumn("text", trim("kaution"))
+        .withColumn("kind", deposit_kind(text))
+        .select("rental_id", "kind", deposit_amount(text, F.col("kind"), F.col("kaltmiete")).alias("deposit"))
     )
 
 
 def available_from_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored offer's move-in date, and how many days after its loading that is. 'At once' is the day of loading."""
+    """Each stored offer's move-in date and its distance in days from loading. 'At once' is the day of loading."""
+    text, stated, loaded_on = F.col("text"), F.col("stated"), utc_day("loaded_at")
     return (
         read_table(spark, data_dir, "rental")
-        .select("rental_id", *named(text=trim("available_from_date"), loaded_on=utc_day("loaded_at")))
-        .select("*", *named(stated=stated_day("text")))
-        .select("*", *named(kind=move_in_kind("text", "stated")))
-        .select("*", *named(available_on="IF(kind = 'immediate', loaded_on, stated)"))
-        .select("rental_id", "kind", "available_on", *named(lead_days="datediff(available_on, loaded_on)"))
+        .withColumn("text", trim("available_from_date"))
+        .withColumn("stated", stated_day(text))
+        .withColumn("kind", move_in_kind(text, stated))
+        .withColumn("available_on", F.when(F.col("kind") == "immediate", loaded_on).otherwise(stated))
+        .select("rental_id", "kind", "available_on", F.datediff("available_on", loaded_on).alias("lead_days"))
     )

@@ -3,19 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentspark.functions.dates import utc_week
-from rentspark.functions.sql import named
 from rentspark.operators.ranking import first_per_key
-from rentspark.plans.loading.cleaning import fill_defaults, offer_columns
+from rentspark.plans.loading.cleaning import fill_defaults
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import output_folder
 from rentspark.sinks.folder import Folder
-from rentspark.sinks.rental import append_offers, open_rental
+from rentspark.sinks.rental import append_offers, offer_columns, open_rental
 from rentspark.sinks.table import Table
-from rentspark.sources.items import EARLIEST_ITEM, parse_items
-from rentspark.sources.stored_offers import without_known
+from rentspark.sources.items import ITEM_ORDER, parse_items
+from rentspark.sources.stored_offers import new_offers
 from rentspark.sources.tables import read_table
+from rentspark.sources.validity import valid
 
 
 def stage_weeks(raw_items: DataFrame, output_dir: str) -> None:
@@ -24,8 +25,8 @@ def stage_weeks(raw_items: DataFrame, output_dir: str) -> None:
     The items are read once, and stored by week so that a batch reads only its own. Pass only weeks that are over,
     since a finished batch is never looked at again.
     """
-    valid = parse_items(raw_items).where("reason IS NULL").select("*", *named(batch_week=utc_week("landed_at")))
-    offers = offer_columns(fill_defaults(first_per_key(valid, ["batch_week", *OFFER_KEY], EARLIEST_ITEM)))
+    items = valid(parse_items(raw_items)).withColumn("batch_week", utc_week("landed_at"))
+    offers = offer_columns(fill_defaults(first_per_key(items, ["batch_week", *OFFER_KEY], ITEM_ORDER)))
     _staged_weeks(raw_items.sparkSession, output_dir).replace(offers)
 
 
@@ -44,8 +45,8 @@ class WeeklyLoad:
 
     def write(self, week: date) -> None:
         """Append the batch's offers that the target lacks. Doing it twice appends nothing."""
-        batch = self._staged.where(f"batch_week = DATE '{week}'")
-        append_offers(self.target, without_known(batch, self.target.read()))
+        batch = self._staged.where(F.col("batch_week") == week)
+        append_offers(self.target, new_offers(batch, self.target.read()))
 
     def record(self, week: date) -> None:
         """Mark the batch as finished."""
@@ -73,7 +74,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, output_dir: str
 
     resumed = WeeklyLoad(spark, data_dir, output_dir)
     resumed.finish()
-    appended = resumed.target.read().where("batch_week IS NOT NULL")
+    appended = resumed.target.read().where(F.col("batch_week").isNotNull())
     return appended.select(*OFFER_KEY, "item_id", "batch_week", "postcode", "kaltmiete", "area")
 
 

@@ -1,30 +1,30 @@
 """Jobs that pass records on as they are, without cleaning."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import aliased
 from rentspark.functions.json_values import json_text, object_of
-from rentspark.functions.sql import named
 from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import CRAWLED, PORTAL_A, PORTAL_B
 from rentspark.session import cached, output_folder
 from rentspark.sinks.feeds import export_folders, with_run_stamp
-from rentspark.sinks.formats import CSV, JSON_LINES
+from rentspark.sinks.formats import CSV, JSON_LINES, FileFormat
 from rentspark.sinks.table import Table
 from rentspark.sources import portal_a, portal_b, portal_c
 from rentspark.sources.landed_files import read_landed_files
 from rentspark.sources.tables import each_response_once, ok_responses, read_table
 
-_SHARED_FIELDS = ("kaltmiete", "nebenkosten", "area", "num_rooms")
+_STAGED_JSON_FIELDS = ("kaltmiete", "nebenkosten", "area", "num_rooms", "postcode")
 
 
 def run_items_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every item, valid or not, as CSV into one folder per site and run stamp, and read the export back."""
-    items = read_table(spark, data_dir, "raw_items").selectExpr("item_id", "run_id", *CRAWLED).dropDuplicates(["item_id"])
+    items = read_table(spark, data_dir, "raw_items").select("item_id", "run_id", *CRAWLED).dropDuplicates(["item_id"])
     stamped = with_run_stamp(items, read_table(spark, data_dir, "crawl_runs"))
     export = export_folders(stamped, f"{output_folder(spark, output_dir)}/items_by_run", ["site", "run_stamp"], CSV)
-    return export.read().select(
-        "item_id", "site", "run_stamp", "run_id", "offer_id", "title", "kaltmiete", "postcode", "freetext_property_description"
-    )
+    shown = ("offer_id", "title", "kaltmiete", "postcode", "freetext_property_description")
+    return export.read().select("item_id", "site", "run_stamp", "run_id", *shown)
 
 
 def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,44 +35,53 @@ def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     root = f"{output_folder(spark, output_dir)}/feeds/items"
     with cached(read_table(spark, data_dir, "raw_items").drop("extra_fields").dropDuplicates(["item_id"])) as items:
-        json_feed, csv_feed = (
-            Table(spark, f"{root}/{file_format.name}", dict(items.dtypes), file_format=file_format)
-            for file_format in (JSON_LINES, CSV)
-        )
-        read_back = csv_feed.replace(items).read().selectExpr("'csv' AS feed_format", "*")
+        feeds = _through_feed(items, root, CSV)
         if not items.isEmpty():
-            read_back = json_feed.replace(items).read().selectExpr("'json' AS feed_format", "*").union(read_back)
-    return read_back.select(
-        "feed_format", "item_id", "scraped_at", "title", "address", "postcode", "kaltmiete", "kaution",
-        "freetext_property_description",
-    )
+            feeds = feeds.unionByName(_through_feed(items, root, JSON_LINES))
+    shown = ("title", "address", "postcode", "kaltmiete", "kaution", "freetext_property_description")
+    return feeds.select("feed_format", "item_id", "scraped_at", *shown)
 
 
 def all_sources_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the raw text fields of all portals' details into one staging table, null where a portal lacks one."""
     details = read_table(spark, data_dir, "detail_docs")
-    flat_keys = {name: portal_a.KEYS[name] for name in (*_SHARED_FIELDS, "postcode")}
-    flat = with_tokens(ok_responses(details, PORTAL_A), object_of(*flat_keys.values()))
-    flat = _staged(flat, {name: json_text(f"tokens.{key}") for name, key in flat_keys.items()})
-
-    holder = portal_b.PARAMETERS_KEY
-    parameters = {name: portal_b.PARAMETERS[name] for name in (*flat_keys, "heizungskosten")}
-    sectioned = with_tokens(ok_responses(details, PORTAL_B), object_of(**{holder: object_of(*parameters.values())}))
-    sectioned = _staged(sectioned, {name: json_text(f"tokens.{holder}.{key}") for name, key in parameters.items()})
-
-    html = portal_c.offer_pages(details, ["image", "quick", "hard", "costs"])
-    html = _staged(html, {name: portal_c.RAW[name] for name in (*_SHARED_FIELDS, "image", "facts")})
-
-    stacked = flat.unionByName(sectioned, allowMissingColumns=True).unionByName(html, allowMissingColumns=True)
+    stacked = (
+        _staged_portal_a(details)
+        .unionByName(_staged_portal_b(details), allowMissingColumns=True)
+        .unionByName(_staged_portal_c(details), allowMissingColumns=True)
+    )
     staging = Table(spark, f"{output_folder(spark, output_dir)}/staging", partition_by=["site"])
     return staging.replace(each_response_once(stacked)).read()
 
 
 def compact_landed_files(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a folder with one file per document into a table of few large files that keeps each one's path."""
-    documents = read_landed_files(spark, landing_dir)
-    return Table(spark, f"{output_folder(spark, output_dir)}/landed_documents").replace(documents.hint("rebalance")).read()
+    table = Table(spark, f"{output_folder(spark, output_dir)}/landed_documents")
+    return table.replace(read_landed_files(spark, landing_dir).hint("rebalance")).read()
+
+
+def _through_feed(items: DataFrame, root: str, file_format: FileFormat) -> DataFrame:
+    feed = Table(items.sparkSession, f"{root}/{file_format.name}", dict(items.dtypes), file_format=file_format)
+    return feed.replace(items).read().withColumn("feed_format", F.lit(file_format.name))
+
+
+def _staged_portal_a(details: DataFrame) -> DataFrame:
+    keys = {name: portal_a.KEYS[name] for name in _STAGED_JSON_FIELDS}
+    documents = with_tokens(ok_responses(details, PORTAL_A), object_of(*keys.values()))
+    return _staged(documents, {name: json_text(f"tokens.{key}") for name, key in keys.items()})
+
+
+def _staged_portal_b(details: DataFrame) -> DataFrame:
+    holder = portal_b.PARAMETERS_KEY
+    keys = {name: portal_b.PARAMETERS[name] for name in (*_STAGED_JSON_FIELDS, "heizungskosten")}
+    documents = with_tokens(ok_responses(details, PORTAL_B), object_of(**{holder: object_of(*keys.values())}))
+    return _staged(documents, {name: json_text(f"tokens.{holder}.{key}") for name, key in keys.items()})
+
+
+def _staged_portal_c(details: DataFrame) -> DataFrame:
+    pages = portal_c.offer_pages(details, ["image", "quick", "hard", "costs"])
+    return _staged(pages, portal_c.raw_amounts() | {"image": F.col("page.image"), "facts": F.col("page.quick.facts")})
 
 
-def _staged(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
-    return responses.select("fetch_id", "site", "url", *named(**fields))
+def _staged(responses: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    return responses.select("fetch_id", "site", "url", *aliased(fields))

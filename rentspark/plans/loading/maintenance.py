@@ -1,18 +1,21 @@
 """Jobs that rewrite the rental table. A stop leaves the old table or the new one, never a mixture."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import any_of, first_that_applies
 from rentspark.functions.dates import utc_day
-from rentspark.functions.sql import changed, first_that_applies, named
-from rentspark.operators.ranking import first_per_key
-from rentspark.plans.loading.cleaning import fill_defaults, offer_columns
+from rentspark.operators.joins import lookup_join
+from rentspark.operators.ranking import last_per_key
+from rentspark.plans.loading.cleaning import fill_defaults, with_centre_where
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import checkpoint, output_folder
-from rentspark.sinks.rental import as_rental_rows, highest_rental_id, open_rental
+from rentspark.sinks.rental import as_rental_rows, highest_rental_id, offer_columns, open_rental
 from rentspark.sinks.table import Table
-from rentspark.sources.items import HAS_FINITE_PRICE, LATEST_ITEM, parse_items
-from rentspark.sources.stored_offers import without_known
+from rentspark.sources.items import ITEM_ORDER, parse_items
+from rentspark.sources.stored_offers import new_offers
 from rentspark.sources.tables import read_table
+from rentspark.sources.validity import has_finite_price, valid
 
 # The columns of a stored offer that a later crawl overwrites, with nulls too.
 _REFRESHED = ("title", "warmmiete", "kaltmiete", "area", "preis_qm_kalt")
@@ -20,10 +23,11 @@ _REFRESHED = ("title", "warmmiete", "kaltmiete", "area", "preis_qm_kalt")
 
 def merge_offers(rental: DataFrame, offers: DataFrame, above_id: int) -> DataFrame:
     """The rental rows with their prices refreshed from distinct cleaned `offers`, plus the offers it lacked."""
-    updates = offers.selectExpr(*OFFER_KEY, f"struct({', '.join(_REFRESHED)}) AS fresh")
-    refreshed = changed(**{column: f"IF(fresh IS NULL, {column}, fresh.{column})" for column in _REFRESHED})
-    stored = rental.join(updates, OFFER_KEY, "left").withColumns(refreshed).drop("fresh")
-    return stored.unionByName(as_rental_rows(without_known(offers, rental), above_id), allowMissingColumns=True)
+    updates = offers.select(*OFFER_KEY, F.struct(*_REFRESHED).alias("fresh"))
+    fresh = F.col("fresh")
+    refreshed = {column: F.when(fresh.isNull(), F.col(column)).otherwise(fresh[column]) for column in _REFRESHED}
+    stored = lookup_join(rental, updates, OFFER_KEY, "left").withColumns(refreshed).drop("fresh")
+    return stored.unionByName(as_rental_rows(new_offers(offers, rental), above_id), allowMissingColumns=True)
 
 
 def rental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,19 +36,25 @@ def rental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Returns every row of the merged table with its `action`: 'updated', 'inserted' or 'kept'.
     """
     items = parse_items(read_table(spark, data_dir, "raw_items"), refuse_unknown_fields=False)
-    latest = first_per_key(items.where(f"reason IS NULL AND {HAS_FINITE_PRICE}"), OFFER_KEY, LATEST_ITEM)
+    latest = last_per_key(valid(items).where(has_finite_price()), OFFER_KEY, ITEM_ORDER)
     offers = checkpoint(offer_columns(fill_defaults(latest)))
 
     target = open_rental(spark, data_dir, output_folder(spark, output_dir))
     highest_id = highest_rental_id(target.read())
     merged = target.replace(merge_offers(target.read(), offers, highest_id)).read()
 
-    outcome = named(
-        old_rental_id=f"IF(rental_id > {highest_id}, NULL, rental_id)",
-        action=first_that_applies({"inserted": f"rental_id > {highest_id}", "updated": "crawled"}, otherwise="kept"),
-    )
-    return merged.join(offers.selectExpr(*OFFER_KEY, "true AS crawled"), OFFER_KEY, "left").select(
-        *OFFER_KEY, *outcome, "title", "postcode", "warmmiete", "kaltmiete", "area", "preis_qm_kalt"
+    crawled = offers.select(*OFFER_KEY, F.lit(True).alias("was_crawled"))
+    is_new = F.col("rental_id") > highest_id
+    return lookup_join(merged, crawled, OFFER_KEY, "left").select(
+        *OFFER_KEY,
+        F.when(~is_new, F.col("rental_id")).alias("old_rental_id"),
+        first_that_applies({"inserted": is_new, "updated": F.col("was_crawled")}, otherwise="kept").alias("action"),
+        "title",
+        "postcode",
+        "warmmiete",
+        "kaltmiete",
+        "area",
+        "preis_qm_kalt",
     )
 
 
@@ -55,37 +65,34 @@ def rental_dedupe_compact(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_folder(spark, output_dir)
     rental = read_table(spark, data_dir, "rental")
+    first_loaded = F.min_by("rental_id", F.struct("loaded_at", "rental_id"))
     repeated = (
         rental.groupBy(*OFFER_KEY)
-        .agg(*named(copies="count(*)", kept_id="min(struct(loaded_at, rental_id)).rental_id"))
-        .where("copies > 1")
+        .agg(F.count("*").alias("copies"), first_loaded.alias("kept_id"))
+        .where(F.col("copies") > 1)
     )
     repeated = Table(spark, f"{output_dir}/repeated_offers").replace(repeated).read()
+    judged = lookup_join(rental, repeated, OFFER_KEY, "left")
 
-    removed = rental.join(repeated, OFFER_KEY).where("rental_id <> kept_id")
-    Table(spark, f"{output_dir}/rental_removed").replace(removed.selectExpr(*rental.columns, "kept_id"))
+    removed = judged.where(F.col("rental_id") != F.col("kept_id")).select(*rental.columns, "kept_id")
+    Table(spark, f"{output_dir}/rental_removed").replace(removed)
 
-    kept = (
-        rental.join(repeated, OFFER_KEY, "left")
-        .where("kept_id IS NULL OR rental_id = kept_id")
-        .selectExpr(
-            *rental.columns, "coalesce(copies, 1) AS copies", f"date_format({utc_day('loaded_at')}, 'yyyy-MM') AS load_month"
-        )
+    kept = judged.where(F.col("rental_id") == F.coalesce("kept_id", "rental_id")).select(
+        *rental.columns,
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.date_format(utc_day("loaded_at"), "yyyy-MM").alias("load_month"),
     )
-    compact = Table(spark, f"{output_dir}/rental_by_month", partition_by=["site", "load_month"]).replace(kept).read()
-    return compact.select(*OFFER_KEY, "rental_id", "kaltmiete", "loaded_at", "load_month", "copies")
+    compact = Table(spark, f"{output_dir}/rental_by_month", partition_by=["site", "load_month"]).replace(kept)
+    return compact.read().select(*OFFER_KEY, "rental_id", "kaltmiete", "loaded_at", "load_month", "copies")
 
 
 def repair_coordinates(rental: DataFrame, postcode_geo: DataFrame) -> DataFrame:
     """Replace pairs with a null or NaN by the postcode's centre, else by nulls, and add the `geo_source`."""
-    centres = postcode_geo.where(_is_whole("latitude", "longitude")).select("postcode", "latitude", "longitude")
-    own = _is_whole("geo_latitude", "geo_longitude")
-    repaired = changed(
-        geo_latitude=f"IF({own}, geo_latitude, latitude)",
-        geo_longitude=f"IF({own}, geo_longitude, longitude)",
-        geo_source=first_that_applies({"own": own, "postcode": "latitude IS NOT NULL"}, otherwise="none"),
-    )
-    return rental.join(centres, "postcode", "left").withColumns(repaired).drop("latitude", "longitude")
+    centres = postcode_geo.where(~_has_gap("latitude", "longitude"))
+    marked = rental.withColumn("had_gap", _has_gap("geo_latitude", "geo_longitude"))
+    sources = {"own": ~F.col("had_gap"), "postcode": F.col("geo_latitude").isNotNull()}
+    repaired = with_centre_where(marked, centres, F.col("had_gap"))
+    return repaired.withColumn("geo_source", first_that_applies(sources, otherwise="none")).drop("had_gap")
 
 
 def geo_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,5 +103,5 @@ def geo_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return repaired.select("rental_id", "postcode", "geo_latitude", "geo_longitude", "geo_source")
 
 
-def _is_whole(latitude: str, longitude: str) -> str:
-    return f"(nanvl({latitude}, NULL) IS NOT NULL AND nanvl({longitude}, NULL) IS NOT NULL)"
+def _has_gap(*coordinates: str) -> Column:
+    return any_of(F.isnull(coordinate) | F.isnan(coordinate) for coordinate in coordinates)

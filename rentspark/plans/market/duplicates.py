@@ -1,15 +1,17 @@
 """Recognising one flat behind several offers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import ColumnOrName
 from rentspark.functions.numbers import is_finite
-from rentspark.functions.sql import named
 from rentspark.functions.text import digest, normalised
 from rentspark.operators.graphs import with_component
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.tolerance import best_within_tolerance
 from rentspark.schemas import PORTAL_A, PORTAL_B
 from rentspark.session import checkpoint
-from rentspark.sources.stored_offers import IS_LOCATED
+from rentspark.sources.stored_offers import located
 from rentspark.sources.tables import read_table
 
 # How far two offers of one flat may differ: in euros, square metres and degrees.
@@ -24,17 +26,19 @@ def cross_portal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A match has the same postcode and rooms and lies within TOLERANCES. The closest rent wins, then the closest area.
     """
-    keys = ["postcode", "num_rooms"]
-    usable = read_table(spark, data_dir, "rental").where(f"{IS_LOCATED} AND {is_finite('kaltmiete')} AND {is_finite('area')}")
-    offers, others = (
-        usable.where(f"site = '{site}'").selectExpr("rental_id AS id", *keys, *TOLERANCES) for site in (PORTAL_A, PORTAL_B)
+    usable = (
+        located(read_table(spark, data_dir, "rental"))
+        .where(is_finite("kaltmiete") & is_finite("area"))
+        .withColumnRenamed("rental_id", "id")
     )
-    return best_within_tolerance(offers, others, keys, TOLERANCES, closest_in=["kaltmiete", "area"]).selectExpr(
-        "id AS rental_id",
-        "match.id AS match_rental_id",
+    offers, others = usable.where(F.col("site") == PORTAL_A), usable.where(F.col("site") == PORTAL_B)
+    matched = best_within_tolerance(offers, others, ["postcode", "num_rooms"], TOLERANCES, ["kaltmiete", "area"])
+    return matched.select(
+        F.col("id").alias("rental_id"),
+        F.col("match.id").alias("match_rental_id"),
         "postcode",
-        "match.kaltmiete AS match_kaltmiete",
-        "match.area AS match_area",
+        F.col("match.kaltmiete").alias("match_kaltmiete"),
+        F.col("match.area").alias("match_area"),
     )
 
 
@@ -44,26 +48,32 @@ def same_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are linked by the same offer id, or within a postcode and number of rooms by the same area and address or by
     the same long description. Rows that share such a trait are linked to its smallest id only, not to each other.
     """
-    rental = read_table(spark, data_dir, "rental")
+    rental = read_table(spark, data_dir, "rental").withColumnRenamed("rental_id", "node")
     traits = checkpoint(_identifying_traits(rental))
-    hubs = traits.groupBy("trait").agg(*named(other="min(node)", holders="count(*)")).where("holders > 1")
-    links = traits.join(hubs, "trait").where("node <> other").select("node", "other")
-    labelled = with_component(rental.selectExpr("rental_id AS node"), links)
-    groups = labelled.groupBy("component").agg(*named(group_id="min(node)", group_size="count(*)"))
-    return labelled.join(groups, "component").selectExpr("node AS rental_id", "group_id", "group_size")
+    hubs = traits.groupBy("trait").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
+    links = lookup_join(traits, hubs.where(F.col("holders") > 1), ["trait"]).where(F.col("node") != F.col("other"))
+    labelled = with_component(rental.select("node"), links.select("node", "other"))
+    groups = labelled.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    grouped = lookup_join(labelled, groups, ["component"])
+    return grouped.select(F.col("node").alias("rental_id"), "group_id", "group_size")
 
 
 def _identifying_traits(rental: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal numbers are spelled alike.
-    flat = "postcode, ' ', num_rooms + 0D, ' '"
-    traits = [
-        "concat('offer ', offer_id, ' ', site)",
-        f"IF(address <> '', concat('address ', {flat}, area + 0D, ' ', address), NULL)",
-        f"IF(length(description) >= {_SHORTEST_TELLING_DESCRIPTION}, concat('description ', {flat}, description), NULL)",
-    ]
-    texts = named(address=normalised("address"), description=normalised("freetext_property_description"))
+    rooms, area = F.col("num_rooms") + 0.0, F.col("area") + 0.0
+    is_telling = F.length("description") >= _SHORTEST_TELLING_DESCRIPTION
+    traits = F.array(
+        _trait("offer", "offer_id", "site"),
+        F.when(F.col("address") != "", _trait("address", "postcode", rooms, area, "address")),
+        F.when(is_telling, _trait("description", "postcode", rooms, "description")),
+    )
     return (
-        rental.select("rental_id", "site", "offer_id", "postcode", "num_rooms", "area", *texts)
-        .selectExpr("rental_id AS node", f"explode(array({', '.join(map(digest, traits))})) AS trait")
-        .where("trait IS NOT NULL")
+        rental.withColumn("address", normalised("address"))
+        .withColumn("description", normalised("freetext_property_description"))
+        .select("node", F.explode(traits).alias("trait"))
+        .where(F.col("trait").isNotNull())
     )
+
+
+def _trait(kind: str, *values: ColumnOrName) -> Column:
+    return digest(F.concat_ws(" ", F.lit(kind), *values))

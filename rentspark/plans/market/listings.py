@@ -1,16 +1,18 @@
 """How offers come onto the market, change and leave it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import decode
 from rentspark.functions.dates import HOUR, time_slot, utc_day, utc_week
-from rentspark.functions.sql import named
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.ranking import top_per_key
-from rentspark.operators.sequences import Sequences
+from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import checkpoint, output_folder
 from rentspark.sinks.table import Table
-from rentspark.sources.items import EARLIEST_ITEM, rent_observations
-from rentspark.sources.result_pages import distinct_sightings, sightings
+from rentspark.sources.items import ITEM_ORDER, rent_observations
+from rentspark.sources.result_pages import sightings
 from rentspark.sources.tables import read_table
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
@@ -20,11 +22,18 @@ _SKETCH_BITS = 14
 def newest_offers_paged(spark: SparkSession, data_dir: str, pages: int = 2, page_size: int = 100) -> DataFrame:
     """The newest offers of each site, city and property type, laid out on pages."""
     cities = read_table(spark, data_dir, "postcode_geo").select("postcode", "city")
-    offers = read_table(spark, data_dir, "rental").join(cities, "postcode", "left")
+    offers = lookup_join(read_table(spark, data_dir, "rental"), cities, ["postcode"], "left")
     group = ["site", "city", "property_type"]
-    newest = top_per_key(offers, group, "loaded_at DESC, rental_id DESC", pages * page_size, rank="place")
-    paging = named(page_no=f"int((place - 1) DIV {page_size} + 1)", pos=f"(place - 1) % {page_size}")
-    return newest.select("rental_id", *group, "offer_id", "loaded_at", *paging)
+    newest = top_per_key(offers, group, [F.desc("loaded_at"), F.desc("rental_id")], pages * page_size, rank="place")
+    newer_offers = F.col("place") - 1
+    return newest.select(
+        "rental_id",
+        *group,
+        "offer_id",
+        "loaded_at",
+        (F.floor(newer_offers / page_size) + 1).cast("int").alias("page_no"),
+        (newer_offers % page_size).alias("pos"),
+    )
 
 
 def offer_rent_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,58 +41,66 @@ def offer_rent_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Consecutive items with the same rent form one version; a rent that returns later starts a new one.
     """
-    crawls = Sequences(OFFER_KEY, EARLIEST_ITEM, time_slot("scraped_at", HOUR))
+    crawls = ChunkedWindow(OFFER_KEY, ITEM_ORDER, time_slot("scraped_at", HOUR))
     items = crawls.with_neighbours(
-        rent_observations(read_table(spark, data_dir, "raw_items")).drop("title"),
+        rent_observations(read_table(spark, data_dir, "raw_items")),
         previous={"rent_before": "kaltmiete"},
         following={"rent_after": "kaltmiete", "next_at": "scraped_at"},
     )
-    version = named(
-        kaltmiete="min(kaltmiete)",
-        previous_rent="max(nullif(rent_before, kaltmiete))",
-        item_count="count(*)",
-        valid_from="min(scraped_at)",
-        valid_to="max(IF(rent_after <> kaltmiete, next_at, NULL))",
+    opens_version, closes_version = ~F.equal_null("rent_before", "kaltmiete"), ~F.equal_null("rent_after", "kaltmiete")
+    history = (
+        crawls.with_running(items, "version_no", F.sum, opens_version.cast("int"))
+        .groupBy(*OFFER_KEY, F.col("version_no").cast("int").alias("version_no"))
+        .agg(
+            F.min("kaltmiete").alias("kaltmiete"),
+            F.max(F.when(opens_version, F.col("rent_before"))).alias("previous_rent"),
+            F.count("*").alias("item_count"),
+            F.min("scraped_at").alias("valid_from"),
+            F.max(F.when(closes_version, F.col("next_at"))).alias("valid_to"),
+        )
     )
-    numbered = crawls.with_running(items, "changes", "sum", "IF(rent_before <=> kaltmiete, 0, 1)")
-    history = numbered.groupBy(*OFFER_KEY, *named(version_no="int(changes)")).agg(*version)
     return Table(spark, f"{output_folder(spark, output_dir)}/rent_history").replace(history).read()
 
 
 def search_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that were 'added' or 'dropped' between consecutive runs of a search that sighted anything.
 
-    Each sighting is filed under its own run and under the next one. What is filed only once has changed.
+    Each sighting counts +1 in its own run and -1 in the next one. Where the two cancel, nothing has changed.
     """
+
+    def step(earlier: str, later: str, count: int) -> Column:
+        return F.struct(F.col(earlier).alias("earlier"), F.col(later).alias("later"), F.lit(count).alias("count"))
+
     sighted = checkpoint(sightings(read_table(spark, data_dir, "list_pages")).select("run_id", *OFFER_KEY).distinct())
-    runs = read_table(spark, data_dir, "crawl_runs").where("search_id IS NOT NULL").drop("site")
-    runs = Sequences(["search_id"], "started_at, run_id", time_slot("started_at", HOUR)).with_neighbours(
+    runs = read_table(spark, data_dir, "crawl_runs").dropna(subset="search_id").drop("site")
+    runs = ChunkedWindow(["search_id"], ["started_at", "run_id"], time_slot("started_at", HOUR)).with_neighbours(
         runs.join(sighted.select("run_id").distinct(), "run_id", "left_semi"),
         previous={"run_before": "run_id"},
         following={"run_after": "run_id"},
     )
-    comparisons = "stack(2, run_id, run_before, 1, run_after, run_id, -1) AS (later, earlier, side)"
+    steps = F.array(step("run_before", "run_id", 1), step("run_id", "run_after", -1))
     return (
-        sighted.join(runs, "run_id")
-        .selectExpr(*OFFER_KEY, "search_id", comparisons)
-        .where("later IS NOT NULL AND earlier IS NOT NULL")
-        .groupBy(*named(run_id="later"), *OFFER_KEY, "search_id", *named(previous_run_id="earlier"))
-        .agg(*named(change="CASE sum(side) WHEN 1 THEN 'added' WHEN -1 THEN 'dropped' END"))
-        .where("change IS NOT NULL")
+        lookup_join(sighted, runs, ["run_id"])
+        .select(*OFFER_KEY, "search_id", F.inline(steps))
+        .dropna(subset=["later", "earlier"])
+        .groupBy(F.col("later").alias("run_id"), *OFFER_KEY, "search_id", F.col("earlier").alias("previous_run_id"))
+        .agg(decode(F.sum("count"), {1: "added", -1: "dropped"}).alias("change"))
+        .dropna(subset="change")
     )
 
 
 def offer_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each offer was first and last on a result page, how often, in how many runs and how high up."""
-    stay = named(
-        first_seen="min(fetched_at)",
-        last_seen="max(fetched_at)",
-        days_listed=f"datediff({utc_day('max(fetched_at)')}, {utc_day('min(fetched_at)')}) + 1",
-        sightings="count(*)",
-        runs="count(DISTINCT run_id)",
-        best_pos="min(pos)",
+    first_seen, last_seen = F.min("fetched_at"), F.max("fetched_at")
+    sighted = sightings(read_table(spark, data_dir, "list_pages"), once=True)
+    return sighted.groupBy(*OFFER_KEY).agg(
+        first_seen.alias("first_seen"),
+        last_seen.alias("last_seen"),
+        (F.datediff(utc_day(last_seen), utc_day(first_seen)) + 1).alias("days_listed"),
+        F.count("*").alias("sightings"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("pos").alias("best_pos"),
     )
-    return distinct_sightings(read_table(spark, data_dir, "list_pages")).groupBy(*OFFER_KEY).agg(*stay)
 
 
 def daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,25 +108,22 @@ def daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each offer adds one arrival and one departure. The running balance is taken over days, not over offers.
     """
-    day = utc_day("fetched_at")
-    by_day = "OVER (PARTITION BY site ORDER BY day)"
-    quiet = "market_day > day"
-    return (
+    moves = (
         sightings(read_table(spark, data_dir, "list_pages"))
         .groupBy(*OFFER_KEY)
-        .agg(*named(first_day=f"min({day})", last_day=f"max({day})"))
-        .selectExpr("site", "stack(2, first_day, true, last_day, false) AS (day, arrives)")
-        .groupBy("site", "day")
-        .agg(*named(appeared="count_if(arrives)", ended="count_if(NOT arrives)"))
-        .select("*", *named(staying=f"sum(appeared - ended) {by_day}", next_day=f"lead(day) {by_day}"))
-        .select("*", *named(market_day="explode(sequence(day, coalesce(next_day - 1, day)))"))
-        .selectExpr(
-            "site",
-            "market_day",
-            f"IF({quiet}, staying, staying + ended) AS active",
-            f"IF({quiet}, 0, appeared) AS appeared",
-            f"IF({quiet}, 0, ended) AS ended",
-        )
+        .agg(F.array(F.min("fetched_at"), F.max("fetched_at")).alias("stay"))
+        .select("site", F.posexplode("stay").alias("edge", "at"))
+        .groupBy("site", utc_day("at").alias("day"))
+        .agg(F.count_if(F.col("edge") == 0).alias("appeared"), F.count_if(F.col("edge") == 1).alias("ended"))
+    )
+    by_day = Window.partitionBy("site").orderBy("day")
+    is_quiet = F.col("market_day") > F.col("day")
+    return (
+        moves.withColumn("staying", F.sum(F.col("appeared") - F.col("ended")).over(by_day))
+        .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"))
+        .withColumn("market_day", F.explode(F.sequence("day", "quiet_until")))
+        .withColumns({name: F.when(is_quiet, 0).otherwise(F.col(name)) for name in ("appeared", "ended")})
+        .select("site", "market_day", (F.col("staying") + F.col("ended")).alias("active"), "appeared", "ended")
     )
 
 
@@ -119,15 +133,13 @@ def approx_distinct_offers(spark: SparkSession, data_dir: str, output_dir: str |
     One HyperLogLog sketch is stored per site and week. The total comes from merging them, not from the pages.
     """
     weekly = (
-        distinct_sightings(read_table(spark, data_dir, "list_pages"))
-        .groupBy("site", *named(week=utc_week("fetched_at")))
-        .agg(*named(sightings="count(*)", sketch=f"hll_sketch_agg(offer_id, {_SKETCH_BITS})"))
+        sightings(read_table(spark, data_dir, "list_pages"), once=True)
+        .groupBy("site", utc_week("fetched_at").alias("week"))
+        .agg(F.count("*").alias("sightings"), F.hll_sketch_agg("offer_id", _SKETCH_BITS).alias("sketch"))
     )
+    stored = Table(spark, f"{output_folder(spark, output_dir)}/weekly_offer_sketches").replace(weekly).read()
     return (
-        Table(spark, f"{output_folder(spark, output_dir)}/weekly_offer_sketches")
-        .replace(weekly)
-        .read()
-        .selectExpr("*", "explode(array(string(week), 'all')) AS period")
+        stored.withColumn("period", F.explode(F.array(F.col("week").cast("string"), F.lit("all"))))
         .groupBy("site", "period")
-        .agg(*named(sightings="sum(sightings)", offers="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(F.sum("sightings").alias("sightings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("offers"))
     )

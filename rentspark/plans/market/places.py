@@ -1,38 +1,32 @@
 """Offers on the map. Only rows whose coordinates are a place on earth count."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentspark.functions.geo import grid_cell, is_located
-from rentspark.functions.sql import named
 from rentspark.operators.graphs import with_component
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.neighbours import nearest_landmark, nearest_others
 from rentspark.operators.quantiles import exact_quantiles
 from rentspark.session import checkpoint
-from rentspark.sources.stored_offers import IS_LOCATED, IS_PRICED
+from rentspark.sources.stored_offers import located, priced
 from rentspark.sources.tables import read_table
 
+# Cells per degree on the rent map, and in the search for dense areas.
 ZOOM_LEVELS = (1, 10, 100)
+DENSITY_ZOOM = 100
 
-_AS_POINT = ("rental_id AS id", "geo_latitude AS latitude", "geo_longitude AS longitude")
+_AS_POINT = {"rental_id": "id", "geo_latitude": "latitude", "geo_longitude": "longitude"}
 # Cells are numbered row by row. A row has spare numbers, so that nothing wraps round the date line.
 _CELLS_PER_ROW = 100_000
-
-
-def located_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental rows with usable coordinates."""
-    return read_table(spark, data_dir, "rental").where(IS_LOCATED)
+_STEPS_EAST_AND_NORTH = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
 
 
 def rent_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers, exact median price and number of postcodes per map cell, at three zoom levels."""
     cell = ["cells_per_degree", "cell_y", "cell_x"]
-    offers = (
-        located_offers(spark, data_dir)
-        .where(IS_PRICED)
-        .select("*", *named(cells_per_degree=f"explode(array{ZOOM_LEVELS})"))
-        .select("*", *_cell_of("cells_per_degree"))
-    )
-    postcodes = offers.groupBy(*cell).agg(*named(postcodes="count(DISTINCT postcode)"))
+    offers = _with_cells(priced(located(read_table(spark, data_dir, "rental"))), *ZOOM_LEVELS)
+    postcodes = offers.groupBy(*cell).agg(F.count_distinct("postcode").alias("postcodes"))
     medians = exact_quantiles(offers, cell, "preis_qm_kalt", {"median_price": 0.5})
     return medians.withColumnRenamed("row_count", "offers").join(postcodes, cell)
 
@@ -40,24 +34,30 @@ def rent_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_postcode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postcode centre nearest to each offer. Where it disagrees, the postcode or the position may be wrong."""
     centres = read_table(spark, data_dir, "postcode_geo").where(is_located("latitude", "longitude"))
-    offers = located_offers(spark, data_dir).selectExpr(*_AS_POINT, "postcode")
-    return nearest_landmark(offers, centres.withColumnRenamed("postcode", "id")).selectExpr(
-        "id AS rental_id", "postcode", "landmark_id AS nearest_postcode", "distance_km", "landmark_id = postcode AS agrees"
+    offers = _as_points(read_table(spark, data_dir, "rental"), "postcode")
+    return nearest_landmark(offers, centres.withColumnRenamed("postcode", "id")).select(
+        F.col("id").alias("rental_id"),
+        "postcode",
+        F.col("landmark_id").alias("nearest_postcode"),
+        "distance_km",
+        (F.col("landmark_id") == F.col("postcode")).alias("agrees"),
     )
 
 
 def comparable_offers(spark: SparkSession, data_dir: str, count: int = 5, within_km: float = 2.0) -> DataFrame:
     """Each offer's price against the mean of its nearest neighbours with the same number of rooms."""
-    offers = located_offers(spark, data_dir).where(IS_PRICED).selectExpr(*_AS_POINT, "num_rooms", "preis_qm_kalt")
-    mean_price = "try_divide(aggregate(neighbours.preis_qm_kalt, 0D, (total, price) -> total + price), size(neighbours))"
-    comparison = named(
-        comparables="size(neighbours)", comparable_price=mean_price, farthest_km="array_max(neighbours.distance_km)"
-    )
+    offers = _as_points(priced(read_table(spark, data_dir, "rental")), "num_rooms", "preis_qm_kalt")
+    price_sum = F.aggregate("neighbours.preis_qm_kalt", F.lit(0.0), lambda total, price: total + price)
     return (
         nearest_others(offers, ["num_rooms"], count, within_km, carry="preis_qm_kalt")
-        .select(*named(rental_id="id"), *comparison, "preis_qm_kalt")
-        .select("*", *named(price_ratio="preis_qm_kalt / comparable_price"))
-        .drop("preis_qm_kalt")
+        .withColumn("comparable_price", F.try_divide(price_sum, F.size("neighbours")))
+        .select(
+            F.col("id").alias("rental_id"),
+            F.size("neighbours").alias("comparables"),
+            "comparable_price",
+            F.array_max("neighbours.distance_km").alias("farthest_km"),
+            (F.col("preis_qm_kalt") / F.col("comparable_price")).alias("price_ratio"),
+        )
     )
 
 
@@ -67,23 +67,30 @@ def dense_offer_areas(spark: SparkSession, data_dir: str, fewest_offers: int = 3
     An area is named after its southernmost cell, the western one of several.
     """
     cells = checkpoint(
-        located_offers(spark, data_dir)
-        .groupBy(*_cell_of(100))
-        .agg(*named(offers="count(*)"))
-        .where(f"offers >= {fewest_offers}")
-        .select("*", *named(node=f"bigint(cell_y) * {_CELLS_PER_ROW} + cell_x"))
+        _with_cells(located(read_table(spark, data_dir, "rental")), DENSITY_ZOOM)
+        .groupBy("cell_y", "cell_x")
+        .agg(F.count("*").alias("offers"))
+        .where(F.col("offers") >= fewest_offers)
+        .withColumn("node", F.col("cell_y").cast("bigint") * _CELLS_PER_ROW + F.col("cell_x"))
     )
-    east_and_north = ", ".join(f"node + {step}" for step in (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1))
-    touching = (
-        cells.selectExpr("node", f"explode(array({east_and_north})) AS other")
-        .join(cells.selectExpr("node AS other"), "other", "left_semi")
-    )
-    labelled = with_component(cells, touching)
+    adjacent = F.explode(F.array(*(F.col("node") + step for step in _STEPS_EAST_AND_NORTH)))
+    dense = cells.select(F.col("node").alias("other"))
+    labelled = with_component(cells, cells.select("node", adjacent.alias("other")).join(dense, "other", "left_semi"))
     areas = labelled.groupBy("component").agg(
-        *named(area_y="min_by(cell_y, node)", area_x="min_by(cell_x, node)", area_cells="count(*)", area_offers="sum(offers)")
+        F.min_by("cell_y", "node").alias("area_y"),
+        F.min_by("cell_x", "node").alias("area_x"),
+        F.count("*").alias("area_cells"),
+        F.sum("offers").alias("area_offers"),
     )
-    return labelled.join(areas, "component").drop("component", "node")
+    return lookup_join(labelled, areas, ["component"]).drop("component", "node")
+
+
+def _as_points(rental: DataFrame, *columns: str) -> DataFrame:
+    return located(rental).select(*_AS_POINT, *columns).withColumnsRenamed(_AS_POINT)
 
 
-def _cell_of(cells_per_degree: int | str) -> list[Column]:
-    return named(cell_y=grid_cell("geo_latitude", cells_per_degree), cell_x=grid_cell("geo_longitude", cells_per_degree))
+def _with_cells(offers: DataFrame, *zoom_levels: int) -> DataFrame:
+    """One row per offer and zoom level, with cells_per_degree, cell_y and cell_x."""
+    zoom = F.col("cells_per_degree")
+    zoomed = offers.withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))
+    return zoomed.withColumns({"cell_y": grid_cell("geo_latitude", zoom), "cell_x": grid_cell("geo_longitude", zoom)})

@@ -1,88 +1,93 @@
 """Level, spread and trend of the base rent per square metre. Only rows with a finite price above 0 count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import decode, first_that_applies
 from rentspark.functions.dates import utc_month
-from rentspark.functions.sql import decode, first_that_applies, literal, named
+from rentspark.operators.joins import lookup_join
 from rentspark.operators.quantiles import exact_quantiles
 from rentspark.schemas import FLAGS, OFFER_KEY
-from rentspark.sources.stored_offers import IS_PRICED, with_region
+from rentspark.sources.stored_offers import priced, with_region
 from rentspark.sources.tables import read_table
 
+PRICE = "preis_qm_kalt"
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# The spans that an offer counts toward: their length in months, and how many months after its own they end.
+_TREND_SPANS = ((1, 0), (3, 0), (3, 1), (3, 2))
 # Quartiles of fewer offers say too little to call any of them an outlier.
 _FEWEST_PEERS = 5
-
-
-def priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental rows with a usable price."""
-    return read_table(spark, data_dir, "rental").where(IS_PRICED)
+# Approximate percentiles miss their rank by at most one part in this many.
+_RANK_ACCURACY = 1000
 
 
 def rent_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact quartiles of the price per postcode and size class. An offer stored twice counts once."""
-    first_row = {column: f"min_by({column}, rental_id)" for column in ("postcode", "area", "preis_qm_kalt")}
-    size_class = first_that_applies({"small": "area < 40", "medium": "area < 80"}, otherwise="large")
-    offers = priced_offers(spark, data_dir).groupBy(*OFFER_KEY).agg(*named(**first_row))
+    size_class = first_that_applies({"small": F.col("area") < 40, "medium": F.col("area") < 80}, otherwise="large")
+    offers = (
+        _priced_offers(spark, data_dir)
+        .groupBy(*OFFER_KEY)
+        .agg(*(F.min_by(column, "rental_id").alias(column) for column in ("postcode", "area", PRICE)))
+        .withColumn("size_class", size_class)
+    )
     quartiles = {"p25": 0.25, "median_price": 0.5, "p75": 0.75}
-    return exact_quantiles(
-        offers.select("*", *named(size_class=size_class)),
-        ["postcode", "size_class"],
-        "preis_qm_kalt",
-        quartiles,
-        totals={"price_sum": "value"},
-    ).selectExpr("postcode", "size_class", "row_count AS offers", "price_sum / row_count AS mean_price", *quartiles)
+    return exact_quantiles(offers, ["postcode", "size_class"], PRICE, quartiles, sums={"price_sum": PRICE}).select(
+        "postcode",
+        "size_class",
+        F.col("row_count").alias("offers"),
+        (F.col("price_sum") / F.col("row_count")).alias("mean_price"),
+        *quartiles,
+    )
 
 
 def rent_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and prices by district, city, state and overall. Rows are summed per postcode before anything else."""
-    names = ("state_name", "city", "district")
-    per_postcode = (
-        priced_offers(spark, data_dir)
-        .groupBy("postcode")
-        .agg(*named(offers="count(*)", total="sum(preis_qm_kalt)", low="min(preis_qm_kalt)", high="max(preis_qm_kalt)"))
+    names = ["state_name", "city", "district"]
+    offers = _priced_offers(spark, data_dir)
+    per_postcode = offers.groupBy("postcode").agg(
+        F.count("*").alias("offers"), F.sum(PRICE).alias("total"), F.min(PRICE).alias("low"), F.max(PRICE).alias("high")
     )
-    summary = {
-        "offers": "sum(offers)",
-        "postcodes": "count(*)",
-        "mean_price": "sum(total) / sum(offers)",
-        "min_price": "min(low)",
-        "max_price": "max(high)",
-    }
-    level = decode("bit_count(grouping_id())", {0: "district", 1: "city", 2: "state", 3: "all"})
+    names_left_out = F.bit_count(F.grouping_id())
     return (
         with_region(per_postcode, read_table(spark, data_dir, "postcode_geo"), *names)
         .rollup(*names)
-        .agg(*named(region_level=level, **summary))
-        .where("offers > 0")
-        .fillna("", list(names))
-        .select("region_level", *names, *summary)
+        .agg(
+            decode(names_left_out, {0: "district", 1: "city", 2: "state", 3: "all"}).alias("region_level"),
+            F.sum("offers").alias("offers"),
+            F.count("*").alias("postcodes"),
+            (F.sum("total") / F.sum("offers")).alias("mean_price"),
+            F.min("low").alias("min_price"),
+            F.max("high").alias("max_price"),
+        )
+        .where(F.col("offers") > 0)
+        .fillna("", names)
+        .select("region_level", *names, "offers", "postcodes", "mean_price", "min_price", "max_price")
     )
 
 
 def monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact median price per month of loading, over the last three months, and against a year before."""
-    month = utc_month("loaded_at")
-    spans = "stack(4, 1, month, 3, month, 3, add_months(month, 1), 3, add_months(month, 2)) AS (months, month_start)"
+    spans = F.array(*(F.struct(F.lit(months), F.lit(months_later)) for months, months_later in _TREND_SPANS))
     prices = (
-        with_region(priced_offers(spark, data_dir), read_table(spark, data_dir, "postcode_geo"), "city")
-        .selectExpr("city", "preis_qm_kalt", f"{month} AS month")
-        .selectExpr("city", "preis_qm_kalt", spans)
+        _offers_by_city(spark, data_dir)
+        .select("city", PRICE, utc_month("loaded_at").alias("month"))
+        .select("*", F.inline(spans).alias("months", "months_later"))
+        .withColumn("month_start", F.add_months("month", "months_later"))
     )
-    side_by_side = named(
-        offers="max(IF(months = 1, row_count, NULL))",
-        median_price="max(IF(months = 1, median, NULL))",
-        median_3m="max(IF(months = 3, median, NULL))",
-    )
-    year_before = """max(median_price) OVER (PARTITION BY city ORDER BY year(month_start) * 12 + month(month_start)
-                                             RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"""
+    is_single = F.col("months") == 1
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    a_year_before = Window.partitionBy("city").orderBy(month_no).rangeBetween(-12, -12)
     return (
-        exact_quantiles(prices, ["city", "month_start", "months"], "preis_qm_kalt", {"median": 0.5})
+        exact_quantiles(prices, ["city", "month_start", "months"], PRICE, {"median": 0.5})
         .groupBy("city", "month_start")
-        .agg(*side_by_side)
-        .where("offers IS NOT NULL")
-        .select("*", *named(year_ratio=f"median_price / {year_before}"))
+        .agg(
+            F.max(F.when(is_single, F.col("row_count"))).alias("offers"),
+            F.max(F.when(is_single, F.col("median"))).alias("median_price"),
+            F.max(F.when(~is_single, F.col("median"))).alias("median_3m"),
+        )
+        .dropna(subset="offers")
+        .withColumn("year_ratio", F.col("median_price") / F.max("median_price").over(a_year_before))
     )
 
 
@@ -91,45 +96,60 @@ def amenity_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each postcode weighs as much as the smaller of its two groups. Every amenity has a row, also without evidence.
     """
-    groups = {
-        flag: f"""struct(count_if({flag} = 1) AS having, count_if({flag} = 0) AS lacking,
-            avg(IF({flag} = 1, preis_qm_kalt, NULL)) / avg(IF({flag} = 0, preis_qm_kalt, NULL)) AS ratio)"""
-        for flag in FLAGS
-    }
-
-    def premium(flag: str) -> str:
-        weight = f"least({flag}.having, {flag}.lacking)"
-        return f"""struct(
-            {literal(flag)} AS amenity,
-            count_if({weight} > 0) AS postcodes,
-            coalesce(sum(IF({weight} > 0, {flag}.having, 0)), 0) AS offers_with,
-            coalesce(sum(IF({weight} > 0, {flag}.lacking, 0)), 0) AS offers_without,
-            try_divide(sum({flag}.ratio * {weight}), sum({weight})) AS price_ratio)"""
-
-    per_postcode = priced_offers(spark, data_dir).groupBy("postcode").agg(*named(**groups))
-    return per_postcode.agg(*named(premiums=f"array({', '.join(map(premium, FLAGS))})")).selectExpr("inline(premiums)")
+    per_postcode = _priced_offers(spark, data_dir).groupBy("postcode").agg(*map(_comparison, FLAGS))
+    return per_postcode.agg(F.array(*map(_premium, FLAGS)).alias("premiums")).select(F.inline("premiums"))
 
 
 def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose price lies more than 1.5 interquartile ranges outside their postcode's quartiles."""
-    offers = priced_offers(spark, data_dir).select("rental_id", "postcode", "preis_qm_kalt")
-    quartiles = exact_quantiles(offers, ["postcode"], "preis_qm_kalt", {"p25": 0.25, "p75": 0.75})
-    sides = {"low": "preis_qm_kalt < p25 - 1.5D * (p75 - p25)", "high": "preis_qm_kalt > p75 + 1.5D * (p75 - p25)"}
+    offers = _priced_offers(spark, data_dir).select("rental_id", "postcode", PRICE)
+    quartiles = exact_quantiles(offers, ["postcode"], PRICE, {"p25": 0.25, "p75": 0.75})
+    price, p25, p75 = F.col(PRICE), F.col("p25"), F.col("p75")
+    margin = (p75 - p25) * 1.5
+    side = first_that_applies({"low": price < p25 - margin, "high": price > p75 + margin})
     return (
-        offers.join(quartiles.where(f"row_count >= {_FEWEST_PEERS}"), "postcode")
-        .select(*offers.columns, "p25", "p75", *named(side=first_that_applies(sides)))
-        .where("side IS NOT NULL")
+        lookup_join(offers, quartiles.where(F.col("row_count") >= _FEWEST_PEERS), ["postcode"])
+        .select(*offers.columns, p25, p75, side.alias("side"))
+        .dropna(subset="side")
     )
 
 
 def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's price percentiles in one pass, from a mergeable summary whose ranks err by about 0.1%."""
-    percentiles = f"array({', '.join(map(str, PERCENTILES))})"
-    shares = f"array({', '.join(literal(pct / 100) for pct in PERCENTILES)})"
+    prices = F.percentile_approx(PRICE, [pct / 100 for pct in PERCENTILES], _RANK_ACCURACY)
     return (
-        with_region(priced_offers(spark, data_dir), read_table(spark, data_dir, "postcode_geo"), "city")
+        _offers_by_city(spark, data_dir)
         .groupBy("city")
-        .agg(*named(offers="count(*)", prices=f"percentile_approx(preis_qm_kalt, {shares}, 1000)"))
-        .selectExpr("*", f"inline(arrays_zip({percentiles}, prices)) AS (pct, price)")
+        .agg(F.count("*").alias("offers"), prices.alias("prices"))
+        .select("*", F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "prices")).alias("pct", "price"))
         .select("city", "pct", "offers", "price")
     )
+
+
+def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return priced(read_table(spark, data_dir, "rental"))
+
+
+def _offers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_region(_priced_offers(spark, data_dir), read_table(spark, data_dir, "postcode_geo"), "city")
+
+
+def _comparison(flag: str) -> Column:
+    """An aggregate over offers: how many have and lack the amenity, and the ratio of their mean prices."""
+    having, lacking = F.when(F.col(flag) == 1, F.col(PRICE)), F.when(F.col(flag) == 0, F.col(PRICE))
+    ratio = F.avg(having) / F.avg(lacking)
+    return F.struct(F.count(having).alias("with"), F.count(lacking).alias("without"), ratio.alias("ratio")).alias(flag)
+
+
+def _premium(flag: str) -> Column:
+    """An aggregate over the postcodes' comparisons: the amenity's row of the result."""
+    comparison = F.col(flag)
+    weight = F.least(comparison["with"], comparison["without"])
+    qualifies = weight > 0
+    return F.struct(
+        F.lit(flag).alias("amenity"),
+        F.count_if(qualifies).alias("postcodes"),
+        F.zeroifnull(F.sum(F.when(qualifies, comparison["with"]))).alias("offers_with"),
+        F.zeroifnull(F.sum(F.when(qualifies, comparison["without"]))).alias("offers_without"),
+        F.try_divide(F.sum(comparison["ratio"] * weight), F.sum(weight)).alias("price_ratio"),
+    )

@@ -1,74 +1,87 @@
 """What the portals' JSON really looks like, as opposed to what the loads expect."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from rentspark.functions.json_values import json_integer, json_number, lacks, with_marks
+from rentspark.functions.json_values import ANY_OBJECT, absent_keys, json_integer, json_number, object_of
 from rentspark.functions.numbers import is_finite
-from rentspark.functions.sql import literal, named
-from rentspark.operators.json_documents import shape_entries, with_document, with_shape
+from rentspark.operators.json_documents import shape_entries, with_json, with_members, with_shape
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
 from rentspark.sources import portal_a, portal_b
 from rentspark.sources.tables import each_response_once, ok_responses, read_table
 
+# Texts beyond this many bytes hardly ever repeat.
+_SHORT_TEXT = 24
+
 
 def required_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict validation: one row per required key that a JSON detail lacks. A key that holds null is present."""
 
-    def absent(*keys: str) -> str:
-        names = (f"IF({lacks('doc', f'$.{key}')}, {literal(key)}, NULL)" for key in keys)
-        return f"array({', '.join(names)})"
+    def absent_type(section: Column, index: Column) -> Column:
+        is_untyped = section.isNull() | ~F.map_contains_key(section, "type")
+        return F.when(is_untyped, F.format_string("sections[%d].type", index))
 
-    untyped_sections = f"""transform(
-        coalesce(try_variant_get(doc, '$.sections', 'array<variant>'), array()),
-        (section, no) -> IF({lacks("section", "$.type")}, concat('sections[', no, '].type'), NULL))"""
-    sectioned = f"concat({absent('sections', portal_b.PARAMETERS_KEY)}, {untyped_sections})"
-    missing = f"IF(site = '{PORTAL_A}', {absent(*portal_a.KEYS.values())}, {sectioned})"
+    absent_types = F.coalesce(F.transform("document.sections", absent_type), F.array())
+    sectioned = F.concat(absent_keys("body", ["sections", portal_b.PARAMETERS_KEY]), absent_types)
+    missing = F.when(F.col("site") == PORTAL_A, absent_keys("body", portal_a.KEYS.values())).otherwise(sectioned)
     return (
-        with_document(_json_responses(spark, data_dir))
-        .where("doc IS NOT NULL")
-        .selectExpr("fetch_id", f"explode({missing}) AS missing_key", "site")
-        .where("missing_key IS NOT NULL")
+        with_json(_json_responses(spark, data_dir), "document", "body", object_of(sections=ArrayType(ANY_OBJECT)))
+        .where(F.col("document").isNotNull())
+        .select("fetch_id", F.explode(missing).alias("missing_key"), "site")
+        .where(F.col("missing_key").isNotNull())
         .distinct()
     )
 
 
 def scalar_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and JSON key: how many raw values survive the conversions to number and to integer, and their range."""
-    holder = f"IF(site = '{PORTAL_A}', doc, try_variant_get(doc, '$.{portal_b.PARAMETERS_KEY}'))"
-    members = f"try_cast({holder} AS map<string, string>)"
-    audit = named(
-        present="count(*)",
-        json_nulls="count_if(token IS NULL)",
-        as_number="count(number)",
-        as_integer="count(whole)",
-        min_integer="min(whole)",
-        max_integer="max(whole)",
-        mean_number=f"avg(IF({is_finite('number')}, number, NULL))",
-    )
+    """Per site and JSON key: how many raw values survive the conversions to number and to integer, and their range.
+
+    Equal values are counted first and converted once. All long texts that are no number count as one value.
+    """
+    holder = F.when(F.col("site") == PORTAL_A, "$").otherwise(f"$.{portal_b.PARAMETERS_KEY}")
+    is_prose = (F.octet_length("token") > _SHORT_TEXT) & json_number("token").isNull()
+    copies, finite = F.col("copies"), is_finite("number")
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
     return (
-        with_document(each_response_once(_json_responses(spark, data_dir)), with_marks("body"))
-        .selectExpr("site", f"explode({members}) AS (json_key, token)")
-        .select("*", *named(number=json_number("token"), whole=json_integer("token")))
+        with_members(each_response_once(_json_responses(spark, data_dir)), holder)
+        .select("site", F.explode("members").alias("json_key", "token"))
+        .groupBy("site", "json_key", F.when(is_prose, "prose").otherwise(F.col("token")).alias("token"))
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"number": json_number("token"), "integer": json_integer("token")})
         .groupBy("site", "json_key")
-        .agg(*audit)
+        .agg(
+            F.sum(copies).alias("present"),
+            count_where(F.isnull("token")).alias("json_nulls"),
+            count_where(F.isnotnull("number")).alias("as_number"),
+            count_where(F.isnotnull("integer")).alias("as_integer"),
+            F.min("integer").alias("min_integer"),
+            F.max("integer").alias("max_integer"),
+            F.try_divide(F.sum(F.when(finite, copies * F.col("number"))), count_where(finite)).alias("mean_number"),
+        )
     )
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, JSON path and type: in how many responses it occurs, and when it was first and last seen.
 
-    A key that appears, vanishes or changes its type shows as a row that does not span the whole crawl.
+    A key that appears, vanishes or changes its type shows as a row that does not span the whole crawl. Responses of
+    the same shape are counted together before that shape is taken apart.
     """
-    seen = named(responses="sum(responses)", first_at="min(first_at)", last_at="max(last_at)")
-    return (
+    shapes = (
         with_shape(_json_responses(spark, data_dir))
-        .selectExpr("fetch_id", "site", "shape", "1 AS responses", "fetched_at AS first_at", "fetched_at AS last_at")
+        .select("fetch_id", "site", "shape", "fetched_at")
         .distinct()
         .groupBy("site", "shape")
-        .agg(*seen)
-        .selectExpr("*", f"explode({shape_entries('shape')}) AS entry")
-        .groupBy("site", *named(json_path="entry[0]", json_type="entry[1]"))
-        .agg(*seen)
+        .agg(F.count("*").alias("count"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    )
+    return (
+        shapes.withColumn("entry", F.explode(shape_entries("shape")))
+        .groupBy("site", F.get("entry", 0).alias("json_path"), F.get("entry", 1).alias("json_type"))
+        .agg(F.sum("count").alias("responses"), F.min("first").alias("first_at"), F.max("last").alias("last_at"))
     )
 
 

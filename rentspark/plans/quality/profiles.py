@@ -1,26 +1,34 @@
 """How well items and stored offers fit their schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import aliased
 from rentspark.functions.numbers import is_finite
-from rentspark.functions.sql import literal, named
 from rentspark.functions.text import digest, is_blank
 from rentspark.schemas import OFFER
 from rentspark.sources.tables import read_table
 
 _DIGEST_BYTES = 32
+# The parts of a struct that can hold a value of any offer column.
+_CELL = {"text": "binary", "is_blank": "boolean", "whole": "bigint", "real": "double"}
 
 
 def unknown_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fields that the closed offer schema would refuse: how many items carry them, and since when."""
     return (
         read_table(spark, data_dir, "raw_items")
-        .selectExpr("site", "item_id", "scraped_at", "inline(extra_fields) AS (field_name, value)")
-        .where("field_name IS NOT NULL")
+        .select("site", "item_id", "scraped_at", F.inline("extra_fields").alias("field_name", "value"))
+        .where(F.col("field_name").isNotNull())
         .groupBy("site", "field_name", "item_id", "scraped_at")
-        .agg(*named(filled=f"bool_or(NOT {is_blank('value')})"))
+        .agg(F.bool_or(~is_blank("value")).alias("is_filled"))
         .groupBy("site", "field_name")
-        .agg(*named(item_count="count(*)", with_value="count_if(filled)", first_at="min(scraped_at)", last_at="max(scraped_at)"))
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if("is_filled").alias("with_value"),
+            F.min("scraped_at").alias("first_at"),
+            F.max("scraped_at").alias("last_at"),
+        )
     )
 
 
@@ -30,33 +38,37 @@ def rental_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     All columns are profiled in one scan. Equal values are counted before the shuffle, and long texts travel as
     SHA-256 digests.
     """
-    cells = ", ".join(_cell(column, kind) for column, kind in OFFER.items() if column != "site")
-    is_null = "text IS NULL AND whole IS NULL AND real IS NULL"
-    profile = named(
-        row_count="sum(copies)",
-        nulls=f"sum(IF({is_null}, copies, 0))",
-        blanks="sum(IF(blank, copies, 0))",
-        zeros="sum(IF(whole = 0 OR real = 0, copies, 0))",
-        non_finite=f"sum(IF(real IS NULL OR {is_finite('real')}, 0, copies))",
-        distinct_values=f"count_if(NOT ({is_null}))",
-    )
+    empty = {part: F.lit(None).cast(kind) for part, kind in _CELL.items()}
+    cells = [
+        F.struct(F.lit(column).alias("column_name"), *aliased(empty | _cell_parts(column, kind)))
+        for column, kind in OFFER.items()
+        if column != "site"
+    ]
+    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
         read_table(spark, data_dir, "rental")
-        .selectExpr("site", f"inline(array({cells}))")
-        .groupBy("site", "column_name", "text", "blank", "whole", "real")
-        .agg(*named(copies="count(*)"))
+        .select("site", F.inline(F.array(*cells)))
+        .groupBy("site", "column_name", *_CELL)
+        .count()
         .groupBy("site", "column_name")
-        .agg(*profile)
+        .agg(
+            F.sum("count").alias("row_count"),
+            count_where(is_null).alias("nulls"),
+            count_where(F.col("is_blank")).alias("blanks"),
+            count_where((F.col("whole") == 0) | (F.col("real") == 0)).alias("zeros"),
+            count_where(~is_finite("real")).alias("non_finite"),
+            F.count_if(~is_null).alias("distinct_values"),
+        )
     )
 
 
-def _cell(column: str, kind: str) -> str:
-    """A value of any column as a struct of one common type."""
-    text, blank, whole, real = "binary(NULL)", "boolean(NULL)", "bigint(NULL)", "double(NULL)"
+def _cell_parts(column: str, kind: str) -> dict[str, Column]:
+    value = F.col(column)
     if kind == "string":
-        text, blank = f"IF(octet_length({column}) < {_DIGEST_BYTES}, binary({column}), {digest(column)})", is_blank(column)
-    elif kind == "double":
-        real = column
-    else:
-        whole = f"bigint({column})"
-    return f"named_struct('column_name', {literal(column)}, 'text', {text}, 'blank', {blank}, 'whole', {whole}, 'real', {real})"
+        text = F.when(F.octet_length(value) < _DIGEST_BYTES, value.cast("binary")).otherwise(digest(value))
+        return {"text": text, "is_blank": is_blank(value)}
+    return {"real": value} if kind == "double" else {"whole": value.cast("bigint")}

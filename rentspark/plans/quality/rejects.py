@@ -1,8 +1,9 @@
 """Why landed details are lost. Each job checks all of a portal's responses and quarantines the failing ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import evaluated_once, named
+from rentspark.functions.columns import evaluated_once
 from rentspark.session import output_folder
 from rentspark.sinks.quarantine import quarantine
 from rentspark.sources import portal_a, portal_b, portal_c
@@ -14,7 +15,8 @@ def portal_a_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The reasons are bad_json, missing_key, bad_code, bad_rent_or_area, bad_offer_id and bad_postcode.
     """
-    return _json_rejects(portal_a.parse_offers(read_table(spark, data_dir, "detail_docs")), "portal_a_details", output_dir)
+    offers = portal_a.parse_offers(read_table(spark, data_dir, "detail_docs"))
+    return _json_rejects(offers, output_folder(spark, output_dir), "portal_a_details")
 
 
 def portal_b_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +24,8 @@ def portal_b_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The reasons are bad_json, missing_key, no_address_line, bad_rent_or_area, bad_offer_id and bad_postcode.
     """
-    return _json_rejects(portal_b.parse_offers(read_table(spark, data_dir, "detail_docs")), "portal_b_details", output_dir)
+    offers = portal_b.parse_offers(read_table(spark, data_dir, "detail_docs"))
+    return _json_rejects(offers, output_folder(spark, output_dir), "portal_b_details")
 
 
 def portal_c_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,10 +34,12 @@ def portal_c_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
     The reasons are no_hard_fact, no_price_text, no_online_id and no_building_year.
     """
     pages = portal_c.offer_pages(read_table(spark, data_dir, "detail_docs"), ["hard", "costs", "blocks"])
-    checked = pages.select("fetch_id", "url", *named(reason=evaluated_once(portal_c.REASON)), "body")
+    checked = pages.select("fetch_id", "url", evaluated_once(portal_c.reject_reason()).alias("reason"), "body")
     return quarantine(checked, output_folder(spark, output_dir), "portal_c_details").read().drop("body")
 
 
-def _json_rejects(offers: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    checked = offers.select("fetch_id", *named(offer_id="requested_id", reason=evaluated_once("reason")), "body")
-    return quarantine(checked, output_folder(offers.sparkSession, output_dir), name).read().drop("body")
+def _json_rejects(offers: DataFrame, output_dir: str, name: str) -> DataFrame:
+    checked = offers.select(
+        "fetch_id", F.col("requested_id").alias("offer_id"), evaluated_once("reason").alias("reason"), "body"
+    )
+    return quarantine(checked, output_dir, name).read().drop("body")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PORTAL_A, PORTAL_B, PORTAL_C = "portal_a", "portal_b", "portal_c"
 JSON_PORTALS = (PORTAL_A, PORTAL_B)
@@ -109,8 +110,12 @@ def ddl(schema: Mapping[str, str]) -> str:
 
 def conform(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Give `rows` exactly the columns of a closed schema: absent ones become null, unknown ones are refused."""
-    unknown = [name for name in rows.columns if name not in schema]
-    if unknown:
+    present = dict(rows.dtypes)
+    if unknown := [name for name in present if name not in schema]:
         raise UnknownColumnsError(f"the target has no column for: {', '.join(unknown)}")
-    present = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    adjusted = {
+        name: (F.col(name) if name in present else F.lit(None)).cast(kind)
+        for name, kind in schema.items()
+        if present.get(name) != kind
+    }
+    return rows.withColumns(adjusted).select(*schema)

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentspark.functions.numbers import is_finite
-from rentspark.functions.sql import changed
 from rentspark.schemas import conform
 
 # Where the JDBC url is looked for, in this order. It carries the credentials, so it never stands in code.
@@ -48,7 +48,8 @@ class Database:
 
     def read(self, table: str, split_by: str, bounds: tuple[int, int]) -> DataFrame:
         """The whole table, read in parallel. The bounds of the integer column only decide where it is split."""
-        return self.spark.read.jdbc(self.url, table, split_by, *bounds, self._connections, properties={"fetchsize": _ROWS_PER_TRIP})
+        reader = self.spark.read.option("fetchsize", _ROWS_PER_TRIP)
+        return reader.jdbc(self.url, table, split_by, *bounds, self._connections)
 
     def create(self, table: str, rows: DataFrame, index: Sequence[str]) -> None:
         """Make a new table from `rows`, with an index on the given columns."""
@@ -68,7 +69,9 @@ class Database:
         target = self.columns(table)
         rows = conform(rows, {name: kind for name, kind in target.items() if name in rows.columns})
         staging = f"staging_{uuid.uuid4().hex[:16]}"
-        self.create(staging, rows.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS token"), [*key, "token"])
+        # Spark's own `uuid` would repeat its values in a retry.
+        token = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+        self.create(staging, rows.withColumn("token", token), [*key, "token"])
         same_key = " AND ".join(f'other."{name}" = staged."{name}"' for name in key)
         try:
             return self.execute(
@@ -100,4 +103,4 @@ def _listed(columns: Sequence[str]) -> str:
 def _storable(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Standard SQL has no NaN or infinity; they are stored as null."""
     doubles = [name for name, kind in types.items() if kind == "double"]
-    return rows.withColumns(changed(**{name: f"IF({is_finite(name)}, {name}, NULL)" for name in doubles}))
+    return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})

@@ -12,8 +12,9 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import named
+from rentspark.operators.joins import lookup_join
 from rentspark.schemas import conform, ddl
 from rentspark.session import setting
 from rentspark.sinks.folder import Folder
@@ -97,7 +98,7 @@ class Table:
         # By default Spark lists every subfolder in a task of its own.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.load(list(folders)).selectExpr(*(f"`{name}`" for name in self.schema))
+            return reader.load(list(folders)).select(*self.schema)
 
     def _write(self, rows: DataFrame) -> str:
         self.schema = self.schema or dict(rows.dtypes)
@@ -144,7 +145,7 @@ class KeyedTable(Table):
         """The current rows of every key."""
         if len(self.folders) <= 1:
             return super().read()
-        numbered = (self._read(folder).selectExpr("*", f"{no} AS _write") for no, folder in enumerate(self.folders))
+        numbered = (self._read(folder).withColumn("_write", F.lit(no)) for no, folder in enumerate(self.folders))
         history = reduce(DataFrame.union, numbered)
-        newest = history.groupBy(*self._key).agg(*named(_write="max(_write)"))
-        return history.join(newest, [*self._key, "_write"], "left_semi").select(*self.schema)
+        newest = history.groupBy(*self._key).agg(F.max("_write").alias("_write"))
+        return lookup_join(history, newest, [*self._key, "_write"], "left_semi").select(*self.schema)

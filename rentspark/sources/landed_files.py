@@ -1,15 +1,19 @@
 """Documents that landed as one file each, in a folder laid out as DAY/FETCH_ID.html."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentspark.functions.text import extract
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: fetch_id, fetch_day, relative_path, body_bytes and the whole UTF-8 body, unchanged."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.html").load(folder)
-    return files.selectExpr("substring_index(path, '/', -2) AS relative_path", "length", "content").selectExpr(
-        r"try_cast(regexp_extract(relative_path, r'/(.*)\.html') AS bigint) AS fetch_id",
-        "try_cast(substring_index(relative_path, '/', 1) AS date) AS fetch_day",
-        "relative_path",
-        "length AS body_bytes",
-        "string(content) AS body",
+    relative_path = F.substring_index("path", "/", -2)
+    return files.select(
+        extract(relative_path, r"/(.*)\.html").try_cast("bigint").alias("fetch_id"),
+        F.substring_index(relative_path, "/", 1).try_cast("date").alias("fetch_day"),
+        relative_path.alias("relative_path"),
+        F.col("length").alias("body_bytes"),
+        F.col("content").cast("string").alias("body"),
     )

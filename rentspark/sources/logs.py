@@ -4,12 +4,10 @@ A record is a line `yyyy-mm-dd hh:mm:ss [component] LEVEL: message` with a valid
 the record before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import literal, named
-from rentspark.functions.text import extract, matches
-
-IS_ERROR = "level IN ('ERROR', 'CRITICAL')"
+from rentspark.functions.text import extract
 
 _RECORD = r"(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) \[[^\]]*\] (DEBUG|INFO|WARNING|ERROR|CRITICAL): (.*)"
 _PROGRESS = r"^Progress: (\d+) pages, (\d+) items\z"
@@ -21,24 +19,27 @@ def parse_lines(crawl_logs: DataFrame) -> DataFrame:
 
     A progress record also has `progress`, a struct of pages and items, and a closing record has `finish_reason`.
     """
-    logged_at = f"try_cast(concat({extract('line', _RECORD)}, 'Z') AS timestamp)"
-    level, message = (
-        f"IF(logged_at IS NULL, NULL, regexp_extract(line, {literal(_RECORD)}, {group}))" for group in (2, 3)
-    )
-    pages, items = (f"try_cast({extract('message', _PROGRESS, group)} AS bigint)" for group in (1, 2))
-    meanings = named(
-        progress=f"IF({matches('message', _PROGRESS)}, struct({pages} AS pages, {items} AS items), NULL)",
-        finish_reason=f"IF({matches('message', _CLOSING)}, regexp_extract(message, {literal(_CLOSING)}), NULL)",
+    is_record, message = F.col("logged_at").isNotNull(), F.col("message")
+    counters = F.struct(
+        F.regexp_extract(message, _PROGRESS, 1).try_cast("bigint").alias("pages"),
+        F.regexp_extract(message, _PROGRESS, 2).try_cast("bigint").alias("items"),
     )
     return (
         crawl_logs.select("run_id", "line_no", "line")
         .dropDuplicates(["run_id", "line_no"])
-        .select("*", *named(logged_at=logged_at))
-        .select("*", *named(level=level, message=message))
-        .select("*", *meanings)
+        .withColumn("logged_at", F.concat(extract("line", _RECORD), F.lit("Z")).try_cast("timestamp"))
+        .withColumn("level", F.when(is_record, F.regexp_extract("line", _RECORD, 2)))
+        .withColumn("message", F.when(is_record, F.regexp_extract("line", _RECORD, 3)))
+        .withColumn("progress", F.when(message.rlike(_PROGRESS), counters))
+        .withColumn("finish_reason", F.when(message.rlike(_CLOSING), F.regexp_extract(message, _CLOSING, 1)))
     )
 
 
-def last_logged(column: str) -> str:
+def is_error() -> Column:
+    """Whether a parsed line is a record of level ERROR or CRITICAL."""
+    return F.col("level").isin("ERROR", "CRITICAL")
+
+
+def last_logged(column: str) -> Column:
     """An aggregate: the column's value on the highest line that has one."""
-    return f"max_by({column}, IF({column} IS NULL, NULL, line_no))"
+    return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("line_no")))

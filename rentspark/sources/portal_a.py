@@ -1,13 +1,15 @@
 """Offer details of the portal that answers with one flat JSON object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rentspark.functions.json_values import json_typed, lacks, object_of
-from rentspark.functions.sql import changed, decode, first_that_applies, is_one_of, named
+from rentspark.functions.columns import any_of, decode, first_that_applies
+from rentspark.functions.json_values import absent_keys, json_typed, object_of
 from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import OFFER, PORTAL_A
 from rentspark.sources.tables import ok_responses
-from rentspark.sources.validity import RESPONSE_COLUMNS, VALUE_FAILURES
+from rentspark.sources.validity import value_failures
 
 DETAIL_URL = "https://www.portal-a.example/api/offers/"
 
@@ -57,33 +59,37 @@ CODES = {
     },
 }
 
-_ESSENTIAL = ("offer_id", "property_type", "kaltmiete", "area", "postcode")
+_ESSENTIAL_KEYS = [KEYS[column] for column in ("offer_id", "property_type", "kaltmiete", "area", "postcode")]
 _NEVER_GIVEN = ("image", "heizungskosten", "pets_allowed")
 
 
-def requested_documents(detail_docs: DataFrame, *keys: str) -> DataFrame:
-    """The portal's ok responses that name an offer and hold a JSON object, with the given keys as `tokens`."""
-    responses = ok_responses(detail_docs, PORTAL_A).where("offer_id IS NOT NULL")
-    return with_tokens(responses, object_of(*keys)).where("tokens IS NOT NULL")
+def requested_documents(detail_docs: DataFrame, layout: StructType) -> DataFrame:
+    """The portal's ok responses that name an offer and hold a JSON object, with `tokens` in the given layout."""
+    responses = ok_responses(detail_docs, PORTAL_A).where(F.col("offer_id").isNotNull())
+    return with_tokens(responses, layout).where(F.col("tokens").isNotNull())
 
 
 def parse_offers(detail_docs: DataFrame) -> DataFrame:
     """One row per delivered ok response, with converted offer columns and the `reason` if it cannot be loaded."""
-    values = {
-        column: json_typed(f"tokens.{key}", "int" if column in CODES else OFFER[column]) for column, key in KEYS.items()
-    }
-    known_codes = " AND ".join(is_one_of(column, meanings) for column, meanings in CODES.items())
-    failures = {
-        "bad_json": "doc IS NULL",
-        "missing_key": " OR ".join(lacks("doc", f"$.{KEYS[column]}") for column in _ESSENTIAL),
-        "bad_code": f"({known_codes}) IS NOT TRUE",
-        **VALUE_FAILURES,
-    }
-    decoded = {column: decode(column, meanings) for column, meanings in CODES.items()}
-    absent = {column: f"CAST(NULL AS {OFFER[column]})" for column in _NEVER_GIVEN}
+    responses = ok_responses(detail_docs, PORTAL_A).withColumnRenamed("offer_id", "requested_id")
+    types = OFFER | dict.fromkeys(CODES, "int")
+    values = {column: json_typed(f"tokens.{key}", types[column]) for column, key in KEYS.items()}
+    absent = {column: F.lit(None).cast(OFFER[column]) for column in _NEVER_GIVEN}
+    decoded = {column: decode(F.col(column), meanings) for column, meanings in CODES.items()}
     return (
-        with_tokens(ok_responses(detail_docs, PORTAL_A).selectExpr(*RESPONSE_COLUMNS), object_of(*KEYS.values()))
-        .select("*", *named(**values, **absent))
-        .withColumns(changed(**decoded, reason=first_that_applies(failures)))
-        .drop("doc", "tokens")
+        with_tokens(responses, object_of(*KEYS.values()))
+        .withColumns(values | absent)
+        .withColumns(decoded | {"reason": _reason()})
+        .drop("tokens")
     )
+
+
+def _reason() -> Column:
+    # A null token is a missing key or JSON null. Only then is the body read again to tell which.
+    has_null = any_of(F.isnull(f"tokens.{key}") for key in _ESSENTIAL_KEYS)
+    failures = {
+        "bad_json": F.isnull("tokens"),
+        "missing_key": has_null & (F.size(absent_keys("body", _ESSENTIAL_KEYS)) > 0),
+        "bad_code": any_of(F.isnull(column) | ~F.col(column).isin(*meanings) for column, meanings in CODES.items()),
+    }
+    return first_that_applies(failures | value_failures())

@@ -1,16 +1,17 @@
 """Offer details of the portal that answers with a list of typed sections and an object of parameters."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.json_values import json_number, json_text, json_typed, object_of, objects_of
-from rentspark.functions.sql import changed, decode, first_that_applies, last_match, literal, named
+from rentspark.functions.columns import decode, first_that_applies, last_element
+from rentspark.functions.json_values import is_scalar, json_number, json_text, json_typed, object_of, objects_of
 from rentspark.functions.text import contains_any
 from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import FLAGS, OFFER, PORTAL_B
 from rentspark.sources.tables import ok_responses
-from rentspark.sources.validity import RESPONSE_COLUMNS, VALUE_FAILURES
+from rentspark.sources.validity import value_failures
 
 DETAIL_URL = "https://api.portal-b.example/expose/"
 
@@ -73,88 +74,95 @@ _SECTIONS_LAYOUT = objects_of(
 
 
 def with_sections(responses: DataFrame, parameters: Iterable[str] = ()) -> DataFrame:
-    """Add the tokens of the document: `sections` as an array of (kind, content), and the named `parameters`.
-
-    Each is null if the document has no such array or object.
-    """
-    title = json_text("content.title")
-
-    def by_title(kinds: dict[str, tuple[str, ...]]) -> str:
-        return first_that_applies({kind: contains_any(title, words) for kind, words in kinds.items()})
-
-    kind = f"""CASE content.type
-        WHEN 'TITLE' THEN 'title'
-        WHEN 'MAP' THEN 'map'
-        WHEN 'ATTRIBUTE_LIST' THEN {by_title(LIST_TITLES)}
-        WHEN 'TEXT_AREA' THEN {by_title(TEXT_TITLES)} END"""
-    parts = named(
-        sections=f"transform(tokens.sections, content -> named_struct('kind', {kind}, 'content', content))",
-        parameters=f"tokens.{PARAMETERS_KEY}",
-    )
+    """Add the document's `tokens` with the named parameters, and its `sections` as an array of (kind, content)."""
     layout = object_of(sections=_SECTIONS_LAYOUT, **{PARAMETERS_KEY: object_of(*parameters)})
-    return with_tokens(responses, layout).select("*", *parts).drop("tokens")
 
+    def with_kind(content: Column) -> Column:
+        return F.struct(_section_kind(content).alias("kind"), content.alias("content"))
 
-def attribute_kind(section_kind: str, label: str) -> str:
-    """What an attribute means, by its label and the kind of its section."""
-    kinds = {
-        kind: f"{section_kind} = '{holder}' AND {contains_any(label, words)}"
-        for holder, labels in ATTRIBUTE_LABELS.items()
-        for kind, words in labels.items()
-    }
-    return first_that_applies(kinds, otherwise="other")
+    return with_tokens(responses, layout).withColumn("sections", F.transform("tokens.sections", with_kind))
 
 
-def last_section(kind: str, condition: str = "true") -> str:
-    """The content of the last `section` of a kind. It overrides earlier ones, even where it holds null."""
-    return last_match("sections", f"section -> section.kind = '{kind}' AND {condition}") + ".content"
+def sections_of(kind: str) -> Column:
+    """The contents of the `sections` of one kind, in order."""
+    return F.filter("sections", lambda section: section["kind"] == kind)["content"]
 
 
-def last_attributes(section_kind: str, kind: str) -> str:
-    """The attributes of a kind in the last section that has any."""
-    is_wanted = f"{attribute_kind(literal(section_kind), json_text('attribute.label'))} = '{kind}'"
-    per_section = f"""transform(
-        filter(sections, section -> section.kind = '{section_kind}'),
-        section -> filter(section.content.attributes, attribute -> {is_wanted}))"""
-    return last_match(per_section, "found -> size(found) > 0")
+def attribute_kind(section_kind: Column, label: Column) -> Column:
+    """What an attribute means, by the kind of its section and the token of its label."""
+    kinds = {holder: _kind_by_words(label, labels) for holder, labels in ATTRIBUTE_LABELS.items()}
+    return F.coalesce(decode(section_kind, kinds), F.lit("other"))
 
 
 def parse_offers(detail_docs: DataFrame) -> DataFrame:
-    """One row per delivered ok response, with converted offer columns and the `reason` if it cannot be loaded."""
-    texts = {
-        "title": f"{last_section('title')}.title",
-        "freetext_property_description": f"{last_section('description')}.text",
-        "freetext_area_description": f"{last_section('location')}.text",
-        "freetext_other": f"{last_section('notes')}.text",
-        "kaution": f"try_element_at({last_attributes('costs', 'deposit')}, -1).text",
-        "available_from_date": f"try_element_at({last_attributes('criteria', 'vacancy')}, 1).text",
+    """One row per delivered ok response, with converted offer columns and the `reason` if it cannot be loaded.
+
+    The last section that holds a field overrides earlier ones, even where it holds null.
+    """
+    responses = ok_responses(detail_docs, PORTAL_B).withColumnRenamed("offer_id", "requested_id")
+    text_tokens = {
+        "title": last_element(_sections_of_type("TITLE"))["title"],
+        "freetext_property_description": last_element(sections_of("description"))["text"],
+        "freetext_area_description": last_element(sections_of("location"))["text"],
+        "freetext_other": last_element(sections_of("notes"))["text"],
+        "kaution": last_element(_last_attributes("costs", "deposit"))["text"],
+        "available_from_date": F.get(_last_attributes("criteria", "vacancy"), 0)["text"],
     }
-    places = {"_map": last_section("map"), "_pin": last_section("map", "section.content.location IS NOT NULL")}
-    values = changed(
-        **{column: json_text(column) for column in texts},
+    pin = last_element(F.array_compact("maps.location"))
+    values = {
+        **{column: json_text(column) for column in text_tokens},
         **{column: _parameter(column) for column in PARAMETERS},
-        address=f"replace({_address('_map')}, {literal(WITHHELD_ADDRESS)})",
-        geo_latitude=json_number("_pin.location.lat"),
-        geo_longitude=json_number("_pin.location.lng"),
-        image="string(NULL)",
-    )
-    failures = {
-        "bad_json": "doc IS NULL",
-        "missing_key": "sections IS NULL OR parameters IS NULL",
-        "no_address_line": f"exists(sections, section -> section.kind = 'map' AND {_address('section.content')} IS NULL)",
-        **VALUE_FAILURES,
+        "address": F.replace(_address(last_element("maps")), F.lit(WITHHELD_ADDRESS)),
+        "geo_latitude": json_number("pin.lat"),
+        "geo_longitude": json_number("pin.lng"),
+        "image": F.lit(None).cast("string"),
     }
     return (
-        with_sections(ok_responses(detail_docs, PORTAL_B).selectExpr(*RESPONSE_COLUMNS), PARAMETERS.values())
-        .select("*", *named(**texts, **places))
+        with_sections(responses, PARAMETERS.values())
+        .withColumns(text_tokens | {"maps": _sections_of_type("MAP")})
+        .withColumn("pin", pin)
         .withColumns(values)
-        .select("*", *named(reason=first_that_applies(failures)))
-        .drop("doc", "sections", "parameters", *places)
+        .withColumn("reason", _reason())
+        .drop("tokens", "sections", "maps", "pin")
     )
 
 
-def _parameter(column: str) -> str:
-    token = f"parameters.{PARAMETERS[column]}"
+def _reason() -> Column:
+    failures = {
+        "bad_json": F.isnull("tokens"),
+        "missing_key": F.isnull("tokens.sections") | F.isnull(f"tokens.{PARAMETERS_KEY}"),
+        "no_address_line": F.exists("maps", lambda section: _address(section).isNull()),
+    }
+    return first_that_applies(failures | value_failures())
+
+
+def _sections_of_type(section_type: str) -> Column:
+    return F.filter("tokens.sections", lambda section: section["type"] == section_type)
+
+
+def _section_kind(section: Column) -> Column:
+    title = section["title"]
+    kinds = {"ATTRIBUTE_LIST": _kind_by_words(title, LIST_TITLES), "TEXT_AREA": _kind_by_words(title, TEXT_TITLES)}
+    return decode(section["type"], kinds)
+
+
+def _kind_by_words(token: Column, kinds: Mapping[str, Iterable[str]]) -> Column:
+    first_kind = first_that_applies({kind: contains_any(token, words) for kind, words in kinds.items()})
+    return F.when(is_scalar(token), first_kind)
+
+
+def _last_attributes(section_kind: str, kind: str) -> Column:
+    """The attributes of a kind in the last section that has any."""
+
+    def is_wanted(attribute: Column) -> Column:
+        return _kind_by_words(attribute["label"], ATTRIBUTE_LABELS[section_kind]) == kind
+
+    per_section = F.transform(sections_of(section_kind), lambda section: F.filter(section["attributes"], is_wanted))
+    return last_element(F.filter(per_section, lambda found: F.size(found) > 0))
+
+
+def _parameter(column: str) -> Column:
+    token = F.col(f"tokens.{PARAMETERS_KEY}.{PARAMETERS[column]}")
     if column in FLAGS:
         return decode(token, FLAG_VALUES)
     if column == "property_type":
@@ -162,5 +170,5 @@ def _parameter(column: str) -> str:
     return json_typed(token, OFFER[column])
 
 
-def _address(content: str) -> str:
-    return f"concat({json_text(f'{content}.addressLine1')}, ' ', {json_text(f'{content}.addressLine2')})"
+def _address(section: Column) -> Column:
+    return F.concat(json_text(section["addressLine1"]), F.lit(" "), json_text(section["addressLine2"]))

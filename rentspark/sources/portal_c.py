@@ -1,10 +1,14 @@
-"""Offer pages of the portal that answers with HTML."""
+"""Offer pages of the portal that answers with HTML.
+
+`offer_pages` cuts the raw pieces out of each page. The other functions are columns over those pieces.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import first_match, first_that_applies, literal
+from rentspark.functions.columns import any_of, first_match, first_that_applies
 from rentspark.functions.text import first_token, trim
 from rentspark.operators.html import JOINED_TEXT, Rule, extract_html
 from rentspark.schemas import PORTAL_C
@@ -44,88 +48,87 @@ RULES = {
 }
 
 
-def offer_pages(detail_docs: DataFrame, pieces: Iterable[str] = RULES) -> DataFrame:
+def offer_pages(detail_docs: DataFrame, pieces: Iterable[str] = tuple(RULES)) -> DataFrame:
     """The portal's ok responses, with the named pieces of RULES in the struct `page`."""
     return extract_html(ok_responses(detail_docs, PORTAL_C), "body", {piece: RULES[piece] for piece in pieces})
 
 
-def prose(block: str) -> str:
+def prose(block: Column) -> Column:
     """The text of all paragraphs of a block, one text node per line."""
-    return rf"array_join(array_remove({block}.paragraphs, ''), '\n')"
+    return F.array_join(F.array_remove(block["paragraphs"], ""), "\n")
 
 
-def _labelled(pieces: str, word: str) -> str:
-    return first_match(f"page.{pieces}", f"piece -> contains(piece.label, {literal(word)})")
+def prose_under(word: str) -> Column:
+    """The prose of the block whose label contains the word, '' without such a block. Needs the piece blocks."""
+    return F.coalesce(prose(_block(word)), F.lit(""))
 
 
-def _cost(word: str, markup: str = "plain") -> str:
-    return f"{_labelled('costs', word)}.{markup}"
+def online_id() -> Column:
+    """The portal's own name for the offer. Needs the piece blocks."""
+    return F.replace(trim(_value_of(_block("Immobilie"))), F.lit("Online-ID: "))
 
 
-def _block_value(word: str) -> str:
-    return first_match(f"{_labelled('blocks', word)}.own_texts", "text -> text IS NOT NULL")
+def raw_amounts() -> dict[str, Column]:
+    """Rent, service charge, area and rooms exactly as the page shows them. Needs the pieces hard and costs."""
+    return {
+        "kaltmiete": _cost_row("Kaltmiete")["strong"],
+        "nebenkosten": _cost_row("Nebenkosten")["plain"],
+        "area": F.get("page.hard.cells", 1),
+        "num_rooms": F.get("page.hard.cells", 2),
+    }
 
 
-def _prose_or_empty(word: str) -> str:
-    return f"coalesce({prose(_labelled('blocks', word))}, '')"
+def feed_fields() -> dict[str, Column]:
+    """The 21 text fields of the portal's feed. Needs all pieces."""
+    amounts, warm_row = raw_amounts(), _cost_row("Warmmiete")
+    headline_rent = F.replace(first_token("page.hard.warm_rent"), F.lit("."))
+    return {
+        "url": F.col("url"),
+        "title": F.col("page.title"),
+        "image": F.col("page.image"),
+        "warmmiete": F.when(warm_row.isNull(), headline_rent).otherwise(warm_row["plain"]),
+        "address": F.col("page.quick.address"),
+        "kaltmiete": trim(first_token(amounts["kaltmiete"])),
+        "nebenkosten": trim(first_token(amounts["nebenkosten"])),
+        "kaution": first_token(trim(_value_of(_block("Kaution")))),
+        "area": trim(first_token(amounts["area"])),
+        "num_rooms": trim(amounts["num_rooms"]),
+        "facts": F.col("page.quick.facts"),
+        "heizkosten": _cost_row("Heizkosten")["plain"],
+        "keywords": prose_under("Stichworte"),
+        "parking": prose_under("KFZ Stellplatz"),
+        "text_summary": F.col("page.quick.summary"),
+        "text_description": prose_under("Objektbeschreibung"),
+        "text_ausstattung": prose_under("Ausstattung"),
+        "text_lage": prose_under("Lagebeschreibung"),
+        "text_sonstiges": prose(_block("Sonstiges")),
+        "building_year": trim(_value_of(_block("Wohnanlage"))),
+        "online_id": online_id(),
+    }
 
 
-# Fields exactly as the page shows them.
-RAW = {
-    "image": "page.image",
-    "address": "page.quick.address",
-    "facts": "page.quick.facts",
-    "warm_rent": "page.hard.warm_rent",
-    "area": "get(page.hard.cells, 1)",
-    "num_rooms": "get(page.hard.cells, 2)",
-    "kaltmiete": _cost("Kaltmiete", "strong"),
-    "nebenkosten": _cost("Nebenkosten"),
-    "kaution": _block_value("Kaution"),
-    "online_id": _block_value("Immobilie"),
-    "building_year": _block_value("Wohnanlage"),
-}
+def reject_reason() -> Column:
+    """Why a page cannot be fed, or null. Needs the pieces hard, costs and blocks."""
+    hard_facts = (F.col("page.hard.warm_rent"), F.get("page.hard.cells", 1), F.get("page.hard.cells", 2))
+    rent, charge, deposit = _cost_row("Kaltmiete"), _cost_row("Nebenkosten"), _block("Kaution")
+    prices = [(rent, rent["strong"]), (charge, charge["plain"]), (deposit, _value_of(deposit))]
+    failures = {
+        "no_hard_fact": any_of(fact.isNull() for fact in hard_facts),
+        "no_price_text": any_of(holder.isNotNull() & price.isNull() for holder, price in prices),
+        "no_online_id": _value_of(_block("Immobilie")).isNull(),
+        "no_building_year": _value_of(_block("Wohnanlage")).isNull(),
+    }
+    return first_that_applies(failures)
 
-# The 21 text fields of the portal's feed.
-FIELDS = {
-    "url": "url",
-    "title": "page.title",
-    "image": RAW["image"],
-    "warmmiete": (
-        f"IF({_labelled('costs', 'Warmmiete')} IS NULL, replace({first_token(RAW['warm_rent'])}, '.'), {_cost('Warmmiete')})"
-    ),
-    "address": RAW["address"],
-    "kaltmiete": trim(first_token(RAW["kaltmiete"])),
-    "nebenkosten": trim(first_token(RAW["nebenkosten"])),
-    "kaution": first_token(trim(RAW["kaution"])),
-    "area": trim(first_token(RAW["area"])),
-    "num_rooms": trim(RAW["num_rooms"]),
-    "facts": RAW["facts"],
-    "heizkosten": _cost("Heizkosten"),
-    "keywords": _prose_or_empty("Stichworte"),
-    "parking": _prose_or_empty("KFZ Stellplatz"),
-    "text_summary": "page.quick.summary",
-    "text_description": _prose_or_empty("Objektbeschreibung"),
-    "text_ausstattung": _prose_or_empty("Ausstattung"),
-    "text_lage": _prose_or_empty("Lagebeschreibung"),
-    "text_sonstiges": prose(_labelled("blocks", "Sonstiges")),
-    "building_year": trim(RAW["building_year"]),
-    "online_id": f"replace({trim(RAW['online_id'])}, 'Online-ID: ')",
-}
 
-_PRICE_HOLDERS = {
-    "kaltmiete": _labelled("costs", "Kaltmiete"),
-    "nebenkosten": _labelled("costs", "Nebenkosten"),
-    "kaution": _labelled("blocks", "Kaution"),
-}
+def _cost_row(word: str) -> Column:
+    return first_match("page.costs", lambda row: row["label"].contains(word))
 
-# Why a page cannot be fed, or null. It needs the pieces hard, costs and blocks.
-REASON = first_that_applies(
-    {
-        "no_hard_fact": " OR ".join(f"{RAW[fact]} IS NULL" for fact in ("warm_rent", "area", "num_rooms")),
-        "no_price_text": " OR ".join(
-            f"{holder} IS NOT NULL AND {RAW[price]} IS NULL" for price, holder in _PRICE_HOLDERS.items()
-        ),
-        "no_online_id": f"{RAW['online_id']} IS NULL",
-        "no_building_year": f"{RAW['building_year']} IS NULL",
-    }
-)
+
+def _block(word: str) -> Column:
+    return first_match("page.blocks", lambda block: block["label"].contains(word))
+
+
+def _value_of(block: Column) -> Column:
+    """The first paragraph with a text of its own."""
+    return F.get(F.array_compact(block["own_texts"]), 0)

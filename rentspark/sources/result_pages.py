@@ -1,59 +1,75 @@
 """The result pages of all three portals, and the offers listed on them.
 
 An entry is one listed element of an ok page, and a sighting an entry whose id is an integer. These functions work on
-batches and streams alike and leave repeated deliveries in: most callers reduce to distinct offers anyway.
+batches and streams alike. They leave repeated deliveries in unless asked: most callers reduce to distinct offers anyway.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rentspark.functions.columns import first_that_applies
 from rentspark.functions.json_values import json_integer, json_text, object_of, objects_of
 from rentspark.functions.numbers import integer
-from rentspark.functions.sql import first_that_applies, named
 from rentspark.functions.text import mentions_swap
 from rentspark.operators.html import Rule, extract_html
 from rentspark.operators.json_documents import with_tokens
 from rentspark.operators.links import is_within_domain, resolve_links
 from rentspark.schemas import JSON_PORTALS, PORTAL_A, PORTAL_C, PORTALS
 from rentspark.sources import portal_c
-from rentspark.sources.tables import ok_responses
+from rentspark.sources.tables import each_response_once, ok_responses
 
-_PAGE_COLUMNS = ["fetch_id", "run_id", "site", "fetched_at"]
-_CARD = "div.listitem_wrap"
+_PAGE_COLUMNS = ("fetch_id", "run_id", "site", "fetched_at")
+
+_JSON_PAGE = object_of(
+    _embedded=object_of(offers=objects_of("offer_id", "offer_title")),
+    markers=objects_of(objects=objects_of("id")),
+)
 
-_JSON_ENTRIES = objects_of("offer_id", "offer_title", "id")
-_JSON_PAGE = object_of(_embedded=object_of(offers=_JSON_ENTRIES), markers=objects_of(objects=_JSON_ENTRIES))
+_CARD = "div.listitem_wrap"
+_CARD_IDS = {"ids": Rule(_CARD, "@data-estateid", many=True)}
+_CARD_LINKS = {
+    "declared_ids": Rule("input#estateIds", "@value"),
+    "cards": Rule(_CARD, {"href": Rule("div.listitem > a[href]", "@href")}, many=True),
+}
+_PAGER_LINKS = {"hrefs": Rule("div.pager a", "@href", many=True)}
 
 
-def entries(list_pages: DataFrame, sites: Sequence[str] = PORTALS, keep_empty_pages: bool = False) -> DataFrame:
+def entries(
+    list_pages: DataFrame, sites: Sequence[str] = PORTALS, *, once: bool = False, keep_empty_pages: bool = False
+) -> DataFrame:
     """One row per entry: its page's fetch_id, run_id, site and fetched_at, and pos, raw_id, offer_id, title, is_swap.
 
-    With `keep_empty_pages`, a page without entries gives one row whose pos is null.
+    With `once`, a page that was delivered repeatedly counts once. With `keep_empty_pages`, a page without entries
+    gives one row whose pos is null.
     """
-    generator = "posexplode_outer" if keep_empty_pages else "posexplode"
-    parts = []
-    if json_sites := [site for site in sites if site in JSON_PORTALS]:
-        parts.append(_json_entries(ok_responses(list_pages, *json_sites), generator))
-    if PORTAL_C in sites:
-        parts.append(_html_entries(ok_responses(list_pages, PORTAL_C), generator))
-    return reduce(DataFrame.unionByName, parts).select("*", *named(is_swap=mentions_swap("title")))
-
-
-def sightings(list_pages: DataFrame, sites: Sequence[str] = PORTALS) -> DataFrame:
-    """The entries whose id is an integer."""
-    return entries(list_pages, sites).where("offer_id IS NOT NULL")
+    pages = _listed_ids(list_pages, sites)
+    explode = F.posexplode_outer if keep_empty_pages else F.posexplode
+    is_html = F.col("site") == PORTAL_C
+    return (
+        (each_response_once(pages) if once else pages)
+        .select(*_PAGE_COLUMNS, explode(F.arrays_zip("ids", "titles")).alias("pos", "entry"))
+        .select(
+            *_PAGE_COLUMNS,
+            "pos",
+            F.when(is_html, F.col("entry.ids")).otherwise(json_text("entry.ids")).alias("raw_id"),
+            F.when(is_html, integer("entry.ids")).otherwise(json_integer("entry.ids")).alias("offer_id"),
+            json_text("entry.titles").alias("title"),
+        )
+        .withColumn("is_swap", mentions_swap("title"))
+    )
 
 
-def distinct_sightings(list_pages: DataFrame) -> DataFrame:
-    """Each sighting once, however often its page was delivered, for callers that count them."""
-    return sightings(list_pages).select(*_PAGE_COLUMNS, "pos", "offer_id").distinct()
+def sightings(list_pages: DataFrame, sites: Sequence[str] = PORTALS, *, once: bool = False) -> DataFrame:
+    """The `entries` whose id is an integer."""
+    return entries(list_pages, sites, once=once).where(F.col("offer_id").isNotNull())
 
 
 def sightings_to_follow(list_pages: DataFrame, sites: Sequence[str] = JSON_PORTALS) -> DataFrame:
     """The sightings worth a detail request. Where the portal lists titles, that takes one which is no swap."""
-    return sightings(list_pages, sites).where(f"site <> '{PORTAL_A}' OR NOT is_swap")
+    return sightings(list_pages, sites).where((F.col("site") != PORTAL_A) | ~F.col("is_swap"))
 
 
 def card_pages(list_pages: DataFrame) -> DataFrame:
@@ -61,52 +77,47 @@ def card_pages(list_pages: DataFrame) -> DataFrame:
 
     Such a page declares its ids up front and loads the cards while scrolling, so the two numbers must agree.
     """
-    rules = {
-        "ids": Rule("input#estateIds", "@value"),
-        "cards": Rule(_CARD, {"href": Rule("div.listitem > a[href]", "@href")}, many=True),
-    }
-    verdict = first_that_applies({"no_ids": "declared IS NULL", "complete": "declared = cards"}, "incomplete")
+    verdicts = {"no_ids": F.col("declared").isNull(), "complete": F.col("declared") == F.col("cards")}
     return (
-        extract_html(ok_responses(list_pages, PORTAL_C), "body", rules)
-        .select("*", *named(declared="array_size(split(page.ids, ','))", cards="size(page.cards)"))
-        .select("*", *named(hrefs="page.cards.href", verdict=verdict))
+        _html_pages(list_pages, _CARD_LINKS)
+        .withColumn("declared", F.array_size(F.split("page.declared_ids", ",")))
+        .withColumn("cards", F.size("page.cards"))
+        .withColumn("hrefs", F.col("page.cards.href"))
+        .withColumn("verdict", first_that_applies(verdicts, otherwise="incomplete"))
         .drop("page")
     )
 
 
 def card_links(pages: DataFrame) -> DataFrame:
     """One row per card of `card_pages`: pos, href, the absolute link, its host and whether it may be followed."""
-    links = resolve_links(pages.selectExpr("*", "posexplode(hrefs) AS (pos, href)").drop("hrefs"), "url", "href")
-    return links.select("*", *named(allowed=is_within_domain("host", portal_c.DOMAIN)))
+    cards = pages.select("*", F.posexplode("hrefs").alias("pos", "href")).drop("hrefs")
+    return resolve_links(cards, "url", "href").withColumn("allowed", is_within_domain(F.col("host"), portal_c.DOMAIN))
 
 
 def pager_links(list_pages: DataFrame) -> DataFrame:
     """One row (run_id, url, link) per link to another result page; a page without any has a null link."""
-    pages = extract_html(ok_responses(list_pages, PORTAL_C), "body", {"hrefs": Rule("div.pager a", "@href", many=True)})
-    links = resolve_links(pages.selectExpr("run_id", "url", "explode_outer(page.hrefs) AS href"), "url", "href")
-    return links.select("run_id", "url", "link")
-
-
-def _json_entries(pages: DataFrame, generator: str) -> DataFrame:
-    is_flat = f"site = '{PORTAL_A}'"
-    listed = f"IF({is_flat}, tokens._embedded.offers, flatten(array_compact(tokens.markers.objects)))"
-    entry_id = f"IF({is_flat}, entry.offer_id, entry.id)"
-    values = named(
-        raw_id=json_text(entry_id),
-        offer_id=json_integer(entry_id),
-        title=f"IF({is_flat}, {json_text('entry.offer_title')}, NULL)",
-    )
-    return (
-        with_tokens(pages, _JSON_PAGE)
-        .selectExpr(*_PAGE_COLUMNS, f"{generator}({listed}) AS (pos, entry)")
-        .select("*", *values)
-        .drop("entry")
-    )
+    hrefs = _html_pages(list_pages, _PAGER_LINKS).select("run_id", "url", F.explode_outer("page.hrefs").alias("href"))
+    return resolve_links(hrefs, "url", "href").select("run_id", "url", "link")
 
 
-def _html_entries(pages: DataFrame, generator: str) -> DataFrame:
-    return (
-        extract_html(pages, "body", {"ids": Rule(_CARD, "@data-estateid", many=True)})
-        .selectExpr(*_PAGE_COLUMNS, f"{generator}(page.ids) AS (pos, raw_id)")
-        .select("*", *named(offer_id=integer("raw_id"), title="string(NULL)"))
-    )
+def _html_pages(list_pages: DataFrame, rules: dict[str, Rule]) -> DataFrame:
+    return extract_html(ok_responses(list_pages, PORTAL_C), "body", rules)
+
+
+def _listed_ids(list_pages: DataFrame, sites: Sequence[str]) -> DataFrame:
+    """One row per ok page with the arrays `ids` and `titles`. Only the flat JSON portal has titles."""
+    no_titles = F.array().cast("array<string>")
+
+    def as_page(pages: DataFrame, ids: Column, titles: Column) -> DataFrame:
+        return pages.select(*_PAGE_COLUMNS, ids.alias("ids"), titles.alias("titles"))
+
+    parts = []
+    if json_sites := [site for site in sites if site in JSON_PORTALS]:
+        is_flat, offers = F.col("site") == PORTAL_A, F.col("tokens._embedded.offers")
+        objects = F.flatten(F.array_compact("tokens.markers.objects"))
+        ids = F.when(is_flat, offers["offer_id"]).otherwise(objects["id"])
+        titles = F.when(is_flat, offers["offer_title"]).otherwise(no_titles)
+        parts.append(as_page(with_tokens(ok_responses(list_pages, *json_sites), _JSON_PAGE), ids, titles))
+    if PORTAL_C in sites:
+        parts.append(as_page(_html_pages(list_pages, _CARD_IDS), F.col("page.ids"), no_titles))
+    return reduce(DataFrame.unionByName, parts)

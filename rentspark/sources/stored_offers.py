@@ -1,13 +1,22 @@
 """Common views of the rental table and the postal-code gazetteer."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentspark.functions.geo import is_located
+from rentspark.functions.numbers import is_finite
+from rentspark.operators.joins import lookup_join
 from rentspark.schemas import OFFER_KEY
 
-# A row with a usable price per square metre. Spark orders NaN above infinity.
-IS_PRICED = "preis_qm_kalt > 0 AND preis_qm_kalt < double('inf')"
-IS_LOCATED = is_located()
+
+def priced(rental: DataFrame) -> DataFrame:
+    """The rows with a finite price per square metre above 0."""
+    return rental.where((F.col("preis_qm_kalt") > 0) & is_finite("preis_qm_kalt"))
+
+
+def located(rental: DataFrame) -> DataFrame:
+    """The rows whose coordinates are a place on earth."""
+    return rental.where(is_located("geo_latitude", "geo_longitude"))
 
 
 def known_offers(rental: DataFrame) -> DataFrame:
@@ -17,18 +26,21 @@ def known_offers(rental: DataFrame) -> DataFrame:
 
 def without_known(rows: DataFrame, rental: DataFrame) -> DataFrame:
     """The rows whose offer is not stored yet."""
-    return rows.join(known_offers(rental), OFFER_KEY, "left_anti")
+    return lookup_join(rows, known_offers(rental), OFFER_KEY, "left_anti")
+
+
+def new_offers(offers: DataFrame, rental: DataFrame) -> DataFrame:
+    """Like `without_known` for one row per offer. No key is hot then, so the join reuses the rows' partitioning."""
+    return offers.join(known_offers(rental), OFFER_KEY, "left_anti")
 
 
 def with_known(rows: DataFrame, rental: DataFrame) -> DataFrame:
     """Add `is_known`: whether the row's offer is stored."""
-    known = known_offers(rental).selectExpr("*", "true AS is_known")
-    return rows.join(known, OFFER_KEY, "left").fillna({"is_known": False})
+    known = known_offers(rental).withColumn("is_known", F.lit(True))
+    return lookup_join(rows, known, OFFER_KEY, "left").fillna({"is_known": False})
 
 
 def with_region(rows: DataFrame, postcode_geo: DataFrame, *names: str) -> DataFrame:
-    """Add the gazetteer's named columns by postcode, as 'unknown' where it has no answer.
-
-    No join with the gazetteer carries a broadcast hint: Spark checks its size and broadcasts it if it is small.
-    """
-    return rows.join(postcode_geo.select("postcode", *names), "postcode", "left").fillna("unknown", list(names))
+    """Add the gazetteer's named columns by postcode, as 'unknown' where it has no answer."""
+    regions = postcode_geo.select("postcode", *names)
+    return lookup_join(rows, regions, ["postcode"], "left").fillna("unknown", list(names))

@@ -1,13 +1,16 @@
 """Reading the input tables. Each lies in the data folder as NAME.parquet, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import is_one_of
 from rentspark.schemas import TABLES, ddl
 
 # The order of responses in time.
-EARLIEST_RESPONSE = "fetched_at, fetch_id"
-LATEST_RESPONSE = "fetched_at DESC, fetch_id DESC"
+RESPONSE_ORDER = ("fetched_at", "fetch_id")
+
+# The HTTP status of a good response, and those with which a portal turns a crawler away.
+OK = 200
+REFUSALS = (403, 429)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,8 +37,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def ok_responses(responses: DataFrame, *sites: str) -> DataFrame:
     """The responses with status 200, of the given sites if any. Others may carry a good-looking body too."""
-    ok = responses.where("status = 200")
-    return ok.where(is_one_of("site", sites)) if sites else ok
+    ok = responses.where(F.col("status") == OK)
+    return ok.where(F.col("site").isin(*sites)) if sites else ok
 
 
 def each_response_once(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Loading and feeding offers as their documents land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import changed, named
 from rentspark.operators.ranking import first_per_key
-from rentspark.plans.loading.cleaning import fill_defaults, geocode, offer_columns
+from rentspark.plans.loading.cleaning import fill_defaults, geocode
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import cached, output_folder
 from rentspark.sinks.formats import JSON_LINES
 from rentspark.sinks.quarantine import quarantine
-from rentspark.sinks.rental import append_offers, open_rental
+from rentspark.sinks.rental import append_offers, offer_columns, open_rental
 from rentspark.sources import portal_a, portal_b, portal_c
-from rentspark.sources.items import EARLIEST_ITEM, rent_observations
-from rentspark.sources.stored_offers import without_known
-from rentspark.sources.tables import EARLIEST_RESPONSE, each_response_once, read_stream, read_table
+from rentspark.sources.items import ITEM_ORDER, rent_observations
+from rentspark.sources.stored_offers import new_offers
+from rentspark.sources.tables import RESPONSE_ORDER, each_response_once, read_stream, read_table
+from rentspark.sources.validity import valid, without_valid_bodies
 from rentspark.streaming.writers import (
     AVAILABLE_NOW,
     EVERY_TEN_SECONDS,
@@ -24,31 +25,31 @@ from rentspark.streaming.writers import (
     upsert_to_table,
 )
 
-_FED_FIELDS = ("url", "online_id", "title", "image", "address", "facts", "text_description")
 
-
-def start_rental_load(spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS) -> RunningJob:
+def start_rental_load(
+    spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
+) -> RunningJob:
     """Store each new offer of the JSON portals from its first valid detail to arrive, and quarantine invalid ones.
 
     The rental table is the only state: every batch skips what it holds by then, so late and repeated rows and
     replayed batches add nothing.
     """
 
-    def load(details: DataFrame) -> None:
-        parsed = portal_a.parse_offers(details).unionByName(portal_b.parse_offers(details))
-        with cached(parsed.withColumns(changed(body="IF(reason IS NULL, NULL, body)"))) as records:
+    def load(batch: DataFrame) -> None:
+        with cached(batch) as records:
             quarantine(records.select("fetch_id", "site", "url", "reason", "body"), output_dir, "streamed_details")
             target = open_rental(spark, data_dir, output_dir)
-            firsts = first_per_key(records.where("reason IS NULL"), OFFER_KEY, f"landed_at, {EARLIEST_RESPONSE}")
-            offers = fill_defaults(without_known(firsts, target.read()))
+            firsts = first_per_key(valid(records), OFFER_KEY, ["landed_at", *RESPONSE_ORDER])
+            offers = fill_defaults(new_offers(firsts, target.read()))
             append_offers(target, offer_columns(geocode(offers, read_table(spark, data_dir, "postcode_geo"))))
 
     def loaded() -> DataFrame:
-        rental = open_rental(spark, data_dir, output_dir).read().where("fetch_id IS NOT NULL")
+        rental = open_rental(spark, data_dir, output_dir).read().dropna(subset="fetch_id")
         return rental.select(*OFFER_KEY, "fetch_id", "postcode", "kaltmiete", "area", "preis_qm_kalt")
 
     details = read_stream(spark, data_dir, "detail_docs")
-    return RunningJob(for_each_batch(details, f"{output_dir}/rental", trigger, load), loaded)
+    parsed = without_valid_bodies(portal_a.parse_offers(details).unionByName(portal_b.parse_offers(details)))
+    return RunningJob(for_each_batch(parsed, f"{output_dir}/rental", trigger, load), loaded)
 
 
 def stream_rental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,11 +57,23 @@ def stream_rental_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return start_rental_load(spark, data_dir, output_folder(spark, output_dir), AVAILABLE_NOW).final_result()
 
 
-def start_portal_c_feed(spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS) -> RunningJob:
+def start_portal_c_feed(
+    spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
+) -> RunningJob:
     """Append each HTML offer page that has an online id to a JSON feed, once however often it is delivered."""
     pages = portal_c.offer_pages(read_stream(spark, data_dir, "detail_docs"), ["title", "image", "quick", "blocks"])
-    offers = pages.select("fetch_id", "run_id", *named(**{name: portal_c.FIELDS[name] for name in _FED_FIELDS}))
-    fed = each_response_once(offers.where("online_id IS NOT NULL"))
+    offers = pages.select(
+        "fetch_id",
+        "run_id",
+        "url",
+        portal_c.online_id().alias("online_id"),
+        "page.title",
+        "page.image",
+        "page.quick.address",
+        "page.quick.facts",
+        portal_c.prose_under("Objektbeschreibung").alias("text_description"),
+    )
+    fed = each_response_once(offers.dropna(subset="online_id"))
     return append_to_files(fed, f"{output_dir}/feeds/portal_c_live", trigger, JSON_LINES)
 
 
@@ -73,15 +86,15 @@ def start_latest_offer_state(
     spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> RunningJob:
     """Keep each offer's latest item, first rent and range of rents up to date, in whatever order items land."""
-    latest = f"max(struct({EARLIEST_ITEM}, title, kaltmiete))"
-    state = named(
-        **{column: f"{latest}.{column}" for column in ("item_id", "scraped_at", "title", "kaltmiete")},
-        first_rent=f"min_by(kaltmiete, struct({EARLIEST_ITEM}))",
-        min_rent="min(kaltmiete)",
-        max_rent="max(kaltmiete)",
-        item_count="count(*)",
+    items = rent_observations(read_stream(spark, data_dir, "raw_items"))
+    latest = F.max(F.struct(*ITEM_ORDER, "title", "kaltmiete"))
+    offers = items.groupBy(*OFFER_KEY).agg(
+        *(latest[column].alias(column) for column in ("item_id", "scraped_at", "title", "kaltmiete")),
+        F.min_by("kaltmiete", F.struct(*ITEM_ORDER)).alias("first_rent"),
+        F.min("kaltmiete").alias("min_rent"),
+        F.max("kaltmiete").alias("max_rent"),
+        F.count("*").alias("item_count"),
     )
-    offers = rent_observations(read_stream(spark, data_dir, "raw_items")).groupBy(*OFFER_KEY).agg(*state)
     return upsert_to_table(offers, f"{output_dir}/offer_state", trigger, OFFER_KEY)
 
 

@@ -1,14 +1,22 @@
 """Watching a crawl while it runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rentspark.functions.dates import HOUR, seconds_between, time_slot, utc_hour
-from rentspark.functions.sql import named
+from rentspark.operators.joins import lookup_join
 from rentspark.session import output_folder
 from rentspark.sinks.table import KeyedTable
-from rentspark.sources.logs import IS_ERROR, last_logged, parse_lines
-from rentspark.sources.tables import each_response_once, read_stream
-from rentspark.streaming.writers import AVAILABLE_NOW, EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch, upsert_to_table
+from rentspark.sources.logs import is_error, last_logged, parse_lines
+from rentspark.sources.tables import OK, REFUSALS, each_response_once, read_stream
+from rentspark.streaming.writers import (
+    AVAILABLE_NOW,
+    EVERY_TEN_SECONDS,
+    RunningJob,
+    Trigger,
+    for_each_batch,
+    upsert_to_table,
+)
 
 # A longer silence, in seconds, ends a session.
 SESSION_GAP_S = 60
@@ -26,17 +34,20 @@ def start_hourly_responses(
     spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> RunningJob:
     """Count detail responses per site and hour of fetching: all, ok, refused, landed over an hour late, and bytes."""
-    responses = read_stream(spark, data_dir, "detail_docs").selectExpr(
-        "fetch_id", "site", "status", "fetched_at", "landed_at", "coalesce(octet_length(body), 0) AS size"
+    responses = read_stream(spark, data_dir, "detail_docs").select(
+        "fetch_id", "site", "status", "fetched_at", "landed_at", F.zeroifnull(F.octet_length("body")).alias("size")
     )
-    counts = named(
-        responses="count(*)",
-        ok_responses="count_if(status = 200)",
-        refused="count_if(status IN (403, 429))",
-        late=f"count_if({seconds_between('fetched_at', 'landed_at')} > {HOUR})",
-        body_bytes="sum(size)",
+    hours = (
+        each_response_once(responses)
+        .groupBy("site", utc_hour("fetched_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(F.col("status") == OK).alias("ok_responses"),
+            F.count_if(F.col("status").isin(*REFUSALS)).alias("refused"),
+            F.count_if(seconds_between("fetched_at", "landed_at") > HOUR).alias("late"),
+            F.sum("size").alias("body_bytes"),
+        )
     )
-    hours = each_response_once(responses).groupBy("site", *named(hour_start=utc_hour("fetched_at"))).agg(*counts)
     return upsert_to_table(hours, f"{output_dir}/hourly_responses", trigger, ["site", "hour_start"])
 
 
@@ -57,15 +68,20 @@ def start_crawl_sessions(
     responses = read_stream(spark, data_dir, "detail_docs").select("fetch_id", "run_id", "status", "fetched_at")
     activity = (
         each_response_once(responses)
-        .groupBy("run_id", *named(slot=time_slot("fetched_at", SESSION_GAP_S)))
-        .agg(*named(first_at="min(fetched_at)", last_at="max(fetched_at)", responses="count(*)", failures="count_if(status <> 200)"))
+        .groupBy("run_id", time_slot("fetched_at", SESSION_GAP_S).alias("slot"))
+        .agg(
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("responses"),
+            F.count_if(F.col("status") != OK).alias("failures"),
+        )
     )
     slots = KeyedTable(spark, f"{output_dir}/crawl_activity", ["run_id", "slot"])
     sessions = KeyedTable(spark, f"{output_dir}/crawl_sessions", ["run_id"], schema=_SESSION)
 
     def update(batch: DataFrame) -> None:
         runs = slots.upsert(batch).read_last_write().select("run_id").distinct()
-        sessions.upsert(_join_slots(slots.read().join(runs, "run_id", "left_semi")))
+        sessions.upsert(_join_slots(lookup_join(slots.read(), runs, ["run_id"], "left_semi")))
 
     return RunningJob(for_each_batch(activity, sessions.root, trigger, update), sessions.read)
 
@@ -75,16 +91,18 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     return start_crawl_sessions(spark, data_dir, output_folder(spark, output_dir), AVAILABLE_NOW).final_result()
 
 
-def start_run_progress(spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS) -> RunningJob:
+def start_run_progress(
+    spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
+) -> RunningJob:
     """Keep a status line per run from its growing log: last line, errors, counters, and 'running' or why it closed."""
-    status = named(
-        last_line_no="max(line_no)",
-        errors=f"count_if({IS_ERROR})",
-        pages=f"coalesce({last_logged('progress')}.pages, 0)",
-        items=f"coalesce({last_logged('progress')}.items, 0)",
-        run_state=f"coalesce({last_logged('finish_reason')}, 'running')",
+    lines = parse_lines(read_stream(spark, data_dir, "crawl_logs"))
+    runs = lines.groupBy("run_id").agg(
+        F.max("line_no").alias("last_line_no"),
+        F.count_if(is_error()).alias("errors"),
+        F.zeroifnull(last_logged("progress")["pages"]).alias("pages"),
+        F.zeroifnull(last_logged("progress")["items"]).alias("items"),
+        F.coalesce(last_logged("finish_reason"), F.lit("running")).alias("run_state"),
     )
-    runs = parse_lines(read_stream(spark, data_dir, "crawl_logs")).groupBy("run_id").agg(*status)
     return upsert_to_table(runs, f"{output_dir}/run_status", trigger, ["run_id"])
 
 
@@ -95,13 +113,17 @@ def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _join_slots(slots: DataFrame) -> DataFrame:
     """A run has at most one slot per minute of its life, so its slots fit one task however busy it was."""
-    in_order = "OVER (PARTITION BY run_id ORDER BY slot)"
-    silence = seconds_between(f"lag(last_at) {in_order}", "first_at")
-    session = named(session_start="min(first_at)", session_end="max(last_at)", responses="sum(responses)", failures="sum(failures)")
+    in_order = Window.partitionBy("run_id").orderBy("slot")
+    silence = seconds_between(F.lag("last_at").over(in_order), "first_at")
     return (
-        slots.select("*", *named(breaks=f"IF({silence} > {SESSION_GAP_S}, 1, 0)"))
-        .select("*", *named(session_no=f"sum(breaks) {in_order}"))
+        slots.withColumn("follows_a_break", silence > SESSION_GAP_S)
+        .withColumn("session_no", F.count_if("follows_a_break").over(in_order))
         .groupBy("run_id", "session_no")
-        .agg(*session)
+        .agg(
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
+            F.sum("responses").alias("responses"),
+            F.sum("failures").alias("failures"),
+        )
         .drop("session_no")
     )

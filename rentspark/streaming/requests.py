@@ -1,9 +1,11 @@
 """From landing result pages to detail requests, and on to their responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentspark.functions.sql import named
-from rentspark.operators.sequences import Sequences
+from rentspark.functions.dates import MICROS_PER_SECOND, MINUTE
+from rentspark.operators.joins import lookup_join
+from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import JSON_PORTALS, OFFER_KEY
 from rentspark.session import output_folder
 from rentspark.sinks.formats import PARQUET
@@ -11,17 +13,27 @@ from rentspark.sinks.table import KeyedTable, Table
 from rentspark.sources.result_pages import sightings, sightings_to_follow
 from rentspark.sources.stored_offers import without_known
 from rentspark.sources.tables import ok_responses, read_stream, read_table
-from rentspark.streaming.writers import AVAILABLE_NOW, EVERY_TEN_SECONDS, RunningJob, Trigger, append_to_files, for_each_batch
+from rentspark.streaming.writers import (
+    AVAILABLE_NOW,
+    EVERY_TEN_SECONDS,
+    RunningJob,
+    Trigger,
+    append_to_files,
+    for_each_batch,
+)
 
 _REQUEST = ["run_id", *OFFER_KEY]
 
-_MICROS_PER_MINUTE = 60_000_000
+_MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
 _LONGEST_WAIT = 10 * _MICROS_PER_MINUTE
 
-# A request's pages and details from the newest to the oldest. At the same instant details come first.
-_BACK_IN_TIME = Sequences(_REQUEST, "micros DESC, is_page, fetch_id", f"-micros DIV {_MICROS_PER_MINUTE}")
-
-_MATCH = {"list_fetch_id": "bigint", "offer_id": "bigint", "site": "string", "detail_fetch_id": "bigint", "wait_s": "double"}
+_MATCH = {
+    "list_fetch_id": "bigint",
+    "offer_id": "bigint",
+    "site": "string",
+    "detail_fetch_id": "bigint",
+    "wait_s": "double",
+}
 
 
 def start_request_dedupe(
@@ -50,21 +62,20 @@ def start_list_detail_match(
     detail of a promoted offer. So both streams go into one event table. After each batch the requests that it touched
     are matched again, within the stretch of time that it can have changed.
     """
-    event = [*_REQUEST, "fetch_id", "unix_micros(fetched_at) AS micros"]
     pages = sightings(read_stream(spark, data_dir, "list_pages"), JSON_PORTALS)
-    details = ok_responses(read_stream(spark, data_dir, "detail_docs"), *JSON_PORTALS).where("offer_id IS NOT NULL")
-    events = pages.selectExpr(*event, "true AS is_page").union(details.selectExpr(*event, "false AS is_page"))
+    details = ok_responses(read_stream(spark, data_dir, "detail_docs"), *JSON_PORTALS).dropna(subset="offer_id")
+    events = _as_events(pages, is_page=True).unionByName(_as_events(details, is_page=False))
 
     history = Table(spark, f"{output_dir}/request_events")
     matches = KeyedTable(spark, f"{output_dir}/list_detail_matches", ["list_fetch_id", "offer_id"], schema=_MATCH)
 
     def match_again(batch: DataFrame) -> None:
         fresh = history.append(batch).read_last_write()
-        first, last = fresh.selectExpr("min(micros)", "max(micros)").first()
+        first, last = fresh.agg(F.min("micros"), F.max("micros")).first()
         if first is not None:
-            nearby = history.read().where(f"micros BETWEEN {first - _LONGEST_WAIT} AND {last + _LONGEST_WAIT}")
-            touched = nearby.join(fresh.select(*_REQUEST).distinct(), _REQUEST, "left_semi")
-            matches.upsert(_next_details(touched.distinct()).where(f"micros <= {last}").select(*_MATCH))
+            nearby = history.read().where(F.col("micros").between(first - _LONGEST_WAIT, last + _LONGEST_WAIT))
+            touched = lookup_join(nearby, fresh.select(*_REQUEST).distinct(), _REQUEST, "left_semi")
+            matches.upsert(_next_details(touched.distinct()).where(F.col("micros") <= last).select(*_MATCH))
 
     return RunningJob(for_each_batch(events, matches.root, trigger, match_again), matches.read)
 
@@ -74,13 +85,21 @@ def stream_list_detail_match(spark: SparkSession, data_dir: str, output_dir: str
     return start_list_detail_match(spark, data_dir, output_folder(spark, output_dir), AVAILABLE_NOW).final_result()
 
 
+def _as_events(rows: DataFrame, is_page: bool) -> DataFrame:
+    micros = F.unix_micros("fetched_at").alias("micros")
+    return rows.select(*_REQUEST, "fetch_id", micros, F.lit(is_page).alias("is_page"))
+
+
 def _next_details(events: DataFrame) -> DataFrame:
-    """An as-of join: going back in time, each page takes the earliest detail met so far."""
-    in_time = f"next.micros - micros <= {_LONGEST_WAIT}"
-    match = named(
-        list_fetch_id="fetch_id",
-        detail_fetch_id=f"IF({in_time}, next.fetch_id, NULL)",
-        wait_s=f"IF({in_time}, (next.micros - micros) / 1e6, NULL)",
+    """An as-of join: going back in time, each page takes the earliest detail met so far, also of its own instant."""
+    minutes_back = F.floor(-F.col("micros") / _MICROS_PER_MINUTE)
+    back_in_time = ChunkedWindow(_REQUEST, [F.desc("micros"), "is_page", "fetch_id"], minutes_back)
+    detail = F.when(~F.col("is_page"), F.struct("micros", "fetch_id"))
+    wait = F.col("next.micros") - F.col("micros")
+    return (
+        back_in_time.with_running(events, "next", F.min, detail)
+        .where("is_page")
+        .withColumnRenamed("fetch_id", "list_fetch_id")
+        .withColumn("detail_fetch_id", F.when(wait <= _LONGEST_WAIT, F.col("next.fetch_id")))
+        .withColumn("wait_s", F.when(wait <= _LONGEST_WAIT, wait / MICROS_PER_SECOND))
     )
-    passed = _BACK_IN_TIME.with_running(events, "next", "min", "IF(is_page, NULL, struct(micros, fetch_id))")
-    return passed.where("is_page").select("*", *match)

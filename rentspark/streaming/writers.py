@@ -37,7 +37,9 @@ class RunningJob:
         return self.result()
 
 
-def for_each_batch(rows: DataFrame, root: str, trigger: Trigger, write: Callable[[DataFrame], object]) -> StreamingQuery:
+def for_each_batch(
+    rows: DataFrame, root: str, trigger: Trigger, write: Callable[[DataFrame], object]
+) -> StreamingQuery:
     """Hand the new or changed rows of every batch to `write`, which must tolerate a replay."""
     return _writer(rows, root, trigger).outputMode("update").foreachBatch(lambda batch, _: write(batch)).start()
 

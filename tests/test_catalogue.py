@@ -49,7 +49,7 @@ def test_the_command_lists_every_source(capsys):
 
 
 def test_the_command_runs_a_source_with_overrides(spark, data_dir, tmp_path, capsys):
-    overrides = ["--stage", "geocode=off", "--set", "version_order=item_id DESC"]
+    overrides = ["--stage", "geocode=off", "--set", "keep_version=latest"]
     main(["run", "items", "--input", data_dir, "--output", f"{tmp_path}/out", *overrides])
     assert capsys.readouterr().out == "items: 1 rows stored\n"
     (offer,) = stored(spark, tmp_path / "out/rental")

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from rentspark.plans.crawl.runs import approx_frequent_offers
+from rentspark.plans.crawl.traffic import approx_frequent_offers
 from rentspark.plans.market.listings import approx_distinct_offers
 from rentspark.plans.market.rents import PERCENTILES, approx_rent_quantiles
 from tests.by_hand.result_pages import sightings

@@ -67,10 +67,10 @@ def test_rule(extracted, name):
     assert extracted[name][name] == CASES[name][2]
 
 
-@pytest.mark.parametrize("rule", [Rule(""), Rule("div + p"), Rule("p:last"), Rule("p", "href")])
-def test_a_bad_rule_is_refused_at_once(spark, rule):
+@pytest.mark.parametrize("arguments", [[""], ["div + p"], ["p:last"], ["p", "href"]])
+def test_a_bad_rule_is_refused_at_once(arguments):
     with pytest.raises(ValueError):
-        extract_html(frame(spark, "body string", []), "body", {"field": rule})
+        Rule(*arguments)
 
 
 def test_filtering_on_the_result_parses_a_page_once(spark):

@@ -4,11 +4,12 @@ from datetime import UTC, date, datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentspark.functions import dates
-from rentspark.functions.json_values import json_integer, json_number, json_text, lacks, object_of
+from rentspark.functions.columns import decode
+from rentspark.functions.json_values import absent_keys, json_integer, json_number, json_text, object_of
 from rentspark.functions.numbers import german_amount, integer, number
-from rentspark.functions.sql import literal, named
 from rentspark.functions.text import WHITE_SPACE, is_blank, trim
 from rentspark.operators.json_documents import with_tokens
 from tests.by_hand import values
@@ -27,7 +28,12 @@ JSON_LIKE = st.lists(st.sampled_from(JSON_PIECES), max_size=5).map("".join)
 @given(st.lists(NUMBER_LIKE, min_size=150, max_size=150))
 def test_text_converts_as_in_python(spark, generated):
     texts = [*generated, *NUMERIC_TEXTS, *ODD_TEXTS, None]
-    conversions = named(number=number("text"), long=integer("text"), int=integer("text", "int"), trimmed=trim("text"))
+    conversions = {
+        "number": number("text"),
+        "long": integer("text"),
+        "int": integer("text", "int"),
+        "trimmed": trim("text"),
+    }
     expected = [
         {
             "text": text,
@@ -38,58 +44,60 @@ def test_text_converts_as_in_python(spark, generated):
         }
         for text in texts
     ]
-    assert_same_rows(rows_of(frame(spark, "text string", zip(texts)).select("text", *conversions)), expected)
+    assert_same_rows(rows_of(frame(spark, "text string", zip(texts)).withColumns(conversions)), expected)
 
 
 @few_large_examples
 @given(st.lists(JSON_LIKE, min_size=150, max_size=150))
 def test_json_is_read_as_in_python(spark, generated):
     bodies = [f'{{"[a]": 1.0, "a": {value}}}' for value in [*generated, *JSON_VALUES, "NaN", "'x'", '1, "a": 2']]
-    readings = named(
-        valid="doc IS NOT NULL",
-        text=json_text("tokens.a"),
-        number=json_number("tokens.a"),
-        integer=json_integer("tokens.a"),
-    )
+    readings = {
+        "valid": F.isnotnull("tokens"),
+        "text": json_text("tokens.a"),
+        "number": json_number("tokens.a"),
+        "integer": json_integer("tokens.a"),
+    }
     expected = []
     for body in bodies:
         document = values.parse_object(body)
         read = {name: getattr(values, name)(values.get(document, "a")) for name in ("text", "number", "integer")}
         expected.append({"body": body, "valid": document is not None} | read)
     parsed = with_tokens(frame(spark, "body string", zip(bodies)), object_of("a"))
-    assert_same_rows(rows_of(parsed.select("body", *readings)), expected)
+    assert_same_rows(rows_of(parsed.withColumns(readings).drop("tokens")), expected)
 
 
 def test_a_long_document_is_read_to_its_end(spark):
     body = '{"text": "' + 'a\\n\\"' * 200_000 + '", "list": [' + "1," * 200_000 + '1], "a": 2.50}'
     parsed = with_tokens(frame(spark, "body string", [(body,)]), object_of("text", "a"))
-    assert tuple(parsed.selectExpr("length(tokens.text)", json_text("tokens.a")).first()) == (600_000, "2.50")
+    assert tuple(parsed.select(F.length("tokens.text"), json_text("tokens.a")).first()) == (600_000, "2.50")
 
 
 def test_a_null_is_present_and_an_absent_key_is_not(spark):
-    parsed = with_tokens(frame(spark, "body string", [('{"a": null}',)]), object_of("a"))
-    assert tuple(parsed.selectExpr(lacks("doc", "$.a"), lacks("doc", "$.A")).first()) == (False, True)
+    documents = frame(spark, "body string", [('{"a": null}',)])
+    assert documents.select(absent_keys("body", ["a", "A"])).first()[0] == ["A"]
 
 
 def test_white_space_is_the_unicode_property(spark):
     assert WHITE_SPACE == values.WHITE_SPACE
-    assert spark.sql(f"SELECT {is_blank(literal(WHITE_SPACE))} AND NOT {is_blank(literal(chr(0x200B)))}").first()[0]
+    assert spark.range(1).select(is_blank(F.lit(WHITE_SPACE)) & ~is_blank(F.lit(chr(0x200B)))).first()[0]
 
 
-def test_literals_survive_quoting(spark):
-    assert list(spark.range(1).selectExpr(*map(literal, ODD_TEXTS)).first()) == ODD_TEXTS
+def test_any_text_can_be_a_code_or_its_meaning(spark):
+    meanings = dict(zip(ODD_TEXTS, reversed(ODD_TEXTS)))
+    codes = frame(spark, "code string", zip(meanings))
+    assert dict(codes.select("code", decode(F.col("code"), meanings)).collect()) == meanings
 
 
 def test_german_amounts(spark):
     amounts = {"1.234,50 €": 1234.5, " 962,- €": 962.0, "33,8m²": 33.8, "1,2,3": None, "ca. 5": None, "...": None}
-    found = frame(spark, "text string", zip(amounts)).selectExpr("text", german_amount("text"))
+    found = frame(spark, "text string", zip(amounts)).select("text", german_amount("text"))
     assert dict(found.collect()) == amounts
 
 
 def test_the_calendar_is_utc_also_before_1970(spark):
     instants = [datetime(2025, 8, 31, 23, 5, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
     parts = [function("at") for function in (dates.utc_day, dates.utc_week, dates.utc_month, dates.run_stamp)]
-    assert list(map(tuple, frame(spark, "at timestamp", zip(instants)).selectExpr(*parts).collect())) == [
+    assert list(map(tuple, frame(spark, "at timestamp", zip(instants)).select(*parts).collect())) == [
         (date(2025, 8, 31), date(2025, 8, 25), date(2025, 8, 1), "250831_2305"),
         (date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1), "691231_2359"),
     ]
