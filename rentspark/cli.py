@@ -1,16 +1,21 @@
-"""The command line: list the sources, or run some of them."""
+"""The command line: run sources, jobs and streams by name."""
 
 import argparse
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from rentspark.jobs import JOBS, STREAMS, run_job
 from rentspark.plans.loading.catalogue import SOURCES, UnknownNameError, run_sources
+from rentspark.plans.loading.exports import compact_landed_files
 from rentspark.plans.loading.targets import SINKS
+from rentspark.session import local_session
+from rentspark.streaming.writers import AVAILABLE_NOW
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command. Spark takes its master and settings from `spark-submit` or its defaults."""
+    """Carry out one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
@@ -25,15 +30,37 @@ def _list_sources(options: argparse.Namespace) -> None:
 
 
 def _run_sources(options: argparse.Namespace) -> None:
-    sources = {
-        name: SOURCES[name].overridden(options.sink, dict(options.stage), dict(options.set)) for name in options.sources
-    }
+    overrides = (options.sink, dict(options.stage), dict(options.set))
+    sources = {name: SOURCES[name].overridden(*overrides) for name in options.sources}
     for name, stored in run_sources(_session(), sources, options.input, options.output, sources).items():
         print(f"{name}: {stored.count()} rows stored")
 
 
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:27} {job.__doc__.splitlines()[0]}")
+
+
+def _run_jobs(options: argparse.Namespace) -> None:
+    for name in options.jobs:
+        result = run_job(_session(), name, options.input, options.output)
+        print(f"{name}: {result.read().count()} rows in {result.folders[0]}")
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    trigger = AVAILABLE_NOW if options.once else {"processingTime": f"{options.every} seconds"}
+    STREAMS[options.stream](_session(), options.input, options.output, trigger).query.awaitTermination()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    print(f"{compact_landed_files(_session(), options.input, options.output).count()} files compacted")
+
+
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("rentspark").getOrCreate()
+    """Under `spark-submit`, the session that it has configured. Otherwise one on this machine."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("rentspark").getOrCreate()
+    return SparkSession.getActiveSession() or local_session()
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -47,16 +74,32 @@ def _priority(text: str) -> tuple[str, int | None]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rentspark", description="Load landed rental offers with Spark.")
+    parser = argparse.ArgumentParser(prog="rentspark", description="Load and study landed rental offers with Spark.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show the sources with their stages and sinks").set_defaults(command=_list_sources)
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--input", required=True, help="folder to read from")
+    folders.add_argument("--output", required=True, help="folder for tables, quarantines, feeds and reports")
+
+    def add(name: str, command: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, parents=parents)
+        added.set_defaults(command=command)
+        return added
 
-    run = commands.add_parser("run", help="run sources through their stages into their sinks")
-    run.set_defaults(command=_run_sources)
+    add("list", _list_sources, "show the sources with their stages and sinks")
+    run = add("run", _run_sources, "run sources through their stages into their sinks", folders)
     run.add_argument("sources", nargs="+", choices=SOURCES, metavar="SOURCE")
-    run.add_argument("--input", required=True, help="folder of the input tables")
-    run.add_argument("--output", required=True, help="folder for the rental table, quarantines, feeds and reports")
     run.add_argument("--sink", choices=SINKS, help="use this sink instead of each source's own")
     run.add_argument("--stage", action="append", default=[], type=_priority, metavar="NAME=PRIORITY|off")
     run.add_argument("--set", action="append", default=[], type=_assignment, metavar="SETTING=VALUE")
+
+    add("jobs", _list_jobs, "show the jobs and what they do")
+    job = add("job", _run_jobs, "run jobs and keep their results", folders)
+    job.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
+
+    stream = add("stream", _run_stream, "follow the input as it lands", folders)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--every", type=int, default=10, metavar="SECONDS", help="time between batches")
+    stream.add_argument("--once", action="store_true", help="work off what has landed, then stop")
+
+    add("compact", _compact, "turn a folder of DAY/FETCH_ID.html files into a table", folders)
     return parser

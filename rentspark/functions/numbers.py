@@ -16,6 +16,7 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
 _NUMBER = rf"(?i)^{_PADDING}(?:[+-](?=nan))?([+-]?(?:{_DECIMAL}|infinity|inf)|nan){_PADDING}\z"
 _INTEGER = rf"^{_PADDING}([+-]?\d++){_PADDING}\z"
+_GERMAN_NUMBER = rf"^{_PADDING}(?:[1-9]\d{{0,2}}(?:\.\d{{3}})++(?:,\d++)?|\d++,\d++){_PADDING}\z"
 
 
 def number(text: ColumnOrName) -> Column:
@@ -41,6 +42,12 @@ def german_amount(text: ColumnOrName) -> Column:
     return F.translate(figure, ",.", ".").try_cast("double")
 
 
+def in_plain_notation(text: ColumnOrName) -> Column:
+    """The text respelled for `number` if all of it is a German number, as '1.200' or '2,5' are; else unchanged."""
+    text = as_column(text)
+    return F.when(text.rlike(_GERMAN_NUMBER), F.translate(text, ",.", ".")).otherwise(text)
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """Whether a double is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentspark.functions.columns import ColumnOrName, decode
+from rentspark.functions.columns import ColumnOrName, decode, first_that_applies
 from rentspark.functions.json_values import ANY_ARRAY, json_integer, json_text, object_of
 from rentspark.operators.ranking import first_per_key, last_per_key
 from rentspark.operators.windows import with_even_chunks
@@ -11,7 +11,7 @@ from rentspark.schemas import OFFER_KEY, PORTAL_A, PORTAL_B, PORTAL_C
 from rentspark.sources import portal_a, portal_b
 from rentspark.sources.result_pages import sightings_to_follow
 from rentspark.sources.stored_offers import without_known
-from rentspark.sources.tables import RESPONSE_ORDER, discover_table, read_table
+from rentspark.sources.tables import GONE, OK, RESPONSE_ORDER, discover_table, read_table
 
 # The flat JSON portal's codes for the crawled city, for whole flats and houses, and for open-ended contracts.
 CITY_ID = 8
@@ -68,6 +68,27 @@ def detail_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("run_id", *OFFER_KEY, "fetch_id", "pos", F.concat(address, "offer_id").alias("url"))
 
 
+def detail_retry_queue(spark: SparkSession, data_dir: str, most_attempts: int = 3) -> DataFrame:
+    """The detail urls that never gave a good response in any run, with the `action` that each calls for.
+
+    It is 'gone' if the last attempt found no such page, 'give_up' after `most_attempts`, and otherwise 'retry'.
+    """
+    actions = {"gone": F.col("last_status").isin(*GONE), "give_up": F.col("attempts") >= most_attempts}
+    return (
+        read_table(spark, data_dir, "detail_docs")
+        .groupBy("site", "url")
+        .agg(
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max_by("status", F.struct(*RESPONSE_ORDER)).alias("last_status"),
+            F.max("fetched_at").alias("last_at"),
+            F.bool_or(F.col("status") == OK).alias("has_succeeded"),
+        )
+        .where(~F.col("has_succeeded"))
+        .withColumn("action", first_that_applies(actions, otherwise="retry"))
+        .drop("has_succeeded")
+    )
+
+
 def search_predicate_filter(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""The load that the crawl puts on the portals."""
+"""The load that the crawl puts on the portals, and how they take it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentspark.functions.dates import MINUTE, seconds_between, time_slot, utc_week
 from rentspark.operators.quantiles import exact_quantiles
 from rentspark.operators.windows import ChunkedWindow
-from rentspark.sources.tables import RESPONSE_ORDER, read_table
+from rentspark.sources.tables import REFUSALS, RESPONSE_ORDER, read_table
 
 # The pause in seconds that the crawlers are meant to keep between requests.
 REQUEST_DELAY_S = 3
@@ -32,6 +32,28 @@ def request_delay_audit(spark: SparkSession, data_dir: str, delay_s: float = REQ
     return audit.withColumnRenamed("row_count", "responses")
 
 
+def refusal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken series of refused responses in a run, which shows when and for how long a portal banned it.
+
+    `answers_before` counts the run's earlier responses that were not refused. `resumed_at` is the time of the next
+    such answer, and null if the run never got one.
+    """
+    is_refused = F.col("status").isin(*REFUSALS)
+    answers = (~is_refused).cast("int")
+    refused_at = F.when(is_refused, F.col("fetched_at"))
+    responses = _timeline().with_running(_all_responses(spark, data_dir), "answers_so_far", F.sum, answers)
+    return (
+        responses.groupBy("run_id", (F.col("answers_so_far") - answers).alias("answers_before"))
+        .agg(
+            F.count(refused_at).alias("refusals"),
+            F.min(refused_at).alias("first_at"),
+            F.max(refused_at).alias("last_at"),
+            F.max(F.when(~is_refused, F.col("fetched_at"))).alias("resumed_at"),
+        )
+        .where(F.col("refusals") > 0)
+    )
+
+
 def approx_frequent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urls that take more than 1% of a site's detail requests in a week, from a frequent-items sketch."""
     frequent = F.call_function("approx_top_k", "url", F.lit(_MOST_REPORTED), F.lit(_TRACKED_URLS))

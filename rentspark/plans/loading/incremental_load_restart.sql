@@ -4,7 +4,8 @@ WITH items AS (
         * EXCLUDE (kaltmiete, area, offer_id, postcode),
         TRY_CAST(regexp_extract(
             COLUMNS(['kaltmiete', 'area']),
-            '(?i)^[\t-\r\x{85}\pZ]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan))[\t-\r\x{85}\pZ]*$', 1) AS DOUBLE),
+            '(?i)^[\t-\r\x{85}\pZ]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan))[\t-\r\x{85}\pZ]*$',
+            1) AS DOUBLE),
         TRY_CAST(regexp_extract(
             COLUMNS(['offer_id', 'postcode']),
             '^[\t-\r\x{85}\pZ]*([+-]?\d+)[\t-\r\x{85}\pZ]*$', 1) AS BIGINT)

@@ -53,6 +53,9 @@ OFFER = {
 # What a source supplies; the price per square metre is computed while cleaning.
 CRAWLED = {name: kind for name, kind in OFFER.items() if name != "preis_qm_kalt"}
 
+# Quantities that advertisers type in, as opposed to coordinates.
+AMOUNTS = ("warmmiete", "kaltmiete", "nebenkosten", "heizungskosten", "area", "num_rooms")
+
 # Amenities stored as 1 for yes and 0 for no or unknown.
 FLAGS = ("balcony", "kitchen_availability", "cellar", "pets_allowed", "elevator", "garden", "handicap_accessible")
 

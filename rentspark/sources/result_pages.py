@@ -1,7 +1,7 @@
 """The result pages of all three portals, and the offers listed on them.
 
 An entry is one listed element of an ok page, and a sighting an entry whose id is an integer. These functions work on
-batches and streams alike. They leave repeated deliveries in unless asked: most callers reduce to distinct offers anyway.
+batches and streams alike. They leave repeated deliveries in unless asked, since most callers want distinct offers.
 """
 
 from collections.abc import Sequence

@@ -8,9 +8,10 @@ from rentspark.schemas import TABLES, ddl
 # The order of responses in time.
 RESPONSE_ORDER = ("fetched_at", "fetch_id")
 
-# The HTTP status of a good response, and those with which a portal turns a crawler away.
+# The HTTP statuses of a good response, of a portal that turns the crawler away, and of a page that is no more.
 OK = 200
 REFUSALS = (403, 429)
+GONE = (404, 410)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -29,6 +29,10 @@ def _cut(value):
     return None if value is None else value.split(" ")[0]
 
 
+def _ratio(rent, area):
+    return rent / area if rent is not None and area else None
+
+
 class OfferPage:
     """The raw fields of an offer page."""
 
@@ -49,7 +53,8 @@ class OfferPage:
         for word in ["Nebenkosten", "Heizkosten", "Warmmiete"]:
             self.raw[word.lower()] = self.cost(word).first("div", "datacontent").own_text()
         for name, word in {"kaution": "Kaution", "online_id": "Immobilie", "building_year": "Wohnanlage"}.items():
-            self.raw[name] = nth([node for node in _paragraphs(self.block(word)) if node.own_text() is not None], 0).own_text()
+            filled = [node for node in _paragraphs(self.block(word)) if node.own_text() is not None]
+            self.raw[name] = nth(filled, 0).own_text()
 
     def cost(self, word):
         heading = nth([node for node in self.root.all("h2") if "Preise" in node.joined_text()], 0)
@@ -62,7 +67,11 @@ class OfferPage:
 
     def reason(self):
         raw = self.raw
-        holders = {"kaltmiete": self.cost("Kaltmiete"), "nebenkosten": self.cost("Nebenkosten"), "kaution": self.block("Kaution")}
+        holders = {
+            "kaltmiete": self.cost("Kaltmiete"),
+            "nebenkosten": self.cost("Nebenkosten"),
+            "kaution": self.block("Kaution"),
+        }
         failures = {
             "no_hard_fact": None in (raw["warm_rent"], raw["area"], raw["num_rooms"]),
             "no_price_text": any(holder and raw[name] is None for name, holder in holders.items()),
@@ -92,7 +101,8 @@ def _offer_pages(tables):
 
 
 def portal_c_feed_export(tables):
-    runs = {page["fetch_id"]: page["run_id"] for page in list_page_completeness(tables) if page["verdict"] == "complete"}
+    complete = [page for page in list_page_completeness(tables) if page["verdict"] == "complete"]
+    runs = {page["fetch_id"]: page["run_id"] for page in complete}
     links = {(runs.get(link["fetch_id"]), link["url"]) for link in offsite_link_filter(tables) if link["allowed"]}
     for response, page in _offer_pages(tables):
         if (key := (response["run_id"], response["url"])) in links:
@@ -102,13 +112,16 @@ def portal_c_feed_export(tables):
 
 
 def portal_c_rejects(tables):
-    return [pick(response, "fetch_id url") | {"reason": page.reason()} for response, page in _offer_pages(tables) if page.reason()]
+    for response, page in _offer_pages(tables):
+        if page.reason():
+            yield pick(response, "fetch_id url") | {"reason": page.reason()}
 
 
 def stream_portal_c_feed(tables):
     for response, page in _offer_pages(tables):
         if page.raw["online_id"] is not None:
-            yield pick(response | page.fields(), "fetch_id run_id url online_id title image address facts text_description")
+            offer = response | page.fields()
+            yield pick(offer, "fetch_id run_id url online_id title image address facts text_description")
 
 
 def _amount(value):
@@ -116,14 +129,15 @@ def _amount(value):
 
 
 def portal_c_typed_offers(tables):
-    latest = {response["url"]: (response, page) for response, page in _offer_pages(tables) if page.raw["online_id"] is not None}
+    named = [(response, page) for response, page in _offer_pages(tables) if page.raw["online_id"] is not None]
+    latest = {response["url"]: (response, page) for response, page in named}
     for response, page in latest.values():
         offer = {name: _amount(page.raw[name]) for name in ["kaltmiete", "nebenkosten", "area"]}
         postcode = re.match("[0-9]{5}", trim(page.raw["address"] or ""))
         yield pick(response, "url fetch_id") | offer | {
             "online_id": page.fields()["online_id"],
             "num_rooms": _amount(page.raw["num_rooms"]) or 1.0,
-            "preis_qm_kalt": offer["kaltmiete"] / offer["area"] if offer["kaltmiete"] is not None and offer["area"] else None,
+            "preis_qm_kalt": _ratio(offer["kaltmiete"], offer["area"]),
             "postcode": postcode and int(postcode[0]),
         }
 
@@ -140,7 +154,8 @@ def all_sources_union(tables):
             fields = {name: text(get(document, "adTargetingParameters", key)) for name, key in keys.items()}
         else:
             fields = pick(OfferPage(response["body"]).raw, f"{shared} image facts")
-        yield pick(response, "fetch_id site url") | dict.fromkeys(["postcode", "heizungskosten", "image", "facts"]) | fields
+        absent = dict.fromkeys(["postcode", "heizungskosten", "image", "facts"])
+        yield pick(response, "fetch_id site url") | absent | fields
 
 
 def html_labelled_blocks(tables):

@@ -1,6 +1,6 @@
 """The jobs over crawled items."""
 
-from tests.by_hand.values import integer, is_finite, number
+from tests.by_hand.values import integer, is_finite, number, trim
 from tests.support.tables import pick
 
 
@@ -15,3 +15,21 @@ def items_for_database(tables):
             values = {"offer_id": offer_id, "postcode": postcode, "kaltmiete": rent, "area": area}
             inserted.append(pick(item, "site title") | values | {"preis_qm_kalt": rent / area})
     return inserted
+
+
+def german_number(written):
+    """The value of a text that has grouping dots or a decimal comma in the right places, else None."""
+    whole, comma, decimals = trim(written or "").partition(",")
+    digits = whole.replace(".", "")
+    if not all(part.isascii() and part.isdigit() for part in [digits, *([decimals] if comma else [])]):
+        return None
+    is_well_formed = f"{int(digits):,}".replace(",", ".") == whole if "." in whole else bool(comma)
+    return float(f"{digits}.{decimals}") if is_well_formed else None
+
+
+def german_notation_check(tables):
+    for item in {item["item_id"]: item for item in tables.rows("raw_items")}.values():
+        for column, written in pick(item, "warmmiete kaltmiete nebenkosten heizungskosten area num_rooms").items():
+            if (meant := german_number(written)) is not None:
+                readings = {"column_name": column, "written": written, "read_as": number(written), "meant": meant}
+                yield pick(item, "item_id site") | readings

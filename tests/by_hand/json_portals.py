@@ -5,7 +5,7 @@ from statistics import fmean
 
 from tests.by_hand.result_pages import followed_sightings
 from tests.by_hand.values import Numeral, elements, get, has_word, integer, is_finite, number, parse_object, text
-from tests.support.tables import grouped
+from tests.support.tables import grouped, pick
 
 FLAGS = ["balcony", "kitchen_availability", "cellar", "pets_allowed", "elevator", "garden", "handicap_accessible"]
 PROSE = ["freetext_property_description", "freetext_area_description", "freetext_other"]
@@ -45,7 +45,8 @@ B_NUMBERS = {
     "area": "obj_livingSpace",
     "num_rooms": "obj_noRooms",
 }
-B_FLAGS = ["obj_balcony", "obj_hasKitchen", "obj_cellar", "obj_petsAllowed", "obj_lift", "obj_garden", "obj_barrierFree"]
+B_FLAGS = "obj_balcony obj_hasKitchen obj_cellar obj_petsAllowed obj_lift obj_garden obj_barrierFree".split()
+B_TYPES = {"haus_miete": "Haus", "wohnung_miete": "Wohnung"}
 B_PROSE = [
     ("freetext_property_description", "Objektbeschreibung", "Property description"),
     ("furnishing", "Ausstattung", "Furnishing"),
@@ -77,7 +78,8 @@ def attribute_kind(title, label):
 
 
 def read_sections(sections):
-    found = dict.fromkeys(["title", "address", "geo_latitude", "geo_longitude", "kaution", "available_from_date", *PROSE])
+    columns = ["title", "address", "geo_latitude", "geo_longitude", "kaution", "available_from_date", *PROSE]
+    found = dict.fromkeys(columns)
     for section in sections:
         kind, title = get(section, "type"), text(get(section, "title"))
         if kind == "TITLE":
@@ -113,7 +115,7 @@ def read_sectioned(document):
     offer |= {column: number(parameters.get(key)) for column, key in B_NUMBERS.items()}
     offer |= {column: int(parameters.get(key) == "y") for column, key in zip(FLAGS, B_FLAGS)}
     return offer | {
-        "property_type": {"haus_miete": "Haus", "wohnung_miete": "Wohnung"}.get(offer["property_type"], offer["property_type"]),
+        "property_type": B_TYPES.get(offer["property_type"], offer["property_type"]),
         "offer_id": integer(parameters.get("obj_scoutId")),
         "postcode": integer(parameters.get("obj_zipCode")),
         "energy_building_year": integer(parameters.get("obj_yearConstructed"), 32),
@@ -167,7 +169,8 @@ def portal_b_load(tables):
 def load_sources_by_name(tables):
     merged = tables.rows("rental") + portal_a_load(tables) + portal_b_load(tables)
     for key, rows in grouped(merged, "site", "offer_id"):
-        yield key | {"stored_rows": len(rows), "is_new": "rental_id" not in rows[0], "postcode": min(row["postcode"] for row in rows)}
+        postcode = min(row["postcode"] for row in rows)
+        yield key | {"stored_rows": len(rows), "is_new": "rental_id" not in rows[0], "postcode": postcode}
 
 
 def stream_rental_load(tables):
@@ -177,7 +180,7 @@ def stream_rental_load(tables):
         if isinstance(offer, dict) and key not in stored:
             stored.add(key)
             offer = cleaned(offer, {}) | {"fetch_id": response["fetch_id"]}
-            yield {name: offer[name] for name in ["site", "offer_id", "fetch_id", "postcode", "kaltmiete", "area", "preis_qm_kalt"]}
+            yield pick(offer, "site offer_id fetch_id postcode kaltmiete area preis_qm_kalt")
 
 
 def _rejects(tables, site):
@@ -204,8 +207,10 @@ def search_predicate_filter(tables):
     latest = {response["offer_id"]: (response, document) for response, document in documents(tables, "portal_a")}
     for offer_id, (response, document) in latest.items():
         city, category, rent_type = (integer(document.get(key)) for key in ["city_id", "category", "rent_type"])
-        if offer_id is not None and (city, rent_type) == (8, 2) and category in (1, 2, 3) and elements(document.get("images")):
-            yield {"offer_id": offer_id, "fetch_id": response["fetch_id"], "category": category, "title": text(document.get("offer_title"))}
+        is_wanted = (city, rent_type) == (8, 2) and category in (1, 2, 3) and elements(document.get("images"))
+        if offer_id is not None and is_wanted:
+            title = text(document.get("offer_title"))
+            yield {"offer_id": offer_id, "fetch_id": response["fetch_id"], "category": category, "title": title}
 
 
 def required_key_check(tables):
@@ -260,6 +265,25 @@ def section_attribute_rows(tables):
                 }
 
 
+def offer_extra_fields(tables):
+    b_integers = ["obj_scoutId", "obj_zipCode", "obj_yearConstructed", "obj_floor"]
+    b_keys = [*B_TEXTS.values(), *B_NUMBERS.values(), *B_FLAGS, *b_integers]
+    latest = {}
+    for response, document in documents(tables, "portal_a", "portal_b"):
+        if response["site"] == "portal_a":
+            fields = {key: value for key, value in document.items() if key not in A_KEYS}
+        elif isinstance(parameters := document.get("adTargetingParameters"), dict):
+            fields = {key: value for key, value in parameters.items() if key not in b_keys}
+            fields["freetext_ausstattung"] = read_sections(elements(document.get("sections"))).get("furnishing")
+        else:
+            continue
+        latest[response["site"], response["offer_id"]] = response, fields
+    for response, fields in latest.values():
+        for name, value in fields.items():
+            if response["offer_id"] is not None and text(value) is not None:
+                yield pick(response, "site offer_id fetch_id") | {"field_name": name, "value": text(value)}
+
+
 def _paths(path, value):
     names = {str: "string", Numeral: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
     steps = [(f".{key}", item) for key, item in value.items()] if isinstance(value, dict) else []
@@ -274,4 +298,5 @@ def json_key_drift(tables):
         for path, kind in set(_paths("$", document)):
             times[response["site"], path, kind].append(response["fetched_at"])
     for (site, path, kind), seen in times.items():
-        yield {"site": site, "json_path": path, "json_type": kind, "responses": len(seen), "first_at": min(seen), "last_at": max(seen)}
+        key = {"site": site, "json_path": path, "json_type": kind}
+        yield key | {"responses": len(seen), "first_at": min(seen), "last_at": max(seen)}

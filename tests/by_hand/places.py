@@ -45,16 +45,19 @@ def nearest_postcode_check(tables):
     for row in _located(tables.rows("rental")) if centres else ():
         distances = distances_km(row["point"], points)
         nearest = centres[distances.argmin()]["postcode"]
-        yield pick(row, "rental_id postcode") | {"nearest_postcode": nearest, "distance_km": distances.min(), "agrees": nearest == row["postcode"]}
+        check = {"nearest_postcode": nearest, "distance_km": distances.min(), "agrees": nearest == row["postcode"]}
+        yield pick(row, "rental_id postcode") | check
 
 
 def comparable_offers(tables):
-    priced = [row for row in _located(tables.rows("rental")) if is_finite(row["preis_qm_kalt"]) and row["preis_qm_kalt"] > 0]
+    located = _located(tables.rows("rental"))
+    priced = [row for row in located if is_finite(row["preis_qm_kalt"]) and row["preis_qm_kalt"] > 0]
     for _, rows in grouped(sorted(priced, key=lambda row: row["rental_id"]), "num_rooms"):
         points = np.array([row["point"] for row in rows])
         for row in rows:
             distances = distances_km(row["point"], points)
-            nearest = [no for no in distances.argsort(stable=True)[:6] if rows[no] is not row and distances[no] <= 2][:5]
+            closest = distances.argsort(stable=True)[:6]
+            nearest = [no for no in closest if rows[no] is not row and distances[no] <= 2][:5]
             price = fmean(rows[no]["preis_qm_kalt"] for no in nearest) if nearest else None
             yield {
                 "rental_id": row["rental_id"],
@@ -72,7 +75,8 @@ def dense_offer_areas(tables):
     dense = {cell for cell, count in counts.items() if count >= 3}
     touching = {(y, x): dense & set(product(range(y - 1, y + 2), range(x - 1, x + 2))) for y, x in dense}
     for cells in components(touching):
-        area = {"area_y": min(cells)[0], "area_x": min(cells)[1], "area_cells": len(cells), "area_offers": sum(map(counts.get, cells))}
+        area = dict(zip(["area_y", "area_x"], min(cells)))
+        area |= {"area_cells": len(cells), "area_offers": sum(map(counts.get, cells))}
         yield from ({"cell_y": y, "cell_x": x, "offers": counts[y, x]} | area for y, x in cells)
 
 

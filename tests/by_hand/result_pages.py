@@ -27,7 +27,8 @@ def _page_entries(page):
         listed = [(card.attributes.get("data-estateid"), None) for card in _cards(page)]
     for pos, (raw_id, title) in enumerate(listed):
         is_swap = None if title is None else has_word(title.lower(), "tausch", "swap")
-        yield page | {"pos": pos, "raw_id": text(raw_id), "offer_id": integer(raw_id), "title": title, "is_swap": is_swap}
+        ids = {"raw_id": text(raw_id), "offer_id": integer(raw_id)}
+        yield page | ids | {"pos": pos, "title": title, "is_swap": is_swap}
 
 
 def _entries(tables):
@@ -48,7 +49,8 @@ def _fate(entry, known):
 
 def followed_sightings(tables):
     known = tables.known_offers()
-    return [entry for entry in _entries(tables) if entry["site"] in JSON_PORTALS and _fate(entry, known) == "new_offers"]
+    listed = [entry for entry in _entries(tables) if entry["site"] in JSON_PORTALS]
+    return [entry for entry in listed if _fate(entry, known) == "new_offers"]
 
 
 def list_entries(tables):
@@ -95,7 +97,8 @@ def pagination_reach(tables):
         links = {page["url"]: set() for page in pages}
         for page in pages:
             anchors = [anchor for pager in parse_html(page["body"]).all("div", "pager") for anchor in pager.all("a")]
-            links[page["url"]] |= {resolve(page["url"], anchor.attributes.get("href"))[0] for anchor in anchors} - {None}
+            targets = {resolve(page["url"], anchor.attributes.get("href"))[0] for anchor in anchors}
+            links[page["url"]] |= targets - {None}
         frontier, seen, hops = {url for url in links if url.endswith("&cp=1")}, set(), 0
         while frontier:
             yield from (key | {"url": url, "hops": hops, "fetched": url in links} for url in frontier)
@@ -123,13 +126,15 @@ def run_funnel(tables):
 
 
 def search_run_diff(tables):
-    offers = {key["run_id"]: {(row["site"], row["offer_id"]) for row in rows} for key, rows in grouped(sightings(tables), "run_id")}
+    by_run = grouped(sightings(tables), "run_id")
+    offers = {key["run_id"]: {(row["site"], row["offer_id"]) for row in rows} for key, rows in by_run}
     runs = [run for run in tables.rows("crawl_runs") if run["search_id"] is not None and run["run_id"] in offers]
     for key, ordered in grouped(sorted(runs, key=lambda run: (run["started_at"], run["run_id"])), "search_id"):
         for before, run in pairwise(run["run_id"] for run in ordered):
             for site, offer_id in offers[before] ^ offers[run]:
                 change = "added" if (site, offer_id) in offers[run] else "dropped"
-                yield key | {"run_id": run, "site": site, "offer_id": offer_id, "previous_run_id": before, "change": change}
+                offer = {"site": site, "offer_id": offer_id}
+                yield key | offer | {"run_id": run, "previous_run_id": before, "change": change}
 
 
 def offer_time_on_market(tables):
@@ -157,10 +162,12 @@ def stream_list_detail_match(tables):
     details = defaultdict(list)
     for detail in tables.ok("detail_docs", *JSON_PORTALS):
         details[detail["run_id"], detail["site"], detail["offer_id"]].append(detail)
-    for _, (page, *_) in grouped([row for row in sightings(tables) if row["site"] in JSON_PORTALS], "fetch_id", "offer_id"):
+    listed = [row for row in sightings(tables) if row["site"] in JSON_PORTALS]
+    for _, (page, *_) in grouped(listed, "fetch_id", "offer_id"):
         waits = (
             (detail["fetch_id"], (detail["fetched_at"] - page["fetched_at"]).total_seconds())
             for detail in details[page["run_id"], page["site"], page["offer_id"]]
         )
         fetch_id, wait = next(((fetch_id, wait) for fetch_id, wait in waits if 0 <= wait <= 600), (None, None))
-        yield pick(page, "offer_id site") | {"list_fetch_id": page["fetch_id"], "detail_fetch_id": fetch_id, "wait_s": wait}
+        match = {"list_fetch_id": page["fetch_id"], "detail_fetch_id": fetch_id, "wait_s": wait}
+        yield pick(page, "offer_id site") | match

@@ -6,7 +6,9 @@ import re
 import sys
 from decimal import Decimal
 
-WHITE_SPACE = "".join(char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
+# Python also takes these four control characters for space; Unicode does not.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+WHITE_SPACE = "".join(char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in _SEPARATORS)
 
 
 class Numeral(str):

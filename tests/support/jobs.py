@@ -1,31 +1,20 @@
-"""The library's jobs whose results are known exactly, each with the way to work that result out."""
+"""The jobs whose results are known exactly, each with the way to work that result out."""
 
-import importlib
 import inspect
-import pkgutil
 from pathlib import Path
 
 import rentspark
-from tests.by_hand import html_pages, json_portals, places, result_pages
-
-
-def _jobs():
-    for module in pkgutil.walk_packages(rentspark.__path__, "rentspark."):
-        if module.name.startswith(("rentspark.plans.", "rentspark.streaming.")):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    yield name, function
+from rentspark.jobs import JOBS
+from tests.by_hand import html_pages, items, json_portals, places, result_pages
 
 
 def _by_sql(path):
     return lambda tables: tables.sql(path.read_text(encoding="utf-8"))
 
 
-JOBS = dict(_jobs())
-
 EXPECTED = {path.stem: _by_sql(path) for path in sorted(Path(rentspark.__file__).parent.rglob("*.sql"))} | {
     name: function
-    for module in (html_pages, json_portals, places, result_pages)
+    for module in (html_pages, items, json_portals, places, result_pages)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in JOBS
 }

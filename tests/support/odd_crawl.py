@@ -1,57 +1,31 @@
 """A small crawl in which nearly everything is awkward. All of it, the corrupted texts too, is made up for the tests."""
 
-import json
 import math
-import random
 from datetime import UTC, datetime, timedelta
 
 from rentspark.schemas import CRAWLED, FLAGS
-from tests.by_hand.json_portals import A_CODES, A_KEYS, B_FLAGS, B_NUMBERS, B_TEXTS
+from tests.support.odd_bodies import Dice, OddHtml, OddJson
+from tests.support.odd_values import DEPOSITS, MOVE_IN_DATES, NBSP, NUMERIC_TEXTS, ODD_TEXTS, POSTCODES
 
 START = datetime(2025, 3, 29, 23, 58, tzinfo=UTC)
 
-_NBSP, _WIDE_SPACE, _NONCHARACTER = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", chr(0xFDD0)
-
-NUMERIC_TEXTS = [
-    *["5", " 7 ", f"{_NBSP}8{_WIDE_SPACE}", "\t9\n", "+3", "-0", "0", "007", "5.9", "5.", ".5", "1.200", "1e3", "1E-2"],
-    *["2,5", "1.200,50", "1d", "2.5f", "0x1p3", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "\x017", "", " ", "-", ".", "e5"],
-    *["inf", "-Infinity", "+NaN", "-nan", "true", "2147483648", "9223372036854775807", "9223372036854775808"],
-]
-ODD_TEXTS = [
-    *["", " ", _NBSP, "NULL", "null", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "a\nb", "a\r\nb\r", "\n"],
-    *[" padded\t", "#1, first", "[]", "[sic] it is", '{"a": 1.50}', ": 12.50, true", "Größe 🏡", f"{_NONCHARACTER}5.9"],
-]
-JSON_VALUES = [
-    *["5", "5.9", "-5.9", "12.50", "2.0", "1e3", "1E+2", "-0", "0.0", "1e400", "3000000000", "12345678901234567890123"],
-    *["true", "false", "null", "[]", "[1.5, true]", '{"a": {"b": [null, [2]]}}', '"\\u005b1]"'],
-    *(json.dumps(text, ensure_ascii=len(text) % 2 == 0) for text in NUMERIC_TEXTS + ODD_TEXTS),
-]
-HREFS = [
-    *["/expose/1", "/expose/2#fotos", "../../expose/3", "./a/../../../expose/4", "//www.portal-c.example/expose/5"],
-    *["HTTPS://M.Portal-C.example:8/x#top", "https://portal-c.example@partner.test/", "https://notportal-c.example/"],
-    *["https://ads.test/?to=portal-c.example", "javascript:void(0)", "", "?", "#top", "..", "a//b/.", "?a=1&amp;b=2"],
-]
-DEPOSITS = [
-    *["1.200", "850.5", "850.55", "850.555", "1.200,5", "1.200,- €", "1200,50€", "1.200.300  EUR", "12.34,5", "1,234"],
-    *["3 Kaltmieten", "2,5 monatsmieten", "3NKM", f" 900{_NBSP}", f"900{_NBSP}€", "keine", "€", "1.", "-5", " ", None],
-]
-MOVE_IN_DATES = [
-    *["1.6.2025", "AB 01.06.2025", "ab ab 1.6.2025", "31.02.2025", "29.2.2024", "2025-06-01", "2025-6-1", "1.1.1899"],
-    *["31.12.9999", "0.1.2025", "1.13.2025", " Sofort ", "ab sofort", "IMMEDIATELY", "ab ", "Mitte Mai", _NBSP, None],
-]
-
 _SITES = ["portal_a", "portal_b", "portal_c"]
-_POSTCODES = [10115, 10117, 20095, 20097, 80331, 99999]
-_PLACES = [(52.53, 13.38), (52.535, 13.39), (0.0, 0.0), (-33.9, -70.6), (10.0, 179.999), (10.0, -179.999), (89.999, 20.0)]
+_LEVELS = ["DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL", "Error"]
+_MESSAGES = ["Run closed (done)", "Run closed (a (b))", "Run closed ()", "Says ERROR: no", ""]
+_PLACES = [
+    *[(52.53, 13.38), (52.535, 13.39), (0.0, 0.0), (-33.9, -70.6)],
+    *[(10.0, 179.999), (10.0, -179.999), (89.999, 20.0)],
+]
 _LISTING = "https://www.portal-c.example/liste/zone/mieten?sort=new"
+_PROSE = "Ein helles Zimmer mit Blick über die Dächer 🏡. " * 3
 
 
-class OddCrawl:
-    """Builds every input table from a seed."""
+class OddCrawl(Dice):
+    """Builds every input table from a seed. One offer has a third of all responses and items."""
 
     def __init__(self, seed):
-        self.random = random.Random(seed)
-        self.choose = self.random.choice
+        super().__init__(seed)
+        self.json, self.html = OddJson(self), OddHtml(self)
 
     def tables(self):
         return {
@@ -62,72 +36,47 @@ class OddCrawl:
             "detail_docs": self.delivered([self.detail(no) for no in range(900)]),
             "proxy_pages": self.delivered([self.proxy_page(no) for no in range(30)]),
             "raw_items": self.delivered([self.item(no) for no in range(400)]),
-            "rental": [self.stored_offer(no) for no in self.random.sample(range(1, 900), 400)],
-            "postcode_geo": [self.centre(postcode) for postcode in [*_POSTCODES[:-1], *range(30000, 30020)]],
-            "pages": [{"page_id": no, "html": self.maybe(self.web_page())} for no in range(30)],
+            "rental": [self.stored_offer(no) for no in self.sample(range(1, 900), 400)],
+            "postcode_geo": [self.centre(postcode) for postcode in [*POSTCODES[:-1], *range(30000, 30020)]],
+            "pages": [{"page_id": no, "html": self.maybe(self.html.web_page())} for no in range(30)],
         }
 
-    def chance(self, share):
-        return self.random.random() < share
-
-    def maybe(self, value, otherwise=None):
-        return otherwise if self.chance(0.1) else value
-
-    def some(self, make, most):
-        return [make() for _ in range(self.random.randint(0, most))]
-
     def delivered(self, rows):
-        repeated = rows + self.random.choices(rows, k=len(rows) // 8)
-        return self.random.sample(repeated, len(repeated))
+        repeated = rows + self.choices(rows, k=len(rows) // 8)
+        return self.sample(repeated, len(repeated))
 
     def instant(self):
-        seconds = self.choose([0, 0, 1.5, 3, 60, 120, 180.000001, 600, 600.5, 3600, self.random.randrange(900)])
-        return START + timedelta(days=self.choose([0, 0, 0, 0, 1, 9]), seconds=seconds)
+        seconds = self.choice([0, 0, 1.5, 3, 60, 120, 180.000001, 600, 600.5, 3600, self.randrange(900)])
+        return START + timedelta(days=self.choice([0, 0, 0, 0, 1, 9]), seconds=seconds)
 
     def landing(self, instant):
-        return instant + timedelta(seconds=self.choose([1, 1, 3600, 3601, 15 * 86400]))
+        return instant + timedelta(seconds=self.choice([1, 1, 3600, 3601, 15 * 86400]))
 
     def offer_id(self):
-        return 30 if self.chance(1 / 3) else self.random.randrange(70)
+        return 30 if self.chance(1 / 3) else self.randrange(70)
 
     def response(self, no):
         fetched_at = self.instant()
-        status = self.maybe(200, self.choose([403, 429, 500]))
+        status = self.maybe(200, self.choice([403, 429, 500]))
         return {"fetch_id": no, "status": status, "fetched_at": fetched_at, "landed_at": self.landing(fetched_at)}
 
     def run_and_site(self):
-        run_id = self.random.randrange(12)
-        return {"run_id": run_id, "site": self.maybe(_SITES[run_id % 3], self.choose([*_SITES, "portal_x"]))}
-
-    def json_object(self, members, noise=0.06):
-        """JSON text from keys and the JSON texts of their values; some are left out or replaced by anything."""
-        kept = {key: self.choose(JSON_VALUES) if self.chance(noise) else value for key, value in members.items()}
-        colon, comma = self.choose([(":", ","), (" : ", " ,\n ")])
-        return "{" + comma.join(f'"{key}"{colon}{value}' for key, value in kept.items() if not self.chance(noise / 3)) + "}"
-
-    def json_array(self, make, most):
-        return "[" + ",".join(self.some(lambda: self.maybe(make(), self.choose(JSON_VALUES)), most)) + "]"
-
-    def json_word(self, *words):
-        return json.dumps(self.choose(words))
-
-    def damaged(self, body):
-        broken = [None, "", "[]", "null", "<html>", body[: len(body) // 2], f"{body} x", f"{body},1", '{"a":01.5}']
-        return self.maybe(self.choose([body, body, f" \n{body}\t"]), self.choose(broken))
+        run_id = self.randrange(12)
+        return {"run_id": run_id, "site": self.maybe(_SITES[run_id % 3], self.choice([*_SITES, "portal_x"]))}
 
     def search(self, no):
         return {
             "search_id": no,
-            "site": self.choose([*_SITES, "portal_x"]),
+            "site": self.choice([*_SITES, "portal_x"]),
             "base_url": "https://search.example/?q=a%20b",
-            "categories": self.maybe(self.some(lambda: self.choose(["1", "2", "a b&c", "", None]), 4)),
-            "page_count": self.choose([-1, 0, 1, 3]),
+            "categories": self.maybe(self.some(lambda: self.choice(["1", "2", "a b&c", "", None]), 4)),
+            "page_count": self.choice([-1, 0, 1, 3]),
             "page_size": self.maybe(25),
         }
 
     def run(self, no):
         started_at = self.instant()
-        length = timedelta(seconds=self.choose([-5, 0, 0.5, 60, 60, 600, 4e6]))
+        length = timedelta(seconds=self.choice([-5, 0, 0.5, 60, 60, 600, 4e6]))
         return {
             "run_id": no,
             "search_id": self.maybe(no % 2),
@@ -137,184 +86,103 @@ class OddCrawl:
         }
 
     def log_line(self, run_id, line_no):
-        time = self.maybe(f"{self.instant():%Y-%m-%d %H:%M:%S}", self.choose(["2025-02-30 10:00:00", "2025-03-30 24:00:00"]))
-        progress = f"Progress: {self.random.randrange(9)} pages, 0{line_no} items"
-        messages = [progress, f"{progress}!", "Run closed (done)", "Run closed (a (b))", "Run closed ()", "Says ERROR: no", ""]
-        record = f"{time} [a.b] {self.choose(['DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL', 'Error'])}: {self.choose(messages)}"
-        continuation = self.choose(["", _NBSP, f"  {progress}", " KeyError : 'x': y", "Timeout", ": bare", f" {record}"])
+        impossible = ["2025-02-30 10:00:00", "2025-03-30 24:00:00"]
+        time = self.maybe(f"{self.instant():%Y-%m-%d %H:%M:%S}", self.choice(impossible))
+        progress = f"Progress: {self.randrange(9)} pages, 0{line_no} items"
+        record = f"{time} [a.b] {self.choice(_LEVELS)}: {self.choice([progress, f'{progress}!', *_MESSAGES])}"
+        continuation = self.choice(["", NBSP, f"  {progress}", " KeyError : 'x': y", "Timeout", ": bare", f" {record}"])
         line = continuation if run_id == 5 or self.chance(0.2 * run_id) else record
         return {"run_id": run_id, "line_no": line_no, "line": line, "landed_at": self.instant()}
 
     def list_page(self, no):
-        page = self.response(no) | self.run_and_site() | {"url": f"{_LISTING}&cp={self.random.randint(1, 8)}"}
-
-        def listed_id():
-            return self.choose(["{}", '"{}"', '" {} "', "{}.5"]).format(self.offer_id())
-
-        def offer():
-            title = self.json_word("Helle Wohnung", "Haus", "Loft", "WohnungsTAUSCH", "Swap it", "")
-            return self.json_object({"offer_id": listed_id(), "offer_title": title, "id": "1"})
-
-        def marker():
-            return self.json_object({"objects": self.json_array(lambda: self.json_object({"id": listed_id()}), 3)})
-
+        page = self.response(no) | self.run_and_site() | {"url": f"{_LISTING}&cp={self.randint(1, 8)}"}
         if page["site"] == "portal_c":
-            return page | {"body": self.maybe(self.card_page())}
-        members = {"_embedded": self.json_object({"offers": self.json_array(offer, 6)}), "markers": self.json_array(marker, 4)}
-        return page | {"body": self.damaged(self.json_object(members))}
-
-    def card_page(self):
-        def card():
-            estate_id = self.maybe(f"data-estateid='{self.maybe(self.offer_id(), 'ad')} '", "")
-            link = self.maybe(f'<a name=x></a><A HREF="{self.choose(HREFS)}">flat</a>', "")
-            inner = f'<a href="/agent"></a><div class="clear listitem"><b><a href="/deep"></a></b>{link}</div>'
-            return f'<DIV class="a listitem_wrap" {estate_id}>{inner}</div>'
-
-        cards = self.some(card, 5)
-        ids = self.maybe(f'value="{",".join("1" * self.maybe(len(cards), 9))}"', "")
-        pager = "".join(self.some(lambda: f'<a href="?sort=new&amp;cp={self.random.randint(1, 12)}#top">more</a>', 2))
-        hidden = f"<!-- {card()} --><script>show(`{card()}`)</script>"
-        return f'<input id=estateIds {ids}>{hidden}<div class=listitem_wrapper>{"".join(cards)}</div><div class=pager>{pager}<a>'
+            return page | {"body": self.maybe(self.html.result_page(self.offer_id))}
+        return page | {"body": self.json.damaged(self.json.result_page(self.offer_id))}
 
     def detail(self, no):
         detail, offer_id = self.response(no) | self.run_and_site(), self.offer_id()
         if detail["site"] == "portal_c":
-            return detail | {"url": f"https://www.portal-c.example/expose/{offer_id % 9}", "body": self.maybe(self.offer_page())}
-        body = self.flat_offer(offer_id) if detail["site"] == "portal_a" else self.sectioned_offer(offer_id)
-        return detail | {"offer_id": self.maybe(offer_id), "url": f"https://offers.example/{offer_id}", "body": self.damaged(body)}
-
-    def flat_offer(self, offer_id):
-        members = {key: self.choose(JSON_VALUES) for key in [*A_KEYS, "terrace", "Terrace", "[odd key]"]}
-        members |= {key: self.json_word(*map(str, range(len(meanings))), 1.5) for key, meanings in A_CODES.items()}
-        members |= {"offer_id": str(offer_id), "postcode": self.json_word(*_POSTCODES, "01067"), "city_id": '"8"', "rent_type": "2"}
-        members |= {"rent_costs": self.json_word("700", 850.5), "property_size": "50.50", "images": self.json_word([], [None])}
-        return self.json_object(members | {"offer_in_exchange": self.json_word("0", 1, 2)})
-
-    def sectioned_offer(self, offer_id):
-        def attribute():
-            label = self.json_word("Kaution:", "Deposit", "kaution", "Preis/m² ohne Kaution", "Net Price/m²", "Bezugsfrei ab", "Vacant")
-            return self.json_object({"label": label, "text": self.choose(JSON_VALUES)})
-
-        def section():
-            titles = ["Kosten", "Main criteria", "Hauptkriterien & Costs", "Lage & Ausstattung", "Wohnanlage", "Location"]
-            members = {key: self.choose(JSON_VALUES) for key in ["text", "addressLine1"]} | {
-                "type": self.json_word("TITLE", "MAP", "ATTRIBUTE_LIST", "ATTRIBUTE_LIST", "TEXT_AREA", "TEXT_AREA", "map"),
-                "title": self.json_word(*titles, "Sonstiges / Objektbeschreibung", "Further notes"),
-                "addressLine2": self.json_word("10115 Mitte", "The full address is available from the agent. Mitte"),
-                "location": self.json_object({"lat": "52.50", "lng": '"13.4"'}, noise=0.3),
-                "attributes": self.json_array(attribute, 4),
-            }
-            return self.json_object(members)
-
-        anything = [*B_TEXTS.values(), *B_NUMBERS.values(), "obj_floor", "obj_yearConstructed"]
-        parameters = {key: self.choose(JSON_VALUES) for key in anything} | {key: self.json_word("y", "n", "Y", True) for key in B_FLAGS}
-        parameters |= {"obj_scoutId": f'"{offer_id}"', "obj_zipCode": self.json_word(*_POSTCODES, 9999), "obj_baseRent": '"900"'}
-        parameters |= {"obj_livingSpace": "60", "obj_immotype": self.json_word("haus_miete", "wohnung_miete", "Haus_Miete")}
-        return self.json_object({"sections": self.json_array(section, 9), "adTargetingParameters": self.json_object(parameters)})
-
-    def html_text(self):
-        texts = ["1.234,50 €", "\n 3 ", " 45,5 m² ", "0", "1,2,3", "900&nbsp;€", " ", "a &amp; b < c<br> d", "<b>bold", "x<!-- y -->z"]
-        return self.choose(texts) if self.chance(0.97) else ""
-
-    def offer_page(self):
-        def cost():
-            label = self.choose(["<strong>Kaltmiete</strong>", "<div>Nebenkosten</div>", "Heizkosten (ca.)", "Warmmiete"])
-            value = f"{self.html_text()}<strong>{self.html_text()}</strong>"
-            return f'<div class="datarow"><div class=datalabel>{label}</div><div class="right datacontent">{value}</div></div>'
-
-        def block(label=None, opening=""):
-            labels = ["Kaution", "Objektbeschreibung", "Ausstattung", " Sonstiges ", "KFZ Stellplatz", "Stichworte", "Lagebeschreibung"]
-            heading = self.maybe(f"<div class='section_label'>{label or self.choose(labels)}</div>", "")
-            paragraphs = "".join(self.some(lambda: f"<p>{self.html_text()}{self.choose(['</p>', '</P>loose', ''])}", 3))
-            content = f'<div class="section_content"><div><p>deep</p></div>{opening}{paragraphs}</div>'
-            return f'<DIV CLASS="section_wrapper">{heading}{content}</DIV>'
-
-        address = self.choose([" 10115 Mitte", "01067 Altstadt", "1011 Ort", "101157", ""])
-        facts = f"<div><strong>{self.html_text()}</strong></div><div>{self.html_text()}</div><div>{self.html_text()}</div>"
-        parts = [
-            "<META content='Haus &amp; \"Hof\" > 1' property=og:title /><meta property='og:image' content=''>",
-            f'<div class="left quickfacts"><h1>Haus</h1><div class=location><span>{address}</span><span>Karte</span></div>'
-            f"<div class=merkmale>{self.html_text()}</div></div>",
-            f'<div class="hardfacts">{facts}</div><div><h2>Energie</h2>{cost()}</div>',
-            f"<div>{self.maybe('', cost())}<h2>Preise &amp; Kosten</h2>{''.join(self.some(cost, 4))}</div>",
-            block("<h2>Immobilie</h2>", "<p></p><p> Online-ID: k1 </p>"),
-            block("Wohnanlage", "<p>Baujahr: 1984 "),
-            *self.some(block, 5),
-        ]
-        return "<!DOCTYPE html><html><style>p > a {}</style>" + "".join(part for part in parts if self.chance(0.96))
+            url = f"https://www.portal-c.example/expose/{offer_id % 9}"
+            return detail | {"url": url, "body": self.maybe(self.html.offer_page())}
+        body = self.json.flat_offer(offer_id) if detail["site"] == "portal_a" else self.json.sectioned_offer(offer_id)
+        url = f"https://offers.example/{offer_id}"
+        return detail | {"offer_id": self.maybe(offer_id), "url": url, "body": self.json.damaged(body)}
 
     def proxy_page(self, no):
-        def row():
-            contents = ["192.0.2.1", " 8080 ", "", "<b>80</b>", "A &amp; B", "<table><tr><td>x<td>y<tr><td>z</table>"]
-            cells = self.some(lambda: f"<td>{self.choose(contents)}{self.choose(['</td>', ''])}", 4)
-            return f"<tr>{self.maybe('', '<th>no.</th>')}{''.join(cells)}{self.choose(['</tr>', ''])}"
+        body, url = self.html.table_page(), f"https://lists.example/{no % 12}"
+        return self.response(no) | {"url": url, "body": self.maybe(body, self.choice([None, ""]))}
 
-        table = f"<table id='proxylisttable'><thead><tr><th>Address</th><th></th></thead><tbody>{''.join(self.some(row, 9))}</table>"
-        body = f"<table class=menu>{row()}{row()}</table>{self.maybe(table, '')}"
-        return self.response(no) | {"url": f"https://lists.example/{no % 12}", "body": self.maybe(body, self.choose([None, ""]))}
-
-    def web_page(self):
-        pieces = ["<nav><ul><li><a href='/a?b=1&amp;c'>a<li><a href=''>b</ul></nav>", "<article>", "</article>", "<div class='x ad'>"]
-        pieces += ["</div>", "<div class=advert>", "<p>", "</p>", "<title> Tom &amp; Ann </title>", '<script>"</p>"</script>']
-        return "<HTML LANG=de>" + "".join(self.some(lambda: self.choose(pieces) + self.html_text(), 25))
+    def extra_field(self):
+        return {"name": self.choice(["attic", "Attic", "title", None]), "value": self.choice(["1", NBSP, None])}
 
     def item(self, no):
         scraped_at = self.instant()
-        values = {name: self.maybe(self.choose(ODD_TEXTS if kind == "string" else NUMERIC_TEXTS)) for name, kind in CRAWLED.items()}
+        values = {
+            name: self.maybe(self.choice(ODD_TEXTS if kind == "string" else NUMERIC_TEXTS))
+            for name, kind in CRAWLED.items()
+        }
         usable = {
-            "offer_id": self.choose(["{}", " 0{}"]).format(self.offer_id()),
-            "kaltmiete": self.choose(["700", "700.0", "7e2", "750"]),
+            "offer_id": self.choice(["{}", " 0{}"]).format(self.offer_id()),
+            "kaltmiete": self.choice(["700", "700.0", "7e2", "750"]),
             "area": "50.5",
-            "postcode": str(self.choose(_POSTCODES)),
+            "postcode": str(self.choice(POSTCODES)),
         }
-        extra = self.some(lambda: {"name": self.choose(["attic", "Attic", "title", None]), "value": self.choose(["1", _NBSP, None])}, 3)
-        return values | {name: self.maybe(value, values[name]) for name, value in usable.items()} | {
+        extra_fields = self.some(self.extra_field, 3)
+        values |= {name: self.maybe(value, values[name]) for name, value in usable.items()}
+        return values | {
             "item_id": no,
-            "run_id": self.random.randrange(4),
-            "site": self.choose(_SITES[:2]),
+            "run_id": self.randrange(4),
+            "site": self.choice(_SITES[:2]),
             "url": f"https://offers.example/{no}",
             "scraped_at": scraped_at,
             "landed_at": self.landing(scraped_at),
-            "extra_fields": self.choose([None, None, None, [], [], [], extra]),
+            "extra_fields": self.choice([None, None, None, [], [], [], extra_fields]),
         }
 
     def stored_offer(self, rental_id):
-        north, east = self.choose(_PLACES[:2] if self.chance(0.6) else _PLACES)
-        spread = self.choose([0, 0, 0.001, 0.02])
-        north, east = (degrees + self.random.uniform(-spread, spread) for degrees in (north, east))
-        rent = self.maybe(self.choose([700.0, 700.0, 710.5, 720.0, 720.01, 9000.0]), self.choose([0.0, -0.0, -5.0, math.inf, math.nan]))
-        area = self.choose([39.0, 40.0, 40.0, 40.5, 80.0, self.random.uniform(20, 120)])
-        prose = "Ein helles Zimmer mit Blick über die Dächer 🏡. " * 3
-        return {flag: self.choose([0, 1, 1, 2]) for flag in FLAGS} | {
+        north, east = self.choice(_PLACES[:2] if self.chance(0.6) else _PLACES)
+        spread = self.choice([0, 0, 0.001, 0.02])
+        north, east = (degrees + self.uniform(-spread, spread) for degrees in (north, east))
+        rent = self.choice([700.0, 700.0, 710.5, 720.0, 720.01, 9000.0])
+        rent = self.maybe(rent, self.choice([0.0, -0.0, -5.0, math.inf, math.nan]))
+        area = self.choice([39.0, 40.0, 40.0, 40.5, 80.0, self.uniform(20, 120)])
+        addresses = [None, " ", "Äußere Straße 1", f" äußere{NBSP} straße 1\n", f"Weg {rental_id % 50}"]
+        return {flag: self.choice([0, 1, 1, 2]) for flag in FLAGS} | {
             "rental_id": rental_id,
-            "site": self.choose(_SITES[:2]),
-            "offer_id": self.maybe(2**60 + self.random.randrange(900), self.random.randrange(-3, 25)),
-            "title": self.maybe(self.choose(ODD_TEXTS)),
+            "site": self.choice(_SITES[:2]),
+            "offer_id": self.maybe(2**60 + self.randrange(900), self.randrange(-3, 25)),
+            "title": self.maybe(self.choice(ODD_TEXTS)),
             "url": f"https://offers.example/{rental_id}",
             "property_type": self.maybe("Wohnung"),
+            "warmmiete": [None, 801.0, 850.0, 600.0, math.nan][rental_id % 5],
             "kaltmiete": rent,
+            "nebenkosten": [None, 100.0, 100.0][rental_id % 3],
+            "heizungskosten": [None, 50.0][rental_id % 2],
             "area": area,
             "preis_qm_kalt": rent / area,
-            "num_rooms": self.choose([2.0, 2.0, 2.5]),
-            "postcode": self.choose([*_POSTCODES, *_POSTCODES[:1] * 4]),
-            "geo_latitude": self.maybe(north, self.choose([None, math.nan, 91.0, math.inf])),
-            "geo_longitude": self.maybe(east, self.choose([None, math.nan, east])),
-            "address": self.choose([None, " ", "Äußere Straße 1", f" äußere{_NBSP} straße 1\n", f"Weg {rental_id % 50}"]),
-            "freetext_property_description": self.choose([None] * 9 + [prose, prose.title(), prose[:100], prose[:99]]),
-            "kaution": self.choose(DEPOSITS),
-            "available_from_date": self.choose(MOVE_IN_DATES),
+            "num_rooms": self.choice([2.0, 2.0, 2.5]),
+            "postcode": self.choice([*POSTCODES, *POSTCODES[:1] * 4]),
+            "geo_latitude": self.maybe(north, self.choice([None, math.nan, 91.0, math.inf])),
+            "geo_longitude": self.maybe(east, self.choice([None, math.nan, east])),
+            "address": self.choice(addresses),
+            "freetext_property_description": self.choice(
+                [None] * 9 + [_PROSE, _PROSE.title(), _PROSE[:100], _PROSE[:99]]
+            ),
+            "kaution": self.choice(DEPOSITS),
+            "available_from_date": self.choice(MOVE_IN_DATES),
             "pets_allowed": 0,
-            "energy_building_year": self.choose([0, 1905, 2015, 9999]),
-            "loaded_at": START - timedelta(days=self.choose([0, 0, 29, 57, 120, 365, 394])),
+            "energy_building_year": self.choice([0, 1905, 2015, 9999]),
+            "loaded_at": START - timedelta(days=self.choice([0, 0, 29, 57, 120, 365, 394])),
         }
 
     def centre(self, postcode):
-        north, east = self.choose(_PLACES[:5])
+        north, east = self.choice(_PLACES[:5])
         return {
             "postcode": postcode,
-            "latitude": self.maybe(north + postcode % 3 / 100, self.choose([None, math.nan])),
+            "latitude": self.maybe(north + postcode % 3 / 100, self.choice([None, math.nan])),
             "longitude": self.maybe(east),
-            "district": self.choose(["Mitte", "", None]),
-            "city": self.choose(["Altstadt", "Neustadt", "unknown", None]),
-            "state_name": self.choose(["Nord", "Süd", None]),
+            "district": self.choice(["Mitte", "", None]),
+            "city": self.choice(["Altstadt", "Neustadt", "unknown", None]),
+            "state_name": self.choice(["Nord", "Süd", None]),
         }

@@ -1,8 +1,9 @@
-"""Running sources by name, from Python and from the command line."""
+"""Running sources, jobs and streams by name, from Python and from the command line."""
 
 import pytest
 
 from rentspark.cli import main
+from rentspark.jobs import JOBS
 from rentspark.plans.loading.catalogue import SOURCES, UnknownNameError, run_sources
 from tests.support.odd_crawl import START
 from tests.support.tables import land, pick, stored
@@ -26,7 +27,9 @@ def test_an_unknown_source_is_refused_before_anything_is_written(spark, data_dir
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("override", [{"sink": "x"}, {"priorities": {"x": 1}}, {"settings": {"x": 1}}])
+@pytest.mark.parametrize(
+    "override", [{"sink": "x"}, {"priorities": {"x": 1}}, {"settings": {"x": 1}}, {"settings": {"notation": "x"}}]
+)
 def test_an_unknown_override_is_refused(override):
     with pytest.raises(UnknownNameError):
         SOURCES["items"].overridden(**override)
@@ -43,6 +46,14 @@ def test_priorities_decide_the_order_of_stages(spark, data_dir):
     assert run_sources(spark, ["mine"], data_dir, sources={"mine": source})["mine"].isEmpty()
 
 
+def test_german_notation_is_read_on_request(spark, data_dir):
+    item = {"item_id": 9, "site": "portal_a", "offer_id": "2", "scraped_at": START, "postcode": "10115"}
+    land(data_dir, raw_items=[item | {"kaltmiete": "1.200", "area": "62,5", "geo_latitude": "52.520"}])
+    source = SOURCES["items"].overridden(priorities={"geocode": None}, settings={"notation": "german"})
+    offer = run_sources(spark, ["mine"], data_dir, sources={"mine": source})["mine"].where("offer_id = 2").first()
+    assert (offer.kaltmiete, offer.area, offer.geo_latitude) == (1200, 62.5, 52.52)
+
+
 def test_the_command_lists_every_source(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(SOURCES)
@@ -62,3 +73,29 @@ def test_the_command_explains_a_mistake(data_dir, tmp_path, capsys, mistake):
         main(["run", *mistake, "--input", data_dir, "--output", f"{tmp_path}/out"])
     assert "error:" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
+
+
+def test_the_command_lists_every_job(capsys):
+    main(["jobs"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_the_command_keeps_the_results_of_jobs_beside_what_they_write(spark, data_dir, tmp_path):
+    main(["job", "offer_rent_history", "unknown_field_check", "--input", data_dir, "--output", f"{tmp_path}/out"])
+    history = stored(spark, tmp_path / "out/results/offer_rent_history")
+    assert sorted(version["kaltmiete"] for version in history) == [500, 600]
+    assert len(stored(spark, tmp_path / "out/rent_history")) == 2
+    assert stored(spark, tmp_path / "out/results/unknown_field_check") == []
+
+
+def test_the_command_works_off_a_stream(spark, data_dir, tmp_path):
+    main(["stream", "latest_offer_state", "--once", "--input", data_dir, "--output", f"{tmp_path}/out"])
+    (offer,) = stored(spark, tmp_path / "out/offer_state")
+    assert pick(offer, "first_rent kaltmiete") == {"first_rent": 500, "kaltmiete": 600}
+
+
+def test_the_command_compacts_landed_files(spark, tmp_path):
+    (tmp_path / "in/2025-03-01").mkdir(parents=True)
+    (tmp_path / "in/2025-03-01/7.html").write_text("<p>")
+    main(["compact", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
+    assert [row["body"] for row in stored(spark, tmp_path / "out/landed_documents")] == ["<p>"]

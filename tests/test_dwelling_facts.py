@@ -9,9 +9,17 @@ from tests.by_hand.html_pages import OfferPage
 from tests.support.tables import frame, rows_of
 
 LABELLED = {
-    "Etagenwohnung\n12. OG\nBezug: ab 1.6.2025": {"dwelling_type": "flat", "floor_level": 12, "move_in_on": date(2025, 6, 1)},
+    "Etagenwohnung\n12. OG\nBezug: ab 1.6.2025": {
+        "dwelling_type": "flat",
+        "floor_level": 12,
+        "move_in_on": date(2025, 6, 1),
+    },
     "Maisonettewohnung im Hochparterre": {"dwelling_type": "maisonette", "floor_level": 0, "move_in_kind": "missing"},
-    "Loft\nSouterrain\nBezug:  Sofort": {"floor_level": -1, "move_in_kind": "immediate", "move_in_on": date(2025, 11, 3)},
+    "Loft\nSouterrain\nBezug:  Sofort": {
+        "floor_level": -1,
+        "move_in_kind": "immediate",
+        "move_in_on": date(2025, 11, 3),
+    },
     "Studio on the 2nd floor, available from 2026-01-15": {"floor_level": 2, "move_in_on": date(2026, 1, 15)},
     "Bezug: Mitte März": {"move_in_kind": "approximate", "move_in_on": date(2026, 3, 15)},
     "Bezug: Ende Oktober": {"move_in_on": date(2025, 10, 28)},
@@ -45,6 +53,7 @@ def test_nearly_every_described_dwelling_of_a_crawl_is_recognised(spark, sample)
     complete = [
         row
         for row in described
-        if row.dwelling_type and row.floor_level is not None and row.fittings and row.move_in_kind not in ("other", "missing")
+        if row.dwelling_type and row.floor_level is not None and row.fittings
+        if row.move_in_kind not in ("other", "missing")
     ]
     assert len(complete) >= 0.95 * len(described) > 0

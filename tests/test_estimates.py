@@ -60,7 +60,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, tables):
         if is_finite(row["preis_qm_kalt"]) and row["preis_qm_kalt"] > 0:
             prices[cities.get(row["postcode"]) or "unknown"].append(row["preis_qm_kalt"])
     estimates = sorted(approx_rent_quantiles(spark, tables.data_dir).collect())
-    assert [row[:3] for row in estimates] == [(city, pct, len(prices[city])) for city in sorted(prices) for pct in PERCENTILES]
+    expected = [(city, pct, len(prices[city])) for city in sorted(prices) for pct in PERCENTILES]
+    assert [row[:3] for row in estimates] == expected
     assert estimates == sorted(estimates, key=lambda row: (row.city, row.price))
     for row in estimates:
         ordered, wanted, slack = sorted(prices[row.city]), row.offers * row.pct / 100, row.offers / 100 + 1

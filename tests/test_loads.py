@@ -5,13 +5,14 @@ import json
 
 import pytest
 
+from rentspark.jobs import JOBS
 from rentspark.plans.loading import exports, loads, maintenance
 from rentspark.plans.loading.batches import WeeklyLoad, stage_weeks
 from rentspark.schemas import OFFER, TABLES
 from rentspark.sinks.table import Table
 from rentspark.sources.tables import read_table
 from tests.by_hand import json_portals, result_pages
-from tests.support.jobs import EXPECTED, JOBS
+from tests.support.jobs import EXPECTED
 from tests.support.odd_crawl import START
 from tests.support.tables import assert_same_rows, files_of, land, lines_of, pick, rows_of, stored
 
@@ -103,7 +104,11 @@ def test_without_items_there_is_a_csv_header_but_no_json_feed(spark, empty, tmp_
 
 
 def test_landed_files_are_read_whole_and_unchanged(spark, tmp_path):
-    bodies = {"2025-03-01/7.html": "\N{BYTE ORDER MARK} <p>Größe\r\n\n", "2025-03-02/8.html": "x", "2025-03-02/9.html": "x"}
+    bodies = {
+        "2025-03-01/7.html": "\N{BYTE ORDER MARK} <p>Größe\r\n\n",
+        "2025-03-02/8.html": "x",
+        "2025-03-02/9.html": "x",
+    }
     for name, body in bodies.items():
         (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in box" / name).write_bytes(body.encode())

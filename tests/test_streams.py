@@ -2,9 +2,10 @@
 
 import pytest
 
+from rentspark.jobs import JOBS
 from rentspark.streaming.monitoring import start_run_progress
 from tests.by_hand import json_portals
-from tests.support.jobs import EXPECTED, JOBS
+from tests.support.jobs import EXPECTED
 from tests.support.tables import assert_same_rows, land, pick, rows_of, stored
 
 STREAMED = ("list_pages", "detail_docs", "raw_items", "crawl_logs")
@@ -47,7 +48,8 @@ def test_a_running_stream_follows_a_growing_log(spark, tmp_path):
         line = {"run_id": 1, "line_no": line_no, "line": f"2025-03-03 10:00:00 [engine] INFO: {message}"}
         return land(tmp_path / "in", crawl_logs=[line])
 
-    job = start_run_progress(spark, log(1, "Progress: 2 pages, 3 items"), f"{tmp_path}/out", {"processingTime": "1 second"})
+    data_dir = log(1, "Progress: 2 pages, 3 items")
+    job = start_run_progress(spark, data_dir, f"{tmp_path}/out", {"processingTime": "1 second"})
     try:
         job.query.processAllAvailable()
         assert tuple(job.result().first()) == (1, 1, 0, 2, 3, "running")

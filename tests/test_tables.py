@@ -11,7 +11,7 @@ from rentspark.schemas import UnknownColumnsError
 from rentspark.session import output_folder, setting, shared_folder
 from rentspark.sinks.formats import CSV, JSON_LINES
 from rentspark.sinks.table import ConcurrentWriteError, KeyedTable, Table
-from tests.support.odd_crawl import ODD_TEXTS
+from tests.support.odd_values import ODD_TEXTS
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 

@@ -13,7 +13,7 @@ from rentspark.functions.numbers import german_amount, integer, number
 from rentspark.functions.text import WHITE_SPACE, is_blank, trim
 from rentspark.operators.json_documents import with_tokens
 from tests.by_hand import values
-from tests.support.odd_crawl import JSON_VALUES, NUMERIC_TEXTS, ODD_TEXTS
+from tests.support.odd_values import JSON_VALUES, NUMERIC_TEXTS, ODD_TEXTS
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 # Every example is a whole table, so a few of them try many values.
