@@ -66,8 +66,10 @@ def extract_html(pages: DataFrame, column: str, rules: Mapping[str, Rule]) -> Da
 
     @F.arrow_udf(schema)
     def apply_rules(sources: pa.Array) -> pa.Array:
-        known_tags = KnownTags(patterns)
-        return pa.array([_take(Page(source.as_py() or "", known_tags), ROOT, rules) for source in sources], arrow_type)
+        # A crawl fetches the same page again and again, so equal pages of a batch are read together.
+        distinct, known_tags = sources.fill_null("").dictionary_encode(), KnownTags(patterns)
+        results = [_take(Page(source.as_py(), known_tags), ROOT, rules) for source in distinct.dictionary]
+        return pa.array(results, arrow_type).take(distinct.indices)
 
     return pages.withColumn("page", evaluated_once(apply_rules(column)))
 

@@ -61,7 +61,8 @@ def with_shape(rows: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def shapes(bodies: pa.Array) -> pa.Array:
-        return pa.array([_shape(body.as_py()) for body in bodies], pa.string())
+        distinct = bodies.dictionary_encode()
+        return pa.array([_shape(body.as_py()) for body in distinct.dictionary], pa.string()).take(distinct.indices)
 
     return rows.withColumn("shape", shapes("body"))
 
@@ -80,10 +81,10 @@ def _only_value(values: str) -> Column:
     return F.when(F.size(values) == 1, F.get(values, 0))
 
 
-def _shape(body: str | None) -> str | None:
+def _shape(body: str) -> str | None:
     try:
         # Reading NaN and Infinity with int() refuses them, as JSON does.
-        root = json.loads(body or "", parse_int=float, parse_constant=int)
+        root = json.loads(body, parse_int=float, parse_constant=int)
     except (ValueError, RecursionError):
         return None
     if not isinstance(root, dict):

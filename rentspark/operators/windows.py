@@ -1,12 +1,14 @@
 """Window functions over keys that may have too many rows for one task.
 
-A plain window sorts all rows of a hot key in a single task. Here each key's rows are cut into chunks that are handled
-apart. Only the first and last row of each chunk, its edges, meet in one task to pass values from chunk to chunk. The
-input is read once and never joined.
+A plain window sorts all rows of a hot key in a single task. Here the rows are cut into ranges of about equal size,
+however keys and times are spread, and these chunks are handled apart. Only a key's first and last row in each chunk,
+the edges, meet in one task to pass values from chunk to chunk. The rows take a single path through the plan, so every
+step sees the same cuts.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +19,6 @@ from rentspark.functions.columns import ColumnOrName
 Aggregate = Callable[[ColumnOrName], Column]
 
 _CHUNKS_PER_PARTITION = 4
-_BOOKKEEPING = ("_chunk", "_opens", "_closes", "_lane")
 
 # How the aggregate of all earlier chunks is merged with the running one within a chunk. Either may be null.
 _MERGE = {
@@ -28,22 +29,26 @@ _MERGE = {
 
 
 class ChunkedWindow:
-    """The rows of each of `keys` in `order`, which must have no ties.
+    """Adds window columns to the rows of each of `keys` in `order`, which must have no ties.
 
-    `chunk` is never null and never falls along `order`, such as the hour of a timestamp.
+    Chain the columns that are wanted, then call `rows`.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName], chunk: Column):
-        self._chunk = chunk
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
         self._in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
         self._across_chunks = Window.partitionBy(*keys, "_lane").orderBy(*order)
+        edges = {
+            "_opens": F.lag(F.lit(False), default=True).over(self._in_chunk),
+            "_closes": F.lead(F.lit(False), default=True).over(self._in_chunk),
+        }
+        # The edges of a key share the null lane, while other rows stay among those of their chunk.
+        lane = F.when(~(F.col("_opens") | F.col("_closes")), F.col("_chunk"))
+        chunked = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+        self._rows = chunked.withColumns(edges).withColumn("_lane", lane)
 
     def with_neighbours(
-        self,
-        rows: DataFrame,
-        previous: Mapping[str, ColumnOrName] | None = None,
-        following: Mapping[str, ColumnOrName] | None = None,
-    ) -> DataFrame:
+        self, previous: Mapping[str, ColumnOrName] | None = None, following: Mapping[str, ColumnOrName] | None = None
+    ) -> Self:
         """Add `lag` and `lead` columns, each given as its new name and the value to take."""
         shifts = {name: (F.lag(value), "_opens") for name, value in (previous or {}).items()}
         shifts |= {name: (F.lead(value), "_closes") for name, value in (following or {}).items()}
@@ -52,35 +57,31 @@ class ChunkedWindow:
             name: F.when(F.col(edge), shift.over(self._across_chunks)).otherwise(F.col(name))
             for name, (shift, edge) in shifts.items()
         }
-        return self._chunked(rows, inside).withColumns(across).drop(*_BOOKKEEPING)
+        self._rows = self._rows.withColumns(inside).withColumns(across)
+        return self
 
-    def with_running(self, rows: DataFrame, name: str, aggregate: Aggregate, value: ColumnOrName) -> DataFrame:
+    def with_running(self, name: str, aggregate: Aggregate, value: ColumnOrName) -> Self:
         """Add the `F.sum`, `F.min` or `F.max` of `value` from the key's first row up to each row."""
         up_to_row = self._in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before_edge = self._across_chunks.rowsBetween(Window.unboundedPreceding, -1)
         chunk_total = F.when(F.col("_closes"), F.col("_so_far"))
-        return (
-            self._chunked(rows, {"_so_far": aggregate(value).over(up_to_row)})
+        self._rows = (
+            self._rows.withColumn("_so_far", aggregate(value).over(up_to_row))
             .withColumn("_earlier", aggregate(chunk_total).over(before_edge))
             .withColumn(name, _MERGE[aggregate](F.first("_earlier").over(up_to_row), F.col("_so_far")))
-            .drop(*_BOOKKEEPING, "_so_far", "_earlier")
+            .drop("_so_far", "_earlier")
         )
+        return self
 
-    def _chunked(self, rows: DataFrame, inside: Mapping[str, Column]) -> DataFrame:
-        """Compute `inside` per chunk. The edges of a key then share the null lane; other rows keep their chunk's."""
-        opens = F.lag(F.lit(False), default=True).over(self._in_chunk)
-        closes = F.lead(F.lit(False), default=True).over(self._in_chunk)
-        return (
-            rows.withColumn("_chunk", self._chunk)
-            .withColumns({"_opens": opens, "_closes": closes, **inside})
-            .withColumn("_lane", F.when(~(F.col("_opens") | F.col("_closes")), F.col("_chunk")))
-        )
+    def rows(self) -> DataFrame:
+        """The rows with the added columns."""
+        return self._rows.drop("_chunk", "_opens", "_closes", "_lane")
 
 
 def with_even_chunks(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add a chunk number for a numeric column whose spread is unknown, by cutting it at its quantiles.
 
-    This reads the column once. The cuts are then fixed, so recomputed partitions get the same numbers.
+    This reads the column once. The cuts are then fixed, so several branches of a plan get the same numbers.
     """
     chunks = _CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile(column, [step / chunks for step in range(1, chunks)], 0.25 / chunks)

@@ -12,9 +12,6 @@ from rentspark.sinks.feeds import write_report
 from rentspark.sources.logs import is_error, last_logged, parse_lines
 from rentspark.sources.tables import read_table
 
-# A log is read in blocks of this many lines, so that a long one is not left to one task.
-_BLOCK_LINES = 4096
-
 
 def crawl_log_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One line of statistics per run: size and span of its log, warnings, errors, last counters and how it ended.
@@ -48,9 +45,9 @@ def error_records(crawl_logs: DataFrame) -> DataFrame:
         F.when(is_error(), F.struct("message", "logged_at")).alias("error"),
         F.when(~is_record, F.substring_index("line", ":", 1)).alias("trace"),
     )
-    log_file = ChunkedWindow(["run_id"], ["line_no"], F.floor(F.col("line_no") / _BLOCK_LINES))
+    log_file = ChunkedWindow(lines, ["run_id"], ["line_no"]).with_running("record_no", F.max, "starts_record")
     return (
-        log_file.with_running(lines, "record_no", F.max, "starts_record")
+        log_file.rows()
         .where(F.isnotnull("error") | F.isnotnull("trace"))
         .groupBy("run_id", "record_no")
         .agg(F.max("error").alias("error"), trim(last_logged("trace")).alias("error_type"))

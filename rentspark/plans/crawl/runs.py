@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.functions.dates import HOUR, time_slot
 from rentspark.functions.text import digest
 from rentspark.operators.intervals import overlapping_pairs
 from rentspark.operators.joins import lookup_join
@@ -58,9 +57,10 @@ def refetched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("site", "url", "run_id", *RESPONSE_ORDER, digest(F.coalesce("body", F.lit(""))).alias("content"))
         .distinct()
     )
-    history = ChunkedWindow(["site", "url"], RESPONSE_ORDER, time_slot("fetched_at", HOUR))
     return (
-        history.with_neighbours(responses, previous={"content_before": "content"})
+        ChunkedWindow(responses, ["site", "url"], RESPONSE_ORDER)
+        .with_neighbours(previous={"content_before": "content"})
+        .rows()
         .withColumn("is_change", F.col("content") != F.col("content_before"))
         .groupBy("site", "url")
         .agg(
@@ -85,19 +85,30 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = checkpoint(_run_intervals(read_table(spark, data_dir, "crawl_runs"), details))
     sizes = runs.select("id", "size")
     pairs = lookup_join(overlapping_pairs(runs, "search_id"), sizes, ["id"])
-    pairs = lookup_join(pairs, sizes.toDF("other_id", "other_size"), ["other_id"])
+    pairs = checkpoint(lookup_join(pairs, sizes.toDF("other_id", "other_size"), ["other_id"]))
+    return pairs.join(_shared_urls(pairs, details), ["id", "other_id"], "left").select(
+        F.col("id").alias("run_id"),
+        F.col("other_id").alias("other_run_id"),
+        "search_id",
+        "overlap_s",
+        F.zeroifnull("count").alias("shared_urls"),
+    )
+
 
-    # The urls of the smaller run are looked up in the larger one. Joining on the url alone would pair up all the
-    # runs that fetched a promoted offer.
+def _shared_urls(pairs: DataFrame, detail_docs: DataFrame) -> DataFrame:
+    """Count the urls of each pair's smaller run that the larger one has too.
+
+    Joining on the url alone would pair up all the runs that fetched a promoted offer.
+    """
     is_smaller, one, other = F.col("size") <= F.col("other_size"), F.col("id"), F.col("other_id")
     sides = {"smaller": F.when(is_smaller, one).otherwise(other), "larger": F.when(is_smaller, other).otherwise(one)}
-    urls = ok_responses(details).select("run_id", "url").distinct()
+    urls = ok_responses(detail_docs).select("run_id", "url").distinct()
     return (
         pairs.withColumns(sides)
-        .join(urls.toDF("smaller", "url"), "smaller", "left")
-        .join(urls.toDF("larger", "url").withColumn("is_shared", F.lit(True)), ["larger", "url"], "left")
-        .groupBy(one.alias("run_id"), other.alias("other_run_id"), "search_id", "overlap_s")
-        .agg(F.count("is_shared").alias("shared_urls"))
+        .join(urls.toDF("smaller", "url"), "smaller")
+        .join(urls.toDF("larger", "url"), ["larger", "url"], "left_semi")
+        .groupBy("id", "other_id")
+        .count()
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.functions.dates import MINUTE, seconds_between, time_slot, utc_week
+from rentspark.functions.dates import seconds_between, utc_week
 from rentspark.operators.quantiles import exact_quantiles
 from rentspark.operators.windows import ChunkedWindow
 from rentspark.sources.tables import REFUSALS, RESPONSE_ORDER, read_table
@@ -20,7 +20,7 @@ _MOST_REPORTED = 200
 
 def request_delay_audit(spark: SparkSession, data_dir: str, delay_s: float = REQUEST_DELAY_S) -> DataFrame:
     """Per run: how many gaps between its responses were below the delay, and their minimum, median and maximum."""
-    responses = _timeline().with_neighbours(_all_responses(spark, data_dir), previous={"before": "fetched_at"})
+    responses = _timelines(spark, data_dir).with_neighbours(previous={"before": "fetched_at"}).rows()
     gap = seconds_between("before", "fetched_at")
     audit = exact_quantiles(
         responses,
@@ -41,7 +41,7 @@ def refusal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_refused = F.col("status").isin(*REFUSALS)
     answers = (~is_refused).cast("int")
     refused_at = F.when(is_refused, F.col("fetched_at"))
-    responses = _timeline().with_running(_all_responses(spark, data_dir), "answers_so_far", F.sum, answers)
+    responses = _timelines(spark, data_dir).with_running("answers_so_far", F.sum, answers).rows()
     return (
         responses.groupBy("run_id", (F.col("answers_so_far") - answers).alias("answers_before"))
         .agg(
@@ -69,13 +69,9 @@ def approx_frequent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result pages and details together, each once. The two tables may use the same fetch_id."""
+def _timelines(spark: SparkSession, data_dir: str) -> ChunkedWindow:
+    """Every run's result pages and details in order of time, each once. The two tables may use the same fetch_id."""
     columns = ["run_id", *RESPONSE_ORDER, "status"]
     pages = read_table(spark, data_dir, "list_pages").select(*columns, F.lit(False).alias("is_detail"))
     details = read_table(spark, data_dir, "detail_docs").select(*columns, F.lit(True).alias("is_detail"))
-    return pages.unionByName(details).distinct()
-
-
-def _timeline() -> ChunkedWindow:
-    return ChunkedWindow(["run_id"], [*RESPONSE_ORDER, "is_detail"], time_slot("fetched_at", MINUTE))
+    return ChunkedWindow(pages.unionByName(details).distinct(), ["run_id"], [*RESPONSE_ORDER, "is_detail"])

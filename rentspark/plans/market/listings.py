@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentspark.functions.columns import decode
-from rentspark.functions.dates import HOUR, time_slot, utc_day, utc_week
+from rentspark.functions.dates import utc_day, utc_week
 from rentspark.operators.joins import lookup_join
 from rentspark.operators.ranking import top_per_key
 from rentspark.operators.windows import ChunkedWindow
@@ -41,15 +41,13 @@ def offer_rent_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Consecutive items with the same rent form one version; a rent that returns later starts a new one.
     """
-    crawls = ChunkedWindow(OFFER_KEY, ITEM_ORDER, time_slot("scraped_at", HOUR))
-    items = crawls.with_neighbours(
-        rent_observations(read_table(spark, data_dir, "raw_items")),
-        previous={"rent_before": "kaltmiete"},
-        following={"rent_after": "kaltmiete", "next_at": "scraped_at"},
-    )
+    items = rent_observations(read_table(spark, data_dir, "raw_items"))
     opens_version, closes_version = ~F.equal_null("rent_before", "kaltmiete"), ~F.equal_null("rent_after", "kaltmiete")
     history = (
-        crawls.with_running(items, "version_no", F.sum, opens_version.cast("int"))
+        ChunkedWindow(items, OFFER_KEY, ITEM_ORDER)
+        .with_neighbours({"rent_before": "kaltmiete"}, following={"rent_after": "kaltmiete", "next_at": "scraped_at"})
+        .with_running("version_no", F.sum, opens_version.cast("int"))
+        .rows()
         .groupBy(*OFFER_KEY, F.col("version_no").cast("int").alias("version_no"))
         .agg(
             F.min("kaltmiete").alias("kaltmiete"),
@@ -73,10 +71,11 @@ def search_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sighted = checkpoint(sightings(read_table(spark, data_dir, "list_pages")).select("run_id", *OFFER_KEY).distinct())
     runs = read_table(spark, data_dir, "crawl_runs").dropna(subset="search_id").drop("site")
-    runs = ChunkedWindow(["search_id"], ["started_at", "run_id"], time_slot("started_at", HOUR)).with_neighbours(
-        runs.join(sighted.select("run_id").distinct(), "run_id", "left_semi"),
-        previous={"run_before": "run_id"},
-        following={"run_after": "run_id"},
+    runs = runs.join(sighted.select("run_id").distinct(), "run_id", "left_semi")
+    runs = (
+        ChunkedWindow(runs, ["search_id"], ["started_at", "run_id"])
+        .with_neighbours(previous={"run_before": "run_id"}, following={"run_after": "run_id"})
+        .rows()
     )
     steps = F.array(step("run_before", "run_id", 1), step("run_id", "run_after", -1))
     return (

@@ -24,8 +24,7 @@ from rentspark.streaming.writers import (
 
 _REQUEST = ["run_id", *OFFER_KEY]
 
-_MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
-_LONGEST_WAIT = 10 * _MICROS_PER_MINUTE
+_LONGEST_WAIT = 10 * MINUTE * MICROS_PER_SECOND
 
 _MATCH = {
     "list_fetch_id": "bigint",
@@ -92,12 +91,12 @@ def _as_events(rows: DataFrame, is_page: bool) -> DataFrame:
 
 def _next_details(events: DataFrame) -> DataFrame:
     """An as-of join: going back in time, each page takes the earliest detail met so far, also of its own instant."""
-    minutes_back = F.floor(-F.col("micros") / _MICROS_PER_MINUTE)
-    back_in_time = ChunkedWindow(_REQUEST, [F.desc("micros"), "is_page", "fetch_id"], minutes_back)
     detail = F.when(~F.col("is_page"), F.struct("micros", "fetch_id"))
     wait = F.col("next.micros") - F.col("micros")
     return (
-        back_in_time.with_running(events, "next", F.min, detail)
+        ChunkedWindow(events, _REQUEST, [F.desc("micros"), "is_page", "fetch_id"])
+        .with_running("next", F.min, detail)
+        .rows()
         .where("is_page")
         .withColumnRenamed("fetch_id", "list_fetch_id")
         .withColumn("detail_fetch_id", F.when(wait <= _LONGEST_WAIT, F.col("next.fetch_id")))
