@@ -1,5 +1,6 @@
 """Loading items week by week, so that a stopped load can be taken up again."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,25 +53,31 @@ class WeeklyLoad:
         """Mark the batch as finished."""
         self._finished.create(week.isoformat(), f"rental version {self.target.version}\n")
 
-    def finish(self) -> None:
-        """Write and record every open batch."""
-        for week in self.open_weeks():
+    def load(self, weeks: Iterable[date]) -> None:
+        """Write and record the batches one after another."""
+        for week in weeks:
             self.write(week)
             self.record(week)
 
+    def finish(self) -> None:
+        """Load every open batch."""
+        self.load(self.open_weeks())
+
 
 def incremental_load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the items week by week with a restart drill, and return the appended offers as the target holds them.
 
-    The drill abandons the load at its most delicate moment, after a batch is written and before it is recorded. A
-    second load then takes over and replays that batch.
+    The drill abandons the load halfway at its most delicate moment, after a batch is written and before it is
+    recorded. A second load then takes over, skips the finished batches and replays that one.
     """
     output_dir = output_folder(spark, output_dir)
     stage_weeks(read_table(spark, data_dir, "raw_items"), output_dir)
 
     abandoned = WeeklyLoad(spark, data_dir, output_dir)
     if weeks := abandoned.open_weeks():
-        abandoned.write(weeks[0])
+        halfway = len(weeks) // 2
+        abandoned.load(weeks[:halfway])
+        abandoned.write(weeks[halfway])
 
     resumed = WeeklyLoad(spark, data_dir, output_dir)
     resumed.finish()

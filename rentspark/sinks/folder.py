@@ -14,15 +14,19 @@ class Folder:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The folder's absolute address, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the file exists."""
         return self._files.exists(self._make_path(self._path, name))
 
-    def count(self, pattern: str) -> int:
-        """The number of files whose name matches a glob pattern."""
-        if not self._files.exists(self._path):
-            return 0
-        return len(self._files.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+    def last(self, pattern: str) -> str | None:
+        """The alphabetically last name that matches a glob pattern, if any does."""
+        found = self._files.globStatus(self._make_path(self._path, pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def read(self, name: str) -> str:
         """The text of a file."""

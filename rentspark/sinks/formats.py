@@ -41,3 +41,5 @@ PARQUET = FileFormat("parquet")
 TEXT_LINES = FileFormat("text")
 JSON_LINES = FileFormat("json", {**_TEXTUAL, "ignoreNullFields": "false"}, {**_TEXTUAL, "mode": "FAILFAST"})
 CSV = FileFormat("csv", _RFC_4180, {**_RFC_4180, "multiLine": "true", "nullValue": _NO_SUCH_TEXT, "mode": "FAILFAST"})
+
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, TEXT_LINES, JSON_LINES, CSV)}

@@ -18,7 +18,7 @@ from rentspark.operators.joins import lookup_join
 from rentspark.schemas import conform, ddl
 from rentspark.session import setting
 from rentspark.sinks.folder import Folder
-from rentspark.sinks.formats import PARQUET, FileFormat
+from rentspark.sinks.formats import FORMATS, PARQUET, FileFormat
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -29,6 +29,8 @@ class Table:
     """A table as it was when opened, plus this object's own writes.
 
     With a `schema` the table is closed and refuses rows with other columns. Without, it takes that of its rows.
+    With a `key`, which must not be null, the rows appended last for a key hide all earlier rows of that key.
+    The manifest remembers all of this, so the path alone is enough to read a table.
     """
 
     def __init__(
@@ -37,45 +39,49 @@ class Table:
         root: str,
         schema: Mapping[str, str] | None = None,
         *,
+        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        compact_after: int = 16,
     ):
-        self.spark, self.root = spark, root
-        self._partition_by, self._format = list(partition_by), file_format
+        self.spark, self.root, self._compact_after = spark, root, compact_after
         self._manifests = Folder(spark, f"{root}/manifests")
-        self.version = self._manifests.count("*.json")
-        manifest = json.loads(self._manifests.read(f"{self.version:08}.json")) if self.version else {}
+        latest = self._manifests.last("*.json")
+        manifest = json.loads(self._manifests.read(latest)) if latest else {}
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         self.schema = schema or manifest.get("schema")
-        self._origin: str | None = manifest.get("origin")
-        self._writes: list[str] = manifest.get("writes", [])
+        self._key = manifest.get("key", list(key))
+        self._partition_by = manifest.get("partition_by", list(partition_by))
+        self._format = FORMATS[manifest.get("format", file_format.name)]
+        self._origin: list[str] = manifest.get("origin", [])
+        # The table's own folders, oldest first, each with the number of appends that it holds.
+        self._writes: dict[str, int] = manifest.get("writes", {})
 
     @property
     def folders(self) -> list[str]:
         """The folders that make up the table, oldest first."""
-        return [*filter(None, [self._origin]), *map(self._folder, self._writes)]
+        return [*self._origin, *map(self._folder, self._writes)]
 
-    def start_from(self, path: str) -> None:
-        """Let a new table begin as a copy of the files at `path`. They are shared, and never changed."""
+    def start_from(self, folders: Sequence[str]) -> None:
+        """Let a new table begin as a copy of existing files. They are shared, and never changed."""
         if not self.version:
-            self._commit([], origin=path)
+            self._commit([Folder(self.spark, folder).url for folder in folders], {})
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """The current rows."""
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
         if not self.folders:
             return conform(self.spark.range(0).drop("id"), self.schema)
-        if self._partition_by:
-            return reduce(DataFrame.union, map(self._read, self.folders))
-        return self._read(*self.folders)
+        return self._current_rows(self.folders)
 
     def read_last_write(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._read(self.folders[-1])
+        return self._load(self.folders[-1])
 
     def append(self, rows: DataFrame) -> Self:
-        """Add rows."""
-        self._commit([*self._writes, self._write(rows)], self._origin)
+        """Add rows. In a table with a key that is an upsert."""
+        self._commit(self._origin, self._compacted_writes() | {self._write(rows): 1})
         return self
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Self:
@@ -85,13 +91,23 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Self:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._commit([self._write(rows)])
+        self._commit([], {self._write(rows): 0})
         return self
 
     def _folder(self, write: str) -> str:
         return f"{self.root}/data/{write}"
 
-    def _read(self, *folders: str) -> DataFrame:
+    def _current_rows(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) == 1 or not (self._key or self._partition_by):
+            return self._load(*folders)
+        numbered = (self._load(folder).withColumn("_write", F.lit(no)) for no, folder in enumerate(folders))
+        rows = reduce(DataFrame.unionByName, numbered)
+        if self._key:
+            newest = rows.groupBy(*self._key).agg(F.max("_write").alias("_write"))
+            rows = lookup_join(rows, newest, [*self._key, "_write"], "left_semi")
+        return rows.select(*self.schema)
+
+    def _load(self, *folders: str) -> DataFrame:
         reader = self._format.reader(self.spark, ddl(self.schema))
         if not self._partition_by:
             return reader.load(list(folders))
@@ -100,6 +116,19 @@ class Table:
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
             return reader.load(list(folders)).select(*self.schema)
 
+    def _compacted_writes(self) -> dict[str, int]:
+        """Merge the newest folders while `compact_after` of them hold equally many appends.
+
+        A stream thus leaves a few dozen folders however long it runs, and each row is rewritten only a few times.
+        """
+        writes = dict(self._writes)
+        while len(newest := list(writes)[-self._compact_after :]) == self._compact_after:
+            if writes[newest[0]] != writes[newest[-1]]:
+                break
+            merged = self._write(self._current_rows([self._folder(write) for write in newest]))
+            writes[merged] = sum(writes.pop(write) for write in newest)
+        return writes
+
     def _write(self, rows: DataFrame) -> str:
         self.schema = self.schema or dict(rows.dtypes)
         if rows.dtypes != list(self.schema.items()):
@@ -115,37 +144,17 @@ class Table:
             self._format.writer(balanced).partitionBy(*self._partition_by).save(self._folder(write))
         return write
 
-    def _commit(self, writes: list[str], origin: str | None = None) -> None:
-        manifest = {"schema": self.schema, "origin": origin, "writes": writes}
+    def _commit(self, origin: list[str], writes: dict[str, int]) -> None:
+        manifest = {
+            "format": self._format.name,
+            "schema": self.schema,
+            "key": self._key,
+            "partition_by": self._partition_by,
+            "origin": origin,
+            "writes": writes,
+        }
         try:
             self._manifests.create(f"{self.version + 1:08}.json", json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.root) from error
         self.version, self._origin, self._writes = self.version + 1, origin, writes
-
-
-class KeyedTable(Table):
-    """A table in which the rows written last for a key replace all earlier rows of that key.
-
-    An upsert costs as much as its own rows; reading merges the writes. Every `compact_after` writes are folded
-    into one. Keys must not be null.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], *, compact_after: int = 32, **options):
-        super().__init__(spark, root, **options)
-        self._key, self._compact_after = list(key), compact_after
-
-    def upsert(self, rows: DataFrame) -> Self:
-        """Replace the keys that occur in `rows`."""
-        if len(self.folders) >= self._compact_after:
-            self.replace(self.read())
-        return self.append(rows)
-
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        if len(self.folders) <= 1:
-            return super().read()
-        numbered = (self._read(folder).withColumn("_write", F.lit(no)) for no, folder in enumerate(self.folders))
-        history = reduce(DataFrame.union, numbered)
-        newest = history.groupBy(*self._key).agg(F.max("_write").alias("_write"))
-        return lookup_join(history, newest, [*self._key, "_write"], "left_semi").select(*self.schema)

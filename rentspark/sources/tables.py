@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.schemas import TABLES, ddl
+from rentspark.sinks.table import Table
 
 # The order of responses in time.
 RESPONSE_ORDER = ("fetched_at", "fetch_id")
@@ -14,19 +15,19 @@ REFUSALS = (403, 429)
 GONE = (404, 410)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
-    return f"{data_dir}/{name}.parquet"
+def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where a table lies. Once jobs have written to it in the same folder, their version is the one that counts."""
+    return Table(spark, f"{data_dir}/{name}").folders or [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(*table_folders(spark, data_dir, name))
 
 
 def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever schema its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(*table_folders(spark, data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

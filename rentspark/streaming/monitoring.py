@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentspark.functions.dates import HOUR, seconds_between, time_slot, utc_hour
 from rentspark.operators.joins import lookup_join
 from rentspark.session import output_folder
-from rentspark.sinks.table import KeyedTable
+from rentspark.sinks.table import Table
 from rentspark.sources.logs import is_error, last_logged, parse_lines
 from rentspark.sources.tables import OK, REFUSALS, each_response_once, read_stream
 from rentspark.streaming.writers import (
@@ -76,12 +76,12 @@ def start_crawl_sessions(
             F.count_if(F.col("status") != OK).alias("failures"),
         )
     )
-    slots = KeyedTable(spark, f"{output_dir}/crawl_activity", ["run_id", "slot"])
-    sessions = KeyedTable(spark, f"{output_dir}/crawl_sessions", ["run_id"], schema=_SESSION)
+    slots = Table(spark, f"{output_dir}/crawl_activity", key=["run_id", "slot"])
+    sessions = Table(spark, f"{output_dir}/crawl_sessions", _SESSION, key=["run_id"])
 
     def update(batch: DataFrame) -> None:
-        runs = slots.upsert(batch).read_last_write().select("run_id").distinct()
-        sessions.upsert(_join_slots(lookup_join(slots.read(), runs, ["run_id"], "left_semi")))
+        runs = slots.append(batch).read_last_write().select("run_id").distinct()
+        sessions.append(_join_slots(lookup_join(slots.read(), runs, ["run_id"], "left_semi")))
 
     return RunningJob(for_each_batch(activity, sessions.root, trigger, update), sessions.read)
 

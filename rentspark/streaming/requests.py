@@ -9,7 +9,7 @@ from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import JSON_PORTALS, OFFER_KEY
 from rentspark.session import output_folder
 from rentspark.sinks.formats import PARQUET
-from rentspark.sinks.table import KeyedTable, Table
+from rentspark.sinks.table import Table
 from rentspark.sources.result_pages import sightings, sightings_to_follow
 from rentspark.sources.stored_offers import without_known
 from rentspark.sources.tables import ok_responses, read_stream, read_table
@@ -66,7 +66,7 @@ def start_list_detail_match(
     events = _as_events(pages, is_page=True).unionByName(_as_events(details, is_page=False))
 
     history = Table(spark, f"{output_dir}/request_events")
-    matches = KeyedTable(spark, f"{output_dir}/list_detail_matches", ["list_fetch_id", "offer_id"], schema=_MATCH)
+    matches = Table(spark, f"{output_dir}/list_detail_matches", _MATCH, key=["list_fetch_id", "offer_id"])
 
     def match_again(batch: DataFrame) -> None:
         fresh = history.append(batch).read_last_write()
@@ -74,7 +74,7 @@ def start_list_detail_match(
         if first is not None:
             nearby = history.read().where(F.col("micros").between(first - _LONGEST_WAIT, last + _LONGEST_WAIT))
             touched = lookup_join(nearby, fresh.select(*_REQUEST).distinct(), _REQUEST, "left_semi")
-            matches.upsert(_next_details(touched.distinct()).where(F.col("micros") <= last).select(*_MATCH))
+            matches.append(_next_details(touched.distinct()).where(F.col("micros") <= last).select(*_MATCH))
 
     return RunningJob(for_each_batch(events, matches.root, trigger, match_again), matches.read)
 

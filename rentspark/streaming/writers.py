@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentspark.session import set_defaults
 from rentspark.sinks.formats import FileFormat
-from rentspark.sinks.table import KeyedTable
+from rentspark.sinks.table import Table
 
 # The keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, Any]
@@ -46,8 +46,8 @@ def for_each_batch(
 
 def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[str]) -> RunningJob:
     """Keep the current row of each key of a streaming aggregation in a table."""
-    table = KeyedTable(rows.sparkSession, root, key, schema=dict(rows.dtypes))
-    return RunningJob(for_each_batch(rows, root, trigger, table.upsert), table.read)
+    table = Table(rows.sparkSession, root, dict(rows.dtypes), key=key)
+    return RunningJob(for_each_batch(rows, root, trigger, table.append), table.read)
 
 
 def append_to_files(rows: DataFrame, root: str, trigger: Trigger, file_format: FileFormat) -> RunningJob:

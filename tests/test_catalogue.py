@@ -99,3 +99,9 @@ def test_the_command_compacts_landed_files(spark, tmp_path):
     (tmp_path / "in/2025-03-01/7.html").write_text("<p>")
     main(["compact", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
     assert [row["body"] for row in stored(spark, tmp_path / "out/landed_documents")] == ["<p>"]
+
+
+def test_jobs_see_the_offers_that_were_loaded_into_their_input_folder(spark, data_dir):
+    main(["run", "items", "--input", data_dir, "--output", data_dir])
+    assert [row.median_price for row in JOBS["rent_by_postcode"](spark, data_dir).collect()] == [10]
+    assert run_sources(spark, ["items"], data_dir)["items"].isEmpty()

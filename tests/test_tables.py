@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from rentspark.schemas import UnknownColumnsError
 from rentspark.session import output_folder, setting, shared_folder
 from rentspark.sinks.formats import CSV, JSON_LINES
-from rentspark.sinks.table import ConcurrentWriteError, KeyedTable, Table
+from rentspark.sinks.table import ConcurrentWriteError, Table
 from tests.support.odd_values import ODD_TEXTS
 from tests.support.tables import assert_same_rows, frame, rows_of
 
@@ -53,20 +53,35 @@ def test_a_closed_table_refuses_unknown_columns_and_fills_absent_ones(spark, tmp
 def test_a_copy_never_changes_its_origin(spark, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/origin")
     table = Table(spark, f"{tmp_path}/copy", {"id": "bigint"})
-    table.start_from(f"{tmp_path}/origin")
+    table.start_from([f"{tmp_path}/origin"])
     assert ids(table.append(spark.range(5, 6))) == [0, 1, 5]
     assert ids(table.replace(spark.range(9, 10))) == [9]
     assert spark.read.parquet(f"{tmp_path}/origin").count() == 2
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table = Table(spark, str(tmp_path), key=["key"], compact_after=3)
     for rows in [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("c", 5), ("c", 6)]]:
-        table.upsert(frame(spark, "key string, id int", rows))
+        table.append(frame(spark, "key string, id int", rows))
     assert ids(table) == [3, 4, 5, 6]
     assert len(table.folders) == 2
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    for no in range(7):
+        table = Table(spark, str(tmp_path), compact_after=2).append(spark.range(no, no + 1))
+    assert ids(table) == list(range(7))
+    assert [spark.read.parquet(folder).count() for folder in table.folders] == [4, 2, 1]
+
+
+def test_the_path_and_the_newest_manifest_are_enough_to_read_a_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["day"], partition_by=["day"], file_format=CSV)
+    for rows in [[("01", 1), ("02", 2)], [("01", 3)]]:
+        table.append(frame(spark, "day string, id int", rows))
+    (tmp_path / "manifests/00000001.json").unlink()
+    assert sorted(map(tuple, Table(spark, str(tmp_path)).read().collect())) == [("01", 3), ("02", 2)]
+
+
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES], ids=lambda file_format: file_format.name)
 def test_any_text_survives_a_feed(spark, file_format):
     awkward = ["", *"\"\\,\r\n #a\0\N{BYTE ORDER MARK}"]
