@@ -7,27 +7,29 @@ cuts out the raw pieces that the rules name. Choosing, cleaning and checking the
 import re
 import sys
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from rentspark.functions.columns import evaluated_once
-from rentspark.operators import html_page
-from rentspark.operators.html_page import ROOT, TRAIT, KnownTags, Page
+from rentspark.operators import html_batch
+from rentspark.operators.html_batch import Pages, as_firsts, as_lists
 
 # The code travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(html_page)
+cloudpickle.register_pickle_by_value(html_batch)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OWN_TEXT = "own text"
 JOINED_TEXT = "joined text"
 
-_STEP = re.compile(rf"\s*([>~]?)\s*((?:{TRAIT}|\|)++)(:own)?(?::contains\(([^)]*)\))?(:first)?")
+_TRAIT = r"[.#]?[\w-]++|\[[\w-]+(?:=[^\]]*)?\]"
+_STEP = re.compile(rf"\s*([>~]?)\s*((?:{_TRAIT}|\|)++)(:own)?(?::contains\(([^)]*)\))?(:first)?")
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,11 @@ class Rule:
     """
 
     selector: str
-    take: "str | dict[str, Rule]" = OWN_TEXT
+    take: "str | Mapping[str, Rule]" = OWN_TEXT
     many: bool = False
-    steps: list[tuple[str, ...]] = field(default_factory=list, init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.steps.extend(_STEP.findall(self.selector))
-        if not self.steps or _STEP.sub("", self.selector).strip():
+        if not _STEP.match(self.selector) or _STEP.sub("", self.selector).strip():
             raise ValueError(f"unreadable selector {self.selector!r}")
         if isinstance(self.take, str) and self.take not in (OWN_TEXT, JOINED_TEXT) and not self.take.startswith("@"):
             raise ValueError(f"a rule cannot take {self.take!r}")
@@ -60,67 +60,57 @@ class Rule:
 
 def extract_html(pages: DataFrame, column: str, rules: Mapping[str, Rule]) -> DataFrame:
     """Add the struct `page` with one field per rule. Each page is parsed once; a null page reads like an empty one."""
-    rules = dict(rules)
-    schema, patterns = _result_type(rules), _patterns(rules)
-    arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
+    @F.arrow_udf(_result_type(rules))
     def apply_rules(sources: pa.Array) -> pa.Array:
         # A crawl fetches the same page again and again, so equal pages of a batch are read together.
-        distinct, known_tags = sources.fill_null("").dictionary_encode(), KnownTags(patterns)
-        results = [_take(Page(source.as_py(), known_tags), ROOT, rules) for source in distinct.dictionary]
-        return pa.array(results, arrow_type).take(distinct.indices)
+        distinct = sources.cast(pa.string()).fill_null("").dictionary_encode()
+        batch = Pages(distinct.dictionary)
+        return _take(batch, batch.roots, rules).take(distinct.indices)
 
-    return pages.withColumn("page", evaluated_once(apply_rules(column)))
+    return pages.withColumn("page", evaluated_once(apply_rules(F.make_valid_utf8(column))))
 
 
-def _result_type(take: str | dict[str, Rule]) -> DataType:
+def _result_type(take: str | Mapping[str, Rule]) -> DataType:
     if isinstance(take, str):
         return StringType()
     types = {name: _result_type(rule.take) for name, rule in take.items()}
     return StructType([StructField(name, ArrayType(kind) if take[name].many else kind) for name, kind in types.items()])
 
 
-def _patterns(take: str | dict[str, Rule]) -> set[str]:
-    if isinstance(take, str):
-        return set()
-    own = {pattern for rule in take.values() for _, pattern, *_ in rule.steps}
-    return own.union(*(_patterns(rule.take) for rule in take.values()))
-
-
-def _take(page: Page, element: int, take: str | dict[str, Rule]) -> str | dict | None:
+def _take(pages: Pages, elements: np.ndarray, take: str | Mapping[str, Rule]) -> pa.Array:
     if take == OWN_TEXT:
-        return page.own_text(element)
+        return pages.own_text(elements)
     if take == JOINED_TEXT:
-        return page.joined_text(element)
+        return pages.joined_text(elements)
     if isinstance(take, str):
-        return page.tags[element].attributes.get(take[1:].lower())
-    values = {}
-    for name, rule in take.items():
-        found = _select(page, element, rule.steps)
-        if rule.many:
-            values[name] = [_take(page, each, rule.take) for each in found]
-        elif found:
-            values[name] = _take(page, found[0], rule.take)
-    return values
-
-
-def _select(page: Page, element: int, steps: list[tuple[str, ...]]) -> list[int]:
-    scopes = [element]
-    for axis, pattern, own_only, word, first_only in steps:
-        found = []
-        for scope in scopes:
-            holder = page.parents[scope] if axis == "~" else scope
-            below = page.below(holder, pattern)
-            if axis:
-                below = [each for each in below if page.parents[each] == holder]
-            if own_only:
-                kind = (page.tags[scope].name,)
-                below = [each for each in below if page.closest(page.parents[each], kind) == scope]
-            found += below
-        if len(scopes) > 1:
-            found = sorted(set(found))
-        if word:
-            found = [each for each in found if word in page.joined_text(each)]
-        scopes = found[:1] if first_only else found
-    return scopes
+        return pages.attribute(elements, take.removeprefix("@").lower())
+    return pa.StructArray.from_arrays([_apply(pages, elements, rule) for rule in take.values()], list(take))
+
+
+def _apply(pages: Pages, scopes: np.ndarray, rule: Rule) -> pa.Array:
+    """The rule's result within each scope. A match is an element together with the index of its scope, its origin."""
+    origins, elements = np.arange(len(scopes)), scopes
+    for axis, pattern, own_only, word, first_only in _STEP.findall(rule.selector):
+        sources, elements = _follow(pages, elements, axis, pattern, bool(own_only), word)
+        origins, elements = np.divmod(np.unique(origins[sources] * pages.size + elements), pages.size)
+        if first_only:
+            is_first = np.diff(origins, prepend=-1) > 0
+            origins, elements = origins[is_first], elements[is_first]
+    gather = as_lists if rule.many else as_firsts
+    return gather(_take(pages, elements, rule.take), origins, len(scopes))
+
+
+def _follow(
+    pages: Pages, elements: np.ndarray, axis: str, pattern: str, own_only: bool, word: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """What one step of a selector finds, each after the index of the element that it started from."""
+    holders = pages.parents[elements] if axis == "~" else elements
+    choices = [re.findall(_TRAIT, choice) for choice in re.findall(f"(?:{_TRAIT})+", pattern)]
+    sources, found = pages.below(holders, choices)
+    keep = pages.parents[found] == holders[sources] if axis else np.ones(len(found), bool)
+    if own_only:
+        keep &= pages.closest(found, like=elements[sources]) == elements[sources]
+    if word:
+        keep &= np.asarray(pc.match_substring(pages.joined_text(found), word))
+    return sources[keep], found[keep]

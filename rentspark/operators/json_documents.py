@@ -64,7 +64,7 @@ def with_shape(rows: DataFrame) -> DataFrame:
         distinct = bodies.dictionary_encode()
         return pa.array([_shape(body.as_py()) for body in distinct.dictionary], pa.string()).take(distinct.indices)
 
-    return rows.withColumn("shape", shapes("body"))
+    return rows.withColumn("shape", shapes(F.make_valid_utf8("body")))
 
 
 def shape_entries(shape: ColumnOrName) -> Column:

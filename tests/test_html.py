@@ -1,6 +1,7 @@
 """Reading loose HTML by rules, and resolving its links."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentspark.operators.html import JOINED_TEXT, Rule, extract_html
 from rentspark.operators.links import resolve_links
@@ -19,6 +20,14 @@ CASES = {
     "a stray end tag is ignored": ("<p>x</b>y</p>", Rule("p"), "xy"),
     "scripts and comments are no content": ("<p>a<script>'</p>'</script><!--<p>-->b", Rule("p", JOINED_TEXT), "a\nb"),
     "a cut-off tag is dropped": ('<p>a<b class="x', Rule("p", JOINED_TEXT), "a"),
+    "a tag cut off in a quote is dropped": ('<p>a<b class="x>y</b>', Rule("p|b", many=True), ["a"]),
+    "an unclosed comment hides the rest": ("<p>a<!-- <p>b</p>", Rule("p", JOINED_TEXT, many=True), ["a"]),
+    "a void element holds nothing": ("<p><img>a<i/>b", Rule("img|i", JOINED_TEXT, many=True), ["", ""]),
+    "own rows skip an inner table": (
+        "<table><tr>1<td><table><tr>2</table><tr>3",
+        Rule("table:first tr:own", many=True),
+        ["1", "3"],
+    ),
     "an element ends with its parent": ("<div><b>x</div>y", Rule("b", JOINED_TEXT), "x"),
     "a paragraph ends at the next": ("<p><b>x<br><p>y", Rule("p", JOINED_TEXT, many=True), ["x", "y"]),
     "a list shields the outer item": ("<li>a<ul><li>b</ul><li>c", Rule("li", JOINED_TEXT, True), ["a\nb", "b", "c"]),
@@ -78,6 +87,13 @@ def test_filtering_on_the_result_parses_a_page_once(spark):
     assert plan_of(pages.where("page.text = 'x'")).count("ArrowEvalPython") == 1
 
 
+def test_bytes_that_are_no_utf8_do_not_stop_a_batch(spark):
+    # This page in Latin-1 is made up for the test.
+    pages = spark.range(1).select(F.lit("<p>Küche".encode("latin-1")).cast("string").alias("body"))
+    found = extract_html(pages, "body", {"text": Rule("p")}).select("page.text")
+    assert found.first().text == "K\N{REPLACEMENT CHARACTER}che"
+
+
 def test_rule_extraction_takes_its_rules_as_a_parameter(spark, tmp_path):
     data_dir = land(tmp_path, pages=[{"page_id": 1, "html": "<img src=a><img><img src=b>"}])
     found = html_rule_extraction(spark, data_dir, {"the page's pictures": Rule("img", "@src")})
