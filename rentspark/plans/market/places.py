@@ -17,7 +17,7 @@ ZOOM_LEVELS = (1, 10, 100)
 DENSITY_ZOOM = 100
 
 _AS_POINT = {"rental_id": "id", "geo_latitude": "latitude", "geo_longitude": "longitude"}
-# Cells are numbered row by row. A row has spare numbers, so that nothing wraps round the date line.
+# Cells are numbered row by row. A row has spare numbers, so that nothing wraps around the date line.
 _CELLS_PER_ROW = 100_000
 _STEPS_EAST_AND_NORTH = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
 

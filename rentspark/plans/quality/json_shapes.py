@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from rentspark.functions.json_values import ANY_OBJECT, absent_keys, json_integer, json_number, object_of
+from rentspark.functions.json_values import json_integer, json_number
 from rentspark.functions.numbers import is_finite
-from rentspark.operators.json_documents import shape_entries, with_json, with_members, with_shape
+from rentspark.operators.json_documents import shape_entries, with_members, with_shape
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
-from rentspark.sources import portal_a, portal_b
+from rentspark.sources import portal_b
+from rentspark.sources.required_keys import with_missing_keys
 from rentspark.sources.tables import each_response_once, ok_responses, read_table
 
 # Texts beyond this many bytes hardly ever repeat.
@@ -17,21 +17,8 @@ _SHORT_TEXT = 24
 
 def required_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict validation: one row per required key that a JSON detail lacks. A key that holds null is present."""
-
-    def absent_type(section: Column, index: Column) -> Column:
-        is_untyped = section.isNull() | ~F.map_contains_key(section, "type")
-        return F.when(is_untyped, F.format_string("sections[%d].type", index))
-
-    absent_types = F.coalesce(F.transform("document.sections", absent_type), F.array())
-    sectioned = F.concat(absent_keys("body", ["sections", portal_b.PARAMETERS_KEY]), absent_types)
-    missing = F.when(F.col("site") == PORTAL_A, absent_keys("body", portal_a.KEYS.values())).otherwise(sectioned)
-    return (
-        with_json(_json_responses(spark, data_dir), "document", "body", object_of(sections=ArrayType(ANY_OBJECT)))
-        .where(F.col("document").isNotNull())
-        .select("fetch_id", F.explode(missing).alias("missing_key"), "site")
-        .where(F.col("missing_key").isNotNull())
-        .distinct()
-    )
+    checked = with_missing_keys(_json_responses(spark, data_dir))
+    return checked.select("fetch_id", F.explode_outer("missing_keys").alias("missing_key"), "site").dropna().distinct()
 
 
 def scalar_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

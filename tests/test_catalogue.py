@@ -5,6 +5,7 @@ import pytest
 from rentspark.cli import main
 from rentspark.jobs import JOBS
 from rentspark.plans.loading.catalogue import SOURCES, UnknownNameError, run_sources
+from tests.by_hand.json_portals import portal_a_rejects, required_key_check
 from tests.support.odd_crawl import START
 from tests.support.tables import land, pick, stored
 
@@ -54,6 +55,17 @@ def test_german_notation_is_read_on_request(spark, data_dir):
     assert (offer.kaltmiete, offer.area, offer.geo_latitude) == (1200, 62.5, 52.52)
 
 
+def test_a_strict_load_sets_incomplete_details_aside(spark, odd, tmp_path):
+    strict = {"strict": SOURCES["portal_a"].overridden(priorities={"require_all_keys": 10})}
+    run_sources(spark, strict, odd.data_dir, str(tmp_path), strict)
+    incomplete = {row["fetch_id"] for row in required_key_check(odd)}
+    usable_otherwise = incomplete - {row["fetch_id"] for row in portal_a_rejects(odd)}
+    loaded = {row["fetch_id"] for row in stored(spark, tmp_path / "rental")} - {None}
+    set_aside = {row["fetch_id"] for row in stored(spark, tmp_path / "quarantine/strict")}
+    assert loaded and not loaded & incomplete
+    assert set_aside & usable_otherwise
+
+
 def test_the_command_lists_every_source(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(SOURCES)
