@@ -1,7 +1,6 @@
-"""Connected components and hop counts in graphs of any size."""
+"""Connected components in graphs of any size."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,20 +44,6 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     return checkpoint(labels) if merges else labels
 
 
-def fewest_hops(links: DataFrame, key: str, task_links: int = TASK_LINKS) -> DataFrame:
-    """Walk one directed graph per `key`, giving (`key`, node, hops) for every node that can be reached.
-
-    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start. A graph of at
-    most `task_links` is walked inside one task, whatever its depth. Larger ones advance by one join per hop.
-    """
-    large_keys = checkpoint(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
-    if large_keys.isEmpty():
-        return _hops_within_tasks(links, key)
-    small = lookup_join(links, large_keys, [key], "left_anti")
-    large = lookup_join(links, large_keys, [key], "left_semi")
-    return _hops_within_tasks(small, key).unionByName(_hops_by_joins(checkpoint(large), key))
-
-
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
@@ -91,36 +76,3 @@ def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         while (roots != roots[roots]).any():
             roots = roots[roots]
     yield pa.record_batch({"node": nodes, "component": nodes[roots]})
-
-
-def _hops_within_tasks(links: DataFrame, key: str) -> DataFrame:
-    @F.arrow_udf("map<string, int>")
-    def walk(graphs: pa.Array) -> pa.Array:
-        return pa.array([_breadth_first(graph.as_py()) for graph in graphs], pa.map_(pa.string(), pa.int32()))
-
-    graphs = links.groupBy(key).agg(F.collect_list(F.struct("source", "target")).alias("links"))
-    return graphs.select(key, F.explode(walk("links")).alias("node", "hops"))
-
-
-def _breadth_first(links: list[dict]) -> list[tuple[str, int]]:
-    targets = defaultdict(list)
-    for link in links:
-        targets[link["source"]].append(link["target"])
-    queue, seen = [(None, -1)], set()
-    for node, hops in queue:
-        unseen = set(targets[node]) - seen
-        seen |= unseen
-        queue.extend((target, hops + 1) for target in unseen)
-    return queue[1:]
-
-
-def _hops_by_joins(links: DataFrame, key: str) -> DataFrame:
-    node = F.col("target").alias("node")
-    starts = links.where(F.col("source").isNull()).select(key, node, F.lit(0).alias("hops"))
-    frontier = reached = checkpoint(starts.distinct())
-    while not frontier.isEmpty():
-        onward = lookup_join(links, frontier.withColumnRenamed("node", "source"), [key, "source"])
-        met = onward.select(key, node, (F.col("hops") + 1).alias("hops")).distinct()
-        frontier = checkpoint(met.join(reached, [key, "node"], "left_anti"))
-        reached = checkpoint(reached.unionByName(frontier).repartition(key, "node"))
-    return reached

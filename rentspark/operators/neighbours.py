@@ -90,14 +90,14 @@ def _pairs_within_reach(searches: DataFrame, targets: DataFrame, keys: Sequence[
     reach, side = F.col("reach_km") + _MARGIN_KM, F.pow(_CUBE_GROWTH, "level")
 
     probes = searches.withColumns({**own, "level": F.ceil(F.log(_CUBE_GROWTH, reach * 2)).cast("int")})
-    finest, coarsest = probes.agg(F.min("level"), F.max("level")).first()
+    levels = probes.agg(F.collect_set("level")).first()[0]
     for axis in own:
         touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
         probes = probes.withColumn(f"cube_{axis}", F.explode(touched))
     filed = (
         targets.withColumnsRenamed({name: f"target_{name}" for name in _POSITION})
         .withColumns({f"target_{axis}": value for axis, value in theirs.items()})
-        .withColumn("level", F.explode(F.sequence(F.lit(finest or 0), F.lit(coarsest or 0))))
+        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
         .withColumns({f"cube_{axis}": F.floor(F.col(f"target_{axis}") / side) for axis in own})
     )
     chord_squared = sum(F.pow(F.col(axis) - F.col(f"target_{axis}"), 2) for axis in own)

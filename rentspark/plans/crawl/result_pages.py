@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.functions.columns import first_that_applies
-from rentspark.operators.graphs import fewest_hops
+from rentspark.operators.hops import fewest_hops
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
 from rentspark.session import checkpoint
 from rentspark.sources.result_pages import card_links, card_pages, entries, pager_links

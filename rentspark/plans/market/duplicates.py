@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentspark.functions.columns import ColumnOrName
 from rentspark.functions.numbers import is_finite
 from rentspark.functions.text import digest, normalised
-from rentspark.operators.graphs import with_component
+from rentspark.operators.components import with_component
 from rentspark.operators.joins import lookup_join
 from rentspark.operators.tolerance import best_within_tolerance
 from rentspark.schemas import PORTAL_A, PORTAL_B

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.functions.geo import grid_cell, is_located
-from rentspark.operators.graphs import with_component
+from rentspark.operators.components import with_component
 from rentspark.operators.joins import lookup_join
 from rentspark.operators.neighbours import nearest_landmark, nearest_others
 from rentspark.operators.quantiles import exact_quantiles

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     overrides = {
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No test runs long enough for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(overrides=overrides)
     session.sparkContext.setLogLevel("ERROR")

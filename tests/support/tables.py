@@ -78,9 +78,9 @@ def rows_of(rows):
     return rows.toArrow().to_pylist()
 
 
-def plan_of(rows):
+def plan_of(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
