@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rentspark.jobs import JOBS, STREAMS, run_job
-from rentspark.plans.loading.catalogue import SOURCES, UnknownNameError, run_sources
+from rentspark.plans.loading.catalogue import SOURCES, run_sources
 from rentspark.plans.loading.exports import compact_landed_files
 from rentspark.plans.loading.targets import SINKS
-from rentspark.session import local_session
+from rentspark.session import ConfigurationError, local_session
 from rentspark.streaming.writers import AVAILABLE_NOW
 
 
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except UnknownNameError as error:
+    except ConfigurationError as error:
         parser.error(str(error))
 
 

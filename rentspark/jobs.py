@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.item_clean_load,
         loads.load_sources_by_name,
         loads.load_items_into_database,
+        batches.incremental_load,
         batches.incremental_load_restart,
         maintenance.rental_upsert,
         maintenance.rental_dedupe_compact,

@@ -18,3 +18,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     redundant = F.hash(F.col(key.name).try_cast(key.dataType))
     left, right = rows.withColumn("_key_hash", redundant), lookup.withColumn("_key_hash", redundant)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch. Cache or store the batch, so that its size is known.
+
+    An anti join cannot broadcast its left side, and would shuffle the whole table even for a tiny batch. Against
+    the narrowed table it is cheap, and the narrowing takes a mere scan.
+    """
+    return lookup_join(table, batch.select(*keys).distinct(), keys, "left_semi")

@@ -4,13 +4,14 @@ Spark's `percentile` gathers all distinct values of a group in one task's memory
 bands of values that hold the wanted ranks, and only those bands are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentspark.functions.columns import ColumnOrName, any_of, as_column
-from rentspark.operators.joins import lookup_join
+
+Term = Callable[[Column], Column]
 
 # The values of a band differ by about 0.1%, so a group has a few thousand bands however many rows it has.
 _BAND_WIDTH = 0.001
@@ -22,27 +23,27 @@ def exact_quantiles(
     keys: Sequence[str],
     value: ColumnOrName,
     quantiles: Mapping[str, float],
-    sums: Mapping[str, ColumnOrName] | None = None,
+    sums: Mapping[str, Term] | None = None,
 ) -> DataFrame:
     """One row per key with `row_count` and the named quantiles of a finite number.
 
     Quantile q of n sorted values lies at position q(n-1), interpolated linearly. Null values count in `row_count`
-    only. `sums` names further columns to be added up on the way. Keys must not be null.
+    only. `sums` names functions of the value to be added up on the way. Keys must not be null.
     """
     sums = sums or {}
     positions = {name: (F.col("_values") - 1) * float(share) for name, share in quantiles.items()}
     values = (
         rows.groupBy(*keys, as_column(value).alias("_value"))
-        .agg(F.count("*").alias("_copies"), *(F.sum(term).alias(name) for name, term in sums.items()))
+        .agg(F.count("*").alias("_copies"))
         .withColumn("_band", _band_of("_value"))
     )
     below, up_to = F.col("_below"), F.col("_below") + F.col("_rows")
     holds_a_quantile = any_of((at > below - 1) & (at < up_to) for at in positions.values())
-    wanted_bands = _histogram(values, keys, list(sums)).where(holds_a_quantile | (F.col("_values") == 0))
+    wanted_bands = _histogram(values, keys, sums).where(holds_a_quantile | (F.col("_values") == 0))
 
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
     return (
-        lookup_join(values.drop(*sums), wanted_bands, [*keys, "_band"])
+        values.join(wanted_bands, [*keys, "_band"])
         .withColumn("_rank", below + F.sum("_copies").over(in_band))
         .groupBy(*keys)
         .agg(
@@ -56,11 +57,12 @@ def _band_of(value: str) -> Column:
     return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) / _BAND_WIDTH), F.lit(_BAND_OF_NULLS))
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], sums: Mapping[str, Term]) -> DataFrame:
     """Per key and band: its rows, the rows below it, and the totals of the whole key."""
     group = Window.partitionBy(*keys)
     bands = values.groupBy(*keys, "_band").agg(
-        F.sum("_copies").alias("_rows"), *(F.sum(name).alias(name) for name in sums)
+        F.sum("_copies").alias("_rows"),
+        *(F.sum(term(F.col("_value")) * F.col("_copies")).alias(name) for name, term in sums.items()),
     )
     return bands.withColumns(
         {

@@ -21,13 +21,12 @@ _MOST_REPORTED = 200
 def request_delay_audit(spark: SparkSession, data_dir: str, delay_s: float = REQUEST_DELAY_S) -> DataFrame:
     """Per run: how many gaps between its responses were below the delay, and their minimum, median and maximum."""
     responses = _timelines(spark, data_dir).with_neighbours(previous={"before": "fetched_at"}).rows()
-    gap = seconds_between("before", "fetched_at")
     audit = exact_quantiles(
         responses,
         ["run_id"],
-        gap,
+        seconds_between("before", "fetched_at"),
         {"min_gap_s": 0, "median_gap_s": 0.5, "max_gap_s": 1},
-        sums={"too_fast": F.when(gap < delay_s, 1).otherwise(0)},
+        sums={"too_fast": lambda gap: F.when(gap < delay_s, 1).otherwise(0)},
     )
     return audit.withColumnRenamed("row_count", "responses")
 

@@ -63,6 +63,21 @@ class WeeklyLoad:
         """Load every open batch."""
         self.load(self.open_weeks())
 
+    def loaded(self) -> DataFrame:
+        """The key facts of the offers that the target holds from weekly batches."""
+        appended = self.target.read().where(F.col("batch_week").isNotNull())
+        return appended.select(*OFFER_KEY, "item_id", "batch_week", "postcode", "kaltmiete", "area")
+
+
+def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the items of every week that is over and not loaded yet, and return all offers loaded that way."""
+    output_dir = output_folder(spark, output_dir)
+    is_over = utc_week("landed_at") < utc_week(F.current_timestamp())
+    stage_weeks(read_table(spark, data_dir, "raw_items").where(is_over), output_dir)
+    load = WeeklyLoad(spark, data_dir, output_dir)
+    load.finish()
+    return load.loaded()
+
 
 def incremental_load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the items week by week with a restart drill, and return the appended offers as the target holds them.
@@ -81,8 +96,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, output_dir: str
 
     resumed = WeeklyLoad(spark, data_dir, output_dir)
     resumed.finish()
-    appended = resumed.target.read().where(F.col("batch_week").isNotNull())
-    return appended.select(*OFFER_KEY, "item_id", "batch_week", "postcode", "kaltmiete", "area")
+    return resumed.loaded()
 
 
 def _staged_weeks(spark: SparkSession, output_dir: str) -> Table:

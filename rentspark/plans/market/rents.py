@@ -32,7 +32,8 @@ def rent_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("size_class", size_class)
     )
     quartiles = {"p25": 0.25, "median_price": 0.5, "p75": 0.75}
-    return exact_quantiles(offers, ["postcode", "size_class"], PRICE, quartiles, sums={"price_sum": PRICE}).select(
+    sums = {"price_sum": lambda price: price}
+    return exact_quantiles(offers, ["postcode", "size_class"], PRICE, quartiles, sums).select(
         "postcode",
         "size_class",
         F.col("row_count").alias("offers"),

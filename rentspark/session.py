@@ -17,6 +17,10 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
+class ConfigurationError(RuntimeError):
+    """A setting is missing, or settings do not fit together."""
+
+
 def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for one machine. On a cluster, hand the jobs your own session instead."""
     options = {
@@ -65,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rentspark-"))
     return context.getCheckpointDir()
 

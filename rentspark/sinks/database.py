@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentspark.functions.numbers import is_finite
 from rentspark.schemas import conform
+from rentspark.session import ConfigurationError
 
 # Where the JDBC url is looked for, in this order. It carries the credentials, so it never stands in code.
 URL_SETTING = "spark.rentspark.database.url"
@@ -33,7 +34,7 @@ class Database:
         """The database named by the session or the environment."""
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         if not url:
-            raise LookupError(f"no database is configured: set {URL_SETTING} or {URL_VARIABLE} to a JDBC url")
+            raise ConfigurationError(f"no database is configured: set {URL_SETTING} or {URL_VARIABLE} to a JDBC url")
         return cls(spark, url)
 
     def columns(self, table: str) -> dict[str, str]:

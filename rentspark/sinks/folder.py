@@ -19,6 +19,10 @@ class Folder:
         """The folder's absolute address, which means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the file exists."""
         return self._files.exists(self._make_path(self._path, name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.operators.joins import lookup_join
+from rentspark.operators.joins import narrowed_to
 from rentspark.operators.ranking import first_per_key
 from rentspark.plans.loading.cleaning import fill_defaults, geocode
 from rentspark.schemas import OFFER_KEY
@@ -41,9 +41,7 @@ def start_rental_load(
             quarantine(records.select("fetch_id", "site", "url", "reason", "body"), output_dir, "streamed_details")
             target = open_rental(spark, data_dir, output_dir)
             firsts = first_per_key(valid(records), OFFER_KEY, ["landed_at", *RESPONSE_ORDER])
-            # A batch is usually small. Narrowing the table to its offers first then spares shuffling all stored ids.
-            stored = lookup_join(target.read(), records.select(*OFFER_KEY).distinct(), OFFER_KEY, "left_semi")
-            offers = fill_defaults(new_offers(firsts, stored))
+            offers = fill_defaults(new_offers(firsts, narrowed_to(target.read(), records, OFFER_KEY)))
             append_offers(target, offer_columns(geocode(offers, read_table(spark, data_dir, "postcode_geo"))))
 
     def loaded() -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentspark.functions.dates import HOUR, seconds_between, time_slot, utc_hour
-from rentspark.operators.joins import lookup_join
+from rentspark.operators.joins import narrowed_to
 from rentspark.session import output_folder
 from rentspark.sinks.table import Table
 from rentspark.sources.logs import is_error, last_logged, parse_lines
@@ -80,8 +80,8 @@ def start_crawl_sessions(
     sessions = Table(spark, f"{output_dir}/crawl_sessions", _SESSION, key=["run_id"])
 
     def update(batch: DataFrame) -> None:
-        runs = slots.append(batch).read_last_write().select("run_id").distinct()
-        sessions.append(_join_slots(lookup_join(slots.read(), runs, ["run_id"], "left_semi")))
+        changed = slots.append(batch).read_last_write()
+        sessions.append(_join_slots(narrowed_to(slots.read(), changed, ["run_id"])))
 
     return RunningJob(for_each_batch(activity, sessions.root, trigger, update), sessions.read)
 

@@ -4,25 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.functions.dates import MICROS_PER_SECOND, MINUTE
-from rentspark.operators.joins import lookup_join
+from rentspark.operators.joins import narrowed_to
 from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import JSON_PORTALS, OFFER_KEY
-from rentspark.session import output_folder
-from rentspark.sinks.formats import PARQUET
+from rentspark.session import cached, output_folder
 from rentspark.sinks.table import Table
 from rentspark.sources.result_pages import sightings, sightings_to_follow
 from rentspark.sources.stored_offers import without_known
 from rentspark.sources.tables import ok_responses, read_stream, read_table
-from rentspark.streaming.writers import (
-    AVAILABLE_NOW,
-    EVERY_TEN_SECONDS,
-    RunningJob,
-    Trigger,
-    append_to_files,
-    for_each_batch,
-)
+from rentspark.streaming.writers import AVAILABLE_NOW, EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
-_REQUEST = ["run_id", *OFFER_KEY]
+_QUEUE = {"run_id": "bigint", "site": "string", "offer_id": "bigint"}
+_REQUEST = list(_QUEUE)
 
 _LONGEST_WAIT = 10 * MINUTE * MICROS_PER_SECOND
 
@@ -40,11 +33,21 @@ def start_request_dedupe(
 ) -> RunningJob:
     """Append each run's detail requests to a queue, each exactly once; swaps and stored offers are left out.
 
-    Duplicates are dropped before the rental table is consulted, so a promoted offer is looked up once per run.
+    The queue itself is the state. Streaming `dropDuplicates` would send every sighting of a promoted offer to one
+    task, whereas within a batch duplicates are dropped before the shuffle.
     """
-    requests = sightings_to_follow(read_stream(spark, data_dir, "list_pages")).select(*_REQUEST).dropDuplicates()
-    queue = without_known(requests, read_table(spark, data_dir, "rental")).select(*_REQUEST)
-    return append_to_files(queue, f"{output_dir}/request_queue", trigger, PARQUET)
+    queue = Table(spark, f"{output_dir}/request_queue", _QUEUE)
+
+    def enqueue(batch: DataFrame) -> None:
+        with cached(batch.distinct()) as requests:
+            oldest_run = requests.agg(F.min("run_id")).first()[0]
+            if oldest_run is not None:
+                queued = narrowed_to(queue.read().where(F.col("run_id") >= oldest_run), requests, _REQUEST)
+                stored = narrowed_to(read_table(spark, data_dir, "rental"), requests, OFFER_KEY)
+                queue.append(without_known(requests.join(queued, _REQUEST, "left_anti"), stored))
+
+    sighted = sightings_to_follow(read_stream(spark, data_dir, "list_pages")).select(*_REQUEST)
+    return RunningJob(for_each_batch(sighted, queue.root, trigger, enqueue), queue.read)
 
 
 def stream_request_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +76,7 @@ def start_list_detail_match(
         first, last = fresh.agg(F.min("micros"), F.max("micros")).first()
         if first is not None:
             nearby = history.read().where(F.col("micros").between(first - _LONGEST_WAIT, last + _LONGEST_WAIT))
-            touched = lookup_join(nearby, fresh.select(*_REQUEST).distinct(), _REQUEST, "left_semi")
+            touched = narrowed_to(nearby, fresh, _REQUEST)
             matches.append(_next_details(touched.distinct()).where(F.col("micros") <= last).select(*_MATCH))
 
     return RunningJob(for_each_batch(events, matches.root, trigger, match_again), matches.read)

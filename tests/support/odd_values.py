@@ -6,8 +6,8 @@ NBSP, _WIDE_SPACE, _NONCHARACTER = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 
 NUMERIC_TEXTS = [
     *["5", " 7 ", f"{NBSP}8{_WIDE_SPACE}", "\t9\n", "+3", "-0", "0", "007", "5.9", "5.", ".5", "1.200", "1e3", "1E-2"],
-    *["2,5", "1.200,50", "1d", "2.5f", "0x1p3", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "\x017", "", " ", "-", ".", "e5"],
-    *["inf", "-Infinity", "+NaN", "-nan", "true", "2147483648", "9223372036854775807", "9223372036854775808"],
+    *["2,5", "1.200,50", "1d", "2.5f", "0x1p3", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "\x017", "", " ", "-", "."],
+    *["e5", "inf", "-Infinity", "+NaN", "-nan", "true", "2147483648", "9223372036854775807", "9223372036854775808"],
 ]
 ODD_TEXTS = [
     *["", " ", NBSP, "NULL", "null", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "a\nb", "a\r\nb\r", "\n"],

@@ -79,8 +79,11 @@ def test_the_command_runs_a_source_with_overrides(spark, data_dir, tmp_path, cap
     assert pick(offer, "kaltmiete geo_latitude") == {"kaltmiete": 600, "geo_latitude": None}
 
 
-@pytest.mark.parametrize("mistake", [["portal_z"], ["items", "--stage", "x=1"], ["items", "--stage", "geocode"]])
-def test_the_command_explains_a_mistake(data_dir, tmp_path, capsys, mistake):
+@pytest.mark.parametrize(
+    "mistake",
+    [["portal_z"], ["items", "--stage", "x=1"], ["items", "--stage", "geocode"], ["items", "--sink", "feeds"]],
+)
+def test_the_command_explains_a_mistake(spark, data_dir, tmp_path, capsys, mistake):
     with pytest.raises(SystemExit):
         main(["run", *mistake, "--input", data_dir, "--output", f"{tmp_path}/out"])
     assert "error:" in capsys.readouterr().err

@@ -7,7 +7,7 @@ import pytest
 
 from rentspark.plans.loading.loads import load_items_into_database
 from rentspark.schemas import OFFER_KEY, UnknownColumnsError
-from rentspark.session import setting
+from rentspark.session import ConfigurationError, setting
 from rentspark.sinks.database import MAX_CONNECTIONS, URL_SETTING, URL_VARIABLE, Database
 from rentspark.sources.tables import read_table
 from tests.by_hand.items import items_for_database
@@ -53,7 +53,7 @@ def test_columns_are_discovered_and_unknown_ones_refused(spark, database):
 
 def test_the_connection_comes_only_from_configuration(spark, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
-    with pytest.raises(LookupError):
+    with pytest.raises(ConfigurationError, match=URL_VARIABLE):
         Database.from_configuration(spark)
     # This url and its password are made up for the test.
     monkeypatch.setenv(URL_VARIABLE, "jdbc:postgresql://db.example/offers?password=made-up")

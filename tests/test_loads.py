@@ -2,12 +2,13 @@
 
 import csv
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from rentspark.jobs import JOBS
 from rentspark.plans.loading import exports, loads, maintenance
-from rentspark.plans.loading.batches import WeeklyLoad, stage_weeks
+from rentspark.plans.loading.batches import WeeklyLoad, incremental_load, stage_weeks
 from rentspark.schemas import OFFER, TABLES
 from rentspark.sinks.table import Table
 from rentspark.sources.tables import read_table
@@ -139,6 +140,15 @@ def test_a_weekly_load_stopped_at_every_step_ends_the_same(spark, odd, tmp_path)
     assert_same_rows(rows_of(load.target.read().where("item_id IS NOT NULL").select(*expected[0])), expected)
 
 
+def test_a_first_weekly_load_needs_no_rental_table_and_waits_for_a_week_to_end(spark, tmp_path):
+    item = {"site": "portal_a", "scraped_at": START, "kaltmiete": "500", "area": "50", "postcode": "10115"}
+    landings = [START, datetime.now(UTC) + timedelta(hours=1)]
+    raw_items = [item | {"item_id": no, "offer_id": str(no), "landed_at": at} for no, at in enumerate(landings)]
+    loaded = incremental_load(spark, land(tmp_path / "in", raw_items=raw_items), f"{tmp_path}/out")
+    assert [row.offer_id for row in loaded.collect()] == [0]
+    assert len(list(tmp_path.glob("out/finished_weeks/*"))) == 1
+
+
 def test_merging_the_same_items_again_changes_nothing(spark, odd, tmp_path):
     maintenance.rental_upsert(spark, odd.data_dir, str(tmp_path))
     merged = stored(spark, tmp_path / "rental")
