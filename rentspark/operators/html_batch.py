@@ -48,31 +48,23 @@ class Pages:
     """
 
     def __init__(self, sources: pa.Array):
-        regular = _rewritten(sources, pc.match_substring_regex(sources, _IRREGULAR), _regularised)
-        # The leading '>' gives each page an empty first tag, its root.
-        per_page = pc.split_pattern(pc.binary_replace_slice(regular, 0, 0, ">"), "<")
-        tags_and_texts = pc.split_pattern(per_page.flatten(), ">", max_splits=1).flatten()
-        bounds = per_page.offsets.to_numpy().astype(np.int64)
+        tags, texts, bounds = _split(sources)
         self.roots, self.size = bounds[:-1], bounds[-1]
-        positions = np.arange(self.size)
 
-        tags = tags_and_texts.take(2 * positions).dictionary_encode()
-        self._tag_ids = tags.indices.to_numpy()
-        forms, self._attributes = zip(*map(_read_tag, tags.dictionary.to_pylist()))
-        self._tags_by_trait = _index_traits(forms, self._attributes)
-        forms = pa.array(forms).dictionary_encode().take(self._tag_ids)
+        distinct_tags = tags.dictionary_encode()
+        self._tag_ids = distinct_tags.indices.to_numpy()
+        distinct_forms, self._attributes = zip(*map(_read_tag, distinct_tags.dictionary.to_pylist()))
+        self._tags_by_trait = _index_traits(distinct_forms, self._attributes)
+
+        forms = pa.array(distinct_forms).dictionary_encode().take(self._tag_ids)
         self._form_ids = forms.indices.to_numpy()
         self.parents, self._ends, owners, node_starts = _nest_pages(forms, bounds)
 
-        texts = tags_and_texts.take(2 * positions + 1)
-        filled = np.flatnonzero(pc.binary_length(texts))
-        starts, node_of_text = np.unique(node_starts[filled], return_inverse=True)
-        nodes = pc.binary_join(as_lists(texts.take(filled), node_of_text, len(starts)), "")
-        nodes = _rewritten(nodes, pc.match_substring(nodes, "&"), unescape)
-        self._own_texts = as_firsts(nodes, owners[starts], self.size)
+        nodes, node_positions = _text_nodes(texts, node_starts)
+        self._own_texts = as_firsts(nodes, owners[node_positions], self.size)
         trimmed = pc.utf8_trim(nodes, WHITE_SPACE)
         not_blank = np.flatnonzero(pc.binary_length(trimmed))
-        self._lines, self._line_positions = trimmed.take(not_blank), starts[not_blank]
+        self._lines, self._line_positions = trimmed.take(not_blank), node_positions[not_blank]
 
     def below(self, elements: np.ndarray, choices: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The descendants with all traits of one of the choices, each after the index of the element it is in."""
@@ -127,6 +119,24 @@ def _within(positions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return ranges, np.arange(len(ranges)) + (firsts + counts - counts.cumsum())[ranges]
 
 
+def _split(sources: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """All tags without their brackets, the text after each, and the positions at which the pages begin and end."""
+    regular = _rewritten(sources, pc.match_substring_regex(sources, _IRREGULAR), _regularised)
+    # The leading '>' gives each page an empty first tag, its root.
+    per_page = pc.split_pattern(pc.binary_replace_slice(regular, 0, 0, ">"), "<")
+    alternating = pc.split_pattern(per_page.flatten(), ">", max_splits=1).flatten()
+    even = np.arange(0, len(alternating), 2)
+    return alternating.take(even), alternating.take(even + 1), per_page.offsets.to_numpy().astype(np.int64)
+
+
+def _text_nodes(texts: pa.Array, node_starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The non-empty text nodes with entities decoded, and the position of the tag that each follows."""
+    filled = np.flatnonzero(pc.binary_length(texts))
+    positions, node_of_text = np.unique(node_starts[filled], return_inverse=True)
+    nodes = pc.binary_join(as_lists(texts.take(filled), node_of_text, len(positions)), "")
+    return _rewritten(nodes, pc.match_substring(nodes, "&"), unescape), positions
+
+
 def _rewritten(texts: pa.Array, where: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
     replacements = pa.array([rewrite(text) for text in texts.filter(where).to_pylist()], texts.type)
     return pc.replace_with_mask(texts, where, replacements)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentspark.functions.columns import ColumnOrName
+from rentspark.session import shuffle_partitions
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -83,7 +84,7 @@ def with_even_chunks(rows: DataFrame, column: str, name: str) -> DataFrame:
 
     This reads the column once. The cuts are then fixed, so several branches of a plan get the same numbers.
     """
-    chunks = _CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(column, [step / chunks for step in range(1, chunks)], 0.25 / chunks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)

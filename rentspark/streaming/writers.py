@@ -1,13 +1,14 @@
 """Starting a stream into its sink, so that a replayed batch doubles nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rentspark.session import set_defaults
+from rentspark.session import setting
 from rentspark.sinks.formats import FileFormat
 from rentspark.sinks.table import Table
 
@@ -41,7 +42,8 @@ def for_each_batch(
     rows: DataFrame, root: str, trigger: Trigger, write: Callable[[DataFrame], object]
 ) -> StreamingQuery:
     """Hand the new or changed rows of every batch to `write`, which must tolerate a replay."""
-    return _writer(rows, root, trigger).outputMode("update").foreachBatch(lambda batch, _: write(batch)).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
+    return _start(rows.sparkSession, writer, root, trigger)
 
 
 def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[str]) -> RunningJob:
@@ -53,10 +55,14 @@ def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[
 def append_to_files(rows: DataFrame, root: str, trigger: Trigger, file_format: FileFormat) -> RunningJob:
     """Append rows to files through Spark's file sink, whose log hides the files of unfinished batches."""
     path = f"{root}/data"
-    query = _writer(rows, root, trigger).format(file_format.name).options(**file_format.write_options).start(path)
+    writer = rows.writeStream.format(file_format.name).options(path=path, **file_format.write_options)
+    query = _start(rows.sparkSession, writer, root, trigger)
     return RunningJob(query, lambda: file_format.reader(rows.sparkSession, rows.schema).load(path))
 
 
-def _writer(rows: DataFrame, root: str, trigger: Trigger) -> DataStreamWriter:
-    set_defaults(rows.sparkSession, _STATE_ON_DISK)
-    return rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+def _start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
+    """Start with the state on disk, unless the session says otherwise. A query keeps the settings of its start."""
+    with ExitStack() as settings:
+        for name, default in _STATE_ON_DISK.items():
+            settings.enter_context(setting(spark, name, spark.conf.get(name, default)))
+        return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()

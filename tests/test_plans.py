@@ -59,4 +59,4 @@ def test_new_rental_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows
     rental_ids = numbered(spark.range(1000))
     assert rental_ids == numbered(spark.range(999, -1, -1))
     assert len(set(rental_ids.values())) == 1000
-    assert min(rental_ids.values()) > 70
+    assert 70 < min(rental_ids.values()) < max(rental_ids.values()) < 3000

@@ -56,5 +56,7 @@ def test_a_running_stream_follows_a_growing_log(spark, tmp_path):
         log(2, "Run closed (finished)")
         job.query.processAllAvailable()
         assert tuple(job.result().first()) == (1, 2, 0, 2, 3, "finished")
+        assert any("rocksdb" in metric for metric in job.query.recentProgress[0].stateOperators[0].customMetrics)
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     finally:
         job.query.stop()
