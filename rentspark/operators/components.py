@@ -1,43 +1,31 @@
 """Connected components in graphs of any size."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentspark.operators.joins import lookup_join
 from rentspark.session import checkpoint
 
-# The code travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most links that one task is ever given to follow by itself.
-TASK_LINKS = 200_000
-
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`. A node without links is a component of its own."""
-    labelled = nodes.join(connected_components(links), "node", "left")
+    labelled = lookup_join(nodes, connected_components(links), ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected `links` (node, other), both bigint, as (node, component).
 
-    The label is some node of the component. The graph is contracted by joins: every node merges into its neighbour
-    with the smallest hash, which shrinks long chains by a constant factor per pass (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Once at most `task_links` are left, one task ends the work.
+    The label is some node of the component. The graph is contracted by joins until no link is left: every node merges
+    into its neighbour with the smallest hash, which shrinks long chains by a constant factor per pass (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). The merges are then followed back down.
     """
     links = checkpoint(links)
     merges = []
-    while links.count() > task_links:
+    while not links.isEmpty():
         merges.append(checkpoint(_merge_targets(links, seed=len(merges))))
         links = checkpoint(_contracted(links, merges[-1]))
-    labels = checkpoint(links.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint"))
+    labels = (merges.pop() if merges else links).toDF("node", "component")
     for merge in reversed(merges):
         inherited = lookup_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
         labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
@@ -61,18 +49,3 @@ def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("target", "other_target").alias("node"), F.greatest("target", "other_target").alias("other"))
         .distinct()
     )
-
-
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook every root onto the smallest root that it is linked to, and flatten the trees, until no link is left."""
-    ends = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    left, right = numbered.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
