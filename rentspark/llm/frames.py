@@ -1,0 +1,49 @@
+"""Ways to keep texts from being read, computed or shuffled more often than needed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rentspark.session import output_folder
+
+# The most rows, of 64 bits each, that a key bitmap has.
+_BITMAP_WORDS = 1 << 21
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, where they outlive lost executors.
+
+    Unlike a checkpoint, the table is compact, has a known size, and lets its readers skip columns.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def with_suspect(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `suspect`: true for every row whose `keys` occur in `wanted`, and for few others. No row is shuffled.
+
+    The wanted keys are folded into a bitmap of fixed size, so the broadcast is bounded however many there are. Beyond
+    some hundred million keys, most rows are suspects.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return probed.withColumn("suspect", F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0).drop("word", "bits")
+
+
+def long_array(values: list[int]) -> Column:
+    """A constant array of bigints, built in one step however long it is."""
+    return F.from_json(F.lit(str(values)), "array<bigint>")
+
+
+def count_at_most(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted `cuts` do not exceed `value`, by binary search. For null it is 0."""
+    steps = long_array([1 << power for power in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(long_array(cuts), found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
