@@ -144,7 +144,7 @@ class _Search:
         windows = arrays.ranges(crowded["start"].to_numpy(), self._window_counts(crowded))
         singles = rows(arrays.window_hashes(data, self.min_bytes, windows), windows, windows + self.min_bytes)
         open_rows, copies = _split_off_copies(pa.concat_tables([shared, singles]))
-        starts, ends = _united(pa.concat_tables([crowded_copies, copies]))
+        starts, ends = _united(pa.concat_tables([crowded_copies, copies]), bounds)
         scattered = starts + (docs["block"][0].as_py() << 32)
         return pa.concat_tables([open_rows, rows(scattered, starts, ends, pa.nulls(len(starts), pa.binary()))])
 
@@ -235,20 +235,21 @@ def _spans(rows: pa.Table) -> list[pa.RecordBatch]:
     return rows.select(["block", "start", "end"]).to_batches()
 
 
-def _united(spans: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.united(spans["start"].to_numpy(), spans["end"].to_numpy())
+def _united(spans: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal spans of each text. Moving each text one place further than the last keeps neighbours apart."""
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    moved = np.searchsorted(bounds, starts, "right") - 1
+    starts, ends = arrays.united(starts + moved, ends + moved)
+    moved = np.searchsorted(bounds + np.arange(len(bounds)), starts, "right") - 1
+    return starts - moved, ends - moved
 
 
 def _cut_texts(docs: pa.Table, spans: pa.Table) -> pa.Table:
     docs = _in_order(docs)
     data, bounds = arrays.flat_bytes(docs["text"])
-    # Moving each text one place further than the last keeps the spans of neighbours from uniting.
-    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
-    doc = np.searchsorted(bounds, starts, "right") - 1
-    starts, ends = arrays.united(starts + doc, ends + doc)
-    span_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    starts, ends = _united(spans, bounds)
+    span_bounds = np.searchsorted(starts, bounds)
     doc = arrays.owners(span_bounds)
-    starts, ends = starts - doc, ends - doc
 
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     kept = data[(np.arange(len(stretches)) % 2 == 0).repeat(stretches)]

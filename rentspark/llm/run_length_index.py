@@ -49,6 +49,7 @@ class RunLengthIndex:
         matches, lengths = np.zeros((2, self.bounds[-1]), np.int64)
         rows = np.arange(len(self.bounds) - 1)
         positions, firsts = self.bounds[1:] - 1, self.bounds[:-1]
+        matches[positions] = np.roll(positions, 1)
         while (going := positions > firsts).any():
             rows, positions, firsts = rows[going], positions[going] - 1, firsts[going]
             run = np.searchsorted(self._run_rows, rows, "right") - 1
