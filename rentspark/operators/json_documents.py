@@ -1,10 +1,7 @@
-"""Parsing the JSON documents in a column `body`, and listing what is in them."""
+"""Parsing the JSON documents in a column `body`."""
 
-import json
-import sys
+import uuid
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -13,12 +10,10 @@ from rentspark.functions.columns import ColumnOrName, evaluated_once
 from rentspark.functions.json_values import object_of, with_marks
 from rentspark.session import set_defaults
 
-# The code travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _LATER_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-_TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+# A key that no document can know.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 
 def with_tokens(rows: DataFrame, layout: StructType) -> DataFrame:
@@ -33,66 +28,44 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, layout: StructType
     document has something else, only that part is null. Of two equal keys in an object the later one counts.
     """
     set_defaults(rows.sparkSession, _LATER_KEY_WINS)
-    parsed = F.from_json(_nested(text), object_of("misfit", values=ArrayType(layout)), _STRICT_JSON)
+    values = ArrayType(StructType([*layout, *object_of(_SEAL)]))
+    parsed = F.from_json(_sealed(text), object_of("misfit", values=values), _STRICT_JSON)
     # `from_json` is fast, but loses its place in a document that does not fit. Those few are read again as VARIANT.
     misfit = F.col("_parsed.misfit")
-    reread = F.try_parse_json(misfit).try_cast(object_of(values=ArrayType(layout)))
+    reread = F.try_parse_json(misfit).try_cast(object_of(values=values))
+    document = _unsealed("_values", F.col("_values")[_SEAL])
     return (
         rows.withColumn("_parsed", parsed)
         .withColumn("_values", F.when(misfit.isNull(), F.col("_parsed.values")).otherwise(reread["values"]))
-        .withColumn(name, evaluated_once(_only_value("_values")))
+        .withColumn(name, evaluated_once(document.dropFields(_SEAL)))
         .drop("_parsed", "_values")
     )
 
 
-def with_members(rows: DataFrame, path: Column) -> DataFrame:
-    """Add `members`: the tokens of all keys of the body's object at a JSON path, as a map; null if there is none."""
+def with_variant(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add a column with the text as a VARIANT. It is null unless the text is exactly one JSON value."""
     set_defaults(rows.sparkSession, _LATER_KEY_WINS)
-    values = F.try_variant_get(F.try_parse_json(_nested(with_marks("body"))), "$.values", "array<variant>")
-    members = F.try_variant_get(_only_value("_values"), path, "map<string, string>")
-    return rows.withColumn("_values", values).withColumn("members", evaluated_once(members)).drop("_values")
-
-
-def with_shape(rows: DataFrame) -> DataFrame:
-    """Add `shape`, a text that is equal for JSON objects with the same paths and types; null for other bodies.
-
-    SQL has no recursion within a row, and a fold over the levels of a VARIANT is several times slower than this walk.
-    """
+    values = F.try_variant_get(F.try_parse_json(_sealed(text)), "$.values", "array<variant>")
+    seals = F.transform("_values", lambda value: F.try_variant_get(value, f"$.{_SEAL}", "string"))
+    parsed = rows.withColumn("_values", values)
+    return parsed.withColumn(name, evaluated_once(_unsealed("_values", seals))).drop("_values")
 
-    @F.arrow_udf("string")
-    def shapes(bodies: pa.Array) -> pa.Array:
-        distinct = bodies.dictionary_encode()
-        return pa.array([_shape(body.as_py()) for body in distinct.dictionary], pa.string()).take(distinct.indices)
-
-    return rows.withColumn("shape", shapes(F.make_valid_utf8("body")))
-
-
-def shape_entries(shape: ColumnOrName) -> Column:
-    """The [path, type] pairs of a shape. A path is '$' followed by '.key' per object step and '[]' per array step."""
-    return F.from_json(shape, "array<array<string>>")
 
+def with_members(rows: DataFrame, path: Column) -> DataFrame:
+    """Add `members`: the tokens of all keys of the body's object at a JSON path, as a map; null if there is none."""
+    members = F.try_variant_get("members", path, "map<string, string>")
+    return with_variant(rows, "members", with_marks("body")).withColumn("members", evaluated_once(members))
 
-def _nested(text: ColumnOrName) -> Column:
-    """Spark stops reading after the first complete value. Inside an array it has to notice trailing rubbish."""
-    return F.concat(F.lit('{"values":['), text, F.lit("]}"))
 
+def _sealed(text: ColumnOrName) -> Column:
+    """Spark stops reading after the first complete value. Inside an array it has to notice trailing rubbish.
 
-def _only_value(values: str) -> Column:
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    A text that closes the array itself, even if it opens another, parts the two seals.
+    """
+    seal = f'{{"{_SEAL}":1}}'
+    return F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
 
 
-def _shape(body: str) -> str | None:
-    try:
-        # Reading NaN and Infinity with int() refuses them, as JSON does.
-        root = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(root, dict):
-        return None
-    values = [("$", root)]
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", element) for element in value]
-    return json.dumps(sorted({(path, _TYPE_NAMES[type(value)]) for path, value in values[1:]}))
+def _unsealed(values: str, seals: Column) -> Column:
+    is_intact = (F.size(values) == 3) & F.get(seals, 0).isNotNull() & F.get(seals, 2).isNotNull()
+    return F.when(is_intact, F.get(values, 1))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rentspark.functions.json_values import json_integer, json_number
 from rentspark.functions.numbers import is_finite
-from rentspark.operators.json_documents import shape_entries, with_members, with_shape
+from rentspark.operators.json_documents import with_members
+from rentspark.operators.json_paths import with_shape
 from rentspark.schemas import JSON_PORTALS, PORTAL_A
 from rentspark.sources import portal_b
 from rentspark.sources.required_keys import with_missing_keys
@@ -24,19 +25,24 @@ def required_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and JSON key: how many raw values survive the conversions to number and to integer, and their range.
 
-    Equal values are counted first and converted once. All long texts that are no number count as one value.
+    Equal values are counted first and converted once. All long texts that are no number count as one value, and are
+    dropped before anything is shuffled.
     """
     holder = F.when(F.col("site") == PORTAL_A, "$").otherwise(f"$.{portal_b.PARAMETERS_KEY}")
-    is_prose = (F.octet_length("token") > _SHORT_TEXT) & json_number("token").isNull()
     copies, finite = F.col("copies"), is_finite("number")
 
     def count_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
+    def shortened(_: Column, token: Column) -> Column:
+        return F.when((F.octet_length(token) > _SHORT_TEXT) & json_number(token).isNull(), "prose").otherwise(token)
+
+    responses = with_members(_json_responses(spark, data_dir), holder)
+    responses = responses.select("fetch_id", "site", F.transform_values("members", shortened).alias("members"))
     return (
-        with_members(each_response_once(_json_responses(spark, data_dir)), holder)
+        each_response_once(responses)
         .select("site", F.explode("members").alias("json_key", "token"))
-        .groupBy("site", "json_key", F.when(is_prose, "prose").otherwise(F.col("token")).alias("token"))
+        .groupBy("site", "json_key", "token")
         .agg(F.count("*").alias("copies"))
         .withColumns({"number": json_number("token"), "integer": json_integer("token")})
         .groupBy("site", "json_key")
@@ -59,15 +65,14 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     the same shape are counted together before that shape is taken apart.
     """
     shapes = (
-        with_shape(_json_responses(spark, data_dir))
-        .select("fetch_id", "site", "shape", "fetched_at")
+        with_shape(_json_responses(spark, data_dir).select("fetch_id", "site", "fetched_at", "body"))
         .distinct()
         .groupBy("site", "shape")
         .agg(F.count("*").alias("count"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )
     return (
-        shapes.withColumn("entry", F.explode(shape_entries("shape")))
-        .groupBy("site", F.get("entry", 0).alias("json_path"), F.get("entry", 1).alias("json_type"))
+        shapes.select("*", F.inline("shape"))
+        .groupBy("site", "json_path", "json_type")
         .agg(F.sum("count").alias("responses"), F.min("first").alias("first_at"), F.max("last").alias("last_at"))
     )
 

@@ -11,7 +11,8 @@ from rentspark.functions.columns import decode
 from rentspark.functions.json_values import absent_keys, json_integer, json_number, json_text, object_of
 from rentspark.functions.numbers import german_amount, integer, number
 from rentspark.functions.text import WHITE_SPACE, is_blank, trim
-from rentspark.operators.json_documents import with_tokens
+from rentspark.operators.json_documents import with_members, with_tokens
+from rentspark.operators.json_paths import with_shape
 from tests.by_hand import values
 from tests.support.odd_values import JSON_VALUES, NUMERIC_TEXTS, ODD_TEXTS
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -66,6 +67,14 @@ def test_json_is_read_as_in_python(spark, generated):
     assert_same_rows(rows_of(parsed.withColumns(readings).drop("tokens")), expected)
 
 
+def test_a_good_object_with_anything_after_it_is_no_document(spark):
+    endings = ["]}", "]} rubbish", '],"x":[1', '],"values":[{},{"a":2}', ',{}]}', ",{}", "{}", ",", " x"]
+    bodies = frame(spark, "body string", [('{"a": 1}' + ending,) for ending in [" \n", *endings]])
+    assert with_tokens(bodies, object_of("a")).dropna().count() == 1
+    assert with_members(bodies, F.lit("$")).dropna().count() == 1
+    assert with_shape(bodies).count() == 1
+
+
 def test_a_long_document_is_read_to_its_end(spark):
     body = '{"text": "' + 'a\\n\\"' * 200_000 + '", "list": [' + "1," * 200_000 + '1], "a": 2.50}'
     parsed = with_tokens(frame(spark, "body string", [(body,)]), object_of("text", "a"))
