@@ -10,49 +10,38 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentspark.operators.joins import lookup_join
-from rentspark.session import checkpoint
+from rentspark.session import checkpoint, shuffle_partitions
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About the most links that are ever gathered to be followed together.
-TASK_LINKS = 100_000
+# About the most links in one block.
+BLOCK_LINKS = 100_000
 
 
-def fewest_hops(links: DataFrame, key: str, task_links: int = TASK_LINKS) -> DataFrame:
+def fewest_hops(links: DataFrame, key: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Walk one directed graph per `key`, giving (`key`, node, hops) for every node that can be reached.
 
-    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start. A graph of at
-    most `task_links` is walked in one go. Larger ones are cut into blocks of that size.
-    """
-    links = links.withColumn("hops", F.isnotnull("source").cast("int"))
-    large_keys = checkpoint(links.groupBy(key).count().where(F.col("count") > task_links))
-    large_links = large_keys.agg(F.sum("count")).first()[0]
-    if not large_links:
-        return _walk(links, [key])
-    small = lookup_join(links, large_keys, [key], "left_anti")
-    large = lookup_join(links, large_keys, [key], "left_semi")
-    return _walk(small, [key]).unionByName(_walk_in_blocks(large, key, math.ceil(large_links / task_links)))
-
+    `links` holds (`key`, source, target) with string nodes; a null source makes the target a start.
 
-def _walk_in_blocks(links: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Walk each block as far as it goes, hand the nodes that came closer to their blocks, and repeat until none does.
-
-    Blocks are ranges of similar names, in which numbered pages follow each other. A long chain of them so advances
-    by a whole block per step instead of one hop.
+    All links are dealt evenly into blocks, whatever graph they belong to. A step walks each block as far as it goes
+    from the nodes that last came closer, and the steps repeat until none does. Blocks are ranges of similar names, in
+    which numbered pages follow each other, so a long chain of them advances by a whole block per step.
     """
-    block, node = [key, "block"], [key, "node"]
-    starts = links.where(F.isnull("source")).select(key, F.col("target").alias("node"), "hops")
-    onward = links.dropna(subset="source").repartitionByRange(blocks, key, F.length("source"), "source", "target")
+    node = [key, "node"]
+    starts = links.where(F.isnull("source")).select(key, F.col("target").alias("node"), F.lit(0).alias("hops"))
+    onward = links.dropna(subset="source").select(key, "source", "target")
+    blocks = max(shuffle_partitions(links.sparkSession), math.ceil(onward.count() / block_links))
+    onward = onward.repartitionByRange(blocks, key, F.length("source"), "source", "target")
     onward = checkpoint(onward.withColumn("block", F.spark_partition_id()))
-    homes = checkpoint(onward.select(*block, F.col("source").alias("node")).distinct())
+    homes = checkpoint(onward.select(key, F.col("source").alias("node"), "block").distinct())
 
     reached = closer = checkpoint(starts.distinct())
     while not closer.isEmpty():
-        entrances = checkpoint(closer.join(homes, node).withColumnRenamed("node", "target"))
-        entered = onward.join(entrances.select(*block).distinct(), block, "left_semi")
-        walked = _walk(entered.unionByName(entrances, allowMissingColumns=True), block)
+        entrances = checkpoint(closer.join(homes, node))
+        entered = onward.join(entrances.select("block").distinct(), "block", "left_semi")
+        entered = entered.toDF("own_block", "graph", "source", "target")
+        walked = entered.groupBy("own_block").cogroup(entrances.groupBy("block")).applyInArrow(_walk, starts.schema)
         compared = checkpoint(
             walked.unionByName(reached.withColumn("before", F.col("hops")), allowMissingColumns=True)
             .groupBy(*node)
@@ -62,27 +51,16 @@ def _walk_in_blocks(links: DataFrame, key: str, blocks: int) -> DataFrame:
     return reached
 
 
-def _walk(links: DataFrame, group: list[str]) -> DataFrame:
-    """Follow the links of each group from the null source. A link counts as its `hops`."""
-
-    @F.arrow_udf("map<string, int>")
-    def walk(graphs: pa.Array) -> pa.Array:
-        return pa.array([_shortest_ways(graph.as_py()) for graph in graphs], pa.map_(pa.string(), pa.int32()))
-
-    graphs = links.groupBy(*group).agg(F.collect_list(F.struct("source", "target", "hops")).alias("links"))
-    return graphs.select(*group, F.explode(walk("links")).alias("node", "hops"))
-
-
-def _shortest_ways(links: list[dict]) -> list[tuple[str, int]]:
-    """Dijkstra's algorithm."""
+def _walk(links: pa.Table, entrances: pa.Table) -> pa.Table:
+    """Follow a block's links from its entrances, nearest nodes first."""
     leaving = defaultdict(list)
-    for link in links:
-        leaving[link["source"]].append((link["hops"], link["target"]))
-    queue, settled = sorted(leaving[None]), {}
+    for _, graph, source, target in zip(*links.to_pydict().values()):
+        leaving[graph, source].append(target)
+    queue, settled = sorted((hops, graph, node) for graph, node, hops, _ in zip(*entrances.to_pydict().values())), {}
     while queue:
-        hops, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = hops
-            for further, target in leaving[node]:
-                heapq.heappush(queue, (hops + further, target))
-    return list(settled.items())
+        hops, graph, node = heapq.heappop(queue)
+        if (graph, node) not in settled:
+            settled[graph, node] = hops
+            for target in leaving[graph, node]:
+                heapq.heappush(queue, (hops + 1, graph, target))
+    return pa.table([*zip(*settled), [*settled.values()]], schema=entrances.drop_columns("block").schema)

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentspark.session import shuffle_partitions
+
+# The most tasks over which `salted_join` spreads one key, and so also the most keys that it treats as hot.
+_MOST_SALTS = 1000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `lookup` of any size with few rows per key.
@@ -20,6 +25,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Like `lookup_join`, but a hot key is spread whatever adaptive execution makes of the sizes.
+
+    One pass over the key columns, without a shuffle, finds all keys with more than a task's share of the rows. Their
+    rows are dealt out by the column `spread_by`, and their part of the lookup is copied to every task.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    code = F.xxhash64(*keys)
+    is_hot = code.isin(rows.select(code.alias("code")).freqItems(["code"], support=1 / salts).first()[0])
+    left = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a batch. Cache or store the batch, so that its size is known.
 

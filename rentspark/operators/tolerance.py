@@ -11,10 +11,7 @@ from rentspark.operators.joins import lookup_join
 from rentspark.operators.ranking import first_per_key
 from rentspark.session import checkpoint
 
-# Up to this many different candidates in any cell, a single search over the whole tolerance is cheapest.
-CROWDED_CELL = 64
-
-# In crowded data: the shares of the tolerance in the leading number that are searched one after another.
+# The shares of the tolerance in the leading number that are searched one after another.
 _WIDENING = (1 / 256, 1 / 16, 1)
 # Cells are this many tolerances wide, so a search spills into a second one only half the time.
 _CELL_WIDTH = 4
@@ -28,7 +25,6 @@ def best_within_tolerance(
     keys: Sequence[str],
     tolerances: Mapping[str, float],
     closest_in: Sequence[str],
-    crowded_cell: int = CROWDED_CELL,
 ) -> DataFrame:
     """Add `match`, the id and numbers of each row's best candidate, and drop rows that have none.
 
@@ -36,20 +32,18 @@ def best_within_tolerance(
     The best has the smallest differences in the order of `closest_in`, then the smallest id.
 
     Rows with equal values search together, and of equal candidates only the smallest id takes part. Candidates meet
-    only the searches of neighbouring grid cells. If cells are crowded, the search starts with exact hits and widens
-    for the rows that are still without a match, since nothing farther out can beat a match already found.
+    only the searches of neighbouring grid cells. The search starts with exact hits and widens for the rows that are
+    still without a match, since nothing farther out can beat a match already found. So crowded places are settled in
+    small cells, and the wide cells are searched only from sparse ones.
     """
     values = [*keys, *tolerances]
-    searches = rows.select(*values).distinct()
+    searches = checkpoint(rows.select(*values).distinct())
     candidates = checkpoint(candidates.groupBy(*values).agg(F.min("id").alias("id")))
-
-    crowded = candidates.groupBy(*keys, *_cells(tolerances)).count().where(F.col("count") > crowded_cell)
-    steps = [tolerances] if crowded.isEmpty() else _widening_steps(tolerances, closest_in)
     found = []
-    for step in steps[:-1]:
-        found.append(checkpoint(_best(searches, candidates, keys, step, closest_in)))
-        searches = checkpoint(searches.join(found[-1], values, "left_anti"))
-    found.append(_best(searches, candidates, keys, steps[-1], closest_in))
+    for step in _widening_steps(tolerances, closest_in):
+        searched = checkpoint(searches.join(_best(searches, candidates, keys, step, closest_in), values, "left"))
+        found.append(searched.where(F.isnotnull("match")))
+        searches = searched.where(F.isnull("match")).drop("match")
     return lookup_join(rows, reduce(DataFrame.unionByName, found), values)
 
 
