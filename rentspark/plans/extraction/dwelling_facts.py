@@ -22,54 +22,97 @@ _RULES = {
     "equipment": Rule("div.section_label:contains(Ausstattung):first ~ div.section_content", JOINED_TEXT),
 }
 
-# The words for each kind of dwelling, the most specific kind first.
+# The words for each kind of flat, the most specific kind first.
 DWELLING_TYPES = {
-    "maisonette": "maisonette(?:wohnung)?|duplex",
+    "maisonette": "maisonette(?:wohnung)?|galeriewohnung|duplex",
     "loft": "loft(?:wohnung)?",
-    "penthouse": "penthouse(?:wohnung)?",
-    "attic_flat": "dachgeschosswohnung|attic flat",
-    "apartment": "app?arte?ment|studio",
-    "flat": r"\p{L}*wohnung|flat",
-    "house": r"(?:reihen|doppel|einfamilien|stadt|land)?haus(?:hälfte)?|bungalow|villa|house",
+    "penthouse": "pent(?:house|haus)(?:wohnung)?",
+    "attic_flat": "(?:dach(?:gescho(?:ss|ß))?|dg|mansarden)-?wohnung|attic (?:flat|apartment)",
+    "apartment": r"\p{L}*app?arte?ment|studio",
+    "flat": r"\p{L}*wohnung|whg|flat",
 }
+# The words for a house, and those after which a building is only where the dwelling lies.
+HOUSES = (
+    "(?:reihen(?:end|eck|mittel)?|doppel|(?:ein|zwei)familien|stadt|land|bauern|fachwerk)?haus(?:hälfte)?"
+    "|efh|dhh|bungalow|(?:stadt)?villa|(?:town|farm)?house|cottage"
+)
+_AS_A_PLACE = rf"(?iU)\b(?:im|in|eine[rs]|des|am|of|at)(?: [\p{{L}}-]+){{0,3}}? (?:{HOUSES})\b"
 
 # The words for each fitting.
 FITTINGS = {
-    "balcony": "balkon|loggia|balcony",
-    "terrace": "(?:dach)?terrasse|terrace",
-    "garden": "garten|garden",
-    "cellar": "keller|cellar",
-    "lift": "aufzug|fahrstuhl|lift|elevator",
-    "fitted_kitchen": "einbauküche|ebk|fitted kitchen",
+    "balcony": r"\p{L}*balkon(?:e|en)?|loggia|balcon(?:y|ies)",
+    "terrace": r"\p{L}*terrassen?|terrace|patio",
+    "garden": "(?:privat|gemeinschafts|vor)?garten(?:anteil|(?:mit)?(?:be)?nutzung)?|garden",
+    "cellar": "keller(?:raum|abteil)?|unterkellert|cellar",
+    "lift": "(?:personen)?aufzug|fahrstuhl|lift|elevator",
+    "fitted_kitchen": "einbauküche|ebk|(?:fitted|built-in) kitchen",
     "built_in_wardrobes": "einbauschr(?:ank|änke)",
     "shelves": "regale?|shelves",
-    "floorboards": "dielen|floorboards",
-    "parquet": "parkett|parquet",
-    "laminate": "laminate?",
-    "tiles": "fliesen|tiles",
-    "double_glazing": "doppelfenster|double glazing",
-    "shutters": "rolll[aä]den|shutters",
+    "floorboards": "(?:holz)?dielen(?:boden)?|floorboards",
+    "parquet": r"\p{L}*parkett(?:boden)?|parquet",
+    "laminate": "laminat(?:e|boden)?",
+    "tiles": "fliesen(?:boden)?|gefliest(?:e[mnrs]?)?|tile[sd]",
+    "double_glazing": "doppel(?:fenster|verglasung)|double[ -]glaz(?:ing|ed)",
+    "shutters": "rolll?[aä]den|shutters",
     "sliding_doors": "schiebetür(?:en)?|sliding doors?",
     "ceiling_lights": "deckenleuchten?|ceiling lights?",
     "sockets": "steckdosen?|sockets",
     "radiators": "heizkörper|radiators?",
-    "underfloor_heating": "fußbodenheizung|underfloor heating",
+    "underfloor_heating": "fu(?:ß|ss)bodenheizung|underfloor heating",
     "bathtub": "(?:bade)?wanne|bathtub",
 }
 
-# The storeys that go by a name, and the words that follow a storey's number.
-NAMED_FLOORS = {0: "erdgeschoss|(?:hoch)?parterre|eg|ground floor", -1: "souterrain|untergeschoss|ug|basement"}
-_NUMBERED_FLOOR = r"(?iU)(?<![\d.])(\d{1,2})(?:\.|st|nd|rd|th) ?(?:stock(?:werk)?|(?:ober)?geschoss|og|etage|floor)\b"
+# The storeys that go by a name, the ordinal words from the first storey up, and the words for a storey.
+NAMED_FLOORS = {
+    0: "erdgescho(?:ss|ß)(?:wohnung)?|(?:hoch)?parterre|eg|ground[ -]floor",
+    -1: "souterrain(?:wohnung)?|untergescho(?:ss|ß)|ug|basement",
+}
+ORDINALS = {
+    "german": "erste zweite dritte vierte fünfte sechste siebte achte neunte zehnte elfte zwölfte".split(),
+    "english": "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth".split(),
+}
+_STOREY = "(?:stock(?:werk)?|(?:ober)?gescho(?:ss|ß)|og|etage|floor|storey)"
+_NUMBER_OF_ORDINAL = {word: number for words in ORDINALS.values() for number, word in enumerate(words, 1)}
+_NUMBERED_FLOORS = (
+    rf"(?iU)(?<![\d.])(\d{{1,2}})(?:\.|st|nd|rd|th|(?= ?og))[ -]?{_STOREY}\b",
+    rf"(?iU)\b{_STOREY}:? ?(\d{{1,2}})\b(?![.,]\d)",
+)
+_SPELT_FLOOR = rf"(?iU)\b({'|'.join(_NUMBER_OF_ORDINAL)})[mnrs]?[ -]{_STOREY}\b"
 
 # The day that each part of a month is taken to mean, and the months' names.
-MONTH_PARTS = {"anfang": 1, "mitte": 15, "ende": 28}
-MONTHS = "januar februar märz april mai juni juli august september oktober november dezember".split()
-_PART_OF_MONTH = rf"(?iU)^(?:ab )?(?:({'|'.join(MONTH_PARTS)}) )?({'|'.join(MONTHS)})(?: ((?:19|20)[0-9]{{2}}))?\z"
-_BY_ARRANGEMENT = "(?i)vereinbarung|absprache|offen|arrangement"
-
-_MOVE_IN = r"(?iU)\b(?:bezug|bezugsfrei|frei ab|available from)\b:?\s*([^\n]+)"
+MONTH_PARTS = {"anfang": 1, "mitte": 15, "ende": 28, "early": 1, "mid": 15, "late": 28, "end of": 28}
+MONTHS = {
+    "german": "januar februar märz april mai juni juli august september oktober november dezember".split(),
+    "english": "january february march april may june july august september october november december".split(),
+}
+_NUMBER_OF_MONTH = {name: number for names in MONTHS.values() for number, name in enumerate(names, 1)}
+# Its groups are a day, a part of the month, the month and a year.
+_NAMED_MONTH = (
+    rf"(?:(\d{{1,2}})(?:\.|st|nd|rd|th)? |({'|'.join(MONTH_PARTS)})[ -])?({'|'.join(_NUMBER_OF_MONTH)})"
+    r"(?: ((?:19|20)\d\d))?"
+)
+_FIGURES = r"\d{1,2}\.\d{1,2}\.(?:\d\d){1,2}|\d{4}-\d\d-\d\d"
+_AT_ONCE = "sofort|immediately|now"
+_BY_ARRANGEMENT = "vereinbarung|absprache|offen|arrangement|agreement"
+
+# A move-in date follows one of the first words or precedes one of the second.
+_WHEN = f"((?:{_FIGURES}|{_NAMED_MONTH}|{_AT_ONCE}|{_BY_ARRANGEMENT})\\b)"
+_BEFORE_MOVE_IN = r"(?iU)\b(?:bezug(?:sfrei|sfertig|stermin)?|einzug|mietbeginn|verfügbar|frei|available|move-in)\b"
+_MOVE_IN = (
+    rf"{_BEFORE_MOVE_IN}[:\s]++(?:(?:ab|zum|dem|ist|nach|ca\.|from|by|on|date)[:\s]++)*{_WHEN}",
+    rf"(?iU)\b{_WHEN} (?:bezugsfrei|bezugsfertig|beziehbar|verfügbar|frei|zu vermieten|available)\b",
+    r"(?iU)\b(?:bezug|bezugsfrei|frei ab|available from)\b:?\s*([^\n,;]+)",
+)
 _VIEW = r"(?iU)\b(?:blick|view) ([^\n,]+)"
-_NOT_DENIED = "(?<!ohne |kein |keine |keinen |no |without )"
+
+# What a text says is not there: all that 'ohne' lists up to the end of its clause, or a thing that is then answered no.
+_THING = r"(?:fitted |built-in |double |underfloor )?[\p{L}-]++"
+_DENIED = (
+    rf"(?iU)\b{_THING}(?: (?:und|oder|and|or) {_THING})? ?(?:[:?–-] ?(?:nein|no|kein(?:er?)?)\b(?! \p{{L}})"
+    r"|:? ?(?:ist |sind |is )?(?:leider )?(?:nicht vorhanden|gibt es (?:leider )?nicht|not available|not included))"
+    r"|\b(?:ohne|kein(?:e[mnr]?)?|weder|no|without|neither)\b"
+    r"(?:(?!\b(?:mit|aber|dafür|jedoch|sondern|im|in|with|but|on)\b)[^\n,.;:!])*+"
+)
 
 
 def recognise_facts(texts: DataFrame) -> DataFrame:
@@ -78,24 +121,25 @@ def recognise_facts(texts: DataFrame) -> DataFrame:
     `texts` has the page's `title`, the `dwelling` description, further `features` and the day `seen_on`. A month
     without a year, as in 'Mitte Mai', is the one from two months before that day to nine months after.
     """
-    title, dwelling, seen_on = F.col("title"), F.col("dwelling"), F.col("seen_on")
-    dwelling_type = F.coalesce(_kind_in(dwelling, DWELLING_TYPES), _kind_in(title, DWELLING_TYPES))
-    floor_level = F.coalesce(extract(dwelling, _NUMBERED_FLOOR).try_cast("int"), _kind_in(dwelling, NAMED_FLOORS))
-    equipment = F.concat_ws("\n", dwelling, "features")
-    fittings = [F.when(_mentions(equipment, words), name) for name, words in FITTINGS.items()]
-
-    move_in, kind = F.col("_move_in"), F.col("_kind")
-    vague_kinds = {"approximate": F.isnotnull("_roughly"), "by_arrangement": move_in.rlike(_BY_ARRANGEMENT)}
+    dwelling, seen_on, move_in, kind = F.col("dwelling"), F.col("seen_on"), F.col("_move_in"), F.col("_kind")
+    fittings = [F.when(_mentions(F.col("_present"), words), name) for name, words in FITTINGS.items()]
+    with_century = F.regexp_replace(move_in, r"\.(\d\d)\z", ".20$1")
+    kinds = {
+        "approximate": F.isnotnull("_day") & ~move_in.rlike(r"^\d"),
+        "by_arrangement": _mentions(move_in, _BY_ARRANGEMENT),
+        "immediate": _mentions(move_in, _AT_ONCE),
+    }
     return (
-        texts.withColumn("_move_in", trim(extract(dwelling, _MOVE_IN)))
-        .withColumns({"_stated": stated_day(move_in), "_roughly": _part_of_month(move_in, seen_on)})
-        .withColumn("_kind", first_that_applies(vague_kinds, otherwise=move_in_kind(move_in, F.col("_stated"))))
+        texts.withColumn("_present", F.regexp_replace(F.concat_ws("\n", dwelling, "features"), _DENIED, ""))
+        .withColumn("_move_in", trim(F.coalesce(*(extract(dwelling, pattern) for pattern in _MOVE_IN))))
+        .withColumn("_day", F.coalesce(stated_day(with_century), _day_in_named_month(move_in, seen_on)))
+        .withColumn("_kind", first_that_applies(kinds, otherwise=move_in_kind(move_in, F.col("_day"))))
         .select(
             *texts.columns,
-            dwelling_type.alias("dwelling_type"),
-            floor_level.alias("floor_level"),
+            F.coalesce(_dwelling_type(dwelling), _dwelling_type(F.col("title"))).alias("dwelling_type"),
+            _floor_level(dwelling).alias("floor_level"),
             kind.alias("move_in_kind"),
-            F.when(kind == "immediate", seen_on).otherwise(F.coalesce("_stated", "_roughly")).alias("move_in_on"),
+            F.when(kind == "immediate", seen_on).otherwise(F.col("_day")).alias("move_in_on"),
             F.concat_ws(",", *fittings).alias("fittings"),
             extract(dwelling, _VIEW).alias("view"),
         )
@@ -120,16 +164,35 @@ def dwelling_facts_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognise_facts(latest).drop("fetched_at", "title", "dwelling", "features", "seen_on")
 
 
+def _as_words(words: str) -> str:
+    return rf"(?iU)\b(?:{words})\b"
+
+
 def _mentions(text: Column, words: str) -> Column:
-    return text.rlike(rf"(?iU)\b(?=(?:{words})\b){_NOT_DENIED}")
+    return text.rlike(_as_words(words))
 
 
 def _kind_in(text: Column, kinds: Mapping[Scalar, str]) -> Column:
     return first_that_applies({kind: _mentions(text, words) for kind, words in kinds.items()})
 
 
-def _part_of_month(text: Column, seen_on: Column) -> Column:
-    part, name, year = (F.lower(extract(text, _PART_OF_MONTH, group)) for group in (1, 2, 3))
-    month = decode(name, {month_name: no for no, month_name in enumerate(MONTHS, 1)})
+def _dwelling_type(text: Column) -> Column:
+    """A house may have a flat in it and a flat a house around it. The one that is named first is on offer."""
+    house_at = F.regexp_instr(F.regexp_replace(text, _AS_A_PLACE, ""), F.lit(_as_words(HOUSES)))
+    flat_at = F.regexp_instr(text, F.lit(_as_words("|".join(DWELLING_TYPES.values()))))
+    is_house = (house_at > 0) & ((flat_at == 0) | (house_at < flat_at))
+    return F.when(is_house, "house").otherwise(_kind_in(text, DWELLING_TYPES))
+
+
+def _floor_level(text: Column) -> Column:
+    numbered = (extract(text, pattern).try_cast("int") for pattern in _NUMBERED_FLOORS)
+    spelt = decode(F.lower(extract(text, _SPELT_FLOOR)), _NUMBER_OF_ORDINAL)
+    return F.coalesce(*numbered, spelt, _kind_in(text, NAMED_FLOORS))
+
+
+def _day_in_named_month(text: Column, seen_on: Column) -> Column:
+    day, part, name, year = (F.lower(extract(text, rf"(?iu)^{_NAMED_MONTH}\z", group)) for group in range(1, 5))
+    month = F.create_map(*(F.lit(each) for pair in _NUMBER_OF_MONTH.items() for each in pair))[name]
     likely_year = F.year(F.add_months(seen_on, F.pmod(month - F.month(seen_on) + 2, 12) - 2))
-    return F.make_date(F.coalesce(year.cast("int"), likely_year), month, decode(part, MONTH_PARTS, otherwise=1))
+    day = F.coalesce(day.cast("int"), decode(part, MONTH_PARTS, otherwise=1))
+    return F.concat(F.coalesce(year.cast("int"), likely_year), F.lit("-"), month, F.lit("-"), day).try_cast("date")

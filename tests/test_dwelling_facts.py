@@ -6,6 +6,7 @@ import pytest
 
 from rentspark.plans.extraction.dwelling_facts import dwelling_facts_recognition, recognise_facts
 from tests.by_hand.html_pages import OfferPage
+from tests.support.adverts import ADVERTS, SEEN_ON
 from tests.support.tables import frame, rows_of
 
 LABELLED = {
@@ -28,6 +29,15 @@ LABELLED = {
     "Bezug: 31.02.2025": {"move_in_kind": "other", "move_in_on": None, "floor_level": None},
     "Dielen\nRollläden\nBlick über die Dächer": {"fittings": "cellar,floorboards,shutters", "view": "über die Dächer"},
     "Ohne Balkon, kein Aufzug, Kindergarten gegenüber": {"fittings": "cellar", "floor_level": None},
+    "Balkon: nein": {"fittings": "cellar"},
+    "Aufzug nicht vorhanden": {"fittings": "cellar"},
+    "ohne Balkon und Garten, aber mit Aufzug": {"fittings": "cellar,lift"},
+    "Bezugsfrei ab 01.06.2025, Einbauküche": {"move_in_kind": "date", "move_in_on": date(2025, 6, 1)},
+    "Bezug: sofort, 3. OG": {"move_in_kind": "immediate", "floor_level": 3},
+    "Etage 3 von 5": {"floor_level": 3},
+    "im dritten Stock": {"floor_level": 3},
+    "Einfamilienhaus mit Einliegerwohnung": {"dwelling_type": "house"},
+    "Einliegerwohnung im Einfamilienhaus": {"dwelling_type": "flat"},
     None: {"dwelling_type": "house", "floor_level": None, "fittings": "cellar", "view": None},
 }
 
@@ -45,6 +55,16 @@ def test_facts(recognised, description):
     assert {name: recognised[description][name] for name in LABELLED[description]} == LABELLED[description]
 
 
+@pytest.mark.parametrize("field", ["dwelling_type", "floor_level", "move_in_on", "fittings"])
+def test_accuracy_on_adverts_in_free_wording(spark, field):
+    texts = frame(spark, "dwelling string", [(advert.text,) for advert in ADVERTS]).selectExpr(
+        "*", "string(NULL) AS title", "'' AS features", f"DATE '{SEEN_ON}' AS seen_on"
+    )
+    found = dict(recognise_facts(texts).select("dwelling", field).collect())
+    wrong = {advert.text: found[advert.text] for advert in ADVERTS if found[advert.text] != getattr(advert, field)}
+    assert len(wrong) <= 0.15 * len(ADVERTS), wrong
+
+
 def test_nearly_every_described_dwelling_of_a_crawl_is_recognised(spark, sample):
     pages = {row["fetch_id"]: OfferPage(row["body"]) for row in sample.ok("detail_docs", "portal_c")}
     facts = dwelling_facts_recognition(spark, sample.data_dir).collect()
