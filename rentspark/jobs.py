@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentspark.models import rent, segments, swaps
 from rentspark.plans.crawl import logs, requests, result_pages, runs, traffic
 from rentspark.plans.extraction import documents, dwelling_facts, extra_fields, typed_values
-from rentspark.plans.loading import batches, exports, loads, maintenance
+from rentspark.plans.loading import batches, exports, loads, maintenance, publications, replays
 from rentspark.plans.market import duplicates, listings, places, rents
 from rentspark.plans.quality import amounts, json_shapes, profiles, rejects
 from rentspark.sinks.table import Table
@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         loads.portal_a_load,
         loads.portal_b_load,
+        loads.portal_c_load,
         loads.portal_c_feed_export,
         loads.proxy_list_refresh,
         loads.item_clean_load,
@@ -29,9 +30,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.load_items_into_database,
         batches.incremental_load,
         batches.incremental_load_restart,
+        replays.quarantine_replay,
         maintenance.rental_upsert,
         maintenance.rental_dedupe_compact,
         maintenance.geo_backfill,
+        publications.rental_publish,
         exports.run_items_export,
         exports.feed_round_trip,
         exports.all_sources_union,

@@ -46,7 +46,7 @@ def list_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offsite_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute link of every offer card, and whether it stays within the portal's domain."""
-    pages = card_pages(read_table(spark, data_dir, "list_pages")).select("fetch_id", "url", "hrefs")
+    pages = card_pages(read_table(spark, data_dir, "list_pages")).select("fetch_id", "url", "card_ids", "hrefs")
     links = card_links(each_response_once(pages))
     return links.select("fetch_id", "pos", "href", F.col("link").alias("url"), "host", "allowed")
 

@@ -7,7 +7,7 @@ from rentspark.functions.columns import aliased
 from rentspark.functions.dates import utc_day
 from rentspark.functions.numbers import german_amount
 from rentspark.functions.offer_terms import deposit_amount, deposit_kind, move_in_kind, stated_day
-from rentspark.functions.text import extract, trim
+from rentspark.functions.text import trim
 from rentspark.operators.ranking import last_per_key
 from rentspark.plans.loading.cleaning import derived_values
 from rentspark.sources import portal_c
@@ -23,7 +23,7 @@ def portal_c_typed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         *RESPONSE_ORDER,
         portal_c.online_id().alias("online_id"),
         *aliased(amounts),
-        extract(trim("page.quick.address"), r"^(\d{5})").cast("bigint").alias("postcode"),
+        portal_c.postcode().alias("postcode"),
     )
     return (
         last_per_key(offers.dropna(subset="online_id"), ["url"], RESPONSE_ORDER)

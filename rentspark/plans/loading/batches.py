@@ -1,14 +1,14 @@
 """Loading items week by week, so that a stopped load can be taken up again."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.functions.dates import utc_week
 from rentspark.operators.ranking import first_per_key
-from rentspark.plans.loading.cleaning import fill_defaults
+from rentspark.plans.loading.cleaning import fill_defaults, without_half_pairs
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import output_folder
 from rentspark.sinks.folder import Folder
@@ -23,12 +23,12 @@ from rentspark.sources.validity import valid
 def stage_weeks(raw_items: DataFrame, output_dir: str) -> None:
     """Prepare the batches of a `WeeklyLoad`: each offer's earliest valid item per week of landing, cleaned.
 
-    The items are read once, and stored by week so that a batch reads only its own. Pass only weeks that are over,
-    since a finished batch is never looked at again.
+    The items are read once, and stored by week so that a batch reads only its own.
     """
     items = valid(parse_items(raw_items)).withColumn("batch_week", utc_week("landed_at"))
-    offers = offer_columns(fill_defaults(first_per_key(items, ["batch_week", *OFFER_KEY], ITEM_ORDER)))
-    _staged_weeks(raw_items.sparkSession, output_dir).replace(offers)
+    earliest = first_per_key(items, ["batch_week", *OFFER_KEY], ITEM_ORDER)
+    offers = offer_columns(without_half_pairs(fill_defaults(earliest)))
+    _staged_weeks(raw_items.sparkSession, output_dir).replace(offers, partition_by=["batch_week"])
 
 
 class WeeklyLoad:
@@ -50,8 +50,9 @@ class WeeklyLoad:
         append_offers(self.target, new_offers(batch, self.target.read()))
 
     def record(self, week: date) -> None:
-        """Mark the batch as finished."""
-        self._finished.create(week.isoformat(), f"rental version {self.target.version}\n")
+        """Mark the batch as finished, unless its week is still running and more items may land in it."""
+        if week + timedelta(weeks=1) <= datetime.now(UTC).date():
+            self._finished.create(week.isoformat(), f"rental version {self.target.version}\n")
 
     def load(self, weeks: Iterable[date]) -> None:
         """Write and record the batches one after another."""
@@ -100,4 +101,4 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _staged_weeks(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/staged_weeks", partition_by=["batch_week"])
+    return Table(spark, f"{output_dir}/staged_weeks")

@@ -8,8 +8,9 @@ from rentspark.functions.json_values import json_text, object_of
 from rentspark.operators.json_documents import with_tokens
 from rentspark.schemas import CRAWLED, PORTAL_A, PORTAL_B
 from rentspark.session import cached, output_folder
-from rentspark.sinks.feeds import export_folders, with_run_stamp
-from rentspark.sinks.formats import CSV, JSON_LINES, FileFormat
+from rentspark.sinks.export import Export
+from rentspark.sinks.feeds import with_run_stamp
+from rentspark.sinks.formats import CSV, JSON_LINES, FileFormat, gathered_by
 from rentspark.sinks.table import Table
 from rentspark.sources import portal_a, portal_b, portal_c
 from rentspark.sources.landed_files import read_landed_files
@@ -22,9 +23,9 @@ def run_items_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export every item, valid or not, as CSV into one folder per site and run stamp, and read the export back."""
     items = read_table(spark, data_dir, "raw_items").select("item_id", "run_id", *CRAWLED).dropDuplicates(["item_id"])
     stamped = with_run_stamp(items, read_table(spark, data_dir, "crawl_runs"))
-    export = export_folders(stamped, f"{output_folder(spark, output_dir)}/items_by_run", ["site", "run_stamp"], CSV)
+    export = Export.named(spark, output_folder(spark, output_dir), "items_by_run", CSV, ["site", "run_stamp"])
     shown = ("offer_id", "title", "kaltmiete", "postcode", "freetext_property_description")
-    return export.read().select("item_id", "site", "run_stamp", "run_id", *shown)
+    return export.update(gathered_by(stamped, export.by)).select("item_id", *export.by, "run_id", *shown)
 
 
 def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,11 +34,11 @@ def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     Both formats keep null, '' and the word NULL apart, and keep quotes, line breaks, padding and microseconds.
     Without items no JSON feed is written, while the CSV feed has its header.
     """
-    root = f"{output_folder(spark, output_dir)}/feeds/items"
+    output_dir = output_folder(spark, output_dir)
     with cached(read_table(spark, data_dir, "raw_items").drop("extra_fields").dropDuplicates(["item_id"])) as items:
-        feeds = _through_feed(items, root, CSV)
+        feeds = _through_feed(items, output_dir, CSV)
         if not items.isEmpty():
-            feeds = feeds.unionByName(_through_feed(items, root, JSON_LINES))
+            feeds = feeds.unionByName(_through_feed(items, output_dir, JSON_LINES))
     shown = ("title", "address", "postcode", "kaltmiete", "kaution", "freetext_property_description")
     return feeds.select("feed_format", "item_id", "scraped_at", *shown)
 
@@ -50,8 +51,8 @@ def all_sources_union(spark: SparkSession, data_dir: str, output_dir: str | None
         .unionByName(_staged_portal_b(details), allowMissingColumns=True)
         .unionByName(_staged_portal_c(details), allowMissingColumns=True)
     )
-    staging = Table(spark, f"{output_folder(spark, output_dir)}/staging", partition_by=["site"])
-    return staging.replace(each_response_once(stacked)).read()
+    staging = Table(spark, f"{output_folder(spark, output_dir)}/staging")
+    return staging.replace(each_response_once(stacked), partition_by=["site"]).read()
 
 
 def compact_landed_files(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,9 +61,9 @@ def compact_landed_files(spark: SparkSession, landing_dir: str, output_dir: str
     return table.replace(read_landed_files(spark, landing_dir).hint("rebalance")).read()
 
 
-def _through_feed(items: DataFrame, root: str, file_format: FileFormat) -> DataFrame:
-    feed = Table(items.sparkSession, f"{root}/{file_format.name}", dict(items.dtypes), file_format=file_format)
-    return feed.replace(items).read().withColumn("feed_format", F.lit(file_format.name))
+def _through_feed(items: DataFrame, output_dir: str, file_format: FileFormat) -> DataFrame:
+    feed = Export.named(items.sparkSession, output_dir, f"feeds/items/{file_format.name}", file_format)
+    return feed.replace(items).withColumn("feed_format", F.lit(file_format.name))
 
 
 def _staged_portal_a(details: DataFrame) -> DataFrame:

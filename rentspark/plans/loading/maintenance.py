@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rentspark.functions.columns import any_of, first_that_applies
 from rentspark.functions.dates import utc_day
-from rentspark.operators.joins import lookup_join
+from rentspark.operators.joins import salted_join
 from rentspark.operators.ranking import last_per_key
-from rentspark.plans.loading.cleaning import fill_defaults, with_centre_where
+from rentspark.plans.loading.cleaning import fill_defaults, with_centre_where, without_half_pairs
 from rentspark.schemas import OFFER_KEY
-from rentspark.session import checkpoint, output_folder
+from rentspark.session import cached, checkpoint, output_folder
 from rentspark.sinks.rental import as_rental_rows, highest_rental_id, offer_columns, open_rental
 from rentspark.sinks.table import Table
 from rentspark.sources.items import ITEM_ORDER, parse_items
@@ -21,12 +21,19 @@ from rentspark.sources.validity import has_finite_price, valid
 _REFRESHED = ("title", "warmmiete", "kaltmiete", "area", "preis_qm_kalt")
 
 
+def latest_usable_offers(raw_items: DataFrame) -> DataFrame:
+    """Each offer's latest item with a usable id, postcode, rent and area, cleaned."""
+    items = parse_items(raw_items, refuse_unknown_fields=False)
+    latest = last_per_key(valid(items).where(has_finite_price()), OFFER_KEY, ITEM_ORDER)
+    return checkpoint(offer_columns(without_half_pairs(fill_defaults(latest))))
+
+
 def merge_offers(rental: DataFrame, offers: DataFrame, above_id: int) -> DataFrame:
     """The rental rows with their prices refreshed from distinct cleaned `offers`, plus the offers it lacked."""
     updates = offers.select(*OFFER_KEY, F.struct(*_REFRESHED).alias("fresh"))
     fresh = F.col("fresh")
     refreshed = {column: F.when(fresh.isNull(), F.col(column)).otherwise(fresh[column]) for column in _REFRESHED}
-    stored = lookup_join(rental, updates, OFFER_KEY, "left").withColumns(refreshed).drop("fresh")
+    stored = salted_join(rental, updates, OFFER_KEY, "left", "rental_id").withColumns(refreshed).drop("fresh")
     return stored.unionByName(as_rental_rows(new_offers(offers, rental), above_id), allowMissingColumns=True)
 
 
@@ -35,17 +42,14 @@ def rental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Returns every row of the merged table with its `action`: 'updated', 'inserted' or 'kept'.
     """
-    items = parse_items(read_table(spark, data_dir, "raw_items"), refuse_unknown_fields=False)
-    latest = last_per_key(valid(items).where(has_finite_price()), OFFER_KEY, ITEM_ORDER)
-    offers = checkpoint(offer_columns(fill_defaults(latest)))
-
+    offers = latest_usable_offers(read_table(spark, data_dir, "raw_items"))
     target = open_rental(spark, data_dir, output_folder(spark, output_dir))
     highest_id = highest_rental_id(target.read())
     merged = target.replace(merge_offers(target.read(), offers, highest_id)).read()
 
     crawled = offers.select(*OFFER_KEY, F.lit(True).alias("was_crawled"))
     is_new = F.col("rental_id") > highest_id
-    return lookup_join(merged, crawled, OFFER_KEY, "left").select(
+    return salted_join(merged, crawled, OFFER_KEY, "left", "rental_id").select(
         *OFFER_KEY,
         F.when(~is_new, F.col("rental_id")).alias("old_rental_id"),
         first_that_applies({"inserted": is_new, "updated": F.col("was_crawled")}, otherwise="kept").alias("action"),
@@ -72,17 +76,15 @@ def rental_dedupe_compact(spark: SparkSession, data_dir: str, output_dir: str |
         .where(F.col("copies") > 1)
     )
     repeated = Table(spark, f"{output_dir}/repeated_offers").replace(repeated).read()
-    judged = lookup_join(rental, repeated, OFFER_KEY, "left")
-
-    removed = judged.where(F.col("rental_id") != F.col("kept_id")).select(*rental.columns, "kept_id")
-    Table(spark, f"{output_dir}/rental_removed").replace(removed)
-
-    kept = judged.where(F.col("rental_id") == F.coalesce("kept_id", "rental_id")).select(
-        *rental.columns,
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.date_format(utc_day("loaded_at"), "yyyy-MM").alias("load_month"),
-    )
-    compact = Table(spark, f"{output_dir}/rental_by_month", partition_by=["site", "load_month"]).replace(kept)
+    with cached(salted_join(rental, repeated, OFFER_KEY, "left", "rental_id")) as judged:
+        removed = judged.where(F.col("rental_id") != F.col("kept_id")).select(*rental.columns, "kept_id")
+        Table(spark, f"{output_dir}/rental_removed").replace(removed)
+        kept = judged.where(F.col("rental_id") == F.coalesce("kept_id", "rental_id")).select(
+            *rental.columns,
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+            F.date_format(utc_day("loaded_at"), "yyyy-MM").alias("load_month"),
+        )
+        compact = Table(spark, f"{output_dir}/rental_by_month").replace(kept, partition_by=["site", "load_month"])
     return compact.read().select(*OFFER_KEY, "rental_id", "kaltmiete", "loaded_at", "load_month", "copies")
 
 

@@ -1,6 +1,6 @@
 """The columns of an offer and of the input tables, as mappings from name to SQL type."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,11 +111,16 @@ def ddl(schema: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def refuse_unknown_columns(rows: DataFrame, known: Collection[str]) -> None:
+    """Raise an error that names the columns of `rows` which are not `known`, if there are any."""
+    if unknown := [name for name in rows.columns if name not in known]:
+        raise UnknownColumnsError(f"the target has no column for: {', '.join(unknown)}")
+
+
 def conform(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Give `rows` exactly the columns of a closed schema: absent ones become null, unknown ones are refused."""
+    refuse_unknown_columns(rows, schema)
     present = dict(rows.dtypes)
-    if unknown := [name for name in present if name not in schema]:
-        raise UnknownColumnsError(f"the target has no column for: {', '.join(unknown)}")
     adjusted = {
         name: (F.col(name) if name in present else F.lit(None)).cast(kind)
         for name, kind in schema.items()

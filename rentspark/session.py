@@ -92,7 +92,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lost partitions are recomputed."""
+    """Keep `rows` for the actions inside the block, unless an outer block does. Lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

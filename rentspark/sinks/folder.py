@@ -32,6 +32,18 @@ class Folder:
         found = self._files.globStatus(self._make_path(self._path, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the folders COLUMN=VALUE that lie `depth` levels down."""
+        found = self._files.globStatus(self._make_path(self._path, "/".join(["*=*"] * depth)))
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+    def move(self, name: str, into: "Folder") -> None:
+        """Move an entry, or with '.' the folder itself, to the same place in another folder, where nothing may lie."""
+        source, target = (each._path if name == "." else self._make_path(each._path, name) for each in (self, into))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._make_path(self._path, name))

@@ -1,10 +1,12 @@
 """File formats, with the options under which every value is read back as it was written."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+
+from rentspark.schemas import conform, ddl
+from rentspark.session import setting
 
 
 @dataclass(frozen=True)
@@ -15,13 +17,27 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that refuses to touch an existing folder."""
-        return rows.write.format(self.name).options(**self.write_options)
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Write a new folder. An existing one is refused."""
+        # Opening files costs time even when they are tiny, so small partitions must not be merged into a single task.
+        smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+        with setting(rows.sparkSession, smallest, "1k" if partition_by else rows.sparkSession.conf.get(smallest)):
+            rows.write.save(folder, self.name, partitionBy=list(partition_by), **self.write_options)
+
+    def read(self, spark: SparkSession, schema: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
+        """The rows of any number of folders, with a declared schema."""
+        if not folders:
+            return conform(spark.range(0).drop("id"), schema)
+        # By default Spark lists every subfolder in a task of its own.
+        cores = str(spark.sparkContext.defaultParallelism)
+        with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            rows = spark.read.load(list(folders), self.name, ddl(schema), **self.read_options)
+        return rows if rows.columns == list(schema) else rows.select(*schema)
 
-    def reader(self, spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-        """A reader with a declared schema."""
-        return spark.read.format(self.name).options(**self.read_options).schema(schema)
+
+def gathered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Prepare rows for a partitioned write: each folder gets few files, yet a large one is shared among tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 _TEXTUAL = {"encoding": "UTF-8", "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -41,5 +57,3 @@ PARQUET = FileFormat("parquet")
 TEXT_LINES = FileFormat("text")
 JSON_LINES = FileFormat("json", {**_TEXTUAL, "ignoreNullFields": "false"}, {**_TEXTUAL, "mode": "FAILFAST"})
 CSV = FileFormat("csv", _RFC_4180, {**_RFC_4180, "multiLine": "true", "nullValue": _NO_SUCH_TEXT, "mode": "FAILFAST"})
-
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, TEXT_LINES, JSON_LINES, CSV)}

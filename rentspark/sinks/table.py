@@ -1,24 +1,22 @@
-"""Output tables that change all at once.
+"""Parquet tables that change all at once.
 
 Spark's overwrite mode deletes the old files before the new ones exist, and its append mode shows half a write after
 a stop. So each write here goes to a new folder under `data/`, and only takes effect when the next numbered file
-under `manifests/` lists it. Readers see the old table or the new one. Replaced folders stay on disk, unlisted.
+under `manifests/` lists it. Reading is a plain scan of the listed folders. Replaced ones stay on disk, unlisted.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import Self
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rentspark.operators.joins import lookup_join
-from rentspark.schemas import conform, ddl
-from rentspark.session import setting
+from rentspark.schemas import conform
+from rentspark.session import cached
 from rentspark.sinks.folder import Folder
-from rentspark.sinks.formats import FORMATS, PARQUET, FileFormat
+from rentspark.sinks.formats import PARQUET, gathered_by
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -29,132 +27,120 @@ class Table:
     """A table as it was when opened, plus this object's own writes.
 
     With a `schema` the table is closed and refuses rows with other columns. Without, it takes that of its rows.
-    With a `key`, which must not be null, the rows appended last for a key hide all earlier rows of that key.
-    The manifest remembers all of this, so the path alone is enough to read a table.
+    `notes` are small facts that a writer commits together with its rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: Mapping[str, str] | None = None,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
-        compact_after: int = 16,
-    ):
-        self.spark, self.root, self._compact_after = spark, root, compact_after
+    def __init__(self, spark: SparkSession, root: str, schema: Mapping[str, str] | None = None):
+        self.spark, self.root = spark, root
         self._manifests = Folder(spark, f"{root}/manifests")
         latest = self._manifests.last("*.json")
         manifest = json.loads(self._manifests.read(latest)) if latest else {}
         self.version = int(latest.removesuffix(".json")) if latest else 0
         self.schema = schema or manifest.get("schema")
-        self._key = manifest.get("key", list(key))
-        self._partition_by = manifest.get("partition_by", list(partition_by))
-        self._format = FORMATS[manifest.get("format", file_format.name)]
+        self.notes: Mapping[str, Any] = manifest.get("notes", {})
         self._origin: list[str] = manifest.get("origin", [])
-        # The table's own folders, oldest first, each with the number of appends that it holds.
-        self._writes: dict[str, int] = manifest.get("writes", {})
+        self._writes: list[str] = list(manifest.get("writes", []))
 
     @property
     def folders(self) -> list[str]:
         """The folders that make up the table, oldest first."""
         return [*self._origin, *map(self._folder, self._writes)]
 
+    def is_current(self) -> bool:
+        """Whether nobody else has written to the table since it was opened."""
+        return not self._manifests.has(self._next_manifest())
+
     def start_from(self, folders: Sequence[str]) -> None:
         """Let a new table begin as a copy of existing files. They are shared, and never changed."""
         if not self.version:
-            self._commit([Folder(self.spark, folder).url for folder in folders], {})
+            self._commit([Folder(self.spark, folder).url for folder in folders], [])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those in some of the `folders`."""
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
-        if not self.folders:
-            return conform(self.spark.range(0).drop("id"), self.schema)
-        return self._current_rows(self.folders)
+        return PARQUET.read(self.spark, self.schema, self.folders if folders is None else folders)
 
     def read_last_write(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._load(self.folders[-1])
+        return self.read(self.folders[-1:])
 
-    def append(self, rows: DataFrame) -> Self:
-        """Add rows. In a table with a key that is an upsert."""
-        self._commit(self._origin, self._compacted_writes() | {self._write(rows): 1})
-        return self
+    def append(self, rows: DataFrame, **notes: Any) -> Self:
+        """Add rows."""
+        return self._commit(self._origin, [*self._writes, self._write(self._conformed(rows))], **notes)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Self:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
         rows = rows.dropDuplicates(list(key))
         return self.append(rows.join(self.read(), list(key), "left_anti") if self.folders else rows)
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._commit([], {self._write(rows): 0})
-        return self
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Make `rows` the whole table. They may be derived from it. A partitioned table takes no appends."""
+        return self._commit([], [self._write(self._conformed(rows), partition_by)])
 
     def _folder(self, write: str) -> str:
         return f"{self.root}/data/{write}"
 
-    def _current_rows(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1 or not (self._key or self._partition_by):
-            return self._load(*folders)
-        numbered = (self._load(folder).withColumn("_write", F.lit(no)) for no, folder in enumerate(folders))
-        rows = reduce(DataFrame.unionByName, numbered)
-        if self._key:
-            newest = rows.groupBy(*self._key).agg(F.max("_write").alias("_write"))
-            rows = lookup_join(rows, newest, [*self._key, "_write"], "left_semi")
-        return rows.select(*self.schema)
-
-    def _load(self, *folders: str) -> DataFrame:
-        reader = self._format.reader(self.spark, ddl(self.schema))
-        if not self._partition_by:
-            return reader.load(list(folders))
-        # By default Spark lists every subfolder in a task of its own.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.load(list(folders)).select(*self.schema)
-
-    def _compacted_writes(self) -> dict[str, int]:
-        """Merge the newest folders while `compact_after` of them hold equally many appends.
-
-        A stream thus leaves a few dozen folders however long it runs, and each row is rewritten only a few times.
-        """
-        writes = dict(self._writes)
-        while len(newest := list(writes)[-self._compact_after :]) == self._compact_after:
-            if writes[newest[0]] != writes[newest[-1]]:
-                break
-            merged = self._write(self._current_rows([self._folder(write) for write in newest]))
-            writes[merged] = sum(writes.pop(write) for write in newest)
-        return writes
-
-    def _write(self, rows: DataFrame) -> str:
+    def _next_manifest(self) -> str:
+        return f"{self.version + 1:08}.json"
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or dict(rows.dtypes)
-        if rows.dtypes != list(self.schema.items()):
-            rows = conform(rows, self.schema)
+        return rows if rows.dtypes == list(self.schema.items()) else conform(rows, self.schema)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         write = f"{self.version + 1:08}-{uuid.uuid4().hex[:12]}"
-        if not self._partition_by:
-            self._format.writer(rows).save(self._folder(write))
-            return write
-        # Rebalancing gives a folder few files yet splits a hot one. Opening files costs time even when they are
-        # tiny, so small partitions must not be merged into a single task.
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            balanced = rows.hint("rebalance", *self._partition_by)
-            self._format.writer(balanced).partitionBy(*self._partition_by).save(self._folder(write))
+        PARQUET.write(gathered_by(rows, partition_by), self._folder(write), partition_by)
         return write
 
-    def _commit(self, origin: list[str], writes: dict[str, int]) -> None:
-        manifest = {
-            "format": self._format.name,
-            "schema": self.schema,
-            "key": self._key,
-            "partition_by": self._partition_by,
-            "origin": origin,
-            "writes": writes,
-        }
+    def _commit(self, origin: list[str], writes: list[str], **notes: Any) -> Self:
+        manifest = {"schema": self.schema, "notes": notes, "origin": origin, "writes": writes}
         try:
-            self._manifests.create(f"{self.version + 1:08}.json", json.dumps(manifest, indent=1))
+            self._manifests.create(self._next_manifest(), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.root) from error
-        self.version, self._origin, self._writes = self.version + 1, origin, writes
+        self.version, self.notes, self._origin, self._writes = self.version + 1, notes, origin, writes
+        return self
+
+
+class StateTable(Table):
+    """A table that is kept up to date by `key`. It is divided by the whole number `part`, which the key determines.
+
+    A change reads and rewrites only the parts that it touches, so its cost does not grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: Mapping[str, str], key: Sequence[str], part: Column):
+        super().__init__(spark, root, schema)
+        self._key, self._part = key, part
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which these rows belong."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The current rows of some parts."""
+        return self.read([self._folder(write) for write in self._writes if _part_in(write) in parts])
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> set[int]:
+        """Let `rows` replace all stored rows of their keys, and return the parts that changed."""
+        with cached(self._conformed(rows)) as changes:
+            parts = self.parts_of(changes)
+            writes = [write for write in self._writes if _part_in(write) not in parts]
+            if len(writes) < len(self._writes):
+                keys = changes.select(*self._key).distinct()
+                changes = changes.unionByName(lookup_join(self.read_parts(parts), keys, self._key, "left_anti"))
+            if parts:
+                write = self._write(changes.withColumn("part", self._part), ["part"])
+                writes += [f"{write}/part={part}" for part in sorted(parts)]
+            if parts or notes:
+                self._commit([], writes, **notes)
+        return parts
+
+
+def folders_after(folders: Sequence[str], seen: str | None) -> Sequence[str]:
+    """What has been appended to a table's `folders` since `seen`. After a replacement that is all of them."""
+    return folders[folders.index(seen) + 1 :] if seen in folders else folders
+
+
+def _part_in(write: str) -> int:
+    return int(write.rpartition("=")[2])

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentspark.functions.columns import any_of, first_match, first_that_applies
-from rentspark.functions.text import first_token, trim
+from rentspark.functions.numbers import german_amount
+from rentspark.functions.text import extract, first_token, trim
 from rentspark.operators.html import JOINED_TEXT, Rule, extract_html
 from rentspark.schemas import PORTAL_C
 from rentspark.sources.tables import ok_responses
@@ -47,6 +48,26 @@ RULES = {
     ),
 }
 
+# The column of the rental table that each of the `typed_fields` goes to. None leaves a field out.
+COLUMN_OF_FIELD = {
+    "title": "title",
+    "image": "image",
+    "address": "address",
+    "postcode": "postcode",
+    "warmmiete": "warmmiete",
+    "kaltmiete": "kaltmiete",
+    "nebenkosten": "nebenkosten",
+    "heizkosten": "heizungskosten",
+    "kaution": "kaution",
+    "area": "area",
+    "num_rooms": "num_rooms",
+    "building_year": "energy_building_year",
+    "text_description": "freetext_property_description",
+    "text_lage": "freetext_area_description",
+    "text_sonstiges": "freetext_other",
+    **dict.fromkeys(["text_summary", "text_ausstattung", "facts", "keywords", "parking", "online_id"]),
+}
+
 
 def offer_pages(detail_docs: DataFrame, pieces: Iterable[str] = tuple(RULES)) -> DataFrame:
     """The portal's ok responses, with the named pieces of RULES in the struct `page`."""
@@ -107,6 +128,25 @@ def feed_fields() -> dict[str, Column]:
     }
 
 
+def postcode() -> Column:
+    """The five digits with which the address begins. Needs the piece quick."""
+    return extract(trim("page.quick.address"), r"^(\d{5})").cast("bigint")
+
+
+def typed_fields() -> dict[str, Column]:
+    """The fields of the feed but its url, with amounts and the building year as numbers, and the postcode."""
+    texts = {name: text for name, text in feed_fields().items() if name != "url"}
+    warm_row = _cost_row("Warmmiete")
+    warm_rent = F.when(warm_row.isNull(), F.col("page.hard.warm_rent")).otherwise(warm_row["plain"])
+    amounts = raw_amounts() | {"warmmiete": warm_rent, "heizkosten": texts["heizkosten"]}
+    return {
+        **texts,
+        **{name: german_amount(text) for name, text in amounts.items()},
+        "building_year": extract(texts["building_year"], r"(\d{4})").cast("int"),
+        "postcode": postcode(),
+    }
+
+
 def reject_reason() -> Column:
     """Why a page cannot be fed, or null. Needs the pieces hard, costs and blocks."""
     hard_facts = (F.col("page.hard.warm_rent"), F.get("page.hard.cells", 1), F.get("page.hard.cells", 2))

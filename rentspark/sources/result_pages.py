@@ -31,6 +31,7 @@ _JSON_PAGE = object_of(
 _CARD = "div.listitem_wrap"
 _CARD_IDS = {"ids": Rule(_CARD, "@data-estateid", many=True)}
 _CARD_LINKS = {
+    **_CARD_IDS,
     "declared_ids": Rule("input#estateIds", "@value"),
     "cards": Rule(_CARD, {"href": Rule("div.listitem > a[href]", "@href")}, many=True),
 }
@@ -73,7 +74,7 @@ def sightings_to_follow(list_pages: DataFrame, sites: Sequence[str] = JSON_PORTA
 
 
 def card_pages(list_pages: DataFrame) -> DataFrame:
-    """The ok HTML result pages with the `hrefs` of their cards, and a `verdict` on whether all cards had loaded.
+    """The ok HTML result pages with the `card_ids` and `hrefs` of their cards, and a `verdict` on whether all loaded.
 
     Such a page declares its ids up front and loads the cards while scrolling, so the two numbers must agree.
     """
@@ -82,15 +83,17 @@ def card_pages(list_pages: DataFrame) -> DataFrame:
         _html_pages(list_pages, _CARD_LINKS)
         .withColumn("declared", F.array_size(F.split("page.declared_ids", ",")))
         .withColumn("cards", F.size("page.cards"))
-        .withColumn("hrefs", F.col("page.cards.href"))
+        .withColumns({"card_ids": F.col("page.ids"), "hrefs": F.col("page.cards.href")})
         .withColumn("verdict", first_that_applies(verdicts, otherwise="incomplete"))
         .drop("page")
     )
 
 
 def card_links(pages: DataFrame) -> DataFrame:
-    """One row per card of `card_pages`: pos, href, the absolute link, its host and whether it may be followed."""
-    cards = pages.select("*", F.posexplode("hrefs").alias("pos", "href")).drop("hrefs")
+    """One row per card of `card_pages`: pos, card_id, href, the absolute link, its host and whether it is allowed."""
+    cards = pages.select("*", F.posexplode(F.arrays_zip("card_ids", "hrefs")).alias("pos", "card"))
+    cards = cards.withColumns({"card_id": F.col("card.card_ids"), "href": F.col("card.hrefs")})
+    cards = cards.drop("card", "card_ids", "hrefs")
     return resolve_links(cards, "url", "href").withColumn("allowed", is_within_domain(F.col("host"), portal_c.DOMAIN))
 
 

@@ -3,5 +3,6 @@
 Each job has two forms. `start_*` returns the running query and takes any trigger. `stream_*` works off what has
 landed, stops, and returns the result so far. Called again with the same `output_dir`, both carry on where they were.
 
-Rows may land weeks late and must still count, so no job has a watermark. State is kept in RocksDB or in tables.
+Rows may land weeks late and must still count, so no job has a watermark. State is kept in RocksDB, or in tables of
+which a batch reads and rewrites only the parts that it touches.
 """

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.operators.joins import narrowed_to
 from rentspark.operators.ranking import first_per_key
 from rentspark.plans.loading.cleaning import fill_defaults, geocode
 from rentspark.schemas import OFFER_KEY
 from rentspark.session import cached, output_folder
 from rentspark.sinks.formats import JSON_LINES
-from rentspark.sinks.quarantine import quarantine
-from rentspark.sinks.rental import append_offers, offer_columns, open_rental
+from rentspark.sinks.quarantine import quarantine_folder
+from rentspark.sinks.rental import OfferKeys, append_offers, offer_columns, open_rental
+from rentspark.sinks.table import StateTable
 from rentspark.sources import portal_a, portal_b, portal_c
 from rentspark.sources.items import ITEM_ORDER, rent_observations
 from rentspark.sources.stored_offers import new_offers
@@ -19,29 +19,41 @@ from rentspark.sources.validity import valid, without_valid_bodies
 from rentspark.streaming.writers import (
     AVAILABLE_NOW,
     EVERY_TEN_SECONDS,
+    OFFER_BITS,
+    RESPONSE_BITS,
     RunningJob,
     Trigger,
     append_to_files,
     for_each_batch,
+    id_range,
     upsert_to_table,
 )
 
+_SET_ASIDE = {"fetch_id": "bigint", "site": "string", "url": "string", "reason": "string", "body": "string"}
+
 
 def start_rental_load(
     spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> RunningJob:
     """Store each new offer of the JSON portals from its first valid detail to arrive, and quarantine invalid ones.
 
-    The rental table is the only state: every batch skips what it holds by then, so late and repeated rows and
-    replayed batches add nothing.
+    Every batch skips what the rental table holds by then, so late and repeated rows and replayed batches add nothing.
+    It looks that up in a copy of the table's keys, which it first brings up to date, also with what other jobs added.
     """
+    target = open_rental(spark, data_dir, output_dir)
+    stored = OfferKeys(spark, f"{target.root}/keys", id_range("offer_id", OFFER_BITS))
+    folder = quarantine_folder(output_dir, "streamed_details")
+    set_aside = StateTable(spark, folder, _SET_ASIDE, ["fetch_id"], id_range("fetch_id", RESPONSE_BITS))
 
     def load(batch: DataFrame) -> None:
-        with cached(batch) as records:
-            quarantine(records.select("fetch_id", "site", "url", "reason", "body"), output_dir, "streamed_details")
+        nonlocal target
+        if not target.is_current():
             target = open_rental(spark, data_dir, output_dir)
+        stored.catch_up(target.folders)
+        with cached(batch) as records:
+            set_aside.upsert(each_response_once(records.where(F.isnotnull("reason")).select(*_SET_ASIDE)))
             firsts = first_per_key(valid(records), OFFER_KEY, ["landed_at", *RESPONSE_ORDER])
-            offers = fill_defaults(new_offers(firsts, narrowed_to(target.read(), records, OFFER_KEY)))
+            offers = fill_defaults(new_offers(firsts, stored.among(valid(records))))
             append_offers(target, offer_columns(geocode(offers, read_table(spark, data_dir, "postcode_geo"))))
 
     def loaded() -> DataFrame:
@@ -96,7 +108,7 @@ def start_latest_offer_state(
         F.max("kaltmiete").alias("max_rent"),
         F.count("*").alias("item_count"),
     )
-    return upsert_to_table(offers, f"{output_dir}/offer_state", trigger, OFFER_KEY)
+    return upsert_to_table(offers, f"{output_dir}/offer_state", trigger, OFFER_KEY, id_range("offer_id", OFFER_BITS))
 
 
 def stream_latest_offer_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentspark.functions.dates import HOUR, seconds_between, time_slot, utc_hour
+from rentspark.functions.dates import DAY, HOUR, seconds_between, time_slot, utc_hour
 from rentspark.operators.joins import narrowed_to
-from rentspark.session import output_folder
-from rentspark.sinks.table import Table
+from rentspark.session import cached, output_folder
+from rentspark.sinks.table import StateTable
 from rentspark.sources.logs import is_error, last_logged, parse_lines
 from rentspark.sources.tables import OK, REFUSALS, each_response_once, read_stream
 from rentspark.streaming.writers import (
     AVAILABLE_NOW,
     EVERY_TEN_SECONDS,
+    RUN_BITS,
     RunningJob,
     Trigger,
     for_each_batch,
+    id_range,
     upsert_to_table,
 )
 
@@ -48,7 +50,8 @@ def start_hourly_responses(
             F.sum("size").alias("body_bytes"),
         )
     )
-    return upsert_to_table(hours, f"{output_dir}/hourly_responses", trigger, ["site", "hour_start"])
+    part = time_slot("hour_start", 30 * DAY)
+    return upsert_to_table(hours, f"{output_dir}/hourly_responses", trigger, ["site", "hour_start"], part)
 
 
 def stream_hourly_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,12 +79,14 @@ def start_crawl_sessions(
             F.count_if(F.col("status") != OK).alias("failures"),
         )
     )
-    slots = Table(spark, f"{output_dir}/crawl_activity", key=["run_id", "slot"])
-    sessions = Table(spark, f"{output_dir}/crawl_sessions", _SESSION, key=["run_id"])
+    part = id_range("run_id", RUN_BITS)
+    slots = StateTable(spark, f"{output_dir}/crawl_activity", dict(activity.dtypes), ["run_id", "slot"], part)
+    sessions = StateTable(spark, f"{output_dir}/crawl_sessions", _SESSION, ["run_id"], part)
 
     def update(batch: DataFrame) -> None:
-        changed = slots.append(batch).read_last_write()
-        sessions.append(_join_slots(narrowed_to(slots.read(), changed, ["run_id"])))
+        with cached(batch) as changed:
+            nearby = slots.read_parts(slots.upsert(changed))
+            sessions.upsert(_join_slots(narrowed_to(nearby, changed, ["run_id"])))
 
     return RunningJob(for_each_batch(activity, sessions.root, trigger, update), sessions.read)
 
@@ -103,7 +108,7 @@ def start_run_progress(
         F.zeroifnull(last_logged("progress")["items"]).alias("items"),
         F.coalesce(last_logged("finish_reason"), F.lit("running")).alias("run_state"),
     )
-    return upsert_to_table(runs, f"{output_dir}/run_status", trigger, ["run_id"])
+    return upsert_to_table(runs, f"{output_dir}/run_status", trigger, ["run_id"], id_range("run_id", RUN_BITS))
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

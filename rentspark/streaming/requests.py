@@ -1,18 +1,28 @@
 """From landing result pages to detail requests, and on to their responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.functions.dates import MICROS_PER_SECOND, MINUTE
+from rentspark.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE
 from rentspark.operators.joins import narrowed_to
 from rentspark.operators.windows import ChunkedWindow
 from rentspark.schemas import JSON_PORTALS, OFFER_KEY
 from rentspark.session import cached, output_folder
-from rentspark.sinks.table import Table
+from rentspark.sinks.rental import OfferKeys
+from rentspark.sinks.table import StateTable
 from rentspark.sources.result_pages import sightings, sightings_to_follow
 from rentspark.sources.stored_offers import without_known
-from rentspark.sources.tables import ok_responses, read_stream, read_table
-from rentspark.streaming.writers import AVAILABLE_NOW, EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
+from rentspark.sources.tables import ok_responses, read_stream, table_folders
+from rentspark.streaming.writers import (
+    AVAILABLE_NOW,
+    EVERY_TEN_SECONDS,
+    OFFER_BITS,
+    RUN_BITS,
+    RunningJob,
+    Trigger,
+    for_each_batch,
+    id_range,
+)
 
 _QUEUE = {"run_id": "bigint", "site": "string", "offer_id": "bigint"}
 _REQUEST = list(_QUEUE)
@@ -31,20 +41,18 @@ _MATCH = {
 def start_request_dedupe(
     spark: SparkSession, data_dir: str, output_dir: str, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> RunningJob:
-    """Append each run's detail requests to a queue, each exactly once; swaps and stored offers are left out.
+    """Queue each run's detail requests exactly once; swaps and offers stored at the start are left out.
 
     The queue itself is the state. Streaming `dropDuplicates` would send every sighting of a promoted offer to one
     task, whereas within a batch duplicates are dropped before the shuffle.
     """
-    queue = Table(spark, f"{output_dir}/request_queue", _QUEUE)
+    queue = StateTable(spark, f"{output_dir}/request_queue", _QUEUE, _REQUEST, id_range("run_id", RUN_BITS))
+    stored = OfferKeys(spark, f"{queue.root}/stored_offers", id_range("offer_id", OFFER_BITS))
+    stored.catch_up(table_folders(spark, data_dir, "rental"))
 
     def enqueue(batch: DataFrame) -> None:
         with cached(batch.distinct()) as requests:
-            oldest_run = requests.agg(F.min("run_id")).first()[0]
-            if oldest_run is not None:
-                queued = narrowed_to(queue.read().where(F.col("run_id") >= oldest_run), requests, _REQUEST)
-                stored = narrowed_to(read_table(spark, data_dir, "rental"), requests, OFFER_KEY)
-                queue.append(without_known(requests.join(queued, _REQUEST, "left_anti"), stored))
+            queue.upsert(without_known(requests, stored.among(requests)))
 
     sighted = sightings_to_follow(read_stream(spark, data_dir, "list_pages")).select(*_REQUEST)
     return RunningJob(for_each_batch(sighted, queue.root, trigger, enqueue), queue.read)
@@ -62,24 +70,26 @@ def start_list_detail_match(
 
     Spark's outer join of two streams needs a watermark, which would drop late rows, and it pairs every page with every
     detail of a promoted offer. So both streams go into one event table. After each batch the requests that it touched
-    are matched again, within the stretch of time that it can have changed.
+    are matched again, within the hours that it can have changed. No other hour is read.
     """
     pages = sightings(read_stream(spark, data_dir, "list_pages"), JSON_PORTALS)
     details = ok_responses(read_stream(spark, data_dir, "detail_docs"), *JSON_PORTALS).dropna(subset="offer_id")
     events = _as_events(pages, is_page=True).unionByName(_as_events(details, is_page=False))
 
-    history = Table(spark, f"{output_dir}/request_events")
-    matches = Table(spark, f"{output_dir}/list_detail_matches", _MATCH, key=["list_fetch_id", "offer_id"])
+    micros = F.col("micros")
+    history = StateTable(spark, f"{output_dir}/request_events", dict(events.dtypes), events.columns, _hour(micros))
+    key, timed_match = ["list_fetch_id", "offer_id"], _MATCH | {"micros": "bigint"}
+    matches = StateTable(spark, f"{output_dir}/list_detail_matches", timed_match, key, _hour(micros))
 
     def match_again(batch: DataFrame) -> None:
-        fresh = history.append(batch).read_last_write()
-        first, last = fresh.agg(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            nearby = history.read().where(F.col("micros").between(first - _LONGEST_WAIT, last + _LONGEST_WAIT))
-            touched = narrowed_to(nearby, fresh, _REQUEST)
-            matches.append(_next_details(touched.distinct()).where(F.col("micros") <= last).select(*_MATCH))
+        with cached(batch.distinct()) as fresh:
+            hours = history.upsert(fresh) | history.parts_of(fresh.withColumn("micros", micros - _LONGEST_WAIT))
+            nearby = history.read_parts(hours | {hour + 1 for hour in hours})
+            pages = _next_details(narrowed_to(nearby, fresh, _REQUEST)).where(_hour(micros).isin(*hours))
+            matches.upsert(pages.select(*timed_match))
 
-    return RunningJob(for_each_batch(events, matches.root, trigger, match_again), matches.read)
+    query = for_each_batch(events, matches.root, trigger, match_again)
+    return RunningJob(query, lambda: matches.read().select(*_MATCH))
 
 
 def stream_list_detail_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,6 +97,10 @@ def stream_list_detail_match(spark: SparkSession, data_dir: str, output_dir: str
     return start_list_detail_match(spark, data_dir, output_folder(spark, output_dir), AVAILABLE_NOW).final_result()
 
 
+def _hour(micros: Column) -> Column:
+    return F.floor(micros / (HOUR * MICROS_PER_SECOND))
+
+
 def _as_events(rows: DataFrame, is_page: bool) -> DataFrame:
     micros = F.unix_micros("fetched_at").alias("micros")
     return rows.select(*_REQUEST, "fetch_id", micros, F.lit(is_page).alias("is_page"))

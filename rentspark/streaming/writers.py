@@ -5,18 +5,24 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentspark.session import setting
 from rentspark.sinks.formats import FileFormat
-from rentspark.sinks.table import Table
+from rentspark.sinks.table import StateTable
 
 # The keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 
+# A part of a state table holds 2 to the power of so many offers, responses or runs.
+OFFER_BITS, RESPONSE_BITS, RUN_BITS = 20, 16, 7
+# However ids are scattered, a table that is divided by them has no more parts than this.
+_MOST_PARTS = 4096
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +52,17 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, root, trigger)
 
 
-def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[str]) -> RunningJob:
-    """Keep the current row of each key of a streaming aggregation in a table."""
-    table = Table(rows.sparkSession, root, dict(rows.dtypes), key=key)
-    return RunningJob(for_each_batch(rows, root, trigger, table.append), table.read)
+def id_range(column: str, bits: int) -> Column:
+    """A part for every 2 ** `bits` ids in a row. Ids are handed out in rising order, so a batch touches few parts."""
+    return F.pmod(F.shiftright(column, bits), F.lit(_MOST_PARTS))
+
+
+def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[str], part: Column) -> RunningJob:
+    """Keep the current row of each key of a streaming aggregation in a table that is divided by `part`."""
+    table = StateTable(rows.sparkSession, root, dict(rows.dtypes), key, part)
+    # Spark cannot cache a batch that still has the sort order of its aggregation, so the changes are shuffled first.
+    query = for_each_batch(rows, root, trigger, lambda changes: table.upsert(changes.hint("rebalance")))
+    return RunningJob(query, table.read)
 
 
 def append_to_files(rows: DataFrame, root: str, trigger: Trigger, file_format: FileFormat) -> RunningJob:
@@ -57,7 +70,7 @@ def append_to_files(rows: DataFrame, root: str, trigger: Trigger, file_format: F
     path = f"{root}/data"
     writer = rows.writeStream.format(file_format.name).options(path=path, **file_format.write_options)
     query = _start(rows.sparkSession, writer, root, trigger)
-    return RunningJob(query, lambda: file_format.reader(rows.sparkSession, rows.schema).load(path))
+    return RunningJob(query, lambda: file_format.read(rows.sparkSession, dict(rows.dtypes), [path]))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:

@@ -4,7 +4,7 @@ import re
 
 from tests.by_hand.json_portals import A_NUMBERS, B_NUMBERS
 from tests.by_hand.markup import nth, parse_html
-from tests.by_hand.result_pages import list_page_completeness, offsite_link_filter
+from tests.by_hand.result_pages import list_entries, list_page_completeness, offsite_link_filter
 from tests.by_hand.values import get, has_word, number, parse_object, text, trim
 from tests.support.tables import pick
 
@@ -142,6 +142,36 @@ def portal_c_typed_offers(tables):
         }
 
 
+def portal_c_load(tables):
+    complete = {page["fetch_id"] for page in list_page_completeness(tables) if page["verdict"] == "complete"}
+    ids = {(entry["fetch_id"], entry["pos"]): entry["offer_id"] for entry in list_entries(tables)}
+    links = [link for link in offsite_link_filter(tables) if link["allowed"] and link["fetch_id"] in complete]
+    centres = {row["postcode"]: row for row in tables.rows("postcode_geo")}
+    done = {None, *(offer_id for site, offer_id in tables.known_offers() if site == "portal_c")}
+    for response, page in _offer_pages(tables):
+        raw = page.raw
+        offer = {name: _amount(raw[name]) for name in ["kaltmiete", "nebenkosten", "area"]}
+        postcode = int(re.match("[0-9]{5}|", trim(raw["address"] or ""))[0] or 0)
+        if page.reason() or postcode < 10000 or (price := _ratio(offer["kaltmiete"], offer["area"])) is None:
+            continue
+        offer |= {
+            **pick(response, "site url"),
+            **pick(raw, "title image address"),
+            "postcode": postcode,
+            "warmmiete": _amount(raw["warmmiete"] if page.cost("Warmmiete") else raw["warm_rent"]),
+            "heizungskosten": _amount(raw["heizkosten"]),
+            "num_rooms": _amount(raw["num_rooms"]) or 1.0,
+            "preis_qm_kalt": price,
+            "energy_building_year": int([*re.findall("[0-9]{4}", raw["building_year"]), 0][0]),
+            "geo_latitude": centres.get(postcode, {}).get("latitude"),
+            "geo_longitude": centres.get(postcode, {}).get("longitude"),
+            "freetext_property_description": page.fields()["text_description"],
+        }
+        for offer_id in {ids[link["fetch_id"], link["pos"]] for link in links if link["url"] == response["url"]} - done:
+            done.add(offer_id)
+            yield offer | {"offer_id": offer_id}
+
+
 def all_sources_union(tables):
     shared = "kaltmiete nebenkosten area num_rooms"
     for response in tables.ok("detail_docs", "portal_a", "portal_b", "portal_c"):

@@ -1,5 +1,8 @@
 """The jobs over crawled items."""
 
+from importlib.resources import files
+
+from rentspark.plans.loading.replays import RELAXED_RULES
 from tests.by_hand.values import integer, is_finite, number, trim
 from tests.support.tables import pick
 
@@ -17,6 +20,51 @@ def items_for_database(tables):
     return inserted
 
 
+def _reason(item, read, lowest_postcode, dispensable=()):
+    failures = {
+        "bad_rent_or_area": read(item["kaltmiete"]) is None or not read(item["area"]),
+        "bad_offer_id": integer(item["offer_id"]) is None,
+        "bad_postcode": (integer(item["postcode"]) or 0) < lowest_postcode,
+        "unknown_field": any(not field or field["name"] not in dispensable for field in item["extra_fields"] or []),
+    }
+    return next((reason for reason, applies in failures.items() if applies), None)
+
+
+def _with_comma(text):
+    return number(text.replace(".", "").replace(",", ".") if "," in (text or "") else text)
+
+
+def quarantine_replay(tables):
+    once = {item["item_id"]: item for item in tables.rows("raw_items")}
+    items = sorted(once.values(), key=lambda item: (item["scraped_at"], item["item_id"]))
+    passed = {(item["site"], integer(item["offer_id"])) for item in items if not _reason(item, number, 10000)}
+    fates = dict.fromkeys(tables.known_offers() | passed, "already_stored")
+    centres = {row["postcode"]: (row["latitude"], row["longitude"]) for row in tables.rows("postcode_geo")}
+    for item in (item for item in items if _reason(item, number, 10000)):
+        key, facts = (item["site"], integer(item["offer_id"])), [None] * 7
+        outcome = _reason(item, _with_comma, 1000, RELAXED_RULES.dispensable_fields) or fates.get(key, "loaded")
+        if outcome == "loaded":
+            fates[key], postcode = "later_version", integer(item["postcode"])
+            raw = pick(item, "kaltmiete area num_rooms geo_latitude geo_longitude")
+            rent, area, rooms, *place = map(_with_comma, raw.values())
+            place = centres.get(postcode, (None, None)) if None in place else place
+            facts = [postcode, rent, area, rooms or 1.0, rent / area, *place]
+        names = "site offer_id outcome postcode kaltmiete area num_rooms preis_qm_kalt geo_latitude geo_longitude"
+        yield pick(item, "item_id") | dict(zip(names.split(), [*key, outcome, *facts]))
+
+
+def rental_publish(tables):
+    merged = tables.sql(files("rentspark.plans.loading").joinpath("rental_upsert.sql").read_text())
+    newest_first = sorted(merged, key=lambda row: -(row["old_rental_id"] or 0))
+    for row in {(row["site"], row["offer_id"]): row for row in newest_first}.values():
+        amounts = pick(row, "warmmiete kaltmiete area preis_qm_kalt")
+        amounts = {name: value if is_finite(value) else None for name, value in amounts.items()}
+        region = f"{row['postcode']:05}"[:2] if 0 <= row["postcode"] <= 99999 else "other"
+        for kind in ("json", "csv"):
+            place = {"feed_format": kind, "folder": f"{kind}/region={region}"}
+            yield pick(row, "site offer_id title postcode") | amounts | place
+
+
 def german_number(written):
     """The value of a text that has grouping dots or a decimal comma in the right places, else None."""
     whole, comma, decimals = trim(written or "").partition(",")

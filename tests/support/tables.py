@@ -1,6 +1,8 @@
 """Input tables as plain rows, and comparing results with them."""
 
+import csv
 import io
+import json
 import math
 from collections import defaultdict
 from contextlib import redirect_stdout
@@ -94,8 +96,17 @@ def files_of(spark, root):
     return sorted(path for folder in Table(spark, str(root)).folders for path in Path(folder).rglob("part-*"))
 
 
-def lines_of(spark, root):
-    return [line for path in files_of(spark, root) for line in path.read_text(encoding="utf-8").splitlines()]
+def lines_of(folder):
+    """The lines of all files below a folder, as any tool would find them."""
+    return [line for path in sorted(folder.rglob("part-*")) for line in path.read_text(encoding="utf-8").splitlines()]
+
+
+def records_of(folder):
+    """The records of all JSON and CSV files below a folder, read by Python, each with the subfolder that it is `in`."""
+    for path in sorted(folder.rglob("part-*")):
+        with path.open(encoding="utf-8", newline="") as file:
+            for record in csv.DictReader(file) if path.suffix == ".csv" else map(json.loads, file):
+                yield record | {"in": str(path.parent.relative_to(folder))}
 
 
 def pick(row, names):

@@ -1,21 +1,22 @@
 """What the loads leave behind: the rental table, quarantines, feeds and reports."""
 
-import csv
 import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from rentspark.jobs import JOBS
-from rentspark.plans.loading import exports, loads, maintenance
-from rentspark.plans.loading.batches import WeeklyLoad, incremental_load, stage_weeks
-from rentspark.schemas import OFFER, TABLES
+from rentspark.plans.loading import exports, loads, maintenance, publications, replays, stages
+from rentspark.plans.loading.batches import WeeklyLoad, incremental_load, incremental_load_restart, stage_weeks
+from rentspark.schemas import OFFER, TABLES, UnknownColumnsError
+from rentspark.sinks.rental import open_rental
 from rentspark.sinks.table import Table
+from rentspark.sources.portal_c import COLUMN_OF_FIELD
 from rentspark.sources.tables import read_table
 from tests.by_hand import json_portals, result_pages
 from tests.support.jobs import EXPECTED
 from tests.support.odd_crawl import START
-from tests.support.tables import assert_same_rows, files_of, land, lines_of, pick, rows_of, stored
+from tests.support.tables import assert_same_rows, files_of, land, lines_of, pick, records_of, rows_of, stored
 
 RENTAL_COLUMNS = " ".join(TABLES["rental"])
 
@@ -58,24 +59,20 @@ def test_rejects_are_kept_with_their_bodies(spark, odd, tmp_path, site):
 
 def test_the_item_report_accounts_for_every_item(spark, odd, tmp_path):
     loaded = loads.item_clean_load(spark, odd.data_dir, str(tmp_path)).count()
-    report = [json.loads(line) for line in lines_of(spark, tmp_path / "reports/items_counts")]
+    report = [json.loads(line) for line in lines_of(tmp_path / "reports/items_counts")]
     total = {name: sum(site[name] for site in report) for name in report[0] if name != "site"}
     assert total.pop("items") == len({item["item_id"] for item in odd.rows("raw_items")}) == sum(total.values())
     assert total["loaded"] == loaded
     assert total["invalid"] == len(stored(spark, tmp_path / "quarantine/items"))
 
 
-def test_html_feeds_are_plain_files_per_run_stamp(spark, odd, tmp_path):
+def test_html_feeds_are_plain_files_per_run_stamp_also_after_a_second_run(spark, odd, tmp_path):
+    loads.portal_c_feed_export(spark, odd.data_dir, str(tmp_path))
     offers = rows_of(loads.portal_c_feed_export(spark, odd.data_dir, str(tmp_path)))
     stamps = {run["run_id"]: f"run_stamp={run['started_at']:%y%m%d_%H%M}" for run in odd.rows("crawl_runs")}
     expected = sorted((stamps.get(offer["run_id"], "run_stamp=unknown"), offer["url"]) for offer in offers)
-    for kind, read in [("json", lambda file: map(json.loads, file)), ("csv", csv.DictReader)]:
-        found = []
-        for path in files_of(spark, tmp_path / "feeds/portal_c" / kind):
-            with path.open(encoding="utf-8", newline="") as file:
-                found += [(path.parent.name, row["url"]) for row in read(file)]
-            assert path.parent.name in dict(found)
-        assert sorted(found) == expected
+    for kind in ("json", "csv"):
+        assert sorted((row["in"], row["url"]) for row in records_of(tmp_path / "feeds/portal_c" / kind)) == expected
     set_aside = stored(spark, tmp_path / "quarantine/portal_c_result_pages")
     assert {page["reason"] for page in set_aside} == {"incomplete", "no_ids"}
     assert stored(spark, tmp_path / "quarantine/portal_c")
@@ -86,7 +83,7 @@ def test_a_new_address_list_leaves_no_line_of_the_old(spark, tmp_path):
         body = "<table id=proxylisttable><tr>" + "".join(f"<tr><td>192.0.2.1<td>{port}" for port in ports)
         page = {"fetch_id": fetch_id, "url": "list", "status": 200, "fetched_at": START, "body": body}
         loads.proxy_list_refresh(spark, land(tmp_path / "in", proxy_pages=[page]), str(tmp_path))
-        assert lines_of(spark, tmp_path / "lists/proxies") == [f"192.0.2.1:{port}" for port in ports]
+        assert lines_of(tmp_path / "lists/proxies") == [f"192.0.2.1:{port}" for port in ports]
 
 
 def test_exporting_again_replaces_only_the_folders_it_has_items_for(spark, tmp_path):
@@ -95,13 +92,18 @@ def test_exporting_again_replaces_only_the_folders_it_has_items_for(spark, tmp_p
         data_dir = land(tmp_path / f"in{attempt}", raw_items=raw_items, crawl_runs=[])
         exported = exports.run_items_export(spark, data_dir, str(tmp_path))
     assert sorted(row.item_id for row in exported.collect()) == [2, 3]
-    assert set(OFFER) - set(Table(spark, f"{tmp_path}/items_by_run").schema) == {"preis_qm_kalt"}
+    records = list(records_of(tmp_path / "items_by_run"))
+    assert [(record["in"], record["item_id"]) for record in records] == [
+        ("site=portal_a/run_stamp=unknown", "2"),
+        ("site=portal_b/run_stamp=unknown", "3"),
+    ]
+    assert set(OFFER) - set(records[0]) == {"site", "preis_qm_kalt"}
 
 
 def test_without_items_there_is_a_csv_header_but_no_json_feed(spark, empty, tmp_path):
     exports.feed_round_trip(spark, empty.data_dir, str(tmp_path))
     assert not (tmp_path / "feeds/items/json").exists()
-    assert lines_of(spark, tmp_path / "feeds/items/csv")[0].startswith("item_id,run_id,")
+    assert lines_of(tmp_path / "feeds/items/csv")[0].startswith("item_id,run_id,")
 
 
 def test_landed_files_are_read_whole_and_unchanged(spark, tmp_path):
@@ -149,6 +151,14 @@ def test_a_first_weekly_load_needs_no_rental_table_and_waits_for_a_week_to_end(s
     assert len(list(tmp_path.glob("out/finished_weeks/*"))) == 1
 
 
+def test_a_running_week_stays_open_for_items_that_land_later(spark, tmp_path):
+    item = {"site": "portal_a", "scraped_at": START, "kaltmiete": "500", "area": "50", "postcode": "10115"}
+    for no in range(2):
+        landed = item | {"item_id": no, "offer_id": str(no), "landed_at": datetime.now(UTC) + timedelta(hours=1)}
+        loaded = incremental_load_restart(spark, land(tmp_path / "in", raw_items=[landed]), f"{tmp_path}/out")
+    assert sorted(row.offer_id for row in loaded.collect()) == [0, 1]
+
+
 def test_merging_the_same_items_again_changes_nothing(spark, odd, tmp_path):
     maintenance.rental_upsert(spark, odd.data_dir, str(tmp_path))
     merged = stored(spark, tmp_path / "rental")
@@ -157,6 +167,8 @@ def test_merging_the_same_items_again_changes_nothing(spark, odd, tmp_path):
     assert_same_rows(stored(spark, tmp_path / "rental"), merged)
     assert len({row["rental_id"] for row in merged}) == len(merged)
     assert all(row["num_rooms"] and row["balcony"] is not None and row["url"] for row in merged)
+    inserted = [row for row in merged if row["item_id"] is not None]
+    assert {[row["geo_latitude"], row["geo_longitude"]].count(None) for row in inserted} == {0, 2}
 
 
 def test_kept_and_removed_rows_make_up_the_table(spark, odd, tmp_path):
@@ -171,3 +183,63 @@ def test_the_backfill_changes_only_coordinates(spark, odd, tmp_path):
     pairs = {row["rental_id"]: pick(row, "geo_latitude geo_longitude") for row in repairs}
     expected = [row | pairs[row["rental_id"]] for row in odd.rows("rental")]
     assert_same_rows([pick(row, RENTAL_COLUMNS) for row in stored(spark, tmp_path / "rental")], expected)
+
+
+def test_html_offers_are_appended_once_with_their_faulty_pages_set_aside(spark, sample, tmp_path):
+    loaded = loads.portal_c_load(spark, sample.data_dir, str(tmp_path)).count()
+    assert loads.portal_c_load(spark, sample.data_dir, str(tmp_path)).isEmpty()
+    rental = stored(spark, tmp_path / "rental")
+    assert len({row["rental_id"] for row in rental}) == len(rental) == len(sample.rows("rental")) + loaded
+    assert {row["balcony"] for row in rental if row["site"] == "portal_c"} == {0}
+    set_aside = stored(spark, tmp_path / "quarantine/portal_c_offers")
+    assert set_aside and all(page["reason"] for page in set_aside)
+
+
+@pytest.mark.parametrize(
+    ("mapping", "unknown"),
+    [
+        (COLUMN_OF_FIELD | {"area": "aera"}, "aera"),
+        ({field: column for field, column in COLUMN_OF_FIELD.items() if field != "parking"}, "parking"),
+    ],
+)
+def test_a_mapping_to_an_unknown_column_stops_the_load_before_any_write(spark, odd, tmp_path, mapping, unknown):
+    with pytest.raises(UnknownColumnsError, match=unknown):
+        loads.portal_c_load(spark, odd.data_dir, str(tmp_path), mapping)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_stage_that_yields_an_unknown_column_leaves_the_rental_table_unchanged(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setitem(stages.STAGES, "geocode", lambda records, run: records.withColumnRenamed("title", "titel"))
+    with pytest.raises(UnknownColumnsError, match="titel"):
+        loads.item_clean_load(spark, odd.data_dir, str(tmp_path))
+    assert open_rental(spark, odd.data_dir, str(tmp_path)).read().count() == len(odd.rows("rental"))
+
+
+def test_a_replay_that_stops_before_the_quarantine_is_changed_loses_and_doubles_nothing(spark, sample, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop)
+        replays.quarantine_replay(spark, sample.data_dir, str(tmp_path))
+    assert replays.quarantine_replay(spark, sample.data_dir, str(tmp_path)).where("outcome = 'loaded'").isEmpty()
+
+    outcomes = {row["item_id"]: row["outcome"] for row in EXPECTED["quarantine_replay"](sample)}
+    replayed = [row["item_id"] for row in stored(spark, tmp_path / "rental") if row["item_id"] in outcomes]
+    assert sorted(replayed) == sorted(item for item, outcome in outcomes.items() if outcome == "loaded")
+    still_open = sorted((row["item_id"], row["reason"]) for row in stored(spark, tmp_path / "quarantine/items"))
+    assert still_open == sorted(pair for pair in outcomes.items() if pair[1].startswith(("bad", "unknown")))
+
+
+def test_a_refreshed_publication_has_each_offer_once_and_no_earlier_record(spark, tmp_path):
+    for attempt, postcodes in enumerate([(80331, 20095, 20095), (1067, 123456, -1)]):
+        rows = [{"rental_id": no, "offer_id": min(no, 1), "postcode": code} for no, code in enumerate(postcodes)]
+        data_dir = land(tmp_path / f"in{attempt}", rental=[row | {"site": "portal_a"} for row in rows])
+        publications.publish_offers(read_table(spark, data_dir, "rental"), f"{tmp_path}/out")
+    records = list(records_of(tmp_path / "out"))
+    assert all(set(record) == {*OFFER, "in"} for record in records)
+    assert [(record["in"], int(record["postcode"])) for record in records] == [
+        (f"{kind}/region={region}", postcode)
+        for kind in ("csv", "json")
+        for region, postcode in [("01", 1067), ("other", 123456)]
+    ]

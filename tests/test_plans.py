@@ -6,6 +6,9 @@ import re
 import pytest
 
 from rentspark.jobs import JOBS
+from rentspark.plans.loading.readers import read_html_portal
+from rentspark.plans.loading.runs import Run
+from rentspark.plans.loading.targets import FeedSink
 from rentspark.session import setting
 from rentspark.sinks.rental import as_rental_rows
 from rentspark.sources import portal_a, portal_b
@@ -40,6 +43,25 @@ def test_long_texts_are_not_read_without_need(spark, odd, name):
     assert not re.findall("body|freetext", "".join(schemas))
 
 
+def shuffled_columns(rows):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows, "formatted"))
+    assert inputs
+    return set(re.findall(r"\w+#\d+", " ".join(inputs)))
+
+
+@pytest.mark.parametrize(
+    "name", ["scalar_coercion_audit", "html_table_cells", "json_key_drift", "portal_c_feed_export"]
+)
+def test_raw_bodies_are_not_shuffled(spark, odd, tmp_path, name):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        Run(spark, "portal_c", odd.data_dir, str(tmp_path), {}, FeedSink) as run,
+    ):
+        rows = JOBS[name](spark, odd.data_dir) if name in READ_ONLY else read_html_portal(run)
+        scanned = set(re.findall(r"Scan parquet *\nOutput.*(body#\d+)", plan_of(rows, "formatted")))
+        assert scanned and not scanned & shuffled_columns(rows)
+
+
 @pytest.mark.parametrize("name", ["same_flat_groups", "comparable_offers", "pagination_reach", "refetched_offers"])
 def test_a_result_survives_the_loss_of_all_shuffle_files_and_cached_blocks(spark, odd, name):
     result = JOBS[name](spark, odd.data_dir)

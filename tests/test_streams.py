@@ -1,11 +1,16 @@
 """Streams that are stopped, replayed and fed out of order must end where one batch over everything ends."""
 
+import json
+from datetime import timedelta
+
 import pytest
 
-from rentspark.jobs import JOBS
+from rentspark.jobs import JOBS, STREAMS
 from rentspark.streaming.monitoring import start_run_progress
+from rentspark.streaming.writers import AVAILABLE_NOW
 from tests.by_hand import json_portals
 from tests.support.jobs import EXPECTED
+from tests.support.odd_crawl import START
 from tests.support.tables import assert_same_rows, land, pick, rows_of, stored
 
 STREAMED = ("list_pages", "detail_docs", "raw_items", "crawl_logs")
@@ -43,6 +48,36 @@ def test_each_offer_is_stored_once_from_one_valid_response(spark, odd, tmp_path)
     assert sorted((row["fetch_id"], row["reason"]) for row in quarantined) == sorted(invalid)
 
 
+@pytest.mark.parametrize("stream", ["rental_load", "request_dedupe", "crawl_sessions", "list_detail_match"])
+def test_a_batch_reads_nothing_of_the_history_that_it_does_not_touch(spark, tmp_path, stream):
+    def crawl(month):
+        """Land one made-up offer whose ids and time are far from all others, and work it off."""
+        offer_id, at = month << 24, START + timedelta(days=30 * month)
+        response = {"site": "portal_a", "status": 200, "run_id": month << 10, "fetched_at": at, "landed_at": at}
+        listed = {"_embedded": {"offers": [{"offer_id": offer_id, "offer_title": "flat"}]}}
+        offer = dict.fromkeys(["category", "kitchen_availability", "handicap_accessible", "heating"], 1)
+        offer |= {"offer_id": offer_id, "rent_costs": 500, "property_size": 50, "postcode": 10115}
+        details = [
+            response | {"fetch_id": (month << 20) + no, "offer_id": offer_id, "body": body}
+            for no, body in enumerate([json.dumps(offer), "faulty"])
+        ]
+        land(data_dir, list_pages=[response | {"fetch_id": month, "body": json.dumps(listed)}], detail_docs=details)
+        job = STREAMS[stream](spark, data_dir, f"{tmp_path}/out", AVAILABLE_NOW)
+        job.query.awaitTermination()
+        return job
+
+    data_dir = land(tmp_path / "in", rental=[{"rental_id": 1, "site": "portal_a", "offer_id": 1}], postcode_geo=[])
+    crawl(1)
+    history = {path: path.read_bytes() for path in [*tmp_path.glob("out/**/*.parquet"), *tmp_path.glob("in/rental*/*")]}
+    crawl(2)
+    for path in history:
+        path.write_bytes(b"corrupted on purpose")
+    job = crawl(3)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert job.result().count() == 3
+
+
 def test_a_running_stream_follows_a_growing_log(spark, tmp_path):
     def log(line_no, message):
         line = {"run_id": 1, "line_no": line_no, "line": f"2025-03-03 10:00:00 [engine] INFO: {message}"}

@@ -1,4 +1,4 @@
-"""Output tables, their formats, and the shared folder."""
+"""Output tables, exports, their formats, and the shared folder."""
 
 from itertools import product
 from pathlib import Path
@@ -6,13 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rentspark.schemas import UnknownColumnsError
 from rentspark.session import output_folder, setting, shared_folder
+from rentspark.sinks.export import Export, ForeignFolderError
 from rentspark.sinks.formats import CSV, JSON_LINES
-from rentspark.sinks.table import ConcurrentWriteError, Table
+from rentspark.sinks.table import ConcurrentWriteError, StateTable, Table
 from tests.support.odd_values import ODD_TEXTS
-from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.tables import assert_same_rows, frame, plan_of, records_of, rows_of
 
 
 def ids(table):
@@ -59,36 +61,64 @@ def test_a_copy_never_changes_its_origin(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/origin").count() == 2
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=["key"], compact_after=3)
-    for rows in [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("c", 5), ("c", 6)]]:
-        table.append(frame(spark, "key string, id int", rows))
-    assert ids(table) == [3, 4, 5, 6]
-    assert len(table.folders) == 2
+def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_only_their_parts(spark, tmp_path):
+    def upsert(*rows):
+        table = StateTable(spark, str(tmp_path), {"key": "int", "id": "int"}, ["key"], F.floor(F.col("key") / 10))
+        table.upsert(frame(spark, "key int, id int", rows))
+        return table
 
-
-def test_many_appends_leave_few_folders(spark, tmp_path):
-    for no in range(7):
-        table = Table(spark, str(tmp_path), compact_after=2).append(spark.range(no, no + 1))
-    assert ids(table) == list(range(7))
-    assert [spark.read.parquet(folder).count() for folder in table.folders] == [4, 2, 1]
+    untouched = upsert((1, 1), (1, 2), (2, 3), (-5, 0)).folders[0]
+    for rows in [[(1, 4)], [], [(30, 5), (30, 6)], [(30, 5), (30, 6)]]:
+        table = upsert(*rows)
+    assert ids(Table(spark, str(tmp_path))) == [0, 3, 4, 5, 6]
+    assert len(table.folders) == 3 and untouched in table.folders
+    assert "Exchange" not in plan_of(table.read())
 
 
 def test_the_path_and_the_newest_manifest_are_enough_to_read_a_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=["day"], partition_by=["day"], file_format=CSV)
-    for rows in [[("01", 1), ("02", 2)], [("01", 3)]]:
-        table.append(frame(spark, "day string, id int", rows))
+    table = Table(spark, str(tmp_path))
+    for rows in [[("01", 1)], [("01", 3), ("02", 2)]]:
+        table.replace(frame(spark, "day string, id int", rows), partition_by=["day"])
     (tmp_path / "manifests/00000001.json").unlink()
     assert sorted(map(tuple, Table(spark, str(tmp_path)).read().collect())) == [("01", 3), ("02", 2)]
 
 
+def test_an_export_holds_only_current_rows_and_keeps_the_replaced_ones_elsewhere(spark, tmp_path):
+    def found(folder):
+        return sorted(record["id"] for record in records_of(tmp_path / folder))
+
+    export = Export.named(spark, str(tmp_path), "days", JSON_LINES, ["day"])
+    export.update(frame(spark, "day string, id int", [("0:1", 1), ("02", 2)]))
+    updated = export.update(frame(spark, "day string, id int", [("0:1", 3), (None, 4)]))
+    assert dict(updated.collect()) == {"0:1": 3, "02": 2, None: 4}
+    assert (found("days"), found("_history")) == ([2, 3, 4], [1])
+    export.replace(frame(spark, "day string, id int", [("09", 5)]))
+    assert (found("days"), found("_history")) == ([5], [1, 2, 3, 4])
+
+
+def test_a_failed_export_leaves_the_old_one(spark, tmp_path):
+    export = Export.named(spark, str(tmp_path), "ids", CSV)
+    export.replace(spark.range(2))
+    with pytest.raises(PySparkException):
+        export.replace(spark.range(8).selectExpr("IF(id = 7, raise_error('stop'), id) AS id"))
+    assert sorted(record["id"] for record in records_of(tmp_path / "ids")) == ["0", "1"]
+
+
+def test_an_export_does_not_touch_a_folder_that_is_not_one(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine/notes.txt").write_text("keep")
+    with pytest.raises(ForeignFolderError):
+        Export.named(spark, str(tmp_path), "mine", CSV).replace(spark.range(2))
+    assert [path.name for path in tmp_path.rglob("*")] == ["mine", "notes.txt"]
+
+
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES], ids=lambda file_format: file_format.name)
 def test_any_text_survives_a_feed(spark, file_format):
     awkward = ["", *"\"\\,\r\n #a\0\N{BYTE ORDER MARK}"]
     texts = [*map("".join, product(awkward, repeat=4)), *ODD_TEXTS, None, None, "long " * 50_000]
     rows = frame(spark, "first string, last string", zip(texts, texts[1:]))
-    written = Table(spark, output_folder(spark), file_format=file_format).replace(rows)
-    assert_same_rows(rows_of(written.read()), rows_of(rows))
+    written = Export.named(spark, output_folder(spark), "feed", file_format).replace(rows)
+    assert_same_rows(rows_of(written), rows_of(rows))
 
 
 def test_jobs_write_below_the_configured_shared_folder(spark):
