@@ -25,16 +25,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample():
     """A realistic crawl of about 1,400 details."""
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Tables(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """Ten times as much, enough to learn from."""
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    return Tables(sample_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The jobs whose results are known exactly, each with the way to work that result out."""
 
 import inspect
+import tomllib
 from pathlib import Path
 
 import rentspark
@@ -12,9 +13,20 @@ def _by_sql(path):
     return lambda tables: tables.sql(path.read_text(encoding="utf-8"))
 
 
-EXPECTED = {path.stem: _by_sql(path) for path in sorted(Path(rentspark.__file__).parent.rglob("*.sql"))} | {
+_SQL_FILES = sorted(Path(rentspark.__file__).parent.rglob("*.sql"))
+
+EXPECTED = {path.stem: _by_sql(path) for path in _SQL_FILES if path.stem in JOBS} | {
     name: function
     for module in (html_pages, items, json_portals, places, result_pages)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in JOBS
 }
+
+RESULTS = tomllib.loads(Path(__file__).with_name("results.toml").read_text(encoding="utf-8"))
+
+
+def assert_declared_form(name, result, rows):
+    """The result has the declared columns and types in order, and no two of its `rows` share a key."""
+    declared = RESULTS[name]
+    assert result.dtypes == [tuple(column.split()) for column in declared["columns"].split(",")]
+    assert len({tuple(row[column] for column in declared["key"].split(", ")) for row in rows}) == len(rows)
