@@ -1,16 +1,20 @@
 """Removing every long string that an earlier document has too, exactly, with run-length indexes.
 
 One index of a whole corpus would fit no task, so the corpus is divided by content. Every window of the minimum length
-has an anchor: the least hash among its shorter substrings. Equal windows have equal anchors, and neighbouring windows
-mostly share theirs and form a passage.
+has an anchor: the least hash among the short substrings within reach of its start. Neighbouring windows mostly share
+their anchor, and form a passage. Documents are dealt into blocks, which is the only shuffle of whole texts. A search
+then has three steps:
 
-1. Documents are dealt into blocks, which is the only shuffle of whole texts. Blocks send out their anchors' hashes and
-   learn which of them occur more than once. All other text is unique and stays where it is.
-2. The passages of those anchors meet by anchor. Each task indexes its distinct passages, streams their matching
-   statistics, and reports the windows that an earlier document has.
-3. The reports go back to the blocks, which cut their texts.
+1. Blocks send out their anchors' hashes and learn which occur more than once. All other text stays where it is.
+2. The passages of those anchors meet by anchor. Each task indexes them, streams their matching statistics, and marks
+   the windows that an earlier document has.
+3. The marks go back to the blocks.
 
-A block sends each distinct passage once. The passages of a crowded anchor are broken into single windows, which meet by
+Passages overlap by a window, so short ones multiply the text. A first search with a long reach therefore marks the bulk
+of long repeats cheaply. The second takes the unmarked windows, among which is every first occurrence. Its anchors lie
+inside the windows, so equal windows are sure to meet.
+
+Of a crowded anchor, a block sends each distinct passage once, in the second search as single windows, and these meet by
 their own hashes. So neither copies nor common phrases pile up in one task.
 """
 
@@ -22,7 +26,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from rentspark.llm import arrays
 from rentspark.llm.run_length_index import RunLengthIndex
@@ -35,13 +41,16 @@ CROWD = 4096
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _FULL_BYTE = 255
+_LONG_REACH_WINDOWS = 5
 _BLOCKS_PER_TALLY = 2
-_INDEX_BYTES = 1 << 17
+_INDEX_BYTES = 1 << 18
 _LAST_ID = np.iinfo(np.int64).max
 
-_ANCHORS = "tally bigint, block bigint, hashes binary, counts binary"
-_VERDICTS = "tally bigint, block bigint, verdicts binary"
-_PASSAGES = "anchor bigint, passage binary, owner bigint, block bigint, start bigint, end bigint"
+# Positions count the bytes of a block's texts in a row. `start` and `stop` bound the positions where windows begin.
+_ANCHORS = "tally bigint, block bigint, marked binary, hashes binary, counts binary"
+_VERDICTS = "tally bigint, block bigint, marked binary, verdicts binary"
+_PASSAGES = "anchor bigint, passage binary, owner bigint, block bigint, start bigint, stop bigint"
+_MARKS = "block bigint, start bigint, stop bigint"
 
 
 def remove_repeats(
@@ -61,7 +70,6 @@ def remove_repeats(
     ship_package(docs.sparkSession)
     text = or_empty("text").cast("binary")
     blocks = (docs.agg(F.sum(F.length(text) + min_bytes)).first()[0] or 0) // block_bytes + 1
-    search = _Search(min_bytes, crowd, tallies=-(-blocks // _BLOCKS_PER_TALLY))
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"),
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("owner"),
@@ -70,157 +78,186 @@ def remove_repeats(
     )
     by_block = rows.groupBy("block")
 
-    anchors = by_block.applyInArrow(lambda block: search.count_anchors(block), _ANCHORS)
-    verdicts = anchors.groupBy("tally").applyInArrow(lambda tally: search.judge_anchors(tally), _VERDICTS)
-    answered = by_block.cogroup(verdicts.groupBy("block"))
-    passages = answered.applyInArrow(lambda block, answers: search.cut_passages(block, answers), _PASSAGES)
-    met = passages.repartition("anchor").sortWithinPartitions("anchor", "passage", "owner")
-    spans = met.mapInArrow(search.match_passages, "block bigint, start bigint, end bigint")
+    marks = docs.sparkSession.range(0).selectExpr("id AS block", "id AS start", "id AS stop")
+    for reach in (_LONG_REACH_WINDOWS * min_bytes, min_bytes // 2):
+        marks = _Search(min_bytes, reach, crowd, tallies=-(-blocks // _BLOCKS_PER_TALLY)).extend(by_block, marks)
 
     added = StructType.fromDDL("n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary")
-    cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut_texts, StructType([rows.schema["row"], *added]))
+    cut = by_block.cogroup(marks.groupBy("block")).applyInArrow(
+        lambda block, own_marks: _cut_texts(_Block(block), own_marks, min_bytes),
+        StructType([rows.schema["row"], *added]),
+    )
     row = F.col("row")
     for name in added.names:
         row = row.withField(name, F.col(name))
     return cut.select(row.alias("row")).select("row.*")
 
 
+class _Block:
+    """The documents of a block, in an order that does not depend on how they arrived."""
+
+    def __init__(self, docs: pa.Table):
+        self.docs = docs.sort_by([("owner", "ascending"), ("text", "ascending")])
+        self.number = docs["block"][0].as_py()
+        self.data, self.bounds = arrays.flat_bytes(self.docs["text"])
+
+    def doc_at(self, positions: np.ndarray) -> np.ndarray:
+        """The row of the document at each position."""
+        return np.searchsorted(self.bounds, positions, "right") - 1
+
+    def rows(self, anchors: np.ndarray, passages: pa.Array, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+        """Passages with their owners and places."""
+        owners, numbers = self.docs["owner"].take(self.doc_at(starts)), np.full(len(starts), self.number)
+        names = ["anchor", "passage", "owner", "block", "start", "stop"]
+        return pa.table([anchors.view(np.int64), passages, owners, numbers, starts, stops], names)
+
+    def substrings(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Stretches of the texts, which may overlap."""
+        lengths = ends - starts
+        longest = lengths.max(initial=1)
+        padded = sliding_window_view(np.pad(self.data, (0, longest)), longest)[starts]
+        return arrays.binary_array(padded[np.arange(longest) < lengths[:, None]], arrays.bounds_of(lengths))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run in tasks. Positions count the bytes of a block's texts in a row."""
+    """A search in which a window's anchor begins less than `reach` bytes after it."""
 
     min_bytes: int
+    reach: int
     crowd: int
     tallies: int
 
     @property
-    def anchor_reach(self) -> int:
-        """How many windows can share one occurrence of an anchor."""
-        return self.min_bytes // 2
-
-    def count_anchors(self, docs: pa.Table) -> pa.Table:
-        """A block's distinct anchors and their counts, packed into one row for each tally that is in charge of some."""
-        anchors, _, _ = self._passages(*arrays.flat_bytes(docs["text"]))
-        keys, counts = np.unique(self._tally_keys(anchors), return_counts=True)
+    def _anchor_bytes(self) -> int:
+        return self.min_bytes - self.min_bytes // 2 + 1
+
+    @property
+    def _sight(self) -> int:
+        """How many bytes decide a window's anchor."""
+        return self.reach + self._anchor_bytes - 1
+
+    def extend(self, by_block: GroupedData, marks: DataFrame) -> DataFrame:
+        """The given marks, and those that this search finds."""
+        marked = by_block.cogroup(marks.groupBy("block"))
+        anchors = marked.applyInArrow(lambda docs, own_marks: self._count_anchors(_Block(docs), own_marks), _ANCHORS)
+        verdicts = anchors.groupBy("tally").applyInArrow(lambda tally: self._judge_anchors(tally), _VERDICTS)
+        answered = by_block.cogroup(verdicts.groupBy("block"))
+        passages = answered.applyInArrow(lambda docs, answers: self._send_passages(_Block(docs), answers), _PASSAGES)
+        return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(self._match_passages, _MARKS)
+
+    def _count_anchors(self, block: _Block, marks: pa.Table) -> pa.Table:
+        """The block's distinct anchors and their counts, packed by tally. A last row carries its marks there and back."""
+        marked = np.array(_united(marks))
+        keys, counts = np.unique(self._tally_keys(self._passages(block, marked)[0]), return_counts=True)
         firsts = arrays.run_starts(keys >> 32)
-        bounds = np.append(firsts, len(keys))
+        bounds = np.append(firsts, [len(keys)] * 2)
         columns = {
-            "tally": keys[firsts] >> 32,
-            "block": pa.repeat(docs["block"][0], len(firsts)),
+            "tally": np.append(keys[firsts] >> 32, block.number % self.tallies),
+            "block": np.full(len(firsts) + 1, block.number),
+            "marked": [b""] * len(firsts) + [marked.tobytes()],
             "hashes": arrays.binary_array(keys.astype(np.uint32), bounds),
             "counts": arrays.binary_array(counts.clip(max=_FULL_BYTE).astype(np.uint8), bounds),
         }
         return pa.table(columns)
 
-    def judge_anchors(self, packed: pa.Table) -> pa.Table:
+    def _judge_anchors(self, packed: pa.Table) -> pa.Table:
         """Answer each row with a verdict for each of its anchors. Hashes that collide only cause needless work."""
         counts, bounds = arrays.flat_bytes(packed["counts"])
         anchor = np.unique(arrays.flat_bytes(packed["hashes"])[0].view(np.uint32), return_inverse=True)[1]
         totals = np.bincount(anchor, np.where(counts == _FULL_BYTE, np.int64(self.crowd), counts))[anchor]
-        verdicts = np.select([totals == 1, totals < self.crowd], [_UNIQUE, _SHARED], _CROWDED).astype(np.uint8)
-        return packed.select(["tally", "block"]).append_column("verdicts", arrays.binary_array(verdicts, bounds))
-
-    def cut_passages(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """A block's passages that may occur elsewhere. Spans that it can settle itself travel along without bytes."""
-        docs = _in_order(docs)
-        data, bounds = arrays.flat_bytes(docs["text"])
-        anchors, starts, ends = self._passages(data, bounds)
+        verdicts = np.select([totals >= self.crowd, totals > 1], [_CROWDED, _SHARED], _UNIQUE).astype(np.uint8)
+        answers = packed.drop_columns(["hashes", "counts"])
+        return answers.append_column("verdicts", arrays.binary_array(verdicts, bounds))
+
+    def _send_passages(self, block: _Block, answers: pa.Table) -> pa.Table:
+        """The block's passages that may occur elsewhere. Its marks so far travel along, as rows without bytes."""
+        marked = arrays.flat_bytes(answers["marked"])[0].view(np.int64).reshape(2, -1)
+        anchors, starts, stops = self._passages(block, marked)
         verdicts, _ = arrays.flat_bytes(answers.sort_by("tally")["verdicts"])
         verdicts = verdicts[np.unique(self._tally_keys(anchors), return_inverse=True)[1]]
-
-        def rows(anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray, passages: pa.Array | None = None) -> pa.Table:
-            columns = {
-                "anchor": anchors.view(np.int64),
-                "passage": _substrings(data, starts, ends) if passages is None else passages,
-                "owner": docs["owner"].take(np.searchsorted(bounds, starts, "right") - 1),
-                "block": pa.repeat(docs["block"][0], len(starts)),
-                "start": starts,
-                "end": ends,
-            }
-            return pa.table(columns)
-
-        shared, crowded = (rows(*(each[verdicts == kind] for each in (anchors, starts, ends))) for kind in (_SHARED, _CROWDED))
-        crowded, crowded_copies = _split_off_copies(crowded)
-        windows = arrays.ranges(crowded["start"].to_numpy(), self._window_counts(crowded))
-        singles = rows(arrays.window_hashes(data, self.min_bytes, windows), windows, windows + self.min_bytes)
-        open_rows, copies = _split_off_copies(pa.concat_tables([shared, singles]))
-        starts, ends = _united(pa.concat_tables([crowded_copies, copies]), bounds)
-        scattered = starts + (docs["block"][0].as_py() << 32)
-        return pa.concat_tables([open_rows, rows(scattered, starts, ends, pa.nulls(len(starts), pa.binary()))])
-
-    def match_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans to remove, from passages that are sorted by anchor, bytes and owner."""
-        waiting = None
+        shared, crowded = verdicts == _SHARED, verdicts == _CROWDED
+
+        def by_own_hash(starts: np.ndarray, stops: np.ndarray) -> tuple[pa.Table, pa.Table]:
+            passages = block.substrings(starts, stops + self.min_bytes - 1)
+            hashes = np.fromiter(map(xxh64_intdigest, passages.to_numpy(zero_copy_only=False)), np.uint64)
+            return _split_off_copies(block.rows(hashes, passages, starts, stops))
+
+        scattered, copies = by_own_hash(starts[crowded], stops[crowded])
+        if self._sight <= self.min_bytes:
+            firsts, lasts = _united(scattered)
+            windows = arrays.ranges(firsts, lasts - firsts)
+            scattered, more_copies = by_own_hash(windows, windows + 1)
+            copies = pa.concat_tables([copies, more_copies])
+        firsts, lasts = np.hstack([marked, _united(copies)])
+        settled = block.rows(firsts + (block.number << 32), pa.nulls(len(firsts), pa.binary()), firsts, lasts)
+        passages = block.substrings(starts[shared], stops[shared] + self.min_bytes - 1)
+        return pa.concat_tables([block.rows(anchors[shared], passages, starts[shared], stops[shared]), scattered, settled])
+
+    def _match_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The marks for passages that are sorted by anchor."""
+        waiting = []
         for batch in batches:
-            rows = pa.table(batch)
-            yield from _spans(rows.filter(rows["passage"].is_null()))
-            rows, copies = _split_off_copies(pa.concat_tables([waiting or rows[:0], rows.drop_null()]))
-            yield from _spans(copies)
-            # The last anchor may go on in the next batch.
+            rows = pa.concat_tables([*waiting, pa.table(batch).drop_null()])
             complete = arrays.run_starts(rows["anchor"].to_numpy()).max(initial=0)
             yield from self._repeated_windows(rows[:complete])
-            waiting = rows[complete:]
-        if waiting:
-            yield from self._repeated_windows(waiting)
+            # The last anchor may go on for any number of batches, so only its distinct passages are held back.
+            distinct, copies = _split_off_copies(rows[complete:])
+            waiting = [distinct]
+            settled = pa.concat_tables([pa.table(batch).filter(batch["passage"].is_null()), copies])
+            yield from settled.select(["block", "start", "stop"]).to_batches()
+        for rows in waiting:
+            yield from self._repeated_windows(rows)
 
     def _repeated_windows(self, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Index whole anchors, a bounded number of bytes at a time. A passage that is alone with its anchor has no match."""
-        sizes = np.diff(arrays.run_starts(rows["anchor"].to_numpy()), append=len(rows))
-        rows, anchors = rows.filter((sizes > 1).repeat(sizes)), arrays.bounds_of(sizes[sizes > 1])
+        """Index whole anchors, a bounded number of bytes at a time. An anchor with a single owner has no match."""
+        firsts, owners = arrays.run_starts(rows["anchor"].to_numpy()), rows["owner"].to_numpy()
+        sizes = np.diff(firsts, append=len(rows))
+        contested = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
+        rows, anchors = rows.filter(contested.repeat(sizes)), arrays.bounds_of(sizes[contested])
         for chosen in arrays.slices_by_size(arrays.flat_bytes(rows["passage"])[1][anchors], _INDEX_BYTES):
             part = rows[anchors[chosen.start] : anchors[chosen.stop]]
             index, owners = RunLengthIndex(*arrays.flat_bytes(part["passage"])), part["owner"].to_numpy()
             passage = arrays.owners(index.bounds)
-            repeated = np.flatnonzero(index.least_labels(owners, self.min_bytes) < owners[passage])
-            starts, ends = arrays.united(repeated, repeated + self.min_bytes)
+            repeated = index.least_labels(owners, self.min_bytes) < owners[passage]
+            starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
             shift = (part["start"].to_numpy() - index.bounds[:-1])[passage[starts]]
             blocks = part["block"].to_numpy()[passage[starts]]
-            yield pa.record_batch({"block": blocks, "start": starts + shift, "end": ends + shift})
-
-    def _passages(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The anchor, start and end of passages that together hold every window of every text once."""
-        changes, values, done = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
-        for strip in arrays.strips(data, self.min_bytes):
-            hashes = arrays.window_hashes(strip, self.min_bytes - self.anchor_reach + 1)
-            least = arrays.sliding_min(hashes, self.anchor_reach)
+            yield pa.record_batch({"block": blocks, "start": starts + shift, "stop": stops + shift})
+
+    def _passages(self, block: _Block, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The anchor, start and stop of passages that together hold every unmarked window of every text once."""
+        changes, anchors = self._anchor_runs(block.data)
+        crossing = np.maximum(block.bounds[1:] - self.min_bytes + 1, block.bounds[:-1]), block.bounds[1:]
+        skipped = np.column_stack(arrays.united(*np.hstack([marked, crossing]))).ravel()
+        cuts = np.sort(np.concatenate([changes, skipped]))
+        starts, stops = cuts[:-1], cuts[1:]
+        wanted = (starts < stops) & (np.searchsorted(skipped, starts, "right") % 2 == 0)
+        starts, stops = starts[wanted], stops[wanted]
+        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+
+        # In periodic text an anchor recurs without end. Its run is cut into passages of the usual length.
+        parts = -(-(stops - starts) // self.reach)
+        starts = starts.repeat(parts) + self.reach * arrays.ranges(0, parts)
+        return anchors.repeat(parts), starts, np.minimum(starts + self.reach, stops.repeat(parts))
+
+    def _anchor_runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows at which the anchor changes, and the anchors from there on."""
+        changes, anchors, done = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+        for strip in arrays.strips(np.pad(data, (0, self._sight)), self._sight):
+            least = arrays.sliding_min(arrays.window_hashes(strip, self._anchor_bytes), self.reach)
             firsts = arrays.run_starts(least)
             changes.append(firsts + done)
-            values.append(least[firsts])
+            anchors.append(least[firsts])
             done += len(least)
-        values = np.concatenate(values)
-        changes, values = np.concatenate(changes)[firsts := arrays.run_starts(values)], values[firsts]
-
-        # Runs also end where windows begin to cross into the next text, and those that cross are left out.
-        limits = np.maximum(bounds[1:] - self.min_bytes + 1, bounds[:-1])
-        cuts = np.sort(np.concatenate([changes, bounds, limits]))
-        starts, windows = cuts[:-1], np.diff(cuts)
-        inside = (windows > 0) & (starts < limits[np.searchsorted(bounds[:-1], starts, "right") - 1])
-        starts, windows = starts[inside], windows[inside]
-
-        # In periodic text an anchor recurs without end. Its run is cut into passages of the usual length.
-        parts = -(-windows // self.anchor_reach)
-        anchors, run_ends = values[np.searchsorted(changes, starts, "right") - 1].repeat(parts), (starts + windows).repeat(parts)
-        starts = starts.repeat(parts) + self.anchor_reach * arrays.ranges(0, parts)
-        return anchors, starts, np.minimum(starts + self.anchor_reach, run_ends) + self.min_bytes - 1
+        changes, anchors = np.concatenate(changes), np.concatenate(anchors)
+        firsts = arrays.run_starts(anchors)
+        return changes[firsts], anchors[firsts]
 
     def _tally_keys(self, anchors: np.ndarray) -> np.ndarray:
         """The tally in charge of each anchor, followed by 32 bits of its hash."""
         return ((anchors >> 32) % self.tallies << 32 | anchors & 0xFFFFFFFF).view(np.int64)
 
-    def _window_counts(self, rows: pa.Table) -> np.ndarray:
-        return rows["end"].to_numpy() - rows["start"].to_numpy() - self.min_bytes + 1
-
-
-def _in_order(docs: pa.Table) -> pa.Table:
-    """A block in an order that does not depend on how its rows arrived."""
-    return docs.sort_by([("owner", "ascending"), ("text", "ascending")])
-
-
-def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    longest = (ends - starts).max(initial=1)
-    padded = sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
-    return arrays.binary_array(padded[np.arange(longest) < (ends - starts)[:, None]], arrays.bounds_of(ends - starts))
-
 
 def _split_off_copies(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The rows of each distinct passage's first owner, and all others, which repeat it in full."""
@@ -231,31 +268,24 @@ def _split_off_copies(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     return rows.filter(~copied), rows.filter(copied)
 
 
-def _spans(rows: pa.Table) -> list[pa.RecordBatch]:
-    return rows.select(["block", "start", "end"]).to_batches()
-
-
-def _united(spans: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal spans of each text. Moving each text one place further than the last keeps neighbours apart."""
-    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
-    moved = np.searchsorted(bounds, starts, "right") - 1
-    starts, ends = arrays.united(starts + moved, ends + moved)
-    moved = np.searchsorted(bounds + np.arange(len(bounds)), starts, "right") - 1
-    return starts - moved, ends - moved
+def _united(marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.united(marks["start"].to_numpy(), marks["stop"].to_numpy())
 
 
-def _cut_texts(docs: pa.Table, spans: pa.Table) -> pa.Table:
-    docs = _in_order(docs)
-    data, bounds = arrays.flat_bytes(docs["text"])
-    starts, ends = _united(spans, bounds)
-    span_bounds = np.searchsorted(starts, bounds)
+def _cut_texts(block: _Block, marks: pa.Table, min_bytes: int) -> pa.Table:
+    bounds, (starts, stops) = block.bounds, _united(marks)
+    # Moving each text one place further than the last keeps the spans of neighbours from uniting.
+    doc = block.doc_at(starts)
+    starts, ends = arrays.united(starts + doc, stops + min_bytes - 1 + doc)
+    span_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
     doc = arrays.owners(span_bounds)
+    starts, ends = starts - doc, ends - doc
 
-    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
-    kept = data[(np.arange(len(stretches)) % 2 == 0).repeat(stretches)]
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
+    kept = block.data[(np.arange(len(stretches)) % 2 == 0).repeat(stretches)]
     removed = pa.StructArray.from_arrays([starts - bounds[doc], ends - bounds[doc]], ["start", "end"])
     return (
-        docs.select(["row"])
+        block.docs.select(["row"])
         .append_column("n_bytes", pa.array(np.diff(bounds)))
         .append_column("removed", arrays.list_array(removed, span_bounds))
         .append_column("kept", arrays.binary_array(kept, bounds - arrays.bounds_of(ends - starts)[span_bounds]))

@@ -100,7 +100,7 @@ def test_tables_without_any_window(spark, rows):
 
 def test_the_job_on_the_sample_shuffles_its_texts_once(spark, sample, sample_rows):
     report = repeated_passages(spark, sample.data_dir)
-    assert executed_plan(report).count("ReusedExchange") == 2
+    assert executed_plan(report).count("FileScan") == 1
     assert tuples(report) == in_order(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in by_brute_force(sample_rows)
