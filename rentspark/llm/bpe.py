@@ -3,8 +3,10 @@
 import json
 import os
 from functools import lru_cache
+from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -16,6 +18,7 @@ from rentspark.llm.tasks import over_batches, over_texts
 
 # More text at a time means fewer distinct words for each byte, and more memory.
 _SLICE_BYTES = 8 << 20
+_SLICE_IDS = 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,19 +47,33 @@ def decode(ids: ColumnOrName, tokenizer_path: str) -> Column:
     definition = _broadcast(tokenizer_path)
 
     def decoded(lists: pa.Array) -> pa.Array:
-        return _codec(definition.value).decode(lists)
+        slices = arrays.slices_by_size(lists.offsets.to_numpy(), _SLICE_IDS)
+        return pa.concat_arrays([_codec(definition.value).decode(lists[rows]) for rows in slices])
 
     return over_batches(decoded, "string", ids)
 
 
-def id_bytes(ids: ColumnOrName) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which training code maps them."""
+def checksums(ids: ColumnOrName, tokenizer_path: str) -> Column:
+    """What proves two tokenisations equal, as a struct: `n_tokens`, `ids_sha256` and `decoded_sha256`.
 
-    def little_endian(lists: pa.Array) -> pa.Array:
-        values, bounds = arrays.flat_lists(lists)
-        return arrays.binary_array(values.astype("<u4"), bounds)
+    The ids are hashed as little-endian unsigned 32-bit integers, and their `decode`d text in UTF-8. Applied directly
+    to `encode`, this runs in the same worker, and neither the ids nor the text return to Spark.
+    """
+    definition = _broadcast(tokenizer_path)
+
+    def hex_digests(values: pa.Array) -> pa.Array:
+        return pa.array([sha256(value.as_buffer()).hexdigest() for value in values], pa.string())
+
+    def summed_up(lists: pa.Array) -> pa.Array:
+        parts = []
+        for rows in arrays.slices_by_size(lists.offsets.to_numpy(), _SLICE_IDS):
+            values, bounds = arrays.flat_lists(lists[rows])
+            forms = arrays.binary_array(values.astype("<u4"), bounds), _codec(definition.value).decode(lists[rows])
+            columns = [np.diff(bounds), *map(hex_digests, forms)]
+            parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"]))
+        return pa.concat_arrays(parts)
 
-    return over_batches(little_endian, "binary", ids)
+    return over_batches(summed_up, "struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string>", ids)
 
 
 def largest_id(tokenizer_path: str) -> int:

@@ -88,15 +88,12 @@ class Codec:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The texts of lists of ids. Bytes that are no UTF-8 become replacement characters."""
-        texts, unknown = [], len(self._written) - 1
-        for rows in arrays.slices_by_size(lists.offsets.to_numpy(), 1 << 18):
-            ids = lists[rows].flatten().fill_null(-1).to_numpy()
-            bounds = arrays.bounds_of(lists[rows].value_lengths().fill_null(0).to_numpy())
-            tokens = self._written.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
-            bounds -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), bounds)
-            joined = pc.binary_join(arrays.list_array(tokens.drop_null(), bounds), self._separator)
-            texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
-        return pa.concat_arrays(texts)
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._written) - 1
+        tokens = self._written.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
+        bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        bounds -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), bounds)
+        joined = pc.binary_join(arrays.list_array(tokens.drop_null(), bounds), self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_plain(self, pieces: pa.Array) -> pa.ListArray:
         return self._encode_words(*arrays.flat_bytes(pieces if self._keeps_spaces else pc.replace_substring(pieces, " ", "")))

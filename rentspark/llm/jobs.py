@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentspark.functions.columns import evaluated_once
 from rentspark.llm import bpe
 from rentspark.llm.byte_network import ByteNetwork
 from rentspark.llm.exact_dedup import content_hash, find_exact_duplicates
@@ -51,17 +50,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
     tokenizer = bpe.tokenizer_file(WORD_TOKENIZER)
-    ids = evaluated_once(bpe.encode("text", tokenizer))
-    return (
-        read_corpus_table(spark, data_dir)
-        .select("doc_id", ids.alias("ids"))
-        .select(
-            "doc_id",
-            F.size("ids").cast("bigint").alias("n_tokens"),
-            F.sha2(bpe.id_bytes("ids"), 256).alias("ids_sha256"),
-            F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
-        )
-    )
+    sums = bpe.checksums(bpe.encode("text", tokenizer), tokenizer)
+    return read_corpus_table(spark, data_dir).select("doc_id", F.inline(F.array(sums)))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
