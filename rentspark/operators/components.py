@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentspark.operators.joins import lookup_join
-from rentspark.session import checkpoint
+from rentspark.session import stored
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,16 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     into its neighbour with the smallest hash, which shrinks long chains by a constant factor per pass (Bögeholz, Brand
     and Todor, "In-database connected component analysis", 2020). The merges are then followed back down.
     """
-    links = checkpoint(links)
+    links = stored(links)
     merges = []
     while not links.isEmpty():
-        merges.append(checkpoint(_merge_targets(links, seed=len(merges))))
-        links = checkpoint(_contracted(links, merges[-1]))
+        merges.append(stored(_merge_targets(links, seed=len(merges))))
+        links = stored(_contracted(links, merges[-1]))
     labels = (merges.pop() if merges else links).toDF("node", "component")
     for merge in reversed(merges):
         inherited = lookup_join(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
         labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
-    return checkpoint(labels) if merges else labels
+    return stored(labels) if merges else labels
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentspark.session import checkpoint, shuffle_partitions
+from rentspark.session import shuffle_partitions, stored
 
 # The code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,16 +33,16 @@ def fewest_hops(links: DataFrame, key: str, block_links: int = BLOCK_LINKS) -> D
     onward = links.dropna(subset="source").select(key, "source", "target")
     blocks = max(shuffle_partitions(links.sparkSession), math.ceil(onward.count() / block_links))
     onward = onward.repartitionByRange(blocks, key, F.length("source"), "source", "target")
-    onward = checkpoint(onward.withColumn("block", F.spark_partition_id()))
-    homes = checkpoint(onward.select(key, F.col("source").alias("node"), "block").distinct())
+    onward = stored(onward.withColumn("block", F.spark_partition_id()))
+    homes = stored(onward.select(key, F.col("source").alias("node"), "block").distinct())
 
-    reached = closer = checkpoint(starts.distinct())
+    reached = closer = stored(starts.distinct())
     while not closer.isEmpty():
-        entrances = checkpoint(closer.join(homes, node))
+        entrances = stored(closer.join(homes, node))
         entered = onward.join(entrances.select("block").distinct(), "block", "left_semi")
         entered = entered.toDF("own_block", "graph", "source", "target")
         walked = entered.groupBy("own_block").cogroup(entrances.groupBy("block")).applyInArrow(_walk, starts.schema)
-        compared = checkpoint(
+        compared = stored(
             walked.unionByName(reached.withColumn("before", F.col("hops")), allowMissingColumns=True)
             .groupBy(*node)
             .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentspark.functions.columns import all_of
 from rentspark.operators.joins import lookup_join
 from rentspark.operators.ranking import first_per_key
-from rentspark.session import checkpoint
+from rentspark.session import stored
 
 # The shares of the tolerance in the leading number that are searched one after another.
 _WIDENING = (1 / 256, 1 / 16, 1)
@@ -37,11 +37,11 @@ def best_within_tolerance(
     small cells, and the wide cells are searched only from sparse ones.
     """
     values = [*keys, *tolerances]
-    searches = checkpoint(rows.select(*values).distinct())
-    candidates = checkpoint(candidates.groupBy(*values).agg(F.min("id").alias("id")))
+    searches = stored(rows.select(*values).distinct())
+    candidates = stored(candidates.groupBy(*values).agg(F.min("id").alias("id")))
     found = []
     for step in _widening_steps(tolerances, closest_in):
-        searched = checkpoint(searches.join(_best(searches, candidates, keys, step, closest_in), values, "left"))
+        searched = stored(searches.join(_best(searches, candidates, keys, step, closest_in), values, "left"))
         found.append(searched.where(F.isnotnull("match")))
         searches = searched.where(F.isnull("match")).drop("match")
     return lookup_join(rows, reduce(DataFrame.unionByName, found), values)

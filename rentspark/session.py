@@ -90,6 +90,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: compact, with columns that readers can skip, and of a known size.
+
+    Loops need this form. A checkpoint inherits its plan's size estimate, which joins multiply until planning stalls.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block, unless an outer block does. Lost partitions are recomputed."""
