@@ -9,6 +9,8 @@ from rentspark.session import shuffle_partitions
 
 # The most tasks over which `salted_join` spreads one key, and so also the most keys that it treats as hot.
 _MOST_SALTS = 1000
+# The most rows, of 64 bits each, that a key bitmap has.
+_BITMAP_WORDS = 1 << 21
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +41,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_suspect(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `suspect`: true for every row whose `keys` occur in `wanted`, and for few others. No row is shuffled.
+
+    The wanted keys are folded into a bitmap of fixed size, so the broadcast is bounded however many there are. Beyond
+    some hundred million keys, most rows are suspects.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.withColumn("suspect", F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a batch. Cache or store the batch, so that its size is known.
 

@@ -6,9 +6,9 @@ import re
 import pytest
 
 from rentspark.jobs import JOBS
-from rentspark.plans.loading.readers import read_html_portal
+from rentspark.plans.loading.catalogue import SOURCES
 from rentspark.plans.loading.runs import Run
-from rentspark.plans.loading.targets import FeedSink
+from rentspark.plans.loading.targets import RentalSink
 from rentspark.session import setting
 from rentspark.sinks.rental import as_rental_rows
 from rentspark.sources import portal_a, portal_b
@@ -50,14 +50,14 @@ def shuffled_columns(rows):
 
 
 @pytest.mark.parametrize(
-    "name", ["scalar_coercion_audit", "html_table_cells", "json_key_drift", "portal_c_feed_export"]
+    "name", ["scalar_coercion_audit", "html_table_cells", "json_key_drift", "portal_a", "portal_b", "portal_c"]
 )
 def test_raw_bodies_are_not_shuffled(spark, odd, tmp_path, name):
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        Run(spark, "portal_c", odd.data_dir, str(tmp_path), {}, FeedSink) as run,
+        Run(spark, name, odd.data_dir, str(tmp_path), {}, RentalSink) as run,
     ):
-        rows = JOBS[name](spark, odd.data_dir) if name in READ_ONLY else read_html_portal(run)
+        rows = JOBS[name](spark, odd.data_dir) if name in READ_ONLY else SOURCES[name].read(run)
         scanned = set(re.findall(r"Scan parquet *\nOutput.*(body#\d+)", plan_of(rows, "formatted")))
         assert scanned and not scanned & shuffled_columns(rows)
 
