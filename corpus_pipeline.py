@@ -1,32 +1,35 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns of the documents.
+columns of the documents, with any further ones unchanged. In every stage a null text counts as empty, a text of any
+length is taken whole, other nulls are values like any other, and a table without rows gives no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentspark.llm.exact_dedup import drop_exact_duplicates
-from rentspark.llm.frames import stored
 from rentspark.llm.jobs import pack_for_training, quality_model, read_corpus_table
 from rentspark.llm.quality import drop_low_quality
 from rentspark.llm.secret_scan import redact_secrets
 from rentspark.llm.simhash import drop_near_duplicates
+from rentspark.session import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the network, learned from the folder's labels, rejects."""
+    """Drop the documents that the network, learned from the folder's labels, rejects. Equal texts fare alike."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the row with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep one row: that with the largest id, null ids last."""
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that SimHash links, keep the row with the smallest id."""
+    """Of each group that SimHash links, keep one row: that with the smallest id, null ids last."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -36,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of full sequences."""
+    """Cut the documents' tokens into the pieces of full sequences. Repeated rows are each packed."""
     return pack_for_training(docs)
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that `spark-submit` has configured."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

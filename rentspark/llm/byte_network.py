@@ -6,7 +6,7 @@ strongest response. A hidden layer turns these into the chunk's vote, and the me
 Filters are too narrow to notice repetition, so a learned vector is added to every byte that echoes recent ones.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -51,7 +51,7 @@ class ByteNetwork(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
+    def untrained(cls, random: np.random.Generator) -> Self:
         """A network that gives every text one half."""
         inputs = FILTER_BYTES * _EMBEDDING
         return cls(
@@ -72,7 +72,7 @@ class ByteNetwork(NamedTuple):
             pooled[step] = self._responses(windows[:, step]).max(axis=0)
         return self._combine(self._activations(pooled), bounds)
 
-    def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "ByteNetwork":
+    def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Self:
         """The gradients of the weighted cross-entropy. They flow only through each filter's strongest window."""
         windows = _windows(chunks)
         strongest = windows[self._responses(windows).argmax(axis=0), np.arange(len(chunks))[:, None]]
@@ -86,7 +86,7 @@ class ByteNetwork(NamedTuple):
         by_pooled = by_hidden @ self.hidden.T
         by_seen = (by_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING)
         by_symbol = np.stack([np.bincount(strongest.ravel(), column, 512) for column in by_seen.T], axis=1)
-        return ByteNetwork(
+        return self._replace(
             embedding=by_symbol[:256] + by_symbol[256:],
             echo=by_symbol[256:].sum(axis=0),
             filters=np.einsum("cfi,cf->if", seen, by_pooled),

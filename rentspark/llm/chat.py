@@ -81,7 +81,8 @@ def read_messages(rendered: str) -> list[tuple[str, str]]:
 
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of a table of finished turns (conv_id, turn, role, text). Each row is a message, repeated ones too."""
-    return turns.select("conv_id", "turn", F.lit(None).cast("bigint").alias("seq"), F.lit(MESSAGE).alias("kind"), "role", "text")
+    unnumbered = F.lit(None).cast("bigint").alias("seq")
+    return turns.select("conv_id", "turn", unnumbered, F.lit(MESSAGE).alias("kind"), "role", "text")
 
 
 def format_conversations(

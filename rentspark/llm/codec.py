@@ -16,8 +16,12 @@ from tokenizers import Tokenizer
 from rentspark.llm import arrays
 from rentspark.llm.merges import Merges
 
-# The normalisers and word patterns for which the cuts of `_piece_bounds` hold, beside the byte-level step's own pattern.
-_NORMALISERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+# The normalisers and the word pattern for which the cuts of `_piece_bounds` hold, beside the byte-level step's own.
+_NORMALISERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 _SPACELESS_WORDS = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -63,7 +67,8 @@ class Codec:
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._added_symbols = {name: chr(number) for number, name in enumerate(added, 256)}
         self._inner_ids, self._final_ids = (
-            np.array([*(vocabulary[character + end] for character in _CHARACTERS), *added.values()]) for end in ("", suffix)
+            np.array([*(vocabulary[character + end] for character in _CHARACTERS), *added.values()])
+            for end in ("", suffix)
         )
 
         as_bytes = config["decoder"] is not None
@@ -81,8 +86,9 @@ class Codec:
         pieces = arrays.binary_array(data, cuts).dictionary_encode()
         distinct = pieces.dictionary
         plain = pc.match_substring_regex(distinct.view(pa.string()), self._plain).to_numpy(zero_copy_only=False)
-        encoded = pa.concat_arrays([self._encode_others(distinct.filter(~plain)), self._encode_plain(distinct.filter(plain))])
-        places = np.where(plain, np.count_nonzero(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        others = self._encode_others(distinct.filter(~plain))
+        encoded = pa.concat_arrays([others, self._encode_plain(distinct.filter(plain))])
+        places = np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1
         by_piece = encoded.take(places).take(pieces.indices)
         return arrays.list_array(by_piece.values, by_piece.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
@@ -96,7 +102,8 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_plain(self, pieces: pa.Array) -> pa.ListArray:
-        return self._encode_words(*arrays.flat_bytes(pieces if self._keeps_spaces else pc.replace_substring(pieces, " ", "")))
+        words = pieces if self._keeps_spaces else pc.replace_substring(pieces, " ", "")
+        return self._encode_words(*arrays.flat_bytes(words))
 
     def _encode_others(self, pieces: pa.Array) -> pa.ListArray:
         words, ends = [], [0]
@@ -105,7 +112,8 @@ class Codec:
                 if part in self._added_symbols:
                     words.append(self._added_symbols[part])
                 else:
-                    words += [word.translate(_BYTE_OF_CHARACTER) for word, _ in self._pre_tokenize(self._normalise(part))]
+                    split = self._pre_tokenize(self._normalise(part))
+                    words += [word.translate(_BYTE_OF_CHARACTER) for word, _ in split]
             ends.append(len(words))
         symbols = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         by_word = self._encode_words(symbols, arrays.bounds_of(np.fromiter(map(len, words), np.int64)))

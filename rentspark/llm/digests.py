@@ -73,6 +73,15 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return over_batches(likenesses, "double", first, second)
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], ranks: Sequence[int]) -> DataFrame:
+    """Add the `text_digest`, and for each text column NAME in `others` its NAME_digest and NAME_likeness to it.
+
+    Each row is judged on its own, so ids and repeated rows do not matter.
+    """
+    digested = rows.withColumns({f"{name}_digest": digest(name, ranks) for name in ("text", *others)})
+    return digested.withColumns({f"{name}_likeness": likeness("text_digest", f"{name}_digest") for name in others})
+
+
 def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_OUTSIDE + 1, np.int64)
     for batch in batches:
@@ -141,7 +150,8 @@ def _likeness(first: bytes, second: bytes) -> float:
     """Each filter's best overlap with the other chain, between chance (0) and all its bits (1), averaged by bits."""
     if first == second or not first or not second:
         return float(first == second)
-    few, many = (np.frombuffer(each, np.uint64).reshape(-1, FILTER_BITS // 64) for each in sorted((first, second), key=len))
+    chains = (np.frombuffer(each, np.uint64).reshape(-1, FILTER_BITS // 64) for each in (first, second))
+    few, many = sorted(chains, key=len)
     few_bits, many_bits = np.bitwise_count(few).sum(axis=1), np.bitwise_count(many).sum(axis=1)
     few_best, many_best = np.zeros(len(few)), np.zeros(len(many))
     for index, (words, bits) in enumerate(zip(few, few_bits)):

@@ -87,7 +87,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The pieces of sequences of 2048 tokens that all mix the sources as the corpus does, with checksums of their ids."""
+    """The pieces of sequences of 2048 tokens that all mix the sources as the corpus does, with their checksums."""
     pieces = pack_documents(docs, bpe.tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")

@@ -5,6 +5,7 @@ A row of tokens is the encoding of its word exactly if every two neighbours, enc
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ class Merges:
         self._pairs = pd.Index(left * id_count + right)
         # For each token, the merge that makes it and its two parts. Single symbols are there before all merges.
         self._born, self._left, self._right = np.full((3, id_count), -1)
-        self._born[self._results], self._left[self._results], self._right[self._results] = range(len(merges)), left, right
+        self._born[self._results] = np.arange(len(merges))
+        self._left[self._results], self._right[self._results] = left, right
         self._edges, self._node_tokens = _trie(self._spellings(merges), id_count)
 
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +62,10 @@ class Merges:
         failed = words[pairs[~self._compatible(tokens[pairs], tokens[pairs + 1], np.full(len(pairs), self._never))]]
         return failed[arrays.run_starts(failed)]
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, self._id_count): rank for rank, pair in enumerate(self._pairs)}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer((left * self._id_count + right).ravel()).reshape(left.shape)
         return np.where(ranks < 0, self._never, ranks)
@@ -134,9 +140,7 @@ class Merges:
         before, after = list(range(-1, end)), list(range(1, end + 2))
 
         def rank_at(place: int) -> int:
-            left, right = tokens[place], tokens[min(after[place], end)]
-            pair = left * self._id_count + right
-            return self._pairs.get_loc(pair) if _NO_TOKEN not in (left, right) and pair in self._pairs else self._never
+            return self._rank_of_pair.get((tokens[place], tokens[min(after[place], end)]), self._never)
 
         heap = (self._ranks(symbols[:-1], symbols[1:]) * end + np.arange(end - 1)).tolist()
         heapq.heapify(heap)
@@ -163,4 +167,5 @@ def _trie(spellings: dict[int, tuple[int, ...]], id_count: int) -> tuple[pd.Inde
             node = id_count + edges.setdefault(node * id_count + symbol, len(edges))
         completed[node] = token
     # One more entry answers for the edge -1, which is not found.
-    return pd.Index(list(edges)), np.array([completed.get(id_count + edge, _NO_TOKEN) for edge in range(len(edges) + 1)])
+    tokens = [completed.get(id_count + edge, _NO_TOKEN) for edge in range(len(edges) + 1)]
+    return pd.Index(list(edges)), np.array(tokens)

@@ -44,10 +44,12 @@ class DeficitRoundRobin:
 
     def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The turns that send the queue's tokens from `start` to `end`: where each begins in it and in the output."""
-        rounds = np.unique(self._rounds_of(queue, np.array([start, end - 1])))
-        # A light queue skips most rounds, so it is quicker to place each of its tokens than to play them all.
-        sparse = rounds[-1] - rounds[0] > end - start
-        rounds = np.unique(self._rounds_of(queue, np.arange(start, end))) if sparse else np.arange(rounds[0], rounds[-1] + 1)
+        first, last = self._rounds_of(queue, np.array([start, end - 1]))
+        if last - first <= end - start:
+            rounds = np.arange(first, last + 1)
+        else:
+            # A light queue skips most rounds, so placing each of its tokens is less work than playing them all.
+            rounds = np.unique(self._rounds_of(queue, np.arange(start, end)))
         (sent, ahead), (sent_after, ahead_after) = self.sent_before(queue, rounds), self.sent_before(queue, rounds + 1)
         busy = sent_after > sent
         return sent[busy], (rounds * self.round_tokens + ahead_after - ahead)[busy]

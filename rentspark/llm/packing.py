@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentspark.llm import arrays, bpe
-from rentspark.llm.frames import stored
 from rentspark.llm.mixture import DeficitRoundRobin
 from rentspark.llm.tasks import over_batches
-from rentspark.session import shuffle_partitions
+from rentspark.session import shuffle_partitions, stored
 
 SEQUENCE_TOKENS = 2048
 MAX_QUEUES = 256
@@ -58,7 +57,7 @@ def pack_documents(
         return pa.StructArray.from_arrays([np.diff(bounds) + 1, ids], ["doc_tokens", "ids"])
 
     encoded = over_batches(terminated, "struct<doc_tokens bigint, ids binary>", bpe.encode("text", tokenizer_path))
-    tokenised = stored(docs.select("doc_id", "source", encoded.alias("encoded")).select("doc_id", "source", "encoded.*"))
+    tokenised = stored(docs.select("doc_id", "source", F.inline(F.array(encoded))))
     queue, schedule = _queues(tokenised, boosts or {}, max_queues, sequence_tokens * sequences_per_round)
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

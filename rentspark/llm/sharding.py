@@ -13,9 +13,9 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentspark.llm.frames import count_at_most, long_array, stored
+from rentspark.llm.lookups import count_at_most, long_array
 from rentspark.llm.tasks import or_empty
-from rentspark.session import shuffle_partitions
+from rentspark.session import shuffle_partitions, stored
 
 _TEXT_BITS, _ID_BITS = 40, 20
 _KEY_BITS = _TEXT_BITS + _ID_BITS

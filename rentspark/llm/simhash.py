@@ -14,11 +14,12 @@ from xxhash import xxh64_intdigest
 from rentspark.functions.columns import ColumnOrName
 from rentspark.llm import golay
 from rentspark.llm.arrays import list_array
-from rentspark.llm.frames import long_array, stored, with_suspect
+from rentspark.llm.lookups import long_array
 from rentspark.llm.tasks import or_empty, over_batches, over_texts
 from rentspark.operators.components import with_component
-from rentspark.operators.joins import lookup_join
+from rentspark.operators.joins import lookup_join, with_suspect
 from rentspark.operators.ranking import first_per_key
+from rentspark.session import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -16,7 +16,7 @@ from rentspark.llm.arrays import flat_bytes, slices_by_size
 
 def ship_package(spark: SparkSession) -> None:
     """Hand the library to Spark's file distribution, once per application, so that executors need no copy of it."""
-    archive = Path(SparkFiles.getRootDirectory(), "packed", "rentspark.zip")
+    archive = Path(SparkFiles.getRootDirectory(), "packed", "rentspark-shipped.zip")
     if archive.exists():
         return
     package = Path(rentspark.__file__).parent

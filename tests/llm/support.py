@@ -25,7 +25,7 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     return [
         *[(1, None), (2, ""), (3, " \n\t"), (None, None), (None, prose(2, 40)), (None, prose(3, 40))],
         *[(4, prose(2, 40)), (5, prose(5, 30)), (5, prose(5, 30)), (6, prose(6, 30)), (6, prose(7, 30))],
-        *[(7, long_text), (8, long_text + " end"), (-9, "x"), (2**62, "😀 ÄÖ   İ \x00 " * 12)],
+        *[(7, long_text), (8, long_text + " end"), (-9, "x"), (2**62, "😀 ÄÖ \u00a0 İ \x00 " * 12)],
     ]
 
 

@@ -19,9 +19,10 @@ from rentspark.llm.merges import Merges
 from tests.llm.support import awkward_rows, documents, in_order, prose, tuples, with_clashing_columns
 
 FRAGMENTS = [
-    *[" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", " ", " ", "　", "​", "\x00"],
+    *[" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u200b", "\x00"],
     *["a", "the", "The", "ing", "'s", "'ll", "'", "I'M", ".", "!!", "_", "|", "<", "7", "42", "²", "½"],
-    *["é", "é", "́", "ß", "İ", "ΟΔΟΣ", "ª", "µ", "中文", "😀", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *["é", "e\u0301", "\u0301", "ß", "İ", "ΟΔΟΣ", "ª", "µ", "中文", "😀"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
 

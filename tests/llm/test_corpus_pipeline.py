@@ -7,9 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentspark.llm.bpe import tokenizer_file
-from rentspark.llm.frames import stored
 from rentspark.llm.jobs import PACKING_TOKENIZER
 from rentspark.llm.secret_scan import MASK
+from rentspark.session import stored
 from tests.llm.support import awkward_rows, documents, prose, tuples, with_clashing_columns
 
 CLEAN = {number: prose(number, 200) for number in range(100, 140)} | {140: prose(140, 20_000)}
@@ -26,7 +26,8 @@ def as_corpus(spark, rows):
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    as_corpus(spark, [*(CLEAN | JUNK | EXACT_COPY | NEAR_COPY | LEAK).items()]).write.parquet(f"{folder}/documents.parquet")
+    texts = CLEAN | JUNK | EXACT_COPY | NEAR_COPY | LEAK
+    as_corpus(spark, list(texts.items())).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | JUNK]
     spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -47,7 +48,8 @@ def test_the_sequences_hold_exactly_the_clean_texts(spark, data_dir):
     for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    assert {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()} == CLEAN | {400: f"{prose(400, 200)} {MASK}"}
+    texts = {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert texts == CLEAN | {400: f"{prose(400, 200)} {MASK}"}
 
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])

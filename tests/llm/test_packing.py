@@ -94,7 +94,9 @@ def test_the_schedule_holds_for_tens_of_trillions_of_tokens():
     assert places[-1] + 10**13 - starts[-1] == 4 * 10**13
 
 
-@pytest.mark.parametrize("options", [{}, {"boosts": {"code": 3, "web": 0.5}, "sequences_per_round": 4, "max_queues": 1}])
+@pytest.mark.parametrize(
+    "options", [{}, {"boosts": {"code": 3, "web": 0.5}, "sequences_per_round": 4, "max_queues": 1}]
+)
 def test_every_id_is_packed_once(spark, mixed_rows, ids_of, options):
     pieces = packed(spark, mixed_rows, sequence_tokens=128, **options).collect()
     full_sequences(pieces, 128)

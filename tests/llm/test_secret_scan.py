@@ -51,7 +51,7 @@ def test_each_test_is_about_standard_normal_on_random_keys(encoding):
 def test_known_shapes_at_their_limits(spark):
     texts = [
         "😀é PassWord = 'hunter2' token:short api_key\": \"abc.def\"",
-        "token=abc;secret=token=abcdef toKen\n=abcdefg toKen=abcdefg",
+        "token=abc;secret=token=abcdef toKen\n=abcdefg to\u212aen=abcdefg",
         f"AKIA{'A' * 15} AKIA{'A' * 16} {'a' * 23} {'a' * 24} apikey={'0' * 30}",
     ]
     assert spans_of(spark, texts) == [known_shapes(text) for text in texts]

@@ -77,7 +77,7 @@ def test_the_job_on_the_sample(spark, sample, sample_rows):
 
 def test_awkward_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
-    found = ((doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in near_duplicate_groups(docs).collect())
+    found = ((doc_id, signed % 2**64, first) for doc_id, signed, first in near_duplicate_groups(docs).collect())
     assert in_order(found) == in_order(by_brute_force(awkward_rows()))
 
     kept = drop_near_duplicates(docs)
