@@ -47,10 +47,11 @@ _INDEX_BYTES = 1 << 18
 _LAST_ID = np.iinfo(np.int64).max
 
 # Positions count the bytes of a block's texts in a row. `start` and `stop` bound the positions where windows begin.
+# A mark with `like` is not settled yet: its windows fare as their twins do, which begin at that position.
 _ANCHORS = "tally bigint, block bigint, marked binary, hashes binary, counts binary"
 _VERDICTS = "tally bigint, block bigint, marked binary, verdicts binary"
-_PASSAGES = "anchor bigint, passage binary, owner bigint, block bigint, start bigint, stop bigint"
-_MARKS = "block bigint, start bigint, stop bigint"
+_PASSAGES = "anchor bigint, passage binary, owner bigint, block bigint, start bigint, stop bigint, like bigint"
+_MARKS = "block bigint, start bigint, stop bigint, like bigint"
 
 
 def remove_repeats(
@@ -78,7 +79,7 @@ def remove_repeats(
     )
     by_block = rows.groupBy("block")
 
-    marks = docs.sparkSession.range(0).selectExpr("id AS block", "id AS start", "id AS stop")
+    marks = docs.sparkSession.range(0).selectExpr("id AS block", "id AS start", "id AS stop", "id AS like")
     for reach in (_LONG_REACH_WINDOWS * min_bytes, min_bytes // 2):
         marks = _Search(min_bytes, reach, crowd, tallies=-(-blocks // _BLOCKS_PER_TALLY)).extend(by_block, marks)
 
@@ -109,7 +110,12 @@ class _Block:
         """Passages with their owners and places."""
         owners, numbers = self.docs["owner"].take(self.doc_at(starts)), np.full(len(starts), self.number)
         names = ["anchor", "passage", "owner", "block", "start", "stop"]
-        return pa.table([anchors.view(np.int64), passages, owners, numbers, starts, stops], names)
+        return _without_twins(pa.table([anchors.view(np.int64), passages, owners, numbers, starts, stops], names))
+
+    def marks(self, starts: np.ndarray, stops: np.ndarray, like: np.ndarray | None = None) -> pa.Table:
+        """Marks that travel with the passages, as rows without bytes."""
+        rows = self.rows(starts + (self.number << 32), pa.nulls(len(starts), pa.binary()), starts, stops)
+        return rows if like is None else rows.drop_columns("like").append_column("like", pa.array(like))
 
     def substrings(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Stretches of the texts, which may overlap."""
@@ -147,7 +153,7 @@ class _Search:
         return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(self._match_passages, _MARKS)
 
     def _count_anchors(self, block: _Block, marks: pa.Table) -> pa.Table:
-        """The block's distinct anchors and their counts, packed by tally. A last row carries its marks there and back."""
+        """The block's distinct anchors and their counts, packed by tally. A last row carries its marks along."""
         marked = np.array(_united(marks))
         keys, counts = np.unique(self._tally_keys(self._passages(block, marked)[0]), return_counts=True)
         firsts = arrays.run_starts(keys >> 32)
@@ -171,41 +177,48 @@ class _Search:
         return answers.append_column("verdicts", arrays.binary_array(verdicts, bounds))
 
     def _send_passages(self, block: _Block, answers: pa.Table) -> pa.Table:
-        """The block's passages that may occur elsewhere. Its marks so far travel along, as rows without bytes."""
+        """The block's passages that may occur elsewhere, and its marks so far."""
         marked = arrays.flat_bytes(answers["marked"])[0].view(np.int64).reshape(2, -1)
         anchors, starts, stops = self._passages(block, marked)
         verdicts, _ = arrays.flat_bytes(answers.sort_by("tally")["verdicts"])
         verdicts = verdicts[np.unique(self._tally_keys(anchors), return_inverse=True)[1]]
         shared, crowded = verdicts == _SHARED, verdicts == _CROWDED
-
-        def by_own_hash(starts: np.ndarray, stops: np.ndarray) -> tuple[pa.Table, pa.Table]:
-            passages = block.substrings(starts, stops + self.min_bytes - 1)
-            hashes = np.fromiter(map(xxh64_intdigest, passages.to_numpy(zero_copy_only=False)), np.uint64)
-            return _split_off_copies(block.rows(hashes, passages, starts, stops))
-
-        scattered, copies = by_own_hash(starts[crowded], stops[crowded])
-        if self._sight <= self.min_bytes:
-            firsts, lasts = _united(scattered)
-            windows = arrays.ranges(firsts, lasts - firsts)
-            scattered, more_copies = by_own_hash(windows, windows + 1)
-            copies = pa.concat_tables([copies, more_copies])
-        firsts, lasts = np.hstack([marked, _united(copies)])
-        settled = block.rows(firsts + (block.number << 32), pa.nulls(len(firsts), pa.binary()), firsts, lasts)
         passages = block.substrings(starts[shared], stops[shared] + self.min_bytes - 1)
-        return pa.concat_tables([block.rows(anchors[shared], passages, starts[shared], stops[shared]), scattered, settled])
+        by_anchor = block.rows(anchors[shared], passages, starts[shared], stops[shared])
+        dispersed = self._dispersed(block, starts[crowded], stops[crowded])
+        return pa.concat_tables([by_anchor, *dispersed, block.marks(*marked)])
+
+    def _dispersed(self, block: _Block, starts: np.ndarray, stops: np.ndarray) -> Iterator[pa.Table]:
+        """Crowded passages: each distinct one under its own hash, and marks for the other occurrences in the block."""
+        passages = block.substrings(starts, stops + self.min_bytes - 1).dictionary_encode()
+        hashes = np.fromiter(map(xxh64_intdigest, passages.dictionary.to_pylist()), np.uint64)
+        numbers, owners = passages.indices.to_numpy(), block.docs["owner"].to_numpy()[block.doc_at(starts)]
+        firsts = np.unique(numbers, return_index=True)[1]
+        first = firsts[numbers]
+        copied, twin = owners > owners[first], (owners == owners[first]) & (starts > starts[first])
+        yield block.marks(*arrays.united(starts[copied], stops[copied]))
+        yield block.marks(starts[twin], stops[twin], like=starts[first[twin]])
+        if self._sight > self.min_bytes:
+            yield block.rows(hashes, passages.dictionary, starts[firsts], stops[firsts])
+            return
+        starts = arrays.ranges(starts[firsts], (stops - starts)[firsts])
+        hashes = arrays.window_hashes(block.data, self.min_bytes, starts)
+        windows = block.rows(hashes, block.substrings(starts, starts + self.min_bytes), starts, starts + 1)
+        distinct, copies = _split_off_copies(windows)
+        yield from (distinct, block.marks(*_united(copies)))
 
     def _match_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The marks for passages that are sorted by anchor."""
         waiting = []
         for batch in batches:
-            rows = pa.concat_tables([*waiting, pa.table(batch).drop_null()])
+            rows = pa.concat_tables([*waiting, pa.table(batch).filter(batch["passage"].is_valid())])
             complete = arrays.run_starts(rows["anchor"].to_numpy()).max(initial=0)
             yield from self._repeated_windows(rows[:complete])
             # The last anchor may go on for any number of batches, so only its distinct passages are held back.
             distinct, copies = _split_off_copies(rows[complete:])
             waiting = [distinct]
             settled = pa.concat_tables([pa.table(batch).filter(batch["passage"].is_null()), copies])
-            yield from settled.select(["block", "start", "stop"]).to_batches()
+            yield from settled.select(["block", "start", "stop", "like"]).to_batches()
         for rows in waiting:
             yield from self._repeated_windows(rows)
 
@@ -223,7 +236,7 @@ class _Search:
             starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
             shift = (part["start"].to_numpy() - index.bounds[:-1])[passage[starts]]
             blocks = part["block"].to_numpy()[passage[starts]]
-            yield pa.record_batch({"block": blocks, "start": starts + shift, "stop": stops + shift})
+            yield _without_twins(pa.record_batch({"block": blocks, "start": starts + shift, "stop": stops + shift}))
 
     def _passages(self, block: _Block, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchor, start and stop of passages that together hold every unmarked window of every text once."""
@@ -268,8 +281,20 @@ def _split_off_copies(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     return rows.filter(~copied), rows.filter(copied)
 
 
+def _without_twins[Rows: (pa.Table, pa.RecordBatch)](rows: Rows) -> Rows:
+    return rows.append_column("like", pa.nulls(len(rows), pa.int64()))
+
+
 def _united(marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.united(marks["start"].to_numpy(), marks["stop"].to_numpy())
+    """The marked windows of a block as maximal intervals, with those that inherit a mark from their twins."""
+    settled = marks.filter(marks["like"].is_null())
+    starts, stops = arrays.united(settled["start"].to_numpy(), settled["stop"].to_numpy())
+    start, stop, like = (marks.drop_null()[name].to_numpy() for name in ("start", "stop", "like"))
+    first = np.searchsorted(stops, like, "right")
+    overlaps = np.searchsorted(starts, like + stop - start) - first
+    heir, source = np.arange(len(like)).repeat(overlaps), arrays.ranges(first, overlaps)
+    inherited = (np.array([starts[source], stops[source]]) + (start - like)[heir]).clip(start[heir], stop[heir])
+    return arrays.united(*np.hstack([(starts, stops), inherited]))
 
 
 def _cut_texts(block: _Block, marks: pa.Table, min_bytes: int) -> pa.Table:

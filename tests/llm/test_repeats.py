@@ -87,6 +87,13 @@ def test_fifty_bytes_are_removed_and_forty_nine_are_not(spark):
     assert kept == {doc_id: text.encode() for doc_id, text in rows} | {2: b"!!"}
 
 
+def test_very_long_periodic_texts(spark):
+    line = "the same line, again and again\n"
+    rows = [(1, (line * 2)[:55]), (2, line * 200_000), (3, "a" * 3_000_000), (4, "b" + "a" * 3_000_000)]
+    cut = remove_repeats(documents(spark, rows)).selectExpr("doc_id", "length(kept)")
+    assert dict(cut.collect()) == {1: 55, 2: 2 * len(line) - 55, 3: 3_000_000, 4: 1}
+
+
 def test_awkward_rows_and_clashing_columns(spark):
     cut = remove_repeats(with_clashing_columns(documents(spark, awkward_rows())), block_bytes=100_000)
     assert results(cut) == in_order(by_brute_force(awkward_rows()))
