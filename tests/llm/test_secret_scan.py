@@ -57,12 +57,17 @@ def test_known_shapes_at_their_limits(spark):
     assert spans_of(spark, texts) == [known_shapes(text) for text in texts]
 
 
+def test_a_known_shape_that_is_random_is_confirmed(spark):
+    key = sha256(b"made up").hexdigest()
+    assert spans_of(spark, [key, "0" * 64]) == [[("hex", 0, 64), ("random", 0, 64)], [("hex", 0, 64)]]
+
+
 def test_random_keys_are_found_among_identifiers_with_few_false_alarms(spark):
     dice = random.Random(2)
     keys = [made_up_key(dice, dice.choice(randomness.ENCODINGS), dice.randint(32, 64)) for _ in range(200)]
     tokens = keys + [identifier(dice) for _ in range(800)]
     found = spans_of(spark, [f"ünd {token} so" for token in tokens])
-    hits = [bool(spans) for spans in found]
+    hits = [any(kind == "random" for kind, _, _ in spans) for spans in found]
     assert sum(hits[:200]) >= 180
     assert sum(hits[200:]) <= 0.05 * sum(hits)
     assert all(spans[0][1:] == (4, 4 + len(token)) for spans, token in zip(found, tokens) if spans)
