@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentspark.functions.columns import any_of, first_that_applies
 from rentspark.functions.dates import utc_day
-from rentspark.operators.joins import salted_join
+from rentspark.operators.joins import salted_join, with_suspect
 from rentspark.operators.ranking import last_per_key
 from rentspark.plans.loading.cleaning import fill_defaults, with_centre_where, without_half_pairs
 from rentspark.schemas import OFFER_KEY
@@ -29,11 +29,16 @@ def latest_usable_offers(raw_items: DataFrame) -> DataFrame:
 
 
 def merge_offers(rental: DataFrame, offers: DataFrame, above_id: int) -> DataFrame:
-    """The rental rows with their prices refreshed from distinct cleaned `offers`, plus the offers it lacked."""
+    """The rental rows with their prices refreshed from distinct cleaned `offers`, plus the offers it lacked.
+
+    Rows that the offers cannot concern go around the join, and so through no shuffle.
+    """
     updates = offers.select(*OFFER_KEY, F.struct(*_REFRESHED).alias("fresh"))
     fresh = F.col("fresh")
     refreshed = {column: F.when(fresh.isNull(), F.col(column)).otherwise(fresh[column]) for column in _REFRESHED}
-    stored = salted_join(rental, updates, OFFER_KEY, "left", "rental_id").withColumns(refreshed).drop("fresh")
+    sifted = with_suspect(rental, offers, OFFER_KEY)
+    touched = salted_join(sifted.where("suspect"), updates, OFFER_KEY, "left", "rental_id").withColumns(refreshed)
+    stored = sifted.where(~F.col("suspect")).unionByName(touched.drop("fresh")).drop("suspect")
     return stored.unionByName(as_rental_rows(new_offers(offers, rental), above_id), allowMissingColumns=True)
 
 
