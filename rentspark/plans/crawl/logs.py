@@ -32,7 +32,7 @@ def crawl_log_stats(spark: SparkSession, data_dir: str, output_dir: str | None =
         last_logged("progress")["items"].alias("items"),
         last_logged("finish_reason").alias("finish_reason"),
     )
-    return write_report(statistics, output_folder(spark, output_dir), "run_statistics").read()
+    return write_report(statistics, output_folder(spark, output_dir), "run_statistics")
 
 
 def error_records(crawl_logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rentspark.session import setting
+from rentspark.session import setting, stored
 from rentspark.sinks.formats import FileFormat
 from rentspark.sinks.table import StateTable
 
@@ -60,9 +60,8 @@ def id_range(column: str, bits: int) -> Column:
 def upsert_to_table(rows: DataFrame, root: str, trigger: Trigger, key: Sequence[str], part: Column) -> RunningJob:
     """Keep the current row of each key of a streaming aggregation in a table that is divided by `part`."""
     table = StateTable(rows.sparkSession, root, dict(rows.dtypes), key, part)
-    # Spark cannot cache a batch that still has the sort order of its aggregation, so the changes are shuffled first.
-    query = for_each_batch(rows, root, trigger, lambda changes: table.upsert(changes.hint("rebalance")))
-    return RunningJob(query, table.read)
+    # Spark cannot cache a batch that comes sorted out of an aggregation, so the changes are stored first.
+    return RunningJob(for_each_batch(rows, root, trigger, lambda changes: table.upsert(stored(changes))), table.read)
 
 
 def append_to_files(rows: DataFrame, root: str, trigger: Trigger, file_format: FileFormat) -> RunningJob:
