@@ -1,14 +1,14 @@
 """Shards of nearly equal size, by histogram sort (Kalé and Krishnan, 1993), in Spark expressions only.
 
 Every document gets a key, from the hash of its text and then of its id. Each pass counts the exact bytes between
-probes in the key space, and the next pass probes more finely where a shard's end is still too far from its target.
-The rows themselves are exchanged once, at the end.
+probes in the key space, and the next pass probes more finely where a splitter is still too far from its target. The
+same passes find the splitters between tasks, so a shard or a heavy group of copies is shared among many of them. The
+rows themselves are exchanged once, at the end.
 """
 
 from bisect import bisect_right
-from dataclasses import dataclass
-from itertools import accumulate
 from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +17,12 @@ from rentspark.llm.lookups import count_at_most, long_array
 from rentspark.llm.tasks import or_empty
 from rentspark.session import shuffle_partitions, stored
 
-_TEXT_BITS, _ID_BITS = 40, 20
-_KEY_BITS = _TEXT_BITS + _ID_BITS
-# A pass cuts an interval into 2 ** _PROBE_BITS parts. The first one makes more for a large cluster, up to a bound.
-_PROBE_BITS, _MOST_FIRST_BITS = 10, 18
+# A key has so many bits from the text and from the id. A pass cuts an interval into 2 ** _PROBE_BITS parts, so the
+# text's bits are used up before a probe falls between equal texts.
+_TEXT_BITS, _ID_BITS, _PROBE_BITS = 40, 20, 10
 
 
-@dataclass(frozen=True, order=True)
-class _Probe:
+class _Probe(NamedTuple):
     """A key, and the bytes and rows of all documents with smaller keys."""
 
     key: int
@@ -32,6 +30,14 @@ class _Probe:
     rows: int
 
 
+class _Target(NamedTuple):
+    """A splitter is wanted whose `measure`, size or rows, is within `slack` of `amount`."""
+
+    measure: str
+    amount: float
+    slack: float
+
+
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
     """Add each row's `size` (its text's bytes plus one), `shard`, and `slot` in that shard, gapless from 0.
 
@@ -44,24 +50,28 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     size = F.octet_length(or_empty("text")).cast("bigint") + 1
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"), _key().alias("key"))
 
-    # The intervals of the first pass are also the cells of the exchange, so a shard is numbered by many tasks.
-    cell_bits = min(max(_PROBE_BITS, (8 * shuffle_partitions(docs.sparkSession)).bit_length()), _MOST_FIRST_BITS)
-    cell_shift = _KEY_BITS - cell_bits
-    keys = stored(rows.select("key", "size"))
-    cells = _probe(keys, [_Probe(0, 0, 0)], _KEY_BITS, cell_shift)
-    starts = [cells[0], *_splitters(keys, cells, cell_shift, shards, tolerance)]
-
-    placed = rows.withColumns(
-        {
-            "cell": F.shiftright("key", cell_shift).cast("int"),
-            "shard": count_at_most([start.key for start in starts[1:]], F.col("key")),
-        }
+    keys, shift = stored(rows.select("key", "size")), _TEXT_BITS + _ID_BITS - _PROBE_BITS
+    probes = _refined(keys, [_Probe(0, 0, 0)], shift)
+    start, total, tasks = probes[0], probes[-1], shuffle_partitions(docs.sparkSession)
+    targets = _even_targets(total, "size", shards, tolerance)
+    targets += [target for measure in ("size", "rows") for target in _even_targets(total, measure, tasks, 0.5)]
+    splitters = _splitters(keys, probes, shift, targets)
+
+    # A cell lies between neighbouring splitters of any kind, and so in one shard, where its first slot is known.
+    shard_starts, cells = [start, *splitters[: shards - 1]], sorted({start, *splitters})
+    shard_of_cell = [bisect_right(shard_starts, cell) - 1 for cell in cells]
+    first_slots = [cell.rows - shard_starts[shard].rows for cell, shard in zip(cells, shard_of_cell)]
+    placed = (
+        rows.withColumn("cell", count_at_most([cell.key for cell in cells[1:]], F.col("key")))
+        .repartitionById(len(cells), "cell")
+        .withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id")) - 1)
+    )
+    row = (
+        F.col("row")
+        .withField("size", F.col("size"))
+        .withField("shard", F.get(long_array(shard_of_cell), "cell").cast("int"))
+        .withField("slot", F.get(long_array(first_slots), "cell") + F.col("place"))
     )
-    rows_before_cell = F.get(long_array([cell.rows for cell in cells]), "cell")
-    rows_before_shard = F.get(long_array([start.rows for start in starts]), "shard")
-    placed = placed.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id")))
-    row = F.col("row").withField("size", F.col("size")).withField("shard", F.col("shard"))
-    row = row.withField("slot", rows_before_cell - rows_before_shard + F.col("place") - 1)
     return placed.select(row.alias("row")).select("row.*")
 
 
@@ -75,32 +85,37 @@ def _key() -> Column:
     return F.shiftleft(by_text, _ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
 
 
-def _splitters(keys: DataFrame, probes: list[_Probe], shift: int, shards: int, tolerance: float) -> list[_Probe]:
-    """Refine `probes`, which lie 2 ** `shift` apart, until one is near each target or no key is left between them."""
-    share = probes[-1].size / shards
-    targets = [share * shard for shard in range(1, shards)]
+def _even_targets(total: _Probe, measure: str, parts: int, tolerance: float) -> list[_Target]:
+    share = getattr(total, measure) / parts
+    return [_Target(measure, share * part, share * tolerance) for part in range(1, parts)]
+
+
+def _splitters(keys: DataFrame, probes: list[_Probe], shift: int, targets: list[_Target]) -> list[_Probe]:
+    """Refine `probes`, which lie 2 ** `shift` apart, until one is near each target or nothing is left to part."""
     while True:
         nearest, unsettled = [], set()
         for target in targets:
-            above = min(bisect_right(probes, target, key=attrgetter("size")), len(probes) - 1)
-            low, high = probes[above - 1 : above + 1]
-            nearest.append(low if target - low.size <= high.size - target else high)
-            if abs(nearest[-1].size - target) > tolerance * share and high.rows - low.rows > 1:
-                unsettled.add(low)
+            measure = attrgetter(target.measure)
+            below = bisect_right(probes, target.amount, key=measure) - 1
+            around = probes[below : below + 2]
+            miss, probe = min((abs(measure(probe) - target.amount), probe) for probe in around)
+            nearest.append(probe)
+            if miss > target.slack and around[-1].rows - around[0].rows > 1:
+                unsettled.add(around[0])
         if not unsettled or shift == 0:
             return nearest
-        finer = max(shift - _PROBE_BITS, _ID_BITS if shift > _ID_BITS else 0)
-        probes, shift = sorted({*probes, *_probe(keys, sorted(unsettled), shift, finer)}), finer
-
-
-def _probe(keys: DataFrame, starts: list[_Probe], shift: int, finer: int) -> list[_Probe]:
-    """Probes 2 ** `finer` apart across the intervals of 2 ** `shift` keys from `starts`, in one pass."""
-    inside = keys.where(F.shiftright("key", shift).isin([start.key >> shift for start in starts]))
-    histogram = inside.groupBy(F.shiftright("key", finer)).agg(F.sum("size"), F.count("*"))
-    counted = {part: (size, rows) for part, size, rows in histogram.collect()}
-
-    def step(probe: _Probe, _: int) -> _Probe:
-        size, rows = counted.get(probe.key >> finer, (0, 0))
-        return _Probe(probe.key + (1 << finer), probe.size + size, probe.rows + rows)
-
-    return [probe for start in starts for probe in accumulate(range(1 << shift - finer), step, initial=start)]
+        shift -= _PROBE_BITS
+        probes = sorted({*probes, *_refined(keys, list(unsettled), shift)})
+
+
+def _refined(keys: DataFrame, starts: list[_Probe], shift: int) -> list[_Probe]:
+    """One pass: cut the intervals from `starts` into parts of 2 ** `shift` keys, and probe around those with rows."""
+    reached = {start.key >> (shift + _PROBE_BITS): start for start in starts}
+    inside = keys.where(F.shiftright("key", shift + _PROBE_BITS).isin(*reached))
+    histogram = inside.groupBy(F.shiftright("key", shift)).agg(F.sum("size"), F.count("*"))
+    probes = set(starts)
+    for part, size, rows in sorted(histogram.collect()):
+        before = reached[part >> _PROBE_BITS]._replace(key=part << shift)
+        after = reached[part >> _PROBE_BITS] = _Probe((part + 1) << shift, before.size + size, before.rows + rows)
+        probes |= {before, after}
+    return sorted(probes)

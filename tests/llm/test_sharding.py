@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rentspark.llm.frames import count_at_most
 from rentspark.llm.jobs import balanced_shards
+from rentspark.llm.lookups import count_at_most
 from rentspark.llm.sharding import assign_shards, write_shards
 from tests.llm.support import awkward_rows, documents, executed_plan, in_order, tuples, with_clashing_columns
 
@@ -49,6 +49,13 @@ def test_a_heavy_group_of_copies_is_parted_to_meet_the_tolerance(spark, shards):
     assert all(size == pytest.approx(sizes.total() / shards, rel=0.002) for size in sizes.values())
 
 
+@pytest.mark.parametrize("copied", ["''", "repeat('long', 100)"])
+def test_a_third_of_all_rows_with_one_text_is_spread_over_tasks(spark, copied):
+    placed = assign_shards(numbered(spark, 30_000, f"if(id % 3 = 0, {copied}, repeat(string(id), 20))"), 1)
+    per_task = [count for _, count in placed.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()]
+    assert max(per_task) < 0.25 * sum(per_task)
+
+
 def test_light_groups_stay_together_however_the_input_is_partitioned(spark):
     docs = numbered(spark, 20_000, "string(id % 5000)")
     placed = assign_shards(docs, 8)
