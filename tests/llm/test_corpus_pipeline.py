@@ -49,7 +49,7 @@ def test_the_sequences_hold_exactly_the_clean_texts(spark, data_dir):
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     texts = {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()}
-    assert texts == CLEAN | {400: f"{prose(400, 200)} {MASK}"}
+    assert texts == CLEAN | {400: f"{prose(400, 200)} password={MASK}"}
 
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])

@@ -26,7 +26,7 @@ def identifier(dice):
 
 def known_shapes(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *hit.span()) for hit in re.finditer(assign, text, re.I | re.A) if len(hit[2]) >= 6]
+    spans = [("assign", *hit.span(2)) for hit in re.finditer(assign, text, re.I | re.A) if len(hit[2]) >= 6]
     spans += [("access", *hit.span()) for hit in re.finditer("AKIA[A-Z0-9]+", text) if len(hit[0]) >= 20]
     spans += [("hex", *hit.span()) for hit in re.finditer("[0-9a-f]+", text) if len(hit[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -100,7 +100,7 @@ def test_redaction_masks_overlaps_once_and_leaves_awkward_rows_alone(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows() + leaks))
     cleaned = redact_secrets(docs)
     assert cleaned.columns == docs.columns
-    masked = [(20, f"{MASK} é {MASK}"), (21, f"{long_text} {MASK}")]
+    masked = [(20, f"token={MASK} é {MASK}"), (21, f"{long_text} passwd:{MASK}")]
     assert tuples(cleaned, "doc_id", "text") == in_order(awkward_rows() + masked)
     assert not any(row.secrets for row in find_secrets(cleaned).collect())
 
