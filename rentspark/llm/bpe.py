@@ -17,7 +17,7 @@ from rentspark.llm.codec import Codec, require_supported
 from rentspark.llm.tasks import over_batches, over_texts
 
 # More text at a time means fewer distinct words for each byte, and more memory.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 5 << 20
 _SLICE_IDS = 1 << 18
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentspark.llm.tasks import or_empty, ship_package
+from rentspark.llm.tasks import or_empty, prepare_workers
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -101,7 +101,7 @@ def format_conversations(
     to a turn without a message starts one. Events of other kinds are ignored, and a conversation without any final
     message has no rows.
     """
-    ship_package(events.sparkSession)
+    prepare_workers(events.sparkSession)
     loss_roles = frozenset(loss_roles)
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentspark.llm.chat import read_messages, unescape
-from rentspark.llm.tasks import ship_package
+from rentspark.llm.tasks import prepare_workers
 
 _AUDIT = pa.schema(
     {
@@ -30,7 +30,7 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     `turns_sha256` covers role, line feed, text and line feed of every turn, and `loss_sha256` the unescaped text under
     the mask. SHA-256 is sequential, so a conversation's parts are streamed through one task, which holds one batch.
     """
-    ship_package(parts.sparkSession)
+    prepare_workers(parts.sparkSession)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
     return in_order.select("conv_id", "text", "loss_spans").mapInArrow(_audits, from_arrow_schema(_AUDIT))
 

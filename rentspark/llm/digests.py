@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from rentspark.functions.columns import ColumnOrName
 from rentspark.llm import arrays
-from rentspark.llm.tasks import or_empty, over_batches, over_texts, ship_package
+from rentspark.llm.tasks import or_empty, over_batches, over_texts, prepare_workers
 
 # A feature is a window of WINDOW bytes that wins POPULARITY neighbourhoods of NEIGHBOURHOOD windows each.
 WINDOW, NEIGHBOURHOOD, POPULARITY = 32, 24, 10
@@ -39,7 +39,7 @@ def entropy_ranks(docs: DataFrame) -> list[int]:
 
     Keep the list with the digests: only those made with the same ranks can be compared.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = docs.select(or_empty("text").alias("text")).mapInArrow(_count_classes, "class bigint, windows bigint")
     windows = dict(counts.groupBy("class").agg(F.sum("windows")).collect())
     order = sorted(range(ENTROPY_CLASSES), key=lambda each: (each < _LEAST_TELLING_CLASS, windows.get(each, 0)))

@@ -32,7 +32,7 @@ from xxhash import xxh64_intdigest
 
 from rentspark.llm import arrays
 from rentspark.llm.run_length_index import RunLengthIndex
-from rentspark.llm.tasks import or_empty, ship_package
+from rentspark.llm.tasks import or_empty, prepare_workers
 
 MIN_BYTES = 50
 BLOCK_BYTES = 4 << 20
@@ -68,7 +68,7 @@ def remove_repeats(
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be 16 or more")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = or_empty("text").cast("binary")
     blocks = (docs.agg(F.sum(F.length(text) + min_bytes)).first()[0] or 0) // block_bytes + 1
     rows = docs.select(

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 import rentspark
 from rentspark.functions.columns import ColumnOrName
 from rentspark.llm.arrays import flat_bytes, slices_by_size
+from rentspark.session import set_defaults
 
+# A worker needs several times a batch's bytes, and Spark's default allows eight times as many.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
-def ship_package(spark: SparkSession) -> None:
-    """Hand the library to Spark's file distribution, once per application, so that executors need no copy of it."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the Arrow batches, and hand the library to Spark's file distribution, so that executors need no copy."""
+    set_defaults(spark, _SMALL_BATCHES)
     archive = Path(SparkFiles.getRootDirectory(), "packed", "rentspark-shipped.zip")
     if archive.exists():
         return
@@ -29,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def over_batches(function: Callable[..., pa.Array], returns: str, *columns: ColumnOrName) -> Column:
     """The column that `function` computes from whole Arrow batches of `columns`."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(function, returns)(*columns)
 
 
