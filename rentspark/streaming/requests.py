@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentspark.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE
 from rentspark.operators.joins import narrowed_to
 from rentspark.operators.windows import ChunkedWindow
-from rentspark.schemas import JSON_PORTALS, OFFER_KEY
+from rentspark.schemas import JSON_PORTALS
 from rentspark.session import cached, output_folder
 from rentspark.sinks.rental import OfferKeys
 from rentspark.sinks.table import StateTable
