@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentspark.functions.columns import aliased
 from rentspark.llm.lookups import count_at_most, long_array
 from rentspark.llm.tasks import or_empty
 from rentspark.session import shuffle_partitions, stored
@@ -48,7 +49,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     if shards < 1:
         raise ValueError("there must be at least one shard")
     size = F.octet_length(or_empty("text")).cast("bigint") + 1
-    rows = docs.select(F.struct("*").alias("row"), size.alias("size"), _key().alias("key"))
+    # The input's columns travel under numbers. So none clashes, and Spark can still drop those that nobody reads.
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
+    rows = docs.select("*", "doc_id", size, _key()).toDF(*carried, "doc_id", "size", "key")
 
     keys, shift = stored(rows.select("key", "size")), _TEXT_BITS + _ID_BITS - _PROBE_BITS
     probes = _refined(keys, [_Probe(0, 0, 0)], shift)
@@ -64,15 +67,15 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     placed = (
         rows.withColumn("cell", count_at_most([cell.key for cell in cells[1:]], F.col("key")))
         .repartitionById(len(cells), "cell")
-        .withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id")) - 1)
+        .withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("key", "doc_id")) - 1)
     )
-    row = (
-        F.col("row")
-        .withField("size", F.col("size"))
-        .withField("shard", F.get(long_array(shard_of_cell), "cell").cast("int"))
-        .withField("slot", F.get(long_array(first_slots), "cell") + F.col("place"))
-    )
-    return placed.select(row.alias("row")).select("row.*")
+    added = {
+        "size": F.col("size"),
+        "shard": F.get(long_array(shard_of_cell), "cell").cast("int"),
+        "slot": F.get(long_array(first_slots), "cell") + F.col("place"),
+    }
+    kept = {name: F.col(number) for name, number in zip(docs.columns, carried) if name.lower() not in added}
+    return placed.select(*aliased(kept | added))
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.005) -> None:

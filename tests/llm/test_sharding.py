@@ -35,6 +35,7 @@ def test_the_job_balances_the_sample_with_one_exchange_and_no_python(spark, samp
     placed = balanced_shards(spark, sample.data_dir)
     plan = executed_plan(placed)
     assert plan.count("Exchange") == 1
+    assert "column_1#" not in plan, "the text is not needed after the scan"
     assert "Python" not in plan and "Arrow" not in plan
     sizes = [len(text.encode()) + 1 for _, text in sample_rows]
     shards = shard_sizes(placed.collect())
