@@ -17,7 +17,7 @@ Logs are partitioned by conversation and by blocks of turns, so a conversation o
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -34,7 +34,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 BLOCK_TURNS = 256
 PART_CHARS = 1 << 20
 
-# Tells a block about the regenerations in the blocks before it.
+# Tells a block that its conversation has others, and about the regenerations in those before it.
 _CARRY = "carry"
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 _PARTS = pa.schema(
@@ -42,6 +42,7 @@ _PARTS = pa.schema(
         "conv_id": pa.int64(),
         "block": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -91,10 +92,11 @@ def format_conversations(
     block_turns: int = BLOCK_TURNS,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """Fold the events into final messages and render them, as (conv_id, block, part, text, loss_spans).
+    """Fold the events into final messages and render them, as (conv_id, block, part, whole, text, loss_spans).
 
-    A conversation is its texts in the order of `block` and `part`; most have one. A part holds whole messages, and
-    ends once it has `part_chars`. `loss_spans` (start, end) cover the texts of the `loss_roles`, in code points.
+    A conversation is its texts in the order of `block` and `part`. Most are logged in one block and fit one part, which
+    is then marked `whole` and needs no regrouping. A part never cuts a message, and ends once it has `part_chars`.
+    `loss_spans` (start, end) cover the texts of the `loss_roles`, in code points.
 
     Null roles and texts are empty. Null turns and null `seq` come first, ties go by kind, role and text, and rows
     without `conv_id` form one conversation. An event that is delivered again with the same `seq` counts once. A change
@@ -117,8 +119,11 @@ def format_conversations(
         rows, size = [], 0
         stream = (_Event(*values) for batch in batches for values in zip(*batch.to_pydict().values()))
         for (conv_id, block), own in groupby(stream, attrgetter("conv_id", "block")):
-            for part, (text, spans) in enumerate(_rendered(_folded(own), loss_roles, part_chars)):
-                rows.append(dict(zip(_PARTS.names, (conv_id, block, part, text, spans))))
+            first = next(own)
+            rendered = _rendered(_folded(chain([first], own)), loss_roles, part_chars)
+            for part, ((text, spans), following) in enumerate(pairwise(chain(rendered, [None]))):
+                whole = first.kind != _CARRY and part == 0 and following is None
+                rows.append(dict(zip(_PARTS.names, (conv_id, block, part, whole, text, spans))))
                 size += len(text)
                 if size >= PART_CHARS:
                     yield pa.RecordBatch.from_pylist(rows, _PARTS)
@@ -126,15 +131,18 @@ def format_conversations(
         yield pa.RecordBatch.from_pylist(rows, _PARTS)
 
     log = log.unionByName(_carries(log), allowMissingColumns=True).repartition("conv_id", "block")
-    return log.sortWithinPartitions(*_Event._fields).mapInArrow(render, from_arrow_schema(_PARTS))
+    in_order = log.sortWithinPartitions("conv_id", "block", F.col("kind") != _CARRY, *_Event._fields[2:])
+    return in_order.mapInArrow(render, from_arrow_schema(_PARTS))
 
 
 def _carries(log: DataFrame) -> DataFrame:
-    """For each block that follows a regeneration, an event without a turn that bears the latest one's `seq`."""
+    """An event without a turn for each block of several, with the `seq` of the latest regeneration before it."""
     regenerated = F.max(F.when(F.col("kind") == REGENERATE, F.col("seq")))
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    conversation = Window.partitionBy("conv_id").orderBy("block")
+    earlier, around = conversation.rowsBetween(Window.unboundedPreceding, -1), conversation.rowsBetween(-1, 1)
     blocks = log.groupBy("conv_id", "block").agg(regenerated.alias("seq"))
-    return blocks.withColumns({"seq": F.max("seq").over(earlier), "kind": F.lit(_CARRY)}).dropna(subset="seq")
+    kind = F.when(F.count("*").over(around) > 1, _CARRY)
+    return blocks.withColumns({"seq": F.max("seq").over(earlier), "kind": kind}).dropna(subset="kind")
 
 
 def _folded(events: Iterable[_Event]) -> Iterator[_Message]:

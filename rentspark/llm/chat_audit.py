@@ -7,10 +7,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentspark.llm.chat import read_messages, unescape
-from rentspark.llm.tasks import prepare_workers
+from rentspark.llm.tasks import over_batches
 
 _AUDIT = pa.schema(
     {
@@ -28,17 +29,33 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     """One row for each conversation in the output of `format_conversations`.
 
     `turns_sha256` covers role, line feed, text and line feed of every turn, and `loss_sha256` the unescaped text under
-    the mask. SHA-256 is sequential, so a conversation's parts are streamed through one task, which holds one batch.
+    the mask. A whole conversation is read where it lies, and only its audit is shuffled. SHA-256 is sequential, so the
+    parts of any other are streamed through one task, which holds one batch.
     """
-    prepare_workers(parts.sparkSession)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
-    return in_order.select("conv_id", "text", "loss_spans").mapInArrow(_audits, from_arrow_schema(_AUDIT))
+    schema = from_arrow_schema(_AUDIT)
+    content = F.struct("conv_id", "text", "loss_spans")
+    settled = parts.select(
+        "conv_id",
+        "block",
+        "part",
+        over_batches(_audit_each, schema.simpleString(), F.when(F.col("whole"), content)).alias("audit"),
+        F.when(~F.col("whole"), content).alias("unread"),
+    )
+    return settled.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(_audits, schema)
+
+
+def _audit_each(conversations: pa.Array) -> pa.Array:
+    audits = [whole and _audit(whole["conv_id"], [whole]) for whole in conversations.to_pylist()]
+    return pa.array(audits, pa.struct(_AUDIT))
 
 
 def _audits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in batch.to_pylist())
-    audits = (_audit(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
-    return (pa.RecordBatch.from_pylist(list(rows), _AUDIT) for rows in batched(audits, 10_000))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    audits = (
+        audit or _audit(conv_id, map(itemgetter("unread"), own))
+        for (conv_id, audit), own in groupby(rows, itemgetter("conv_id", "audit"))
+    )
+    return (pa.RecordBatch.from_pylist(list(some), _AUDIT) for some in batched(audits, 10_000))
 
 
 def _audit(conv_id: int | None, parts: Iterable[dict]) -> dict:
