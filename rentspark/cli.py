@@ -1,7 +1,6 @@
 """The command line: run sources, jobs and streams by name."""
 
 import argparse
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -10,7 +9,7 @@ from rentspark.jobs import JOBS, STREAMS, run_job
 from rentspark.plans.loading.catalogue import SOURCES, run_sources
 from rentspark.plans.loading.exports import compact_landed_files
 from rentspark.plans.loading.targets import SINKS
-from rentspark.session import ConfigurationError, local_session
+from rentspark.session import ConfigurationError, application_session
 from rentspark.streaming.writers import AVAILABLE_NOW
 
 
@@ -32,7 +31,7 @@ def _list_sources(options: argparse.Namespace) -> None:
 def _run_sources(options: argparse.Namespace) -> None:
     overrides = (options.sink, dict(options.stage), dict(options.set))
     sources = {name: SOURCES[name].overridden(*overrides) for name in options.sources}
-    for name, stored in run_sources(_session(), sources, options.input, options.output, sources).items():
+    for name, stored in run_sources(application_session(), sources, options.input, options.output, sources).items():
         print(f"{name}: {stored.count()} rows stored")
 
 
@@ -43,24 +42,17 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_jobs(options: argparse.Namespace) -> None:
     for name in options.jobs:
-        result = run_job(_session(), name, options.input, options.output)
+        result = run_job(application_session(), name, options.input, options.output)
         print(f"{name}: {result.read().count()} rows in {result.folders[0]}")
 
 
 def _run_stream(options: argparse.Namespace) -> None:
     trigger = AVAILABLE_NOW if options.once else {"processingTime": f"{options.every} seconds"}
-    STREAMS[options.stream](_session(), options.input, options.output, trigger).query.awaitTermination()
+    STREAMS[options.stream](application_session(), options.input, options.output, trigger).query.awaitTermination()
 
 
 def _compact(options: argparse.Namespace) -> None:
-    print(f"{compact_landed_files(_session(), options.input, options.output).count()} files compacted")
-
-
-def _session() -> SparkSession:
-    """Under `spark-submit`, the session that it has configured. Otherwise one on this machine."""
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.appName("rentspark").getOrCreate()
-    return SparkSession.getActiveSession() or local_session()
+    print(f"{compact_landed_files(application_session(), options.input, options.output).count()} files compacted")
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -1,10 +1,12 @@
 """Session settings, and the shared folder where jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Without its native library Hadoop starts a process for every permission change and link check on a
@@ -39,6 +41,13 @@ def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None =
     return SparkSession.builder.master(f"local[{cores}]").appName("rentspark").config(map=options).getOrCreate()
 
 
+def application_session() -> SparkSession:
+    """Under `spark-submit`, the session that it has configured. Otherwise one on this machine."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("rentspark").getOrCreate()
+    return SparkSession.getActiveSession() or local_session()
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Apply the settings that the session's owner has left open."""
     for name, value in defaults.items():
@@ -104,7 +113,7 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block, unless an outer block does. Lost partitions are recomputed."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:

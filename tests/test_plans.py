@@ -4,10 +4,12 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentspark.jobs import JOBS
-from rentspark.plans.loading.catalogue import SOURCES
+from rentspark.plans.loading.catalogue import DEFAULT_SETTINGS, SOURCES
 from rentspark.plans.loading.runs import Run
+from rentspark.plans.loading.stages import count_items, set_aside_invalid
 from rentspark.plans.loading.targets import RentalSink
 from rentspark.session import setting
 from rentspark.sinks.rental import as_rental_rows
@@ -62,6 +64,16 @@ def test_raw_bodies_are_not_shuffled(spark, odd, tmp_path, name):
         assert scanned and not scanned & shuffled_columns(rows)
 
 
+def test_items_are_parsed_once_for_the_report_the_quarantine_and_the_load(spark, odd, tmp_path):
+    passed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda site: passed.add(1) or site)
+    settings = DEFAULT_SETTINGS | SOURCES["items"].settings
+    with Run(spark, "items", odd.data_dir, str(tmp_path), settings, RentalSink) as run:
+        records = SOURCES["items"].read(run).withColumn("site", counted("site"))
+        rows_of(set_aside_invalid(count_items(records, run), run))
+    assert passed.value == read_table(spark, odd.data_dir, "raw_items").count()
+
+
 @pytest.mark.parametrize("name", ["same_flat_groups", "comparable_offers", "pagination_reach", "refetched_offers"])
 def test_a_result_survives_the_loss_of_all_shuffle_files_and_cached_blocks(spark, odd, name):
     result = JOBS[name](spark, odd.data_dir)
