@@ -55,13 +55,17 @@ _MARKS = "block bigint, start bigint, stop bigint, like bigint"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowd: int = CROWD
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    crowd: int = CROWD,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Every row, with its text replaced by `n_bytes`, the `removed` spans (start, end) and the bytes that are `kept`.
 
     A byte of the UTF-8 text is removed if it lies in `min_bytes` bytes, 16 or more, that also occur in a document with
     a smaller id. Matches never cross documents, and are judged on the input. Spans are maximal and in order. A cut may
-    fall inside a character, which is why `kept` is binary.
+    fall inside a character, which is why `kept` is binary. With `whole_characters`, such a character stays in full.
 
     A null text has no bytes. Rows with the same id take nothing from each other, and null ids come after all others.
     `block_bytes` and `crowd` size the work of a task and never change the result.
@@ -85,7 +89,7 @@ def remove_repeats(
 
     added = StructType.fromDDL("n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary")
     cut = by_block.cogroup(marks.groupBy("block")).applyInArrow(
-        lambda block, own_marks: _cut_texts(_Block(block), own_marks, min_bytes),
+        lambda block, own_marks: _cut_texts(_Block(block), own_marks, min_bytes, whole_characters),
         StructType([rows.schema["row"], *added]),
     )
     row = F.col("row")
@@ -94,6 +98,17 @@ def remove_repeats(
     return cut.select(row.alias("row")).select("row.*")
 
 
+def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Cut the characters that `remove_repeats` covers in full out of the texts, so that these stay valid UTF-8.
+
+    All rows and other columns stay as they are, and so does a null text.
+    """
+    emptied = F.struct("*").withField("text", F.substring("text", 1, 0))
+    cut = remove_repeats(docs.select("doc_id", "text", emptied.alias("row")), min_bytes, whole_characters=True)
+    refilled = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
+    return cut.select(refilled.alias("row")).select("row.*")
+
+
 class _Block:
     """The documents of a block, in an order that does not depend on how they arrived."""
 
@@ -297,7 +312,15 @@ def _united(marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return arrays.united(*np.hstack([(starts, stops), inherited]))
 
 
-def _cut_texts(block: _Block, marks: pa.Table, min_bytes: int) -> pa.Table:
+def _inner_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans without the characters that they cut. In UTF-8 up to three bytes 10xxxxxx continue a character."""
+    continues = np.pad(data, (0, 1)) >> 6 == 0b10
+    for _ in range(3):
+        starts, ends = starts + continues[starts], ends - continues[ends]
+    return starts, ends
+
+
+def _cut_texts(block: _Block, marks: pa.Table, min_bytes: int, whole_characters: bool) -> pa.Table:
     bounds, (starts, stops) = block.bounds, _united(marks)
     # Moving each text one place further than the last keeps the spans of neighbours from uniting.
     doc = block.doc_at(starts)
@@ -305,6 +328,8 @@ def _cut_texts(block: _Block, marks: pa.Table, min_bytes: int) -> pa.Table:
     span_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
     doc = arrays.owners(span_bounds)
     starts, ends = starts - doc, ends - doc
+    if whole_characters:
+        starts, ends = _inner_characters(block.data, starts, ends)
 
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
     kept = block.data[(np.arange(len(stretches)) % 2 == 0).repeat(stretches)]

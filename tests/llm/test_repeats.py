@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from rentspark.llm import arrays
 from rentspark.llm.jobs import repeated_passages
-from rentspark.llm.repeats import remove_repeats
+from rentspark.llm.repeats import cut_repeats, remove_repeats
 from rentspark.llm.run_length_index import RunLengthIndex
 from rentspark.session import setting
 from tests.llm.support import awkward_rows, documents, executed_plan, in_order, prose, tuples, with_clashing_columns
@@ -112,3 +112,14 @@ def test_the_job_on_the_sample_shuffles_its_texts_once(spark, sample, sample_row
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in by_brute_force(sample_rows)
     )
+
+
+def test_cut_texts_keep_the_characters_that_a_repeat_covers_in_part(spark):
+    # The two characters before the passage share their last byte, and the two after it their first three.
+    passage = prose(9, 30)
+    rows = [(1, f"ä{passage}😀"), (2, f"Ĥ{passage}😁"), (3, passage), (4, None), (5, ""), (None, f"-{passage}😀")]
+    docs = with_clashing_columns(documents(spark, rows))
+    cut = cut_repeats(docs)
+    assert cut.dtypes == docs.dtypes
+    expected = dict(rows) | {2: "Ĥ😁", 3: "", None: "-"}
+    assert {row.doc_id: row.text for row in cut.collect() if (row.row, row.kept) == ("row", "kept")} == expected
