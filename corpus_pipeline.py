@@ -8,14 +8,13 @@ length is taken whole, other nulls are values like any other, and a table withou
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentspark.llm.exact_dedup import drop_exact_duplicates
 from rentspark.llm.jobs import pack_for_training, quality_model, read_corpus_table
 from rentspark.llm.quality import drop_low_quality
 from rentspark.llm.secret_scan import redact_secrets
 from rentspark.llm.simhash import drop_near_duplicates
-from rentspark.session import stored
+from rentspark.session import application_session, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +33,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and its characters counted anew. A null text keeps its count."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Keep every document. One with secrets has them masked and its characters counted anew; no other changes."""
+    return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +60,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline in the session that `spark-submit` has configured."""
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="new folder for the pieces of the sequences")
     options = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.input).write.parquet(options.output)
+    run(application_session(), options.input).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ import pytest
 from rentspark.llm import randomness
 from rentspark.llm.jobs import secret_findings
 from rentspark.llm.secret_scan import MASK, find_secrets, p_value_cutoffs, redact_secrets
-from tests.llm.support import awkward_rows, documents, in_order, prose, tuples, with_clashing_columns
+from tests.llm.support import awkward_rows, documents, executed_plan, in_order, prose, tuples, with_clashing_columns
 
 WORDS = "get set user name request handler index buffer config value parser window default message count".split()
 
@@ -105,6 +105,13 @@ def test_redaction_masks_overlaps_once_and_leaves_awkward_rows_alone(spark):
     assert not any(row.secrets for row in find_secrets(cleaned).collect())
 
 
+def test_only_masked_texts_are_counted_anew_and_in_the_same_pass(spark):
+    rows = [(1, "token=abcdef", 12), (2, "clean", 99), (3, "clean", None), (4, None, 7)]
+    cleaned = redact_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), mask="*")
+    assert tuples(cleaned) == [(1, "token=*", 7), *rows[1:]]
+    assert executed_plan(cleaned).count("redacted(") == 1
+
+
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).collect() == []
     assert redact_secrets(documents(spark, [])).collect() == []
