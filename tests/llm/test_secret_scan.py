@@ -26,7 +26,7 @@ def identifier(dice):
 
 def known_shapes(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *hit.span(2)) for hit in re.finditer(assign, text, re.I | re.A) if len(hit[2]) >= 6]
+    spans = [("assign", *hit.span()) for hit in re.finditer(assign, text, re.I | re.A) if len(hit[2]) >= 6]
     spans += [("access", *hit.span()) for hit in re.finditer("AKIA[A-Z0-9]+", text) if len(hit[0]) >= 20]
     spans += [("hex", *hit.span()) for hit in re.finditer("[0-9a-f]+", text) if len(hit[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -94,6 +94,14 @@ def test_the_job_on_the_sample(spark, sample, sample_rows):
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"0" * 24}"'), (2, "password=short passwd:longer"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 1, 0, 1, "assign:2:35,hex:11:35"), (2, 1, 0, 0, "assign:15:28"), (3, 0, 0, 0, "")]
+    digested = [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected]
+    assert tuples(secret_findings(spark, str(tmp_path))) == digested
+
+
 def test_redaction_masks_overlaps_once_and_leaves_awkward_rows_alone(spark):
     long_text = prose(1, 60_000)
     leaks = [(20, f"token={'ab12' * 8} é AKIA{'B7' * 8}"), (21, f"{long_text} passwd:letmein")]
