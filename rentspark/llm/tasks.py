@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 import rentspark
 from rentspark.functions.columns import ColumnOrName
 from rentspark.llm.arrays import flat_bytes, slices_by_size
-from rentspark.session import set_defaults
-
-# A worker needs several times a batch's bytes, and Spark's default allows eight times as many.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+from rentspark.session import SMALL_BATCHES, set_defaults
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the Arrow batches, and hand the library to Spark's file distribution, so that executors need no copy."""
-    set_defaults(spark, _SMALL_BATCHES)
+    set_defaults(spark, SMALL_BATCHES)
     archive = Path(SparkFiles.getRootDirectory(), "packed", "rentspark-shipped.zip")
     if archive.exists():
         return

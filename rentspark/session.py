@@ -18,6 +18,9 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# A worker needs several times a batch's bytes, and Spark's default allows eight times as many.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 class ConfigurationError(RuntimeError):
     """A setting is missing, or settings do not fit together."""
