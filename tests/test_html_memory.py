@@ -13,6 +13,7 @@ MB = 1 << 20
 
 READ_PAGES = [
     "portal_c_load",
+    "html_labelled_blocks",
 ]
 
 
