@@ -36,8 +36,15 @@ class FileFormat:
 
 
 def gathered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Prepare rows for a partitioned write: each folder gets few files, yet a large one is shared among tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    """Prepare rows for a partitioned write, so that each folder gets few files.
+
+    Adaptive execution also shares a large folder among tasks. Where it is off, as in the batches of a stream with
+    state, Spark ignores the hint to rebalance, and every task would write a file into every folder.
+    """
+    if not partition_by:
+        return rows
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *partition_by) if is_adaptive else rows.repartition(*partition_by)
 
 
 _TEXTUAL = {"encoding": "UTF-8", "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -78,6 +78,14 @@ def test_a_batch_reads_nothing_of_the_history_that_it_does_not_touch(spark, tmp_
     assert job.result().count() == 3
 
 
+def test_a_stream_with_state_writes_one_file_for_each_part(spark, tmp_path):
+    response = {"site": "portal_a", "status": 200, "fetched_at": START, "landed_at": START}
+    details = [response | {"fetch_id": no, "run_id": no} for no in range(500)]
+    sessions = JOBS["stream_crawl_sessions"](spark, land(tmp_path / "in", detail_docs=details), f"{tmp_path}/out")
+    assert sorted(map(tuple, sessions.select("run_id", "responses").collect())) == [(no, 1) for no in range(500)]
+    assert {len(list(part.glob("*.parquet"))) for part in tmp_path.glob("out/*/data/*/part=*")} == {1}
+
+
 def test_a_running_stream_follows_a_growing_log(spark, tmp_path):
     def log(line_no, message):
         line = {"run_id": 1, "line_no": line_no, "line": f"2025-03-03 10:00:00 [engine] INFO: {message}"}
