@@ -14,6 +14,7 @@ MB = 1 << 20
 READ_PAGES = [
     "portal_c_load",
     "html_labelled_blocks",
+    "pagination_reach",
 ]
 
 
