@@ -15,6 +15,7 @@ READ_PAGES = [
     "portal_c_load",
     "html_labelled_blocks",
     "pagination_reach",
+    "dwelling_facts_recognition",
 ]
 
 
