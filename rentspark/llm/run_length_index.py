@@ -10,6 +10,11 @@ import numpy as np
 
 from rentspark.llm import arrays
 
+# Room for every byte and a terminator.
+_SYMBOL_BITS = 9
+# Suffixes that agree in so many symbols mostly go on to agree, so that further sorting finds them nearly in order.
+_NEARLY_SORTED_DEPTH = 8
+
 
 class RunLengthIndex:
     """The index of a row of strings. The suffix array is needed only to build it."""
@@ -18,12 +23,12 @@ class RunLengthIndex:
         count = len(bounds) - 1
         self.bounds = bounds + np.arange(count + 1)
         text = np.insert(data.astype(np.int32) + count, bounds[1:], np.arange(count))
-        suffixes = _suffix_array(text)
+        suffixes = _suffix_array(np.maximum(text - count + 1, 0))
         transform = text[suffixes - 1]
 
         self._run_rows = arrays.run_starts(transform)
         run_lengths = np.diff(self._run_rows, append=len(text))
-        by_symbol = np.argsort(transform[self._run_rows], kind="stable")
+        _, by_symbol = _sorted(transform[self._run_rows].astype(np.uint64))
         # A step backwards through the text moves each run, in one piece, to these rows.
         self._target_rows = np.empty(self.runs, np.int64)
         self._target_rows[by_symbol] = arrays.bounds_of(run_lengths[by_symbol])[:-1]
@@ -33,7 +38,10 @@ class RunLengthIndex:
         last_samples = (suffixes[self._run_rows + run_lengths - 1] - 1) % len(text)
         self._jump_positions = np.empty(self.runs, np.int64)
         self._jump_positions[by_symbol] = np.roll(last_samples[by_symbol], 1)
-        self._jump_lengths = _common_prefixes(text, first_samples, self._jump_positions)
+        left = (self.bounds[1:] - 1).repeat(np.diff(self.bounds)) - np.arange(len(text))
+        limits = np.minimum(left[first_samples], left[self._jump_positions])
+        spelt = (text - count).astype(np.uint8)
+        self._jump_lengths = _common_prefixes(spelt, first_samples, self._jump_positions, limits)
 
     @property
     def runs(self) -> int:
@@ -46,17 +54,14 @@ class RunLengthIndex:
         All strings are streamed through the index together, from their ends. Inside a run the current match grows by
         one symbol. At the top of a run it breaks, and the samples give the next one.
         """
-        matches, lengths = np.zeros((2, self.bounds[-1]), np.int64)
-        rows = np.arange(len(self.bounds) - 1)
-        positions, firsts = self.bounds[1:] - 1, self.bounds[:-1]
-        matches[positions] = np.roll(positions, 1)
-        while (going := positions > firsts).any():
-            rows, positions, firsts = rows[going], positions[going] - 1, firsts[going]
-            run = np.searchsorted(self._run_rows, rows, "right") - 1
-            depth = rows - self._run_rows[run]
-            matches[positions] = np.where(depth > 0, matches[positions + 1] - 1, self._jump_positions[run])
-            lengths[positions] = np.where(depth > 0, lengths[positions + 1] + 1, self._jump_lengths[run])
-            rows = self._target_rows[run] + depth
+        size = self.bounds[-1]
+        run_at_top = np.full(size, -1, np.int32)
+        run_at_top[self._target_rows] = np.arange(self.runs)
+        runs = run_at_top.take(self._rows())
+        breaks = np.flatnonzero(runs >= 0)
+        runs, stretches, positions = runs[breaks], np.diff(breaks, prepend=-1), np.arange(size)
+        matches = (self._jump_positions[runs] - breaks).repeat(stretches) + positions
+        lengths = (self._jump_lengths[runs] + breaks).repeat(stretches) - positions
         return matches, lengths
 
     def least_labels(self, labels: np.ndarray, length: int) -> np.ndarray:
@@ -66,37 +71,89 @@ class RunLengthIndex:
         """
         matches, lengths = self.matching_statistics()
         linked = np.flatnonzero(lengths >= length)
-        heads = np.arange(len(matches))
-        heads[linked] = matches[linked]
-        while not np.array_equal(further := heads[heads[linked]], heads[linked]):
-            heads[linked] = further
+        heads, moving = np.arange(len(matches)), linked
+        heads[linked] = reached = matches[linked]
+        while len(moving):
+            further = heads[reached]
+            moved = np.flatnonzero(further != reached)
+            moving, reached = moving[moved], further[moved]
+            heads[moving] = reached
         least = labels.repeat(np.diff(self.bounds))
         np.minimum.at(least, heads[linked], least[linked])
         return least[heads]
 
-
-def _suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort suffixes by ever longer prefixes: each pass packs as many ranks of the last into a key as fit."""
-    ranks, depth = text.astype(np.int64), 1
+    def _rows(self) -> np.ndarray:
+        """The row of every position, by stepping backwards through all strings at once, the longest first."""
+        size, lengths = self.bounds[-1], np.diff(self.bounds)
+        back = (self._target_rows - self._run_rows).repeat(np.diff(self._run_rows, append=size)) + np.arange(size)
+        rows = np.argsort(-lengths)
+        terminators, visited = self.bounds[rows + 1] - 1, np.empty(size, np.int64)
+        for step, going in enumerate((len(lengths) - np.bincount(lengths).cumsum()[:-1]).tolist()):
+            visited[terminators[:going] - step] = rows = rows[:going]
+            rows = back.take(rows)
+        return visited
+
+
+def _suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """Sort suffixes by ever longer prefixes. Symbol 0 is a terminator, and the earlier of two is the smaller.
+
+    Each pass takes only the suffixes that are still tied, and packs ranks of the last pass into their keys. A rank is
+    the first row of a tie, so that settling one tie leaves all other ranks as they are.
+    """
+    bits = len(symbols).bit_length()
+    depth = (64 - bits) // _SYMBOL_BITS
+    keys, suffixes = _sorted(_prefixes(symbols, depth))
+    # A prefix with a terminator is unique, and the order by position is the right one for it.
+    first = _changes(keys) | (keys & (1 << _SYMBOL_BITS) - 1 == 0)
+    rows, tied, ranks = np.arange(len(symbols)), suffixes, np.empty(len(symbols), np.uint32)
     while True:
-        bits = max(int(ranks.max()).bit_length(), 1)
-        keys = np.zeros(len(text), np.int64)
-        for part in range(63 // bits):
-            ahead = ranks[part * depth :]
+        ranks[tied] = np.maximum.accumulate(rows * first)
+        unsettled = np.flatnonzero(~(first & np.append(first[1:], True)))
+        if not len(unsettled):
+            return suffixes
+        rows, tied = rows.take(unsettled), tied.take(unsettled)
+        nearly_sorted = depth >= _NEARLY_SORTED_DEPTH
+        keys, parts = ranks.take(tied).astype(np.uint64), max((64 if nearly_sorted else 64 - bits) // bits, 2)
+        for part in range(1, parts):
             keys <<= bits
-            keys[: len(ahead)] |= ahead
-        depth *= 63 // bits
-        order = np.argsort(keys)
-        ranks[order] = arrays.bounds_of(np.diff(keys[order]) != 0)
-        if ranks[order[-1]] == len(text) - 1:
-            return order
+            keys |= ranks.take(tied + part * depth, mode="clip")
+        keys, order = _sorted(keys, nearly_sorted)
+        suffixes[rows] = tied = tied.take(order)
+        first, depth = _changes(keys), depth * parts
+
+
+def _prefixes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The first `depth` symbols of every suffix as one number, with zeros from a terminator on."""
+    padded = np.pad(symbols.astype(np.uint16), (0, depth))
+    keys, symbol = symbols.astype(np.uint64), symbols
+    for step in range(1, depth):
+        symbol = padded[step : step + len(symbols)] * (symbol > 0)
+        keys <<= _SYMBOL_BITS
+        keys |= symbol
+    return keys
+
+
+def _sorted(keys: np.ndarray, nearly_sorted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned keys in stable order, and where each was. Keys that carry their places sort several times faster."""
+    bits = len(keys).bit_length()
+    if nearly_sorted or int(keys.max()).bit_length() + bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys.take(order), order
+    placed = np.sort(keys << bits | np.arange(len(keys), dtype=np.uint64))
+    return placed >> bits, (placed & (1 << bits) - 1).view(np.int64)
+
+
+def _changes(keys: np.ndarray) -> np.ndarray:
+    return np.append(True, keys[1:] != keys[:-1])
 
 
-def _common_prefixes(text: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How many symbols agree from each pair of positions on. A position has nothing in common with itself."""
-    lengths, agreeing, step = np.zeros(len(first), np.int64), np.flatnonzero(first != second), 0
+def _common_prefixes(data: np.ndarray, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many bytes agree from each pair of positions on, up to its limit. They are compared eight at a time."""
+    words = np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=1)
+    lengths, agreeing, step = np.zeros(len(first), np.int64), np.flatnonzero(limits), 0
     while len(agreeing):
-        agreeing = agreeing[text[first[agreeing] + step] == text[second[agreeing] + step]]
-        step += 1
-        lengths[agreeing] = step
-    return lengths
+        differing = words[first[agreeing] + step] ^ words[second[agreeing] + step]
+        lengths[agreeing] += np.bitwise_count(~differing & differing - 1) >> 3
+        step += 8
+        agreeing = agreeing[np.flatnonzero((differing == 0) & (limits[agreeing] > step))]
+    return np.minimum(lengths, limits)

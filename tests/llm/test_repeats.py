@@ -72,6 +72,29 @@ def test_the_index_of_repetitive_strings_has_few_runs():
     assert (index.least_labels(np.arange(50), 50)[index.bounds[:-1]] == 0).all()
 
 
+def test_one_long_repeat_does_not_have_all_suffixes_sorted_again_and_again(monkeypatch):
+    def counted(sort):
+        return lambda keys, **options: sizes.append(len(keys)) or sort(keys, **options)
+
+    dice, sizes = random.Random(1), []
+    strings = [dice.randbytes(1000) for _ in range(50)]
+    for name in ("sort", "argsort"):
+        monkeypatch.setattr(np, name, counted(getattr(np, name)))
+    index = RunLengthIndex(*arrays.flat_bytes(pa.array([*strings, strings[7]])))
+    assert index.least_labels(np.arange(51), 1000)[index.bounds[:-1]].tolist() == [*range(50), 7]
+    assert sum(sizes) < 3 * index.bounds[-1]
+
+
+def test_no_byte_is_taken_for_the_end_of_a_string():
+    strings = [byte * length for length in (0, 1, 7, 8, 9, 17, 8) for byte in (b"\0", b"\xff")]
+    matches, lengths = RunLengthIndex(*arrays.flat_bytes(pa.array(strings))).matching_statistics()
+    text = [symbol for number, string in enumerate(strings) for symbol in (*string, number - len(strings))]
+    suffixes = [text[start:] for start in range(len(text))]
+    for suffix, match, length in zip(suffixes, matches, lengths, strict=True):
+        assert length == max((len(commonprefix([suffix, other])) for other in suffixes if other < suffix), default=0)
+        assert text[match : match + length] == suffix[:length]
+
+
 @pytest.mark.parametrize(("width", "block_bytes", "crowd"), [(50, 1 << 22, 4096), (50, 5000, 3), (17, 20_000, 40)])
 def test_the_size_of_blocks_and_crowds_changes_nothing(spark, width, block_bytes, crowd):
     rows = patchwork(seed=width + crowd)
