@@ -43,6 +43,19 @@ def test_a_job_gives_the_same_rows_without_parsing_much_at_once(spark, odd, padd
     assert_same_rows(rows_of(JOBS[name](spark, padded_crawl)), expected)
 
 
+@pytest.mark.parametrize("name", ["html_labelled_blocks"])
+def test_a_job_gives_the_same_rows_without_copying_a_whole_batch(spark, odd, padded_crawl, monkeypatch, name):
+    def parse_small_copy(sources):
+        if sources.get_total_buffer_size() > 2 * MB:
+            raise MemoryError(f"a copy of {sources.get_total_buffer_size()} bytes of pages")
+        return Pages(sources)
+
+    expected = rows_of(JOBS[name](spark, odd.data_dir))
+    assert expected
+    monkeypatch.setattr(html, "Pages", parse_small_copy)
+    assert_same_rows(rows_of(JOBS[name](spark, padded_crawl)), expected)
+
+
 def test_long_and_repeated_pages_are_read_whole_and_stay_with_their_rows(spark):
     texts = ["a", "ü" * MB, None, "b" * MB, "a", "c", "ü" * MB, None]
     pages = frame(spark, "id int, body string", [(no, text and f"<p>{text}") for no, text in enumerate(texts)])
