@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # About the most links in one block.
 BLOCK_LINKS = 100_000
+# So many of them become Python objects at once.
+_PORTION_LINKS = 2_000
 
 
 def fewest_hops(links: DataFrame, key: str, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -53,14 +55,17 @@ def fewest_hops(links: DataFrame, key: str, block_links: int = BLOCK_LINKS) -> D
 
 def _walk(links: pa.Table, entrances: pa.Table) -> pa.Table:
     """Follow a block's links from its entrances, nearest nodes first."""
-    leaving = defaultdict(list)
-    for _, graph, source, target in zip(*links.to_pydict().values()):
-        leaving[graph, source].append(target)
-    queue, settled = sorted((hops, graph, node) for graph, node, hops, _ in zip(*entrances.to_pydict().values())), {}
+    leaving, names = defaultdict(list), {}
+    for portion in links.to_batches(_PORTION_LINKS):
+        for _, graph, source, target in zip(*portion.to_pydict().values()):
+            # Many links lead to the same node, and share one copy of its name.
+            leaving[graph, source].append(names.setdefault(target, target))
+    queue = sorted((hops, graph, node) for graph, node, hops, _ in zip(*entrances.to_pydict().values()))
+    fewest = {(graph, node): hops for hops, graph, node in reversed(queue)}
     while queue:
         hops, graph, node = heapq.heappop(queue)
-        if (graph, node) not in settled:
-            settled[graph, node] = hops
-            for target in leaving[graph, node]:
+        for target in leaving.pop((graph, node), ()):
+            if hops + 1 < fewest.get((graph, target), math.inf):
+                fewest[graph, target] = hops + 1
                 heapq.heappush(queue, (hops + 1, graph, target))
-    return pa.table([*zip(*settled), [*settled.values()]], schema=entrances.drop_columns("block").schema)
+    return pa.table([*zip(*fewest), [*fewest.values()]], schema=entrances.drop_columns("block").schema)
