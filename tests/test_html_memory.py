@@ -43,7 +43,7 @@ def test_a_job_gives_the_same_rows_without_parsing_much_at_once(spark, odd, padd
     assert_same_rows(rows_of(JOBS[name](spark, padded_crawl)), expected)
 
 
-@pytest.mark.parametrize("name", ["html_labelled_blocks", "pagination_reach"])
+@pytest.mark.parametrize("name", ["html_labelled_blocks", "pagination_reach", "dwelling_facts_recognition"])
 def test_a_job_gives_the_same_rows_without_copying_a_whole_batch(spark, odd, padded_crawl, monkeypatch, name):
     def parse_small_copy(sources):
         if sources.get_total_buffer_size() > 2 * MB:
